@@ -1,0 +1,48 @@
+"""Nearest-neighbour tracking within one bounded slice of fixes."""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module's code with the task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_GAP_SECONDS = 1800
+_MAX_METRES_PER_SECOND = 25.0
+_NOISE_METRES = 60.0
+# Trackers report every two minutes or so when driving, and every five when standing.
+_DRIVING_SECONDS, _STANDING_SECONDS = 120.0, 300.0
+_STANDING_METRES_PER_SECOND = 1.4
+
+
+def follow_vehicles(fixes: pd.DataFrame) -> pd.DataFrame:
+    """Add ``leader``: the ``fix_id`` of the first fix of the vehicle that sent each fix.
+
+    In time order, a fix joins the open track that explains it best, or starts a new one if no
+    track could have reached it. Needs ``second``, ``x``, ``y`` and ``pace``, in metres and seconds.
+    """
+    fixes = fixes.sort_values(["second", "x", "y"], ignore_index=True)
+    second, pace = fixes["second"].to_numpy(), fixes["pace"].to_numpy()
+    place = fixes["x"].to_numpy() + 1j * fixes["y"].to_numpy()
+    usual_wait = np.where(pace < _STANDING_METRES_PER_SECOND, _STANDING_SECONDS, _DRIVING_SECONDS)
+
+    leader = np.arange(len(fixes))
+    tails = np.empty(0, dtype=int)
+    for fix in range(len(fixes)):
+        tails = tails[second[tails] >= second[fix] - MAX_GAP_SECONDS]
+        wait, distance = second[fix] - second[tails], np.abs(place[fix] - place[tails])
+        within_reach = distance <= _NOISE_METRES + _MAX_METRES_PER_SECOND * wait
+        options = np.flatnonzero(within_reach & (wait > 0))
+        if not len(options):
+            tails = np.append(tails, fix)
+            continue
+        last, wait = tails[options], wait[options]
+        expected = (pace[last] + pace[fix]) / 2 * wait
+        off_course = np.abs(np.log((distance[options] + _NOISE_METRES) / (expected + _NOISE_METRES)))
+        off_beat = np.abs(np.log(wait / usual_wait[last]))
+        best = options[np.argmin(np.nan_to_num(off_course, nan=1.0) + 2 * off_beat)]
+        leader[fix] = leader[tails[best]]
+        tails[best] = fix
+    return fixes.assign(leader=fixes["fix_id"].to_numpy()[leader])

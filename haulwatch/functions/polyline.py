@@ -1,42 +1,51 @@
-"""Line simplification, the one formula here that built-in functions cannot express."""
+"""Line simplification, a formula that built-in functions cannot express."""
+
+import sys
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+# Ship this module's code with the task, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def kept_vertices_udf(tolerance: float):
-    """An Arrow UDF from a line's x and y arrays to the Douglas-Peucker mask of vertices to keep.
 
-    All lines of a batch are refined together, one level of splits at a time. The UDF is a
-    closure, so that executors need no copy of this package.
-    """
-
-    def distance_to_chord(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        chord, offset = end - start, point - start
-        along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
-        return np.abs(offset - along.clip(0, 1) * chord)
+def kept_vertices_udf(tolerance: float):
+    """An Arrow UDF from a line's x and y arrays to the mask of the vertices to keep."""
 
     @F.arrow_udf("array<boolean>")
     def kept_vertices(xs: pa.Array, ys: pa.Array) -> pa.Array:
         vertices = xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy()
         bounds = np.concatenate([[0], np.cumsum(xs.value_lengths().to_numpy())])
-        keep = np.zeros(len(vertices), dtype=bool)
-        keep[bounds[:-1]] = keep[bounds[1:] - 1] = True
-
-        undecided = np.flatnonzero(~keep)
-        while len(undecided):
-            kept = np.flatnonzero(keep)
-            chord_no = np.searchsorted(kept, undecided)
-            error = distance_to_chord(
-                vertices[undecided], vertices[kept[chord_no - 1]], vertices[kept[chord_no]]
-            )
-            opens_chord = np.diff(chord_no, prepend=0) > 0
-            worst = np.maximum.reduceat(error, np.flatnonzero(opens_chord))[opens_chord.cumsum() - 1]
-            farthest = np.flatnonzero((error == worst) & (error > tolerance))
-            _, first_per_chord = np.unique(chord_no[farthest], return_index=True)
-            keep[undecided[farthest[first_per_chord]]] = True
-            undecided = undecided[(worst > tolerance) & ~keep[undecided]]
+        keep = douglas_peucker(vertices, bounds, tolerance)
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keep))
 
     return kept_vertices
+
+
+def douglas_peucker(vertices: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which of the complex ``vertices`` to keep, for all the lines between ``bounds`` at once.
+
+    Each pass splits every chord that is still too far from one of its vertices.
+    """
+    keep = np.zeros(len(vertices), dtype=bool)
+    keep[bounds[:-1]] = keep[bounds[1:] - 1] = True
+    undecided = np.flatnonzero(~keep)
+    while len(undecided):
+        kept = np.flatnonzero(keep)
+        chord_no = np.searchsorted(kept, undecided)
+        starts, ends = vertices[kept[chord_no - 1]], vertices[kept[chord_no]]
+        error = _distance_to_chord(vertices[undecided] - starts, ends - starts)
+        opens_chord = np.diff(chord_no, prepend=0) > 0
+        worst = np.maximum.reduceat(error, np.flatnonzero(opens_chord))[opens_chord.cumsum() - 1]
+        farthest = np.flatnonzero((error == worst) & (error > tolerance))
+        _, first_per_chord = np.unique(chord_no[farthest], return_index=True)
+        keep[undecided[farthest[first_per_chord]]] = True
+        undecided = undecided[(worst > tolerance) & ~keep[undecided]]
+    return keep
+
+
+def _distance_to_chord(offset: np.ndarray, chord: np.ndarray) -> np.ndarray:
+    along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
+    return np.abs(offset - along.clip(0, 1) * chord)

@@ -15,8 +15,16 @@ from haulwatch.operators.labels import usable_labels
 from haulwatch.operators.reports import run_report
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
-from haulwatch.sources.catalog_files import catalog_path, read_catalog
-from haulwatch.sources.datasets import DECISIONS, ENRICHED_PINGS, LABELS, PINGS
+from haulwatch.sources.catalog_files import read_catalog
+from haulwatch.sources.datasets import (
+    DECISIONS,
+    DEFAULT_NAMES,
+    ENRICHED_PINGS,
+    LABELS,
+    PINGS,
+    InputNames,
+)
+from haulwatch.sources.folders import child
 from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import materialize
 
@@ -79,11 +87,11 @@ def detect_and_report(
     output_format: str = "csv",
     rules: Rules = DEFAULT_RULES,
     grid: HexGrid = DEFAULT_GRID,
+    names: InputNames = DEFAULT_NAMES,
 ) -> DataFrame:
     """Detect on the files in ``data_dir``, evaluate against its labels, and return the report."""
-    labels = usable_labels(LABELS.read(spark, LABELS.path(data_dir)))
-    run = run_detection(
-        spark, PINGS.path(data_dir), catalog_path(data_dir), output_dir, output_format, rules, grid
-    )
+    labels = usable_labels(LABELS.read(spark, child(data_dir, names.labels)))
+    pings_path, zones_path = child(data_dir, names.pings), child(data_dir, names.catalog)
+    run = run_detection(spark, pings_path, zones_path, output_dir, output_format, rules, grid)
     decisions = DECISIONS.read(spark, run.decisions_path)
     return run_report(decisions, evaluate(decisions, labels))

@@ -10,8 +10,8 @@ from haulwatch.operators import layers
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.reports import beside, decision_summary
 from haulwatch.sources import geojson
-from haulwatch.sources.catalog_files import catalog_path, read_catalog
-from haulwatch.sources.datasets import DECISIONS, ENRICHED_PINGS
+from haulwatch.sources.catalog_files import read_catalog
+from haulwatch.sources.datasets import DECISIONS, DEFAULT_NAMES, ENRICHED_PINGS, InputNames
 from haulwatch.sources.folders import child
 from haulwatch.sources.tables import replacing_writer
 from haulwatch.sources.workspace import materialize
@@ -24,13 +24,15 @@ def export_overview(
     output_format: str = "csv",
     sample_size: int = 8,
     seed: int = 1,
+    names: InputNames = DEFAULT_NAMES,
 ) -> DataFrame:
     """Write all flagged paths, a sample of normal ones, start markers, zones and totals.
 
     They go to ``output_dir/overview_map``, in place of an earlier export. ``output_format`` is
     the one in which detection stored its output. Returns one row per exported path.
     """
-    enriched, decisions, places = _load(spark, data_dir, output_dir, output_format)
+    places = catalog_places(read_catalog(spark, child(data_dir, names.catalog)))
+    enriched, decisions = _read_output(spark, output_dir, output_format)
     map_dir = child(output_dir, "overview_map")
     days = materialize(layers.overview_days(decisions, sample_size, seed), "map-days")
     segments = _write_paths(enriched, days, places, map_dir)
@@ -48,14 +50,19 @@ def export_overview(
 
 
 def export_drilldown(
-    spark: SparkSession, data_dir: str, output_dir: str, output_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    output_format: str = "csv",
+    names: InputNames = DEFAULT_NAMES,
 ) -> DataFrame:
     """Write all high-severity paths, the zones and the map's centre.
 
     They go to ``output_dir/drilldown_map``; nothing is written if no day is high. Returns one
     row per exported path.
     """
-    enriched, decisions, places = _load(spark, data_dir, output_dir, output_format)
+    places = catalog_places(read_catalog(spark, child(data_dir, names.catalog)))
+    enriched, decisions = _read_output(spark, output_dir, output_format)
     map_dir = child(output_dir, "drilldown_map")
     days = layers.drilldown_days(decisions)
     centre = materialize(layers.drilldown_centre(enriched, decisions), "centre")
@@ -80,13 +87,12 @@ def export_drilldown(
     )
 
 
-def _load(
-    spark: SparkSession, data_dir: str, output_dir: str, output_format: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _read_output(
+    spark: SparkSession, output_dir: str, output_format: str
+) -> tuple[DataFrame, DataFrame]:
     return (
         ENRICHED_PINGS.read(spark, ENRICHED_PINGS.path(output_dir, output_format)),
         DECISIONS.read(spark, DECISIONS.path(output_dir, output_format)),
-        catalog_places(read_catalog(spark, catalog_path(data_dir))),
     )
 
 

@@ -1,10 +1,10 @@
 """The eight measures of a truck-day, which is one exact ``truck_id`` on one calendar date."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from haulwatch.functions.columns import named, round_mean
+from haulwatch.functions.columns import Sql, named, round_mean
 from haulwatch.operators.enrich import with_ping_flags
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.schemas import DAY_KEY, MEASURE_COLUMNS
@@ -19,31 +19,36 @@ PING_COUNTS = {
     "dwell_unknown_pings": "count_if(is_unknown_dwell)",
 }
 RESTRICTED_ZONE_HIT = "max(nullif(restricted_violation, ''))"
-_SUMMED_COUNTS = {name: f"sum({name})" for name in PING_COUNTS}
 
 
-def truck_day_features(enriched: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def truck_day_features(
+    enriched: DataFrame, rules: Rules = DEFAULT_RULES, also_count: Mapping[str, Sql] | None = None
+) -> DataFrame:
     """One row per truck-day with the measures that scoring and the audit trail use.
 
     Pings are first reduced per truck-day and cell. That spreads a hot truck over the cluster
     and makes the exact number of distinct cells a plain count. The only set that is ever
     collected is that of zone labels, which the zone register bounds.
+
+    ``also_count`` adds columns that count the pings meeting a condition.
     """
+    further = {name: f"count_if({condition})" for name, condition in (also_count or {}).items()}
+    additive = {**PING_COUNTS, **further, "speed_sum": "sum(speed_kmh)", "n_speeds": "count(speed_kmh)"}
     per_cell = (
         with_ping_flags(enriched.where(HAS_DAY), rules)
         .groupBy(*DAY_KEY, "cell", "zone", "restricted_violation")
-        .agg(*named(**PING_COUNTS, speed_sum="sum(speed_kmh)", n_speeds="count(speed_kmh)"))
+        .agg(*named(**additive))
     )
     per_day = per_cell.groupBy(*DAY_KEY).agg(
         *named(
-            **_SUMMED_COUNTS,
+            **_sums(additive),
             restricted_zone_hit=RESTRICTED_ZONE_HIT,
             unique_cells_visited="count(cell)",
             unique_zones_visited="bigint(size(collect_set(zone)))",
             avg_speed=round_mean("try_divide(sum(speed_sum), sum(n_speeds))"),
         )
     )
-    return per_day.selectExpr(*DAY_KEY, *MEASURE_COLUMNS)
+    return per_day.selectExpr(*DAY_KEY, *MEASURE_COLUMNS, *further)
 
 
 def truck_day_counts(
@@ -58,10 +63,14 @@ def truck_day_counts(
         .groupBy(*DAY_KEY, *keep, "restricted_violation")
         .agg(*named(**PING_COUNTS))
         .groupBy(*DAY_KEY, *keep)
-        .agg(*named(**_SUMMED_COUNTS, restricted_zone_hit=RESTRICTED_ZONE_HIT))
+        .agg(*named(**_sums(PING_COUNTS), restricted_zone_hit=RESTRICTED_ZONE_HIT))
     )
 
 
+def _sums(columns: Iterable[str]) -> dict[str, Sql]:
+    return {name: f"sum({name})" for name in columns}
+
+
 def expose_to_sql(enriched: DataFrame, view: str = "gps") -> None:
     """Let ``spark.sql`` query the enriched pings as ``view`` for the rest of the session."""
     enriched.createOrReplaceTempView(view)

@@ -34,8 +34,8 @@ def broadcast_if_small(
     return lookup.hint("merge")
 
 
-def fits_one_slice(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` are so small that no key can be too hot for a task."""
+def estimated_pings(rows: DataFrame) -> int:
+    """Roughly how many pings the files behind ``rows`` hold, judged by their size alone."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return input_bytes <= size_setting(rows, SLICE_ROWS) * _BYTES_PER_PING
+    return input_bytes // _BYTES_PER_PING

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.clock import EPOCH, minutes, period_no, seconds_between
 from haulwatch.functions.columns import Sql, named
-from haulwatch.operators.sizing import SLICE_ROWS, fits_one_slice, size_setting
+from haulwatch.operators.sizing import SLICE_ROWS, estimated_pings, size_setting
 
 # Bounds the broadcast of busy periods. Any further one holds under 1/100,000 of the rows, and
 # simply stays in one piece.
@@ -20,35 +20,40 @@ MAX_BUSY_PERIODS = 100_000
 _PROBES_PER_SLICE = 100
 _SLICES_PER_PERIOD = 2**32
 
+_SECOND = seconds_between(EPOCH, "ts")
 _WITHIN_SLICE = "PARTITION BY truck_id, slice_no ORDER BY ts"
 
 
 def with_time_slices(
-    pings: DataFrame, identity: Sequence[str] = ("truck_id", "ts"), period_minutes: int = 60
+    pings: DataFrame,
+    identity: Sequence[str] = ("truck_id", "ts"),
+    period_minutes: int = 60,
+    row_cost: int = 1,
 ) -> DataFrame:
     """Add ``slice_no``, which never decreases as a truck's ``ts`` grows.
 
     A slice is one period, unless the truck is so busy then that the period is cut finer.
-    ``identity`` names the columns that tell the rows apart.
+    ``identity`` names the columns that tell the rows apart. Work that costs ``row_cost`` times
+    as much per row as a sort gets slices that much smaller.
     """
     period = period_no("ts", period_minutes)
-    if fits_one_slice(pings):
+    slice_rows = max(size_setting(pings, SLICE_ROWS) // row_cost, 1)
+    if estimated_pings(pings) <= slice_rows:
         return pings.select("*", *named(slice_no=period))
     timed = pings.select("*", *named(period=period))
-    second = seconds_between(EPOCH, "ts")
-    piece = f"if(pieces IS NULL, 0, nvl(width_bucket({second}, busy_from, busy_to, pieces), 0))"
-    return timed.join(
-        F.broadcast(_busy_periods(timed, identity, second)), ["truck_id", "period"], "left"
-    ).select(*pings.columns, *named(slice_no=f"period * {_SLICES_PER_PERIOD} + {piece}"))
+    piece = f"if(pieces IS NULL, 0, nvl(width_bucket({_SECOND}, busy_from, busy_to, pieces), 0))"
+    busy = F.broadcast(_busy_periods(timed, identity, slice_rows))
+    return timed.join(busy, ["truck_id", "period"], "left").select(
+        *pings.columns, *named(slice_no=f"period * {_SLICES_PER_PERIOD} + {piece}")
+    )
 
 
-def _busy_periods(timed: DataFrame, identity: Sequence[str], second: Sql) -> DataFrame:
+def _busy_periods(timed: DataFrame, identity: Sequence[str], slice_rows: int) -> DataFrame:
     """The periods that hold more than a slice of rows, and into how many pieces to cut them.
 
     Sizes are estimated from a few probe rows. These are picked by hash, not by chance, so that
     a task that is run again cuts at the same places.
     """
-    slice_rows = size_setting(timed, SLICE_ROWS)
     stride = max(slice_rows // _PROBES_PER_SLICE, 1)
     probes = timed.where(f"shiftrightunsigned(xxhash64({', '.join(identity)}), 2) < {2**62 // stride}")
     return (
@@ -56,8 +61,8 @@ def _busy_periods(timed: DataFrame, identity: Sequence[str], second: Sql) -> Dat
         .agg(
             *named(
                 pieces=f"ceil(count(*) * {stride} / {slice_rows})",
-                busy_from=f"min({second})",
-                busy_to=f"max({second})",
+                busy_from=f"min({_SECOND})",
+                busy_to=f"max({_SECOND})",
             )
         )
         .where("pieces > 1")

@@ -52,6 +52,17 @@ class Dataset:
         return rows.to(StructType(declared.fields + further))
 
 
+@dataclass(frozen=True)
+class InputNames:
+    """What the three inputs of detection are called in a data folder."""
+
+    pings: str = "pings.csv"
+    catalog: str = "catalog.json"
+    labels: str = "labels.csv"
+
+
+DEFAULT_NAMES = InputNames()
+
 PINGS = Dataset("pings", schemas.FIX, {"ts": "timestamp"})
 LABELS = Dataset("labels", schemas.LABELS, {"label_date": "date"})
 ENRICHED_PINGS = Dataset(

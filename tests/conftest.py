@@ -5,8 +5,8 @@ import pytest
 
 from haulwatch.operators.sizing import BROADCAST_ROWS, SLICE_ROWS
 from haulwatch.session import get_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward_fleet
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +32,16 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_fleet.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Size limits so low that even tiny tables take the paths meant for very large ones."""

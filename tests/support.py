@@ -2,11 +2,14 @@
 
 import datetime
 import math
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,12 +60,21 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Equal columns, types and rows, with floats compared to nine digits."""
     is_frame = isinstance(expected, DataFrame)
     schema = expected.schema if is_frame else from_arrow_schema(expected.schema, True)
-    assert actual.schema.simpleString() == schema.simpleString()
+    assert actual.schema.simpleString() == schema.simpleString(), f"{actual.schema}, not {schema}"
     got, wanted = rows(actual), rows(expected)
     for one, other in zip(got, wanted):
         if not all(map(_close, one, other)):
-            assert one == other
-    assert len(got) == len(wanted)
+            raise AssertionError(f"got {one}\nnot {other}")
+    assert len(got) == len(wanted), f"got {len(got)} rows, not {len(wanted)}"
+
+
+def side_by_side(check: Callable[[str], None], names: Iterable[str]) -> None:
+    """Run ``check`` on all the names in a few threads, and report each one that fails."""
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        outcomes = {name: pool.submit(check, name) for name in names}
+    failures = [f"{name}: {o.exception()!r:.100} {o.exception()!s:.600}" for name, o in outcomes.items() if o.exception()]
+    if failures:
+        pytest.fail("\n".join(failures), pytrace=False)
 
 
 def _sort_key(row: tuple):
