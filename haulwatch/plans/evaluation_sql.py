@@ -5,9 +5,9 @@ from haulwatch.plans.detection_sql import DECISIONS, ENRICH_PINGS, P90, VERDICT,
 from haulwatch.plans.zones_sql import PLACES, covered_cells
 
 LOAD_DAY_LABELS = r"""
-SELECT truck_id, try_cast(left(trim(label_date, ' '), 10) AS DATE) AS date, is_anomaly, anomaly_type,
+SELECT truck_id, date, is_anomaly, anomaly_type,
        count(DISTINCT is_anomaly) OVER (PARTITION BY truck_id, date) = 2 AS disputed
-FROM day_labels
+FROM (SELECT *, try_cast(left(trim(label_date, ' '), 10) AS DATE) AS date FROM day_labels)
 WHERE truck_id IS NOT NULL AND is_anomaly IS NOT NULL AND date IS NOT NULL
   AND regexp_matches(trim(label_date, ' '), '^\d{4}-\d\d-\d\d([ T]|$)')"""
 

@@ -8,9 +8,9 @@ _FINDING = "'score ' || printf('%.2f', final_score) || ', ' || primary_reason"
 
 TRAJECTORIES = f"""
 SELECT truck_id, ts::DATE AS date,
-       row_number() OVER (PARTITION BY truck_id, date ORDER BY ts, latitude, longitude) - 1
+       row_number() OVER (PARTITION BY truck_id, ts::DATE ORDER BY ts, latitude, longitude) - 1
            AS point_no,
-       ts, latitude, longitude, count(*) OVER (PARTITION BY truck_id, date) AS n_points
+       ts, latitude, longitude, count(*) OVER (PARTITION BY truck_id, ts::DATE) AS n_points
 FROM gps_pings WHERE truck_id IS NOT NULL AND ts IS NOT NULL AND {valid()}
 QUALIFY n_points >= 2"""
 

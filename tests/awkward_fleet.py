@@ -76,19 +76,41 @@ def _drive(chance: random.Random, truck_id: str, date: dt.date) -> list[tuple]:
     return pings
 
 
+def _meetings() -> list[tuple]:
+    """Ten-minute stops that overlap by five minutes or just under, also across seams of the map."""
+    stops = [
+        ("TRK-1", 0, FAR_EAST),
+        ("🚚", 300, FAR_WEST),
+        ("Ａ", 301, FAR_WEST),
+        ("", 3600, POLE),
+        ("trk-1", 3600, (89.9995, -170.0)),
+        ("TRK-1 ", 7100, YARD),
+        ("trk-1", 7300, YARD),
+        (HOT, 7250, YARD),
+        ("two\nlines", 7250, NEXT_YARD),
+    ]
+    noon = dt.datetime(2025, 3, 26, 12)
+    return [
+        (truck_id, time, *place, 0.0, time)
+        for truck_id, start, place in stops
+        for time in (noon + dt.timedelta(seconds=start + step) for step in (0, 300, 600))
+    ]
+
+
 def _pings(chance: random.Random) -> list[tuple]:
     days = [(truck, date) for truck in IDS + [HOT] * 4 for date in DATES if chance.random() < 0.9]
     pings = [ping for day in days for ping in _drive(chance, *day)]
     night = dt.datetime(2025, 3, 22, 3)
     pings += [("stuck", night, *PARK, 0.0, night)] * 25
     pings += [("once", night, *SITE, None, night), ("unplaced", night, None, None, nan, night)]
+    pings += _meetings()
     chance.shuffle(pings)
     return pings
 
 
 def _upload_lines(chance: random.Random, pings: list[tuple]) -> list[tuple]:
     lines = [
-        "﻿truck_id,timestamp,latitude,longitude,speed_kmh\r",
+        "\N{BYTE ORDER MARK}truck_id,timestamp,latitude,longitude,speed_kmh\r",
         '"truck_id", timestamp ,latitude,longitude,speed_kmh',
         "",
         "  \r",
@@ -101,7 +123,7 @@ def _upload_lines(chance: random.Random, pings: list[tuple]) -> list[tuple]:
         '"Camión ""7"", b",2025-03-30T02:30:00,+.488e2,2.,',
         *(f"new,2025-03-25 05:0{minute}:00,48.8,2.3,9" for minute in range(7)),
     ]
-    for truck_id, ts, lat, lon, speed in pings:
+    for truck_id, ts, lat, lon, speed, _ in pings:
         if truck_id in ("TRK-1", HOT) and ts and chance.random() < 0.4:
             place = chance.choice([(lat, lon), (lat, lon), DEPOT])
             time = ts + dt.timedelta(seconds=chance.choice([0, 0, 0, 7]))
