@@ -91,6 +91,16 @@ def cell_r(cell: Sql) -> Sql:
     return f"(({cell} & {AXIS_SIZE - 1}L) - {AXIS_SHIFT}L)"
 
 
+def block(cell: Sql) -> Sql:
+    """Id of the block of 8 by 8 cells that holds ``cell``."""
+    return f"({cell} & ~{7 * AXIS_SIZE + 7}L)"
+
+
+def bit_in_block(cell: Sql) -> Sql:
+    """The cell as one of 64 bits, so that one integer can hold a set of cells of its block."""
+    return f"shiftleft(1L, int(({cell} div {AXIS_SIZE}L & 7) * 8 + ({cell} & 7)))"
+
+
 def steps_between(cell: Sql, other: Sql) -> Sql:
     """The number of moves between neighbours that lead from one cell to the other."""
     dq = f"({cell_q(cell)} - {cell_q(other)})"

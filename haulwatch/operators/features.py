@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from haulwatch.functions.columns import Sql, named, round_mean
+from haulwatch.functions.hexgrid import bit_in_block, block
 from haulwatch.operators.enrich import with_ping_flags
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.schemas import DAY_KEY, MEASURE_COLUMNS
@@ -26,24 +27,24 @@ def truck_day_features(
 ) -> DataFrame:
     """One row per truck-day with the measures that scoring and the audit trail use.
 
-    Pings are first reduced per truck-day and cell. That spreads a hot truck over the cluster
-    and makes the exact number of distinct cells a plain count. The only set that is ever
-    collected is that of zone labels, which the zone register bounds.
+    Pings are first reduced per truck-day, zone and block of 64 cells. That spreads a hot truck
+    over the cluster, and the visited cells of a block fit in the bits of one integer, so they are
+    counted exactly. The only set ever collected is that of zone labels, which the register bounds.
 
     ``also_count`` adds columns that count the pings meeting a condition.
     """
     further = {name: f"count_if({condition})" for name, condition in (also_count or {}).items()}
     additive = {**PING_COUNTS, **further, "speed_sum": "sum(speed_kmh)", "n_speeds": "count(speed_kmh)"}
-    per_cell = (
+    per_block = (
         with_ping_flags(enriched.where(HAS_DAY), rules)
-        .groupBy(*DAY_KEY, "cell", "zone", "restricted_violation")
-        .agg(*named(**additive))
+        .groupBy(*DAY_KEY, "zone", "restricted_violation", *named(block=block("cell")))
+        .agg(*named(**additive, cells=f"bit_or({bit_in_block('cell')})"))
     )
-    per_day = per_cell.groupBy(*DAY_KEY).agg(
+    per_day = per_block.groupBy(*DAY_KEY).agg(
         *named(
             **_sums(additive),
             restricted_zone_hit=RESTRICTED_ZONE_HIT,
-            unique_cells_visited="count(cell)",
+            unique_cells_visited="nvl(sum(bit_count(cells)), 0)",
             unique_zones_visited="bigint(size(collect_set(zone)))",
             avg_speed=round_mean("try_divide(sum(speed_sum), sum(n_speeds))"),
         )

@@ -16,6 +16,11 @@ def size_setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count. Naming it keeps Spark from merging small, costly partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame, fan_out: int = 1) -> bool:
     """Whether ``fan_out`` times the rows are within the limit. Counting stops at the limit."""
     return rows.select().offset(size_setting(rows, BROADCAST_ROWS) // fan_out).isEmpty()

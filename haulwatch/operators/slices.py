@@ -21,7 +21,7 @@ _PROBES_PER_SLICE = 100
 _SLICES_PER_PERIOD = 2**32
 
 _SECOND = seconds_between(EPOCH, "ts")
-_WITHIN_SLICE = "PARTITION BY truck_id, slice_no ORDER BY ts"
+_WITHIN_SLICE = "PARTITION BY slice_no, truck_id ORDER BY ts"
 
 
 def with_time_slices(
@@ -130,7 +130,7 @@ def runs(
             continues=f"""state <=> lag(state) OVER ({_WITHIN_SLICE})
                 AND ts - lag(ts) OVER ({_WITHIN_SLICE}) <= {gap}""",
         ),
-    )
+    ).where("state IS NOT NULL OR opens_slice OR closes_slice")
     # Pieces at a seam stay even if short or without a state: they may join or part two others.
     pieces = (
         _number_runs(marked, _WITHIN_SLICE)

@@ -27,7 +27,8 @@ def clean_tracks(pings: DataFrame) -> DataFrame:
     """One row per truck and instant, with ``n_copies``: how many pings claimed that instant."""
     return (
         pings.where(TRACKABLE)
-        .groupBy("truck_id", "ts")
+        # This aggregate sorts by its keys, and pings come nearly sorted by time already.
+        .groupBy("ts", "truck_id")
         .agg(*named(fix=f"min({FIX_PRECEDENCE})", n_copies="count(*)"))
         .selectExpr(
             "truck_id",

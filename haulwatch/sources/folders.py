@@ -1,4 +1,4 @@
-"""Listing and marking folders on any file system that Spark can reach."""
+"""Listing, marking and moving folders on any file system that Spark can reach."""
 
 import re
 
@@ -23,6 +23,13 @@ def mark(spark: SparkSession, folder: str, name: str) -> None:
     file_system.create(path).close()
 
 
+def move_into(spark: SparkSession, source: str, folder: str) -> None:
+    """Move a file or folder into ``folder``, which is made if need be."""
+    file_system, target = _resolve(spark, folder)
+    if not (file_system.mkdirs(target) and file_system.rename(_resolve(spark, source)[1], target)):
+        raise OSError(f"could not move {source} into {folder}")
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -22,8 +22,8 @@ DISORDER_MINUTES = MAX_EARLY_MINUTES + MAX_LATE_MINUTES + 1
 
 
 def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(str(path))
+    """The Parquet files that appear in a folder, at any depth, as a stream."""
+    return spark.readStream.schema(schema).parquet(str(path), recursiveFileLookup=True)
 
 
 def with_watermark(timely_pings: DataFrame) -> DataFrame:

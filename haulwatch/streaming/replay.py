@@ -1,14 +1,18 @@
 """Playing stored tables through a streaming job, to backfill it or to try it on past data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import double
+from haulwatch.sources.folders import child, find, mark, move_into
 from haulwatch.sources.workspace import scratch_folder
 from haulwatch.streaming.base import StreamJob, read_stream
 
+_MIN_ROWS_PER_FILE = 25_000
+
 
 @dataclass(frozen=True)
 class Recording:
@@ -17,15 +21,31 @@ class Recording:
     rows: DataFrame
     arrival: str = "received_at"
 
-    def split(self, n_batches: int) -> list[DataFrame]:
-        """All rows, in consecutive stretches of arrival time of about equal size."""
-        fractions = ", ".join(double(i / n_batches) for i in range(1, n_batches + 1))
+    def play(self, n_batches: int) -> Iterator[DataFrame]:
+        """Deliver all rows in stretches of about equal size, yielding the stream after each."""
+        spark = self.rows.sparkSession
+        folder = scratch_folder(spark, "replay")
+        waiting, inbox = child(folder, "waiting"), child(folder, "inbox")
+        self._write_deliveries(waiting, n_batches)
+        mark(spark, inbox, "_OPEN")
+        stream = read_stream(spark, inbox, self.rows.schema)
+        for number in range(n_batches):
+            for delivery in find(spark, waiting, f"delivery={number}"):
+                move_into(spark, delivery, inbox)
+            yield stream
+
+    def _write_deliveries(self, path: str, n_batches: int) -> None:
+        fractions = ", ".join(double(i / n_batches) for i in range(n_batches))
         quantiles = f"percentile_approx({self.arrival}, array({fractions}), 100)"
-        ends = self.rows.selectExpr(f"cast({quantiles} AS array<string>)").first()[0]
-        if ends is None:
-            return [self.rows] * n_batches
-        arrived = ["false", *(f"{self.arrival} <= TIMESTAMP_NTZ '{end}'" for end in ends[:-1]), "true"]
-        return [self.rows.where(f"NOT ({a}) AND {b}") for a, b in zip(arrived, arrived[1:])]
+        n_rows, starts = self.rows.selectExpr("count(*)", f"{quantiles}::array<string>").first()
+        passed = [f"int({self.arrival} > TIMESTAMP_NTZ '{start}')" for start in starts or []]
+        # Enough files in each delivery for every core to read one.
+        n_files = n_batches * self.rows.sparkSession.sparkContext.defaultParallelism
+        (
+            self.rows.withColumn("delivery", F.expr(" + ".join(["0", *passed[1:]])))
+            .write.option("maxRecordsPerFile", max(n_rows // n_files, _MIN_ROWS_PER_FILE))
+            .parquet(path, partitionBy="delivery")
+        )
 
 
 def replay(job: StreamJob, recordings: Sequence[Recording], n_batches: int = 3) -> DataFrame:
@@ -33,12 +53,6 @@ def replay(job: StreamJob, recordings: Sequence[Recording], n_batches: int = 3)
 
     The job stops after each delivery, and resumes from its checkpoint for the next.
     """
-    spark = job.spark
-    inboxes = [scratch_folder(spark, "inbox") for _ in recordings]
-    for delivery in zip(*(recording.split(n_batches) for recording in recordings)):
-        streams = []
-        for rows, inbox in zip(delivery, inboxes):
-            rows.write.mode("append").parquet(inbox)
-            streams.append(read_stream(spark, inbox, rows.schema))
+    for streams in zip(*(recording.play(n_batches) for recording in recordings)):
         job.start(*streams).awaitTermination()
     return job.result()

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 
 from haulwatch.operators.sizing import BROADCAST_ROWS, SLICE_ROWS
+from haulwatch.plans.fleet import Fleet
+from haulwatch.plans.registry import statements
 from haulwatch.session import get_session
 from tests import awkward_fleet
-from tests.support import write_tables
+from tests.support import run_sql, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,12 +44,20 @@ def empty_dir(spark, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def fleet(spark, awkward_dir) -> Fleet:
+    return Fleet(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def expected(awkward_dir):
+    """What a plan's SQL statement gives on the awkward fleet."""
+    return lambda name: run_sql(awkward_dir, statements()[name])
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Size limits so low that even tiny tables take the paths meant for very large ones."""
-    limits = {BROADCAST_ROWS: "0", SLICE_ROWS: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    limits = {BROADCAST_ROWS: 0, SLICE_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, limits):
+        yield

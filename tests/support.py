@@ -4,7 +4,9 @@ import datetime
 import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulwatch.sources import schemas
+from haulwatch.sources.incremental import BatchLog
 
 
 def at(text: str) -> datetime.datetime:
@@ -22,6 +25,43 @@ def at(text: str) -> datetime.datetime:
     return datetime.datetime.fromisoformat(text if "-" in text else f"2025-03-17 {text}")
 
 
+def seconds(count: float) -> datetime.timedelta:
+    return datetime.timedelta(seconds=count)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict):
+    """Set session options, which must be at their defaults, for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stopping_at(table: str):
+    """A block in which jobs die just as they are about to write to the named table."""
+    write = BatchLog.write
+
+    def write_or_stop(log, batch, number):
+        if log.path.endswith(table):
+            raise Stopped
+        write(log, batch, number)
+
+    return mock.patch.object(BatchLog, "write", write_or_stop)
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def arrow_table(rows, schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
@@ -29,7 +69,8 @@ def arrow_table(rows, schema: str) -> pa.Table:
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:
     """A DataFrame of tuples, under DDL or the name of an input table. Short rows end in nulls."""
-    return spark.createDataFrame(arrow_table(rows, schemas.TABLES.get(schema, schema)))
+    schema = schemas.TABLES.get(schema, schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def write_tables(folder: Path, **tables) -> Path:
