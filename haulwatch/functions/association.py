@@ -1,6 +1,7 @@
-"""Nearest-neighbour tracking within one bounded slice of fixes."""
+"""Nearest-neighbour tracking within one bounded slice of fixes. Units are metres and seconds."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -9,40 +10,75 @@ from pyspark import cloudpickle
 # Ship this module's code with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_GAP_SECONDS = 1800
-_MAX_METRES_PER_SECOND = 25.0
-_NOISE_METRES = 60.0
-# Trackers report every two minutes or so when driving, and every five when standing.
-_DRIVING_SECONDS, _STANDING_SECONDS = 120.0, 300.0
-_STANDING_METRES_PER_SECOND = 1.4
+MAX_GAP = 1000.0
+_MAX_PACE, _STANDING_PACE = 25.0, 1.4
+_POSITION_NOISE, _CLOCK_JITTER = 60.0, 3.0
+# Trackers keep a steady beat: one to three minutes when driving, and five when standing.
+_SHORTEST_BEAT, _LONGEST_DRIVING_BEAT, _STANDING_BEAT = 60.0, 180.0, 300.0
+_NEW_TRACK_COST = 9.0
+_MAX_SCAN = 128
 
 
 def follow_vehicles(fixes: pd.DataFrame) -> pd.DataFrame:
     """Add ``leader``: the ``fix_id`` of the first fix of the vehicle that sent each fix.
 
-    In time order, a fix joins the open track that explains it best, or starts a new one if no
-    track could have reached it. Needs ``second``, ``x``, ``y`` and ``pace``, in metres and seconds.
+    In time order, a fix that ``may_follow`` joins the open track that explains it best, or starts
+    a new one. A fix that ``may_lead`` leaves its track open.
     """
     fixes = fixes.sort_values(["second", "x", "y"], ignore_index=True)
-    second, pace = fixes["second"].to_numpy(), fixes["pace"].to_numpy()
+    second, pace, may_follow, may_lead = (
+        fixes[name].to_numpy() for name in ("second", "pace", "may_follow", "may_lead")
+    )
     place = fixes["x"].to_numpy() + 1j * fixes["y"].to_numpy()
-    usual_wait = np.where(pace < _STANDING_METRES_PER_SECOND, _STANDING_SECONDS, _DRIVING_SECONDS)
-
-    leader = np.arange(len(fixes))
-    tails = np.empty(0, dtype=int)
-    for fix in range(len(fixes)):
-        tails = tails[second[tails] >= second[fix] - MAX_GAP_SECONDS]
-        wait, distance = second[fix] - second[tails], np.abs(place[fix] - place[tails])
-        within_reach = distance <= _NOISE_METRES + _MAX_METRES_PER_SECOND * wait
-        options = np.flatnonzero(within_reach & (wait > 0))
-        if not len(options):
-            tails = np.append(tails, fix)
-            continue
-        last, wait = tails[options], wait[options]
-        expected = (pace[last] + pace[fix]) / 2 * wait
-        off_course = np.abs(np.log((distance[options] + _NOISE_METRES) / (expected + _NOISE_METRES)))
-        off_beat = np.abs(np.log(wait / usual_wait[last]))
-        best = options[np.argmin(np.nan_to_num(off_course, nan=1.0) + 2 * off_beat)]
-        leader[fix] = leader[tails[best]]
-        tails[best] = fix
+    velocity = np.where(pace < _STANDING_PACE, 0j, np.nan)
+
+    leader, tails = np.arange(len(fixes)), np.empty(0, dtype=int)
+    for scan in _scans(second):
+        tails, heads = tails[second[tails] >= second[scan[0]] - MAX_GAP], scan[may_follow[scan]]
+        wait, step = second[heads, None] - second[tails], place[heads, None] - place[tails]
+        pairs = np.nonzero((wait > 0) & (np.abs(step) <= _POSITION_NOISE + _MAX_PACE * wait))
+        head, tail, wait, step = heads[pairs[0]], tails[pairs[1]], wait[pairs], step[pairs]
+
+        links = _cheapest_links(head, tail, _link_costs(wait, step, pace[tail], velocity[tail]))
+        leader[head[links]] = leader[tail[links]]
+        driven = links[(velocity[head[links]] != 0) & (velocity[tail[links]] != 0)]
+        velocity[head[driven]] = step[driven] / wait[driven]
+        tails = np.concatenate([np.delete(tails, pairs[1][links]), scan[may_lead[scan]]])
     return fixes.assign(leader=fixes["fix_id"].to_numpy()[leader])
+
+
+def _scans(second: np.ndarray) -> Iterator[np.ndarray]:
+    """Small batches of consecutive fixes, too close in time for a tracker to be in one twice."""
+    start = 0
+    while start < len(second):
+        end = min(second.searchsorted(second[start] + 0.9 * _SHORTEST_BEAT), start + _MAX_SCAN)
+        yield np.arange(start, end)
+        start = end
+
+
+def _cheapest_links(head: np.ndarray, tail: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The positions of the pairs to link: cheapest first, with no head or tail used twice."""
+    order = np.argsort(costs, kind="stable")[: np.count_nonzero(costs < _NEW_TRACK_COST)]
+    links, used = [], set()
+    for position, *pair in zip(order.tolist(), head[order].tolist(), tail[order].tolist()):
+        if used.isdisjoint(pair):
+            used.update(pair)
+            links.append(position)
+    return np.array(links, dtype=int)
+
+
+def _link_costs(
+    wait: np.ndarray, step: np.ndarray, pace: np.ndarray, velocity: np.ndarray
+) -> np.ndarray:
+    """How surprising a fix is for each track, as a heavy-tailed negative log-likelihood."""
+    standing = pace < _STANDING_PACE
+    beat = np.where(standing, _STANDING_BEAT, _SHORTEST_BEAT)
+    off_beat = np.abs(wait - beat * np.maximum(np.rint(wait / beat), 1)) / _CLOCK_JITTER
+    lateness = wait / np.where(standing, _STANDING_BEAT, _LONGEST_DRIVING_BEAT) - 1
+    # A track that is still waiting for its next beat is not given away lightly.
+    timing = np.where(lateness > 0, np.log1p(off_beat) + 2 * lateness, 3 * np.log1p(off_beat))
+
+    tolerance = _POSITION_NOISE + 0.1 * np.abs(step)
+    off_course = 2 * np.log1p(np.abs(step - velocity * wait) / tolerance)
+    off_pace = 1 + np.log1p(np.abs(np.abs(step) - pace * wait) / tolerance)
+    return timing + np.fmin(np.where(np.isnan(velocity), off_pace, off_course), 4)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulwatch.functions.association import MAX_GAP_SECONDS, follow_vehicles
+from haulwatch.functions.association import MAX_GAP, follow_vehicles
 from haulwatch.functions.clock import EPOCH, seconds_between
 from haulwatch.functions.columns import double, finite, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.graphs import connected_components
+from haulwatch.operators.sizing import shuffle_partitions
 from haulwatch.operators.slices import with_time_slices
 from haulwatch.operators.tracks import (
     MAX_PLAUSIBLE_KMH,
@@ -74,6 +75,8 @@ def _follow_within_slices(fixes: DataFrame, grid: HexGrid) -> DataFrame:
             x=grid.x("longitude"),
             y=grid.y("latitude"),
             pace=f"if(speed_kmh BETWEEN 0 AND {double(MAX_PLAUSIBLE_KMH)}, speed_kmh / 3.6D, NULL)",
+            may_follow="true",
+            may_lead="true",
         ),
     )
     return _follow(moving, "slice_no")
@@ -93,13 +96,14 @@ def _seam_links(pieces: DataFrame) -> DataFrame:
     )
     at_seams = (
         ends.join(seams, [*DAY_KEY, "slice_no"])
-        .selectExpr("*", "stack(2, opens_at, head, closes_at, tail) AS (seam, fix)")
-        .where(f"abs(fix.second - seam) <= {MAX_GAP_SECONDS}")
-        .select(*DAY_KEY, "seam", *named(fix_id="leader"), "fix.*")
+        .selectExpr("*", "stack(2, opens_at, head, false, closes_at, tail, true) AS (seam, fix, may_lead)")
+        .where(f"abs(fix.second - seam) <= {MAX_GAP}")
+        .select(*DAY_KEY, "seam", "fix.*", "may_lead", *named(fix_id="leader", may_follow="NOT may_lead"))
     )
     return _follow(at_seams, "seam").selectExpr("fix_id AS a", "leader AS b")
 
 
 def _follow(fixes: DataFrame, part: str) -> DataFrame:
     followed = StructType(list(fixes.schema)).add("leader", "binary")
-    return fixes.groupBy(*DAY_KEY, part).applyInPandas(follow_vehicles, followed)
+    spread = fixes.repartition(shuffle_partitions(fixes), *DAY_KEY, part)
+    return spread.groupBy(*DAY_KEY, part).applyInPandas(follow_vehicles, followed)

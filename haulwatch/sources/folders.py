@@ -1,6 +1,7 @@
 """Listing, marking and moving folders on any file system that Spark can reach."""
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,15 @@ def move_into(spark: SparkSession, source: str, folder: str) -> None:
         raise OSError(f"could not move {source} into {folder}")
 
 
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a new folder in ``parent``, which is removed again when the application ends."""
+    folder = child(parent, f"haulwatch-{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

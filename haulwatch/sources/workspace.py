@@ -1,7 +1,6 @@
 """Intermediate tables, kept in the shared folder named by ``spark.checkpoint.dir``."""
 
-import atexit
-import shutil
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -10,14 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.sources.folders import child
+from haulwatch.sources.folders import child, make_temporary
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach."""
-    return child(_shared_folder(spark), "haulwatch", f"{label}-{uuid.uuid4().hex}")
+    """An unused path that every executor can reach, and that lasts as long as the application."""
+    return child(_session_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -41,13 +40,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
+@functools.cache
+def _session_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="haulwatch-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    spark.sparkContext.setCheckpointDir(Path(own_folder).as_uri())
-    return spark.sparkContext.getCheckpointDir()
+    return make_temporary(spark, shared or Path(tempfile.gettempdir()).as_uri())

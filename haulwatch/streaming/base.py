@@ -1,6 +1,9 @@
 """What all streaming jobs share: their folder, how they start, and which pings they trust."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,18 @@ TIMELY = f"""(truck_id IS NOT NULL AND received_at - ts
 # In a stream in order of arrival, no timely ping lags this far behind the latest one seen.
 DISORDER_MINUTES = MAX_EARLY_MINUTES + MAX_LATE_MINUTES + 1
 
+# These apply to our queries unless the session says otherwise.
+_DEFAULT_SETTINGS = {
+    # State is kept off the heap, and only its changes are uploaded after a batch.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for the watermark, so expired state can wait for the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_STARTING = threading.Lock()
+
 
 def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that appear in a folder, at any depth, as a stream."""
@@ -65,17 +80,44 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's table as of the last stored batch."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a micro-batch at every ``interval``; without one, catch up and then stop."""
+    def start(
+        self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a micro-batch at every ``interval``; without one, catch up and then stop.
+
+        ``partitions`` overrides the session's shuffle partitions. For a job with state, the
+        number at its first start holds for good.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
-            .start()
         )
+        with _query_settings(self.spark, partitions):
+            return writer.start()
 
     def path(self, name: str) -> str:
         return child(self.store_dir, name)
+
+
+@contextmanager
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Lend the session our settings while a query starts, which is when the query copies them."""
+    with _STARTING:
+        lent = {k: v for k, v in _DEFAULT_SETTINGS.items() if spark.conf.get(k, None) is None}
+        if partitions:
+            lent["spark.sql.shuffle.partitions"] = str(partitions)
+        own = {name: spark.conf.get(name, None) for name in lent}
+        try:
+            for name, value in lent.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in own.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,7 +1,7 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import datetime
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -73,8 +73,6 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(
-        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    )
+    cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "anything")
