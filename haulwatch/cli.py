@@ -112,7 +112,7 @@ def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.baseline and args.job != "detect":
         raise ValueError("--baseline goes with the job detect")
     places = catalog_places(read_catalog(spark, args.catalog_path))
-    index = ZoneIndex.build(places, grid=_options(HexGrid, args))
+    index = ZoneIndex.build(places, grid=_options(HexGrid, args)).stored()
     streams, extras = [read_stream(spark, args.source_dir, schemas.PINGS)], {}
     if args.reviews_dir:
         streams.append(read_stream(spark, args.reviews_dir, schemas.REVIEWS))

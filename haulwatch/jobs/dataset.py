@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators.catalogs import nest_catalogs
 from haulwatch.operators.labels import label_profile
 from haulwatch.operators.quality import ping_profile
 from haulwatch.operators.reports import beside
-from haulwatch.sources.catalog_files import write_catalog
+from haulwatch.sources.catalog_files import catalog_path, read_catalog, write_catalog
 from haulwatch.sources.datasets import LABELS, PINGS
 from haulwatch.sources.schemas import FIX_COLUMNS
 
@@ -15,13 +16,17 @@ def export_dataset(
     pings: DataFrame, raw_labels: DataFrame, places: DataFrame, data_dir: str
 ) -> None:
     """Write ``pings.csv``, ``labels.csv`` and ``catalog.json``, without cleaning any row."""
-    PINGS.write(pings.select(*FIX_COLUMNS), data_dir)
-    LABELS.write(raw_labels, data_dir)
-    write_catalog(nest_catalogs(places), data_dir)
+    in_parallel(
+        pings.sparkSession,
+        lambda: PINGS.write(pings.select(*FIX_COLUMNS), data_dir),
+        lambda: LABELS.write(raw_labels, data_dir),
+        lambda: write_catalog(nest_catalogs(places), data_dir),
+    )
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row that sizes up the ping and label files in ``data_dir``."""
+    """One row that sizes up the ping and label files in ``data_dir``, once its catalog reads."""
+    read_catalog(spark, catalog_path(data_dir))
     pings = PINGS.read(spark, PINGS.path(data_dir))
     raw_labels = LABELS.read(spark, LABELS.path(data_dir))
     return beside(ping_profile(pings), label_profile(raw_labels))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
+from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators import scoring
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.enrich import coverage_measures, enrich_pings
@@ -55,23 +56,37 @@ def run_detection(
     Earlier output is replaced, and decisions are stored in order of truck and date. Raises
     ``ValueError``, before writing anything, if a ping column or a zone list is missing.
     """
-    pings = PINGS.read(spark, pings_path)
-    places = catalog_places(read_catalog(spark, zones_path))
-    enriched = enrich_pings(pings, ZoneIndex.build(places, grid=grid))
+    pings, index = in_parallel(
+        spark,
+        lambda: PINGS.read(spark, pings_path),
+        lambda: ZoneIndex.build(catalog_places(read_catalog(spark, zones_path)), grid=grid),
+    )
+    enriched = enrich_pings(pings, index)
     expose_to_sql(enriched)
+    (enriched_path, coverage), (decisions_path, baseline) = in_parallel(
+        spark,
+        lambda: _store_pings(enriched, output_dir, output_format),
+        lambda: _store_decisions(enriched, output_dir, output_format, rules),
+    )
+    log.info("Zone coverage: %s", coverage)
+    log.info("Dwell baseline: %s", baseline)
+    return DetectionRun(enriched_path, decisions_path, coverage, baseline)
+
+
+def _store_pings(enriched: DataFrame, output_dir: str, output_format: str) -> tuple[str, dict]:
+    """Write the pings, and measure the zone coverage in the same pass."""
+    coverage = Observation()
+    observed = enriched.observe(coverage, *coverage_measures())
+    return ENRICHED_PINGS.write(observed, output_dir, output_format), coverage.get
 
-    seen = Observation()
-    observed = enriched.observe(seen, *coverage_measures())
-    enriched_path = ENRICHED_PINGS.write(observed, output_dir, output_format)
-    log.info("Zone coverage: %s", seen.get)
 
+def _store_decisions(
+    enriched: DataFrame, output_dir: str, output_format: str, rules: Rules
+) -> tuple[str, dict]:
     features = materialize(truck_day_features(enriched, rules), "features")
     baseline = scoring.fleet_baseline(features).first().asDict()
-    log.info("Dwell baseline: %s", baseline)
-
-    decisions = scoring.audit_trail(scoring.score_truck_days(features, baseline, rules))
-    decisions_path = DECISIONS.write(decisions.orderBy(*DAY_KEY), output_dir, output_format)
-    return DetectionRun(enriched_path, decisions_path, seen.get, baseline)
+    decisions = scoring.score_truck_days(features.orderBy(*DAY_KEY), baseline, rules)
+    return DECISIONS.write(scoring.audit_trail(decisions), output_dir, output_format), baseline
 
 
 def run_evaluation(spark: SparkSession, decisions_path: str, labels_path: str) -> DataFrame:

@@ -25,20 +25,17 @@ def store_tracks(pings: DataFrame, output_dir: str) -> DataFrame:
 
 
 def ingest_upload_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Write ``uploaded_pings`` and ``quarantined_lines``. Returns each line's status and ping.
-
-    Blank lines and headers are no faults, and go to neither table.
-    """
-    is_bad = "startswith(status, 'bad_')"
+    """Write ``uploaded_pings`` and ``quarantined_lines``. Returns each line's status and ping."""
+    rejected = "status != 'accepted'"
     parsed = materialize(
         parse_ping_lines(lines).selectExpr(
-            "* EXCEPT (raw_line)", f"if({is_bad}, raw_line, NULL) AS raw_line"
+            "* EXCEPT (raw_line)", f"if({rejected}, raw_line, NULL) AS raw_line"
         ),
         "lines",
     )
     accepted = parsed.where("status = 'accepted'").select("line_id", *FIX_COLUMNS)
     write_table(accepted, output_dir, "uploaded_pings")
-    write_table(parsed.where(is_bad).select(*lines.columns, "status"), output_dir, "quarantined_lines")
+    write_table(parsed.where(rejected).select(*lines.columns, "status"), output_dir, "quarantined_lines")
     return parsed.select("line_id", "status", *FIX_COLUMNS)
 
 

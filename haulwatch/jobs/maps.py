@@ -6,9 +6,10 @@ several consecutive line features, told apart by ``segment_no``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators import layers
 from haulwatch.operators.catalogs import catalog_places
-from haulwatch.operators.reports import beside, decision_summary
+from haulwatch.operators.reports import decision_summary
 from haulwatch.sources import geojson
 from haulwatch.sources.catalog_files import read_catalog
 from haulwatch.sources.datasets import DECISIONS, DEFAULT_NAMES, ENRICHED_PINGS, InputNames
@@ -31,22 +32,22 @@ def export_overview(
     They go to ``output_dir/overview_map``, in place of an earlier export. ``output_format`` is
     the one in which detection stored its output. Returns one row per exported path.
     """
-    places = catalog_places(read_catalog(spark, child(data_dir, names.catalog)))
-    enriched, decisions = _read_output(spark, output_dir, output_format)
+    zones_path = child(data_dir, names.catalog)
+    zones, enriched, decisions = _read_inputs(spark, zones_path, output_dir, output_format)
     map_dir = child(output_dir, "overview_map")
     days = materialize(layers.overview_days(decisions, sample_size, seed), "map-days")
-    segments = _write_paths(enriched, days, places, map_dir)
-    geojson.write_points(layers.start_markers(segments), map_dir, "starts")
     totals = decision_summary(decisions).selectExpr(
         "n_decisions AS n_truck_days", "n_flagged", "n_high"
     )
-    replacing_writer(totals).json(child(map_dir, "totals.json"))
-    return layers.describe_paths(segments).selectExpr(
-        "* EXCEPT (start_lat, start_lon, tooltip)",
-        "if(severity = 'high', start_lat, NULL) AS start_lat",
-        "if(severity = 'high', start_lon, NULL) AS start_lon",
-        "tooltip",
+    segments = materialize(layers.styled_paths(enriched, days), "segments")
+    in_parallel(
+        spark,
+        lambda: geojson.write_lines(segments, map_dir, "paths"),
+        lambda: geojson.write_points(layers.start_markers(segments), map_dir, "starts"),
+        lambda: geojson.write_points(zones, map_dir, "zones"),
+        lambda: replacing_writer(totals).json(child(map_dir, "totals.json")),
     )
+    return layers.describe_overview(segments)
 
 
 def export_drilldown(
@@ -61,44 +62,32 @@ def export_drilldown(
     They go to ``output_dir/drilldown_map``; nothing is written if no day is high. Returns one
     row per exported path.
     """
-    places = catalog_places(read_catalog(spark, child(data_dir, names.catalog)))
-    enriched, decisions = _read_output(spark, output_dir, output_format)
+    zones_path = child(data_dir, names.catalog)
+    zones, enriched, decisions = _read_inputs(spark, zones_path, output_dir, output_format)
     map_dir = child(output_dir, "drilldown_map")
     days = layers.drilldown_days(decisions)
-    centre = materialize(layers.drilldown_centre(enriched, decisions), "centre")
-    if centre.isEmpty():
-        segments = layers.styled_paths(enriched, days).limit(0)
-    else:
-        segments = _write_paths(enriched, days, places, map_dir)
-        geojson.write_points(centre, map_dir, "centre")
-    described = layers.describe_paths(segments)
-    return beside(described, centre.selectExpr("lat AS center_lat", "lon AS center_lon")).select(
-        "truck_id",
-        "date",
-        "final_score",
-        "primary_reason",
-        "n_points",
-        "color",
-        "weight",
-        "opacity",
-        "center_lat",
-        "center_lon",
-        "tooltip",
+    segments, centre = in_parallel(
+        spark,
+        lambda: materialize(layers.styled_paths(enriched, days), "segments"),
+        lambda: materialize(layers.drilldown_centre(enriched, decisions), "centre"),
     )
+    if not centre.isEmpty():
+        in_parallel(
+            spark,
+            lambda: geojson.write_lines(segments, map_dir, "paths"),
+            lambda: geojson.write_points(zones, map_dir, "zones"),
+            lambda: geojson.write_points(centre, map_dir, "centre"),
+        )
+    return layers.describe_drilldown(segments, centre)
 
 
-def _read_output(
-    spark: SparkSession, output_dir: str, output_format: str
-) -> tuple[DataFrame, DataFrame]:
-    return (
-        ENRICHED_PINGS.read(spark, ENRICHED_PINGS.path(output_dir, output_format)),
-        DECISIONS.read(spark, DECISIONS.path(output_dir, output_format)),
+def _read_inputs(
+    spark: SparkSession, zones_path: str, output_dir: str, output_format: str
+) -> list[DataFrame]:
+    """The zone layer, the enriched pings and the decisions."""
+    return in_parallel(
+        spark,
+        lambda: layers.zone_layer(catalog_places(read_catalog(spark, zones_path))).drop("zone_id"),
+        lambda: ENRICHED_PINGS.read(spark, ENRICHED_PINGS.path(output_dir, output_format)),
+        lambda: DECISIONS.read(spark, DECISIONS.path(output_dir, output_format)),
     )
-
-
-def _write_paths(enriched: DataFrame, days: DataFrame, places: DataFrame, map_dir: str) -> DataFrame:
-    """Write the two layers that every map has, and return the path segments."""
-    segments = materialize(layers.styled_paths(enriched, days), "segments")
-    geojson.write_lines(segments, map_dir, "paths")
-    geojson.write_points(layers.zone_layer(places).drop("zone_id"), map_dir, "zones")
-    return segments

@@ -1,14 +1,15 @@
 """Detection as a nightly job that reads only what arrived since its last run."""
 
 import datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from haulwatch.functions.columns import named
+from haulwatch.functions.columns import Sql, named
 from haulwatch.operators import scoring
 from haulwatch.operators.enrich import enrich_pings
 from haulwatch.operators.features import truck_day_features
+from haulwatch.operators.joins import skew_join
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
@@ -49,9 +50,9 @@ class NightlyDetection:
 
     def pending_batches(self, pings: DataFrame) -> list[datetime.date]:
         """The arrival dates that no finished run has taken, oldest first."""
-        arrived = pings.selectExpr("date(received_at) AS arrival_date").distinct()
-        pending = arrived.join(self._ledger.read(), "arrival_date", "left_anti")
-        return sorted(row.arrival_date for row in pending.collect())
+        taken = [row.arrival_date for row in self._ledger.read().collect()]
+        pending = pings.where(f"NOT ({_arrived_on(taken)})")
+        return pending.selectExpr("sort_array(collect_set(date(received_at)))").first()[0]
 
     def run(
         self, pings: DataFrame, index: ZoneIndex, complete_until: datetime.date = datetime.date.max
@@ -66,12 +67,7 @@ class NightlyDetection:
             return batches
         number = self._ledger.next_number()
 
-        # The range is implied by the list, but unlike it reaches the Parquet statistics.
-        arrived = pings.where(
-            f"""received_at BETWEEN TIMESTAMP_NTZ '{batches[0]}'
-                AND TIMESTAMP_NTZ '{batches[-1]} 23:59:59.999999'"""
-        ).where(F.to_date("received_at").isin([date.isoformat() for date in batches]))
-        self._pings.write(enrich_pings(arrived, index), number)
+        self._pings.write(enrich_pings(pings.where(_arrived_on(batches)), index), number)
         new_pings = self._pings.read([number])
         self._measures.upsert(self._measure_touched_days(new_pings, number), number)
 
@@ -87,8 +83,18 @@ class NightlyDetection:
     def _measure_touched_days(self, new_pings: DataFrame, number: int) -> DataFrame:
         touched = new_pings.select(*DAY_KEY).distinct()
         earlier = on_dates_of(self._pings.read(range(number)), new_pings)
-        whole_days = new_pings.unionByName(earlier.join(touched, DAY_KEY, "left_semi"))
+        whole_days = new_pings.unionByName(skew_join(earlier, touched, DAY_KEY, "left_semi"))
         arrivals = whole_days.groupBy(*DAY_KEY).agg(
             *named(n_batches="count(DISTINCT date(received_at))", last_batch="date(max(received_at))")
         )
         return truck_day_features(whole_days, self._rules).join(arrivals, DAY_KEY)
+
+
+def _arrived_on(dates: list[datetime.date]) -> Sql:
+    """A test of ``received_at`` by ranges, which lets a scan skip the files of all other dates."""
+    ranges = ["false"]
+    for _, run in groupby(enumerate(sorted(dates)), lambda item: item[1].toordinal() - item[0]):
+        days = [date for _, date in run]
+        first, last = f"TIMESTAMP_NTZ '{days[0]}'", f"TIMESTAMP_NTZ '{days[-1]} 23:59:59.999999'"
+        ranges.append(f"(received_at >= {first} AND received_at <= {last})")
+    return " OR ".join(ranges)

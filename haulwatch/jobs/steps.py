@@ -1,0 +1,17 @@
+"""Running the independent steps of a job at the same time."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def in_parallel(spark: SparkSession, *steps: Callable) -> list:
+    """Run the steps side by side and return their results, so that no step's tail idles cores.
+
+    They stay in the caller's job group, and so are cancelled along with it.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

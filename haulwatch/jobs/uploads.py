@@ -8,6 +8,7 @@ from haulwatch.operators import scoring
 from haulwatch.operators.enrich import enrich_pings
 from haulwatch.operators.features import truck_day_features
 from haulwatch.operators.ingest import parse_ping_lines
+from haulwatch.operators.joins import skew_join
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
@@ -45,7 +46,7 @@ class TrackStore:
         """
         winners = materialize(
             parse_ping_lines(lines)
-            .groupBy("truck_id", "ts")
+            .groupBy("ts", "truck_id")
             .agg(
                 F.expr(
                     """max(struct(line_id, latitude, longitude, speed_kmh))
@@ -110,7 +111,7 @@ class DecisionStore:
             ),
             "changed-days",
         )
-        their_pings = on_dates_of(merged_tracks, changed).join(changed, DAY_KEY, "left_semi")
+        their_pings = skew_join(on_dates_of(merged_tracks, changed), changed, DAY_KEY, "left_semi")
         self.decisions.upsert(self._decide(self._measure(their_pings)))
 
         flag_change = """CASE WHEN after.is_anomaly AND before.is_anomaly IS NOT TRUE THEN 'raised'

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from haulwatch.functions.clock import minutes, minutes_between
 from haulwatch.functions.columns import named
 from haulwatch.operators.enrich import ZONE_LABEL, is_off_hours, is_standing
-from haulwatch.operators.sizing import broadcast_if_small
+from haulwatch.operators.joins import broadcast_if_small
 from haulwatch.operators.slices import runs, with_neighbours
 from haulwatch.operators.tracks import MAX_GAP_MINUTES, POSITION, step_km
 from haulwatch.operators.zones import ZoneIndex

@@ -15,8 +15,9 @@ from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk_size, steps_
 from haulwatch.operators import scoring
 from haulwatch.operators.enrich import enrich_pings, is_standing, with_ping_flags
 from haulwatch.operators.features import HAS_DAY, PING_COUNTS
+from haulwatch.operators.joins import join_side, skew_join
 from haulwatch.operators.labels import label_votes
-from haulwatch.operators.sizing import broadcast_if_small
+from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.operators.zones import ZoneIndex, place_cells
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.schemas import DAY_KEY
@@ -60,7 +61,7 @@ def _with_quality(confusion: DataFrame) -> DataFrame:
 
 def labelled_decisions(decisions: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs themselves: each decision beside every ``label`` of its truck-day."""
-    return decisions.join(labels.withColumnRenamed("is_anomaly", "label"), DAY_KEY)
+    return skew_join(labels.withColumnRenamed("is_anomaly", "label"), decisions, DAY_KEY)
 
 
 def misclassified_days(decisions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def _counts_by_rings(
     enriched = enrich_pings(pings.where(HAS_DAY), ZoneIndex.build(places, grid=grid))
     return (
         with_ping_flags(enriched, rules)
-        .join(broadcast_if_small(clearance, authorized, disk_size(max(rings))), "cell", "left")
+        .join(join_side(clearance, fits_broadcast(authorized, disk_size(max(rings)))), "cell", "left")
         .groupBy(*DAY_KEY)
         .agg(
             *named(

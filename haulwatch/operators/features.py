@@ -20,6 +20,7 @@ PING_COUNTS = {
     "dwell_unknown_pings": "count_if(is_unknown_dwell)",
 }
 RESTRICTED_ZONE_HIT = "max(nullif(restricted_violation, ''))"
+ZONES_VISITED = "bigint(size(collect_set(zone)))"
 
 
 def truck_day_features(
@@ -45,7 +46,7 @@ def truck_day_features(
             **_sums(additive),
             restricted_zone_hit=RESTRICTED_ZONE_HIT,
             unique_cells_visited="nvl(sum(bit_count(cells)), 0)",
-            unique_zones_visited="bigint(size(collect_set(zone)))",
+            unique_zones_visited=ZONES_VISITED,
             avg_speed=round_mean("try_divide(sum(speed_sum), sum(n_speeds))"),
         )
     )

@@ -11,7 +11,7 @@ from haulwatch.functions.geo import (
     valid_position,
 )
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, pack_cell, steps_between
-from haulwatch.operators.sizing import broadcast_if_small
+from haulwatch.operators.joins import broadcast_if_small
 from haulwatch.operators.tracks import TRACKABLE
 from haulwatch.operators.zones import reach_steps
 

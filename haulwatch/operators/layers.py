@@ -9,6 +9,7 @@ from haulwatch.functions.columns import Sql, double, finite, named
 from haulwatch.functions.geo import valid_position
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.enrich import with_ping_flags
+from haulwatch.operators.joins import skew_join
 from haulwatch.operators.reports import beside, first_high_days
 from haulwatch.operators.trajectories import path_points, path_segments
 from haulwatch.rules import DEFAULT_RULES, Rules
@@ -61,7 +62,7 @@ def flagged_day_pings(
 ) -> DataFrame:
     """All pings of flagged days, with the day's severity and the flags that made them count."""
     flagged = decisions.where("is_anomaly").select(*DAY_KEY, "severity")
-    return with_ping_flags(enriched.join(flagged, DAY_KEY), rules)
+    return with_ping_flags(skew_join(enriched, flagged, DAY_KEY), rules)
 
 
 def normal_days(enriched: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -135,8 +136,8 @@ def _line_style(style: tuple[str, int, float]) -> Sql:
 
 def styled_paths(enriched: DataFrame, days: DataFrame) -> DataFrame:
     """The path segments of the given days, each with its day's columns."""
-    pings = enriched.join(days, DAY_KEY, "left_semi")
-    return path_segments(path_points(pings)).join(days, DAY_KEY)
+    pings = skew_join(enriched, days.select(*DAY_KEY), DAY_KEY, "left_semi")
+    return skew_join(path_segments(path_points(pings)), days, DAY_KEY)
 
 
 def start_markers(segments: DataFrame) -> DataFrame:
@@ -162,6 +163,23 @@ def describe_paths(segments: DataFrame) -> DataFrame:
     )
 
 
+def describe_overview(segments: DataFrame) -> DataFrame:
+    """One row per path of the overview. Only high-severity paths show where they start."""
+    return describe_paths(segments).selectExpr(
+        "* EXCEPT (start_lat, start_lon, tooltip)",
+        "if(severity = 'high', start_lat, NULL) AS start_lat",
+        "if(severity = 'high', start_lon, NULL) AS start_lon",
+        "tooltip",
+    )
+
+
+def describe_drilldown(segments: DataFrame, centre: DataFrame) -> DataFrame:
+    """One row per path of the drill-down, each with the map's centre."""
+    position = centre.selectExpr("lat AS center_lat", "lon AS center_lon")
+    path = [*DAY_KEY, "final_score", "primary_reason", "n_points", "color", "weight", "opacity"]
+    return beside(describe_paths(segments), position).select(*path, *position.columns, "tooltip")
+
+
 def drilldown_centre(
     enriched: DataFrame, decisions: DataFrame, grid: HexGrid = DEFAULT_GRID
 ) -> DataFrame:

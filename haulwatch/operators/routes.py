@@ -7,6 +7,7 @@ from haulwatch.functions.columns import double, named
 from haulwatch.functions.geo import great_circle_km, valid_position
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.enrich import is_standing
+from haulwatch.operators.joins import skew_join
 from haulwatch.operators.slices import with_time_slices
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.schemas import DAY_KEY
@@ -17,6 +18,8 @@ MINUTES_PER_PING = 2
 MIN_LEG_MINUTES = 10
 MIN_LEG_PINGS = 5
 
+_CHAINING_COST = 25
+
 
 def current_plans(plans: DataFrame) -> DataFrame:
     """The last plan issued for each truck and date, with its validly placed ``waypoints``."""
@@ -97,9 +100,11 @@ def route_deviation(
         (x - leg.x) * leg.dx + (y - leg.y) * leg.dy, leg.dx * leg.dx + leg.dy * leg.dy)))"""
     to_leg = f"pow(x - leg.x - {along} * leg.dx, 2) + pow(y - leg.y - {along} * leg.dy, 2)"
     off_route = f"deviation > {double(off_route_m)}"
+    projected = tracks.select(
+        "truck_id", "ts", *named(date="date(ts)", x=grid.x("longitude"), y=grid.y("latitude"))
+    )
     return (
-        tracks.select("truck_id", "ts", *named(date="date(ts)", x=grid.x("longitude"), y=grid.y("latitude")))
-        .join(routes, DAY_KEY)
+        skew_join(projected, routes, DAY_KEY)
         .select("*", *named(deviation=f"sqrt(array_min(transform(legs, leg -> {to_leg})))"))
         .groupBy(*DAY_KEY, "plan_id")
         .agg(
@@ -130,10 +135,9 @@ def plan_adherence(
     near = f"{great_circle_km('latitude', 'longitude', 'w.lat', 'w.lon')} <= {double(serve_km)}"
     served = f"""if({is_standing(rules)},
         array_compact(transform(waypoints, (w, i) -> if({near}, i, NULL))), NULL)"""
+    sliced = with_time_slices(tracks, period_minutes=24 * 60, row_cost=_CHAINING_COST)
     slices = (
-        with_time_slices(tracks, period_minutes=24 * 60)
-        .withColumn("plan_date", F.expr("date(ts)"))
-        .join(plans, ["truck_id", "plan_date"])
+        skew_join(sliced.withColumn("plan_date", F.to_date("ts")), plans, ["truck_id", "plan_date"])
         .select("plan_id", "n_waypoints", "slice_no", "ts", *named(served=served))
         .groupBy("plan_id", "n_waypoints", "slice_no")
         .agg(

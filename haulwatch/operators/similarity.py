@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from haulwatch.functions.columns import double, named
 from haulwatch.functions.hexgrid import HexGrid
+from haulwatch.operators.joins import skew_join
 from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import materialize
 
@@ -64,11 +65,8 @@ def similar_normal_days(
     found = quick.join(served, "wanted", "left_semi").unionByName(
         best_of(_all_candidates(unserved, normal, min_similarity))
     )
-    return (
-        days.where("is_anomaly")
-        .join(wanted.join(found, "wanted"), "footprint")
-        .select(*DAY_KEY, "match_no", "match_truck_id", "match_date", "similarity")
-    )
+    matched = skew_join(days.where("is_anomaly"), wanted.join(found, "wanted"), ["footprint"])
+    return matched.select(*DAY_KEY, "match_no", "match_truck_id", "match_date", "similarity")
 
 
 def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
@@ -91,8 +89,7 @@ def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").agg(*named(size="count(*)"))
     preference = f"if(size >= {_MIN_BUCKET}, depth, -depth)"
     probes = (
-        buckets(wanted, "wanted")
-        .join(sizes, "bucket")
+        skew_join(buckets(wanted, "wanted"), sizes, ["bucket"])
         .groupBy("wanted", "tree")
         .agg(
             *named(
@@ -101,7 +98,7 @@ def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
             )
         )
     )
-    probed = members.join(probes.select("bucket", "parts").distinct(), "bucket")
+    probed = skew_join(members, probes.select("bucket", "parts").distinct(), ["bucket"])
     return probes.selectExpr("wanted", "bucket", "pmod(xxhash64(wanted, bucket), parts) AS part").join(
         probed.selectExpr("shape", "bucket", "pmod(xxhash64(shape, bucket), parts) AS part"),
         ["bucket", "part"],

@@ -1,14 +1,19 @@
-"""Size checks behind the choice between physical strategies. They never change a result."""
+"""Size limits and checks, on which the choice between physical strategies rests."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BROADCAST_ROWS = "spark.haulwatch.maxBroadcastRows"
 SLICE_ROWS = "spark.haulwatch.rowsPerSlice"
 _DEFAULTS = {BROADCAST_ROWS: 1_000_000, SLICE_ROWS: 500_000}
 
+# Lists of hot keys are broadcast, so they stop at this length. Any further key holds under
+# 1/100,000 of the rows, and is processed whole like an ordinary one.
+MAX_HOT_KEYS = 100_000
+# How many rows per slice are looked at to find the hot keys.
+PROBES_PER_SLICE = 100
+
 # Roughly what a ping takes in a Parquet file.
-_BYTES_PER_PING = 32
+_BYTES_PER_ROW = 32
 
 
 def size_setting(rows: DataFrame, name: str) -> int:
@@ -17,7 +22,7 @@ def size_setting(rows: DataFrame, name: str) -> int:
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's partition count. Naming it keeps Spark from merging small, costly partitions."""
+    """The session's partition count. Naming it keeps Spark from merging small but costly ones."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -26,21 +31,8 @@ def fits_broadcast(rows: DataFrame, fan_out: int = 1) -> bool:
     return rows.select().offset(size_setting(rows, BROADCAST_ROWS) // fan_out).isEmpty()
 
 
-def broadcast_if_small(
-    lookup: DataFrame, source: DataFrame | None = None, fan_out: int = 1
-) -> DataFrame:
-    """Prepare the small side of a join: broadcast if a count allows it, else sort-merge.
-
-    Where the lookup has at most ``fan_out`` rows per row of a cheaper ``source``, that is
-    counted instead. In a sort-merge join, adaptive execution splits the hot keys.
-    """
-    if fits_broadcast(lookup if source is None else source, fan_out):
-        return F.broadcast(lookup)
-    return lookup.hint("merge")
-
-
-def estimated_pings(rows: DataFrame) -> int:
-    """Roughly how many pings the files behind ``rows`` hold, judged by their size alone."""
+def estimated_rows(rows: DataFrame) -> int:
+    """How many ping-sized rows the files behind ``rows`` could hold. This runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return input_bytes // _BYTES_PER_PING
+    return input_bytes // _BYTES_PER_ROW

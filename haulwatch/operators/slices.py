@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.clock import EPOCH, minutes, period_no, seconds_between
 from haulwatch.functions.columns import Sql, named
-from haulwatch.operators.sizing import SLICE_ROWS, estimated_pings, size_setting
+from haulwatch.operators.sizing import (
+    MAX_HOT_KEYS,
+    PROBES_PER_SLICE,
+    SLICE_ROWS,
+    estimated_rows,
+    size_setting,
+)
 
-# Bounds the broadcast of busy periods. Any further one holds under 1/100,000 of the rows, and
-# simply stays in one piece.
-MAX_BUSY_PERIODS = 100_000
-_PROBES_PER_SLICE = 100
 _SLICES_PER_PERIOD = 2**32
 
 _SECOND = seconds_between(EPOCH, "ts")
@@ -38,7 +40,7 @@ def with_time_slices(
     """
     period = period_no("ts", period_minutes)
     slice_rows = max(size_setting(pings, SLICE_ROWS) // row_cost, 1)
-    if estimated_pings(pings) <= slice_rows:
+    if estimated_rows(pings) <= slice_rows:
         return pings.select("*", *named(slice_no=period))
     timed = pings.select("*", *named(period=period))
     piece = f"if(pieces IS NULL, 0, nvl(width_bucket({_SECOND}, busy_from, busy_to, pieces), 0))"
@@ -54,7 +56,7 @@ def _busy_periods(timed: DataFrame, identity: Sequence[str], slice_rows: int) ->
     Sizes are estimated from a few probe rows. These are picked by hash, not by chance, so that
     a task that is run again cuts at the same places.
     """
-    stride = max(slice_rows // _PROBES_PER_SLICE, 1)
+    stride = max(slice_rows // PROBES_PER_SLICE, 1)
     probes = timed.where(f"shiftrightunsigned(xxhash64({', '.join(identity)}), 2) < {2**62 // stride}")
     return (
         probes.groupBy("truck_id", "period")
@@ -67,7 +69,7 @@ def _busy_periods(timed: DataFrame, identity: Sequence[str], slice_rows: int) ->
         )
         .where("pieces > 1")
         .orderBy(F.desc("pieces"), "truck_id", "period")
-        .limit(MAX_BUSY_PERIODS)
+        .limit(MAX_HOT_KEYS)
     )
 
 

@@ -4,14 +4,14 @@ import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulwatch.functions.clock import minutes, minutes_between, period_no
-from haulwatch.functions.columns import double, named
+from haulwatch.functions.columns import Sql, double, named
 from haulwatch.functions.geo import EARTH_RADIUS_KM, cube, cubes_in_reach, great_circle_km
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk
 from haulwatch.operators.graphs import connected_components
-from haulwatch.operators.sizing import broadcast_if_small
+from haulwatch.operators.joins import join_side, skew_join
+from haulwatch.operators.sizing import fits_broadcast, shuffle_partitions
 from haulwatch.sources.workspace import materialize
 
 _MEETING_PERIOD_MINUTES = 30
@@ -71,11 +71,16 @@ def truck_encounters(stops: DataFrame, max_km: float = 0.2, min_minutes: int = 5
 
 
 def _sharded_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """An inner join in which a key with many left rows is salted over as many tasks as it needs."""
+    """An inner join in which a key is salted over more tasks the more left rows it has."""
     shards = left.groupBy(*keys).agg(*named(n_shards=f"ceil(count(*) / {_ARRIVALS_PER_SHARD})"))
-    spread = left.join(shards, keys).select("*", *named(shard=f"pmod(xxhash64({spread_by}), n_shards)"))
-    copied = right.join(shards, keys).selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
-    return spread.join(copied.hint("merge"), [*keys, "n_shards", "shard"])
+    shard_key = [*keys, "n_shards", "shard"]
+
+    def dealt(rows: DataFrame, shard: Sql) -> DataFrame:
+        sharded = skew_join(rows, shards, keys).selectExpr("*", f"{shard} AS shard")
+        return sharded.repartition(shuffle_partitions(rows), *shard_key)
+
+    spread = dealt(left, f"pmod(xxhash64({spread_by}), n_shards)")
+    return spread.join(dealt(right, "explode(sequence(0, n_shards - 1))").hint("merge"), shard_key)
 
 
 def encounter_groups(encounters: DataFrame) -> DataFrame:
@@ -94,7 +99,7 @@ def encounter_groups(encounters: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         *named(group_size="count(*)", group_encounters="sum(meetings)")
     )
-    return members.join(groups, "group_id").select(
+    return skew_join(members, groups, ["group_id"]).select(
         "truck_id", "group_id", "group_size", "group_encounters", "n_partners"
     )
 
@@ -109,7 +114,7 @@ def site_clusters(stops: DataFrame, min_stops: int = 2, grid: HexGrid = DEFAULT_
         .join(cells.toDF("b"), "b", "left_semi")
     )
     return (
-        stops.join(connected_components(adjacent).toDF("cell", "patch"), "cell", "left")
+        skew_join(stops, connected_components(adjacent).toDF("cell", "patch"), ["cell"], "left")
         .groupBy(*named(cluster_id="nvl(patch, cell)"))
         .agg(
             *named(
@@ -132,22 +137,22 @@ def with_nearest_zone(stops: DataFrame, places: DataFrame) -> DataFrame:
     Each stop is compared with the zones within a short reach. Only the stops that find none go
     on to a wider search, which ends by spanning the globe, so the answer is exact.
     """
-    zones = broadcast_if_small(
-        places.where("NOT restricted")
-        .groupBy(*named(zone_lat="lat", zone_lon="lon"))
-        .agg(*named(zone_id="min(zone_id)", zone_name="min_by(zone_name, zone_id)")),
-        places,
-        fan_out=8,
-    )
-    distance = great_circle_km("lat", "lon", "zone_lat", "zone_lon")
+    zones = places.where("NOT restricted")
+    is_small = fits_broadcast(zones, fan_out=8)
+    distance = great_circle_km("lat", "lon", "zone.lat", "zone.lon")
+    nearest = f"""array_min(transform(nearby, zone ->
+        struct({distance} AS distance_km, zone.zone_id, zone.zone_name)))"""
     searching, reach_km, answers = stops, _FIRST_SEARCH_KM, []
     while True:
-        around = f"explode({cubes_in_reach('zone_lat', 'zone_lon', reach_km)}) AS cube"
+        zones_by_cube = (
+            zones.selectExpr("*", f"explode({cubes_in_reach('lat', 'lon', reach_km)}) AS cube")
+            .groupBy("cube")
+            .agg(*named(nearby="collect_list(struct(zone_id, zone_name, lat, lon))"))
+        )
         searched = materialize(
             searching.select("*", *named(cube=cube("lat", "lon", reach_km)))
-            .join(zones.selectExpr("*", around), "cube", "left")
-            .groupBy(*stops.columns)
-            .agg(F.expr(f"min(struct({distance} AS distance_km, zone_id, zone_name)) AS nearest"))
+            .join(join_side(zones_by_cube, is_small), "cube", "left")
+            .select(*stops.columns, *named(nearest=nearest))
             .select(*stops.columns, "nearest.zone_id", "nearest.zone_name", "nearest.distance_km"),
             "nearest",
         )

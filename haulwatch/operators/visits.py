@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from haulwatch.functions.clock import minutes, minutes_between, period_no
 from haulwatch.functions.columns import named
 from haulwatch.operators.graphs import shortest_paths
+from haulwatch.operators.joins import broadcast_if_small
 from haulwatch.operators.ranking import exact_percentiles, with_running_total
 from haulwatch.operators.routes import with_leg_estimates
-from haulwatch.operators.sizing import broadcast_if_small
 from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import materialize
 

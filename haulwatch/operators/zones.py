@@ -6,7 +6,7 @@ Zones are handled as *places*: rows of ``zone_id``, ``zone_name``, ``zone_type``
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from haulwatch.functions.columns import Sql, double, named
 from haulwatch.functions.geo import valid_position
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk, disk_size
-from haulwatch.operators.sizing import broadcast_if_small
+from haulwatch.operators.joins import join_side
+from haulwatch.operators.ranking import with_rank
+from haulwatch.operators.sizing import fits_broadcast
+from haulwatch.sources.workspace import materialize
 
 # The register's lists. Earlier authorized lists take precedence over later ones.
 AUTHORIZED_LISTS = ("depot", "construction_sites", "quarries", "disposal_zones")
@@ -42,6 +45,12 @@ def register_places(zones: DataFrame) -> DataFrame:
     )
 
 
+def authorized_locations(places: DataFrame) -> DataFrame:
+    """The authorized places of all lists, with ``list_pos`` from 0 in order of precedence."""
+    ranked = with_rank(places.where("NOT restricted"), ["list_rank", "zone_id"])
+    return ranked.selectExpr("int(rank - 1) AS list_pos", "zone_name", "zone_type", "lat", "lon")
+
+
 def reach_steps(authorized_steps: int = AUTHORIZED_STEPS) -> Sql:
     """How many steps from its own cell a place reaches."""
     if authorized_steps < 0:
@@ -116,6 +125,7 @@ class ZoneIndex:
     """The lookup from cells to zones, bound to the grid on which it was built."""
 
     owners: DataFrame
+    is_small: bool
     grid: HexGrid = DEFAULT_GRID
     per: Sequence[str] = ()
 
@@ -127,17 +137,18 @@ class ZoneIndex:
         grid: HexGrid = DEFAULT_GRID,
         per: Sequence[str] = (),
     ) -> "ZoneIndex":
-        owners = cell_owners(places, authorized_steps, grid, per)
-        cells_per_place = disk_size(max(authorized_steps, LARGE_RESTRICTED_STEPS))
-        return cls(broadcast_if_small(owners, places, cells_per_place), grid, per)
+        """Index the places, and count them to see whether the index may be broadcast."""
+        is_small = fits_broadcast(places, disk_size(max(authorized_steps, LARGE_RESTRICTED_STEPS)))
+        return cls(cell_owners(places, authorized_steps, grid, per), is_small, grid, per)
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add the columns of :func:`cell_owners` to rows that have a ``cell``, null outside zones."""
-        return rows.join(self.owners, [*self.per, "cell"], "left")
+    def stored(self) -> "ZoneIndex":
+        """The same index computed once and for all, for jobs that use it again and again."""
+        return replace(self, owners=materialize(self.owners, "zone-index"))
 
     def locate(self, pings: DataFrame) -> DataFrame:
-        """Add ``cell`` and its zones to each ping, in a table or a stream."""
-        return self.look_up(pings.withColumn("cell", F.expr(self.grid.cell())))
+        """Add ``cell`` and the columns of :func:`cell_owners` to a table or stream of pings."""
+        indexed = pings.withColumn("cell", F.expr(self.grid.cell()))
+        return indexed.join(join_side(self.owners, self.is_small), [*self.per, "cell"], "left")
 
 
 def zone_overlaps(places: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:

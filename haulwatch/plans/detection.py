@@ -6,6 +6,7 @@ from haulwatch.functions.columns import round_mean
 from haulwatch.jobs.detection import run_detection
 from haulwatch.jobs.loading import store_enriched_pings
 from haulwatch.jobs.nightly import NightlyDetection
+from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators import baselines, enrich, features, scoring
 from haulwatch.operators.catalogs import nest_catalogs
 from haulwatch.plans.fleet import Fleet
@@ -112,8 +113,11 @@ def audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the file-to-file detection job on the tables, and read back its decisions."""
     fleet, folder = Fleet(spark, tables_dir), scratch_folder(spark, "detection")
-    pings_path = PINGS.write(fleet.pings.select(*FIX_COLUMNS), folder)
-    zones_path = write_catalog(nest_catalogs(fleet.places), folder)
+    pings_path, zones_path = in_parallel(
+        spark,
+        lambda: PINGS.write(fleet.pings.select(*FIX_COLUMNS), folder),
+        lambda: write_catalog(nest_catalogs(fleet.places), folder),
+    )
     run = run_detection(spark, pings_path, zones_path, folder)
     return DECISIONS.read(spark, run.decisions_path)
 

@@ -64,6 +64,21 @@ def drilldown_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.drilldown_centre(fleet.enriched, fleet.decisions)
 
 
+def overview_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The styled paths of all flagged days and of a few normal ones, straight from the tables."""
+    fleet = Fleet(spark, tables_dir)
+    days = layers.overview_days(fleet.decisions)
+    return layers.describe_overview(layers.styled_paths(fleet.enriched, days))
+
+
+def drilldown_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The styled paths of all high-severity days, straight from the tables."""
+    fleet = Fleet(spark, tables_dir)
+    segments = layers.styled_paths(fleet.enriched, layers.drilldown_days(fleet.decisions))
+    centre = layers.drilldown_centre(fleet.enriched, fleet.decisions)
+    return layers.describe_drilldown(segments, centre)
+
+
 def overview_map_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run detection, export the overview map from its output, and describe each path on it."""
     folder = _detect(spark, tables_dir)

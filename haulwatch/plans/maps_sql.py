@@ -49,7 +49,7 @@ FROM (FROM ({DECISIONS}) WHERE severity = 'high' ORDER BY truck_id, date LIMIT 1
 LEFT JOIN (SELECT *, ts::DATE AS date FROM gps_pings WHERE {valid()}) USING (truck_id, date)
 GROUP BY truck_id, date"""
 
-OVERVIEW_MAP_EXPORT = f"""
+OVERVIEW_LAYER = f"""
 SELECT truck_id, date, if(is_anomaly, 'anomalies', 'normal') AS layer, d.severity, final_score,
        primary_reason,
        CASE WHEN d.severity = 'high' THEN '#c62828' WHEN is_anomaly THEN '#ef6c00'
@@ -65,10 +65,13 @@ JOIN ({PATHS_THROUGH_GEOJSON}) p USING (truck_id, date)
 LEFT JOIN ({NORMAL_DAY_SAMPLE}) USING (truck_id, date)
 WHERE is_anomaly OR draw_no IS NOT NULL"""
 
-DRILLDOWN_MAP_EXPORT = f"""
+DRILLDOWN_LAYER = f"""
 SELECT truck_id, date, final_score, primary_reason, n_points, '#c62828' AS color, 4 AS weight,
        0.9::DOUBLE AS opacity, lat AS center_lat, lon AS center_lon,
        truck_id || ' on ' || date || ': ' || {_FINDING} AS tooltip
 FROM ({DECISIONS}) JOIN ({PATHS_THROUGH_GEOJSON}) USING (truck_id, date),
      (SELECT lat, lon FROM ({DRILLDOWN_CENTRE}))
 WHERE severity = 'high'"""
+
+OVERVIEW_MAP_EXPORT = OVERVIEW_LAYER
+DRILLDOWN_MAP_EXPORT = DRILLDOWN_LAYER

@@ -63,12 +63,12 @@ def stream_zone_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_alert_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each live alert with the review that answered it within two days, if any."""
     fleet = Fleet(spark, tables_dir)
-    job = AlertFollowups(spark, scratch_folder(spark, "stream"), fleet.index)
+    job = AlertFollowups(spark, scratch_folder(spark, "stream"), fleet.index.stored())
     reviews = Recording(fleet.table("alert_reviews"), arrival="reviewed_at")
     return replay(job, [Recording(fleet.pings), reviews])
 
 
 def _replay_pings(job_class: type[StreamJob], spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
-    job = job_class(spark, scratch_folder(spark, "stream"), fleet.index)
+    job = job_class(spark, scratch_folder(spark, "stream"), fleet.index.stored())
     return replay(job, [Recording(fleet.pings)])

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.jobs import catalogs as catalog_jobs
-from haulwatch.operators import catalogs, geofences, zones
+from haulwatch.jobs import catalogs
+from haulwatch.operators import geofences, zones
 from haulwatch.plans.fleet import Fleet
 from haulwatch.sources.tables import write_table
 from haulwatch.sources.workspace import scratch_folder
@@ -21,8 +21,7 @@ def restricted_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def authorized_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All depots, sites, quarries and disposal zones as one list, numbered by precedence."""
-    entries = catalogs.unnest_catalogs(catalogs.nest_catalogs(Fleet(spark, tables_dir).places))
-    return entries.where(f"list_name = '{catalogs.COMBINED_LIST}'").drop("list_name", "radius_km")
+    return zones.authorized_locations(Fleet(spark, tables_dir).places)
 
 
 def zone_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,18 +32,18 @@ def zone_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_zone_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the register as one JSON catalog per fleet, and list the entries written."""
     places = Fleet(spark, tables_dir).places
-    return catalog_jobs.publish_catalogs(places, scratch_folder(spark, "catalogs"))
+    return catalogs.publish_catalogs(places, scratch_folder(spark, "catalogs"))
 
 
 def load_zone_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the fleets' saved catalogs into validated entries."""
     saves = Fleet(spark, tables_dir).table("zone_catalogs")
-    return catalog_jobs.load_catalogs(saves, scratch_folder(spark, "catalogs"))
+    return catalogs.load_catalogs(saves, scratch_folder(spark, "catalogs"))
 
 
 def zone_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all catalog saves into a history of when each version of each zone was in force."""
-    history = catalog_jobs.ZoneHistory(spark, scratch_folder(spark, "history"))
+    history = catalogs.ZoneHistory(spark, scratch_folder(spark, "history"))
     history.merge(Fleet(spark, tables_dir).table("zone_catalogs"))
     return history.read()
 

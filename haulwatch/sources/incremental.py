@@ -4,7 +4,8 @@ Batch N goes to the folder ``batch=N`` and counts once Spark has marked it ``_SU
 that stops halfway thus leaves the table as it was, and writing batch N again doubles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,12 +31,21 @@ class BatchLog:
     def folder(self, number: int) -> str:
         return child(self.path, f"batch={number}")
 
-    def numbers(self, up_to: int | None = None, marker: str = "_SUCCESS") -> list[int]:
+    def has_marker(self, number: int, marker: str = "_SUCCESS") -> bool:
+        return bool(find(self.spark, self.folder(number), marker))
+
+    def numbers(self, up_to: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = find(self.spark, self.path, f"batch=*/{marker}")
+        markers = find(self.spark, self.path, "batch=*/_SUCCESS")
         found = sorted(int(path.split("/")[-2].removeprefix("batch=")) for path in markers)
         return [number for number in found if up_to is None or number <= up_to]
 
+    def newest_first(self, up_to: int | None = None) -> Iterator[int]:
+        """The same numbers, descending. Given ``up_to``, a long history is never listed."""
+        if up_to is None:
+            return reversed(self.numbers())
+        return filter(self.has_marker, range(up_to, -1, -1))
+
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
@@ -54,7 +64,7 @@ class BatchLog:
 
     def read_latest(self, up_to: int | None = None) -> DataFrame:
         """The rows of the newest batch alone, for tables whose batches replace each other."""
-        return self.read(self.numbers(up_to)[-1:]).drop("batch")
+        return self.read(list(islice(self.newest_first(up_to), 1))).drop("batch")
 
 
 class KeyedTable:
@@ -103,8 +113,13 @@ class KeyedTable:
         mark(self.log.spark, self.log.folder(number), "_FULL")
 
     def _live_batches(self, up_to: int | None) -> list[int]:
-        last_full = max(self.log.numbers(up_to, "_FULL"), default=0)
-        return [number for number in self.log.numbers(up_to) if number >= last_full]
+        """The last full copy and the batches after it, ascending."""
+        live = []
+        for number in self.log.newest_first(up_to):
+            live.insert(0, number)
+            if self.log.has_marker(number, "_FULL"):
+                break
+        return live
 
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = stored.join(changes, self.keys, "left_anti")

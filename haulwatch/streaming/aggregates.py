@@ -12,7 +12,7 @@ from haulwatch.functions.clock import EPOCH, wall_clock
 from haulwatch.functions.columns import named, round_mean
 from haulwatch.operators import scoring
 from haulwatch.operators.enrich import enrich_pings, is_standing, with_ping_flags
-from haulwatch.operators.features import PING_COUNTS, RESTRICTED_ZONE_HIT
+from haulwatch.operators.features import PING_COUNTS, RESTRICTED_ZONE_HIT, ZONES_VISITED
 from haulwatch.operators.tracks import FIX_PRECEDENCE, TRACKABLE
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
@@ -68,9 +68,8 @@ class LiveDetection(_UpsertingJob):
         enriched = enrich_pings(with_watermark(pings.where(TIMELY)), self.index)
         flagged = with_ping_flags(enriched, self.rules).withColumn("day", F.window("event_time", "1 day"))
         truck_day = [*DAY_KEY, "day"]
-        sightings = flagged.selectExpr(
-            *truck_day, "stack(2, cell, NULL, NULL, zone) AS (new_cell, new_zone)"
-        ).dropDuplicates()
+        placed = flagged.where("cell IS NOT NULL")
+        sightings = placed.selectExpr(*truck_day, "cell AS new_cell").dropDuplicates()
         return (
             flagged.drop("event_time")
             .unionByName(sightings, allowMissingColumns=True)
@@ -80,7 +79,7 @@ class LiveDetection(_UpsertingJob):
                     **PING_COUNTS,
                     restricted_zone_hit=RESTRICTED_ZONE_HIT,
                     unique_cells_visited="count(new_cell)",
-                    unique_zones_visited="count(new_zone)",
+                    unique_zones_visited=ZONES_VISITED,
                     avg_speed=round_mean("avg(speed_kmh)"),
                 )
             )

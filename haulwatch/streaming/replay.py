@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import double
-from haulwatch.operators.sizing import estimated_pings, shuffle_partitions
+from haulwatch.operators.sizing import estimated_rows, shuffle_partitions
 from haulwatch.sources.folders import child, find, mark, move_into
 from haulwatch.sources.workspace import scratch_folder
 from haulwatch.streaming.base import StreamJob, read_stream
@@ -57,7 +57,7 @@ def replay(job: StreamJob, recordings: Sequence[Recording], n_batches: int = 3)
     The job stops after each delivery, and resumes from its checkpoint for the next.
     """
     rows = recordings[0].rows
-    partitions = min(estimated_pings(rows) // _ROWS_PER_PARTITION + 2, shuffle_partitions(rows))
+    partitions = min(estimated_rows(rows) // _ROWS_PER_PARTITION + 2, shuffle_partitions(rows))
     for streams in zip(*(recording.play(n_batches) for recording in recordings)):
         job.start(*streams, partitions=partitions).awaitTermination()
     return job.result()

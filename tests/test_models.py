@@ -1,7 +1,5 @@
 """The learned models, judged on days that they weren't trained on."""
 
-import datetime
-
 import numpy as np
 import pandas as pd
 import pytest
