@@ -35,7 +35,8 @@ def ingest_upload_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     )
     accepted = parsed.where("status = 'accepted'").select("line_id", *FIX_COLUMNS)
     write_table(accepted, output_dir, "uploaded_pings")
-    write_table(parsed.where(rejected).select(*lines.columns, "status"), output_dir, "quarantined_lines")
+    quarantined = parsed.where(rejected).select(*lines.columns, "status")
+    write_table(quarantined, output_dir, "quarantined_lines")
     return parsed.select("line_id", "status", *FIX_COLUMNS)
 
 

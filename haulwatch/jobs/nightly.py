@@ -85,7 +85,9 @@ class NightlyDetection:
         earlier = on_dates_of(self._pings.read(range(number)), new_pings)
         whole_days = new_pings.unionByName(skew_join(earlier, touched, DAY_KEY, "left_semi"))
         arrivals = whole_days.groupBy(*DAY_KEY).agg(
-            *named(n_batches="count(DISTINCT date(received_at))", last_batch="date(max(received_at))")
+            *named(
+                n_batches="count(DISTINCT date(received_at))", last_batch="date(max(received_at))"
+            )
         )
         return truck_day_features(whole_days, self._rules).join(arrivals, DAY_KEY)
 

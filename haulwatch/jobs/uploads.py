@@ -83,7 +83,9 @@ class DecisionStore:
     def __init__(
         self, spark: SparkSession, store_dir: str, index: ZoneIndex, rules: Rules = DEFAULT_RULES
     ):
-        self.decisions = KeyedTable(spark, child(store_dir, "decisions"), schemas.DECISIONS, DAY_KEY)
+        self.decisions = KeyedTable(
+            spark, child(store_dir, "decisions"), schemas.DECISIONS, DAY_KEY
+        )
         self.baseline = BatchLog(spark, child(store_dir, "baseline"), schemas.BASELINE)
         self._index = index
         self._rules = rules

@@ -48,7 +48,10 @@ class DayClassifier:
         """Add ``probability``, and the measure that raises it most as ``main_factor``."""
         terms = [f"{double(w)} * {score}" for w, score in zip(self.weights, self.scaling.scores())]
         log_odds = " + ".join([double(self.intercept), *terms])
-        factors = [f"struct({t} AS push, '{c}' AS name)" for t, c in zip(terms, self.scaling.columns)]
+        factors = [
+            f"struct({term} AS push, '{name}' AS name)"
+            for term, name in zip(terms, self.scaling.columns)
+        ]
         main_factor = f"greatest({', '.join(factors)}).name" if factors else "string(NULL)"
         return profiles.select(
             "*", *named(probability=f"1 / (1 + exp(-({log_odds})))", main_factor=main_factor)
@@ -63,7 +66,9 @@ def _learn_and_predict(days: DataFrame, model_dir: str) -> DataFrame:
     return load_model(spark, DayClassifier, model_dir).predict(days.where("in_test"))
 
 
-def classify_latest_week(scored_profiles: DataFrame, labels: DataFrame, model_dir: str) -> DataFrame:
+def classify_latest_week(
+    scored_profiles: DataFrame, labels: DataFrame, model_dir: str
+) -> DataFrame:
     """Score the last seven dates with a model trained on the undisputed labels before them.
 
     The model goes to ``model_dir``, along with the table ``test_quality``, which sets its
@@ -89,7 +94,8 @@ def triage_latest_alerts(profiles: DataFrame, alerts: DataFrame, model_dir: str)
 
     The model learns from the earlier alerts that were confirmed or dismissed.
     """
-    verdict = "CASE review_status WHEN 'true_positive' THEN true WHEN 'false_positive' THEN false END"
+    verdict = """CASE review_status
+        WHEN 'true_positive' THEN true WHEN 'false_positive' THEN false END"""
     alert = [*DAY_KEY, "primary_reason", "review_status"]
     days = (
         alerts.where("is_anomaly")

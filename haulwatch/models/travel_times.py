@@ -31,7 +31,8 @@ def fit(transits: DataFrame, model_dir: str) -> None:
     typical_ratio = "percentile_approx(minutes / predicted_minutes, 0.5D, 1000)"
     factor = f"pow({typical_ratio}, count(*) / (count(*) + {_PRIOR_TRIPS}))"
     for name, level in _FACTORS.items():
-        factors = estimated.groupBy(*named(level=level)).agg(*named(factor=factor, n_transits="count(*)"))
+        by_level = estimated.groupBy(*named(level=level))
+        factors = by_level.agg(*named(factor=factor, n_transits="count(*)"))
         write_table(factors, model_dir, f"{name}_factors")
         estimated = _apply_factor(estimated, model_dir, name)
 

@@ -56,16 +56,19 @@ def unnest_catalogs(catalogs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def catalog_places(catalog: DataFrame) -> DataFrame:
     """The places of one catalog: its named and validly positioned zones."""
     in_use = f"list_name IN ('{COMBINED_LIST}', '{RESTRICTED_LIST}')"
-    labelled = f"zone_name IS NOT NULL AND (zone_type IS NOT NULL OR list_name = '{RESTRICTED_LIST}')"
+    labelled = "zone_name IS NOT NULL AND (zone_type IS NOT NULL OR restricted)"
     entries = unnest_catalogs(catalog)
-    return entry_places(entries.where(f"{in_use} AND {labelled} AND {valid_position('lat', 'lon')}"))
+    places = entry_places(entries.where(in_use))
+    return places.where(f"{labelled} AND {valid_position('lat', 'lon')}")
 
 
 def entry_places(entries: DataFrame) -> DataFrame:
     """Catalog entries as places. Their position in their list stands in for an id."""
     return entries.select(
         "*",
-        *named(zone_id="bigint(list_pos)", restricted=f"list_name = '{RESTRICTED_LIST}'", list_rank="0"),
+        *named(
+            zone_id="bigint(list_pos)", restricted=f"list_name = '{RESTRICTED_LIST}'", list_rank="0"
+        ),
     )
 
 
@@ -109,7 +112,7 @@ def saved_entries(parsed_saves: DataFrame) -> DataFrame:
 
 
 def catalog_periods(parsed_saves: DataFrame) -> DataFrame:
-    """When each readable save was in force for its fleet: from ``valid_from`` to before ``valid_to``.
+    """When each readable save was in force: from ``valid_from`` until before ``valid_to``.
 
     Of saves at one instant, only the greatest ``catalog_id`` ever takes force.
     """

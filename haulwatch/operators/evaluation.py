@@ -94,7 +94,7 @@ def misclassified_days(decisions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def recall_by_anomaly_type(decisions: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per type of labelled anomaly: how many were caught, nearly caught, and for the right reason."""
+    """Per type of labelled anomaly: how many were caught, nearly so, and for the right reason."""
     right_reason = " OR ".join(
         f"(anomaly_type = '{anomaly_type}' AND evidence.{kind} IS NOT NULL)"
         for anomaly_type, kind in EXPECTED_REASON.items()
@@ -121,7 +121,7 @@ def threshold_sweep(decisions: DataFrame, labels: DataFrame) -> DataFrame:
     Days are tallied once, under the highest threshold that they reach. The sweep itself then
     works on at most 101 tallies.
     """
-    # Truncating can be one off either way, so the comparison itself settles the last step.
+    # Multiplying by 100 can be a hair off, so the comparison itself settles the last step.
     nearest = "int(rint(exact_score * 100))"
     highest_reached = f"{nearest} - if(exact_score >= {nearest} / 100, 0, 1)"
     outcomes = (
@@ -163,7 +163,8 @@ def backtest_grid(
         .agg(*named(**_TALLY)),
         "tallies",
     )
-    baselines = tallies.groupBy("rings").agg(*named(fleet_p90=scoring.dwell_percentile(90, "n_days")))
+    p90 = scoring.dwell_percentile(90, "n_days")
+    baselines = tallies.groupBy("rings").agg(*named(fleet_p90=p90))
     pairs = ", ".join(f"({a}, {b})" for a, b in product(min_restricted, max_off_hours))
     thresholds = f"inline(array({pairs})) AS (min_restricted, max_off_hours)"
     trials = tallies.join(F.broadcast(baselines), "rings").selectExpr("*", thresholds)
@@ -192,17 +193,19 @@ def _counts_by_rings(
         .groupBy("cell")
         .agg(*named(steps_to_zone=f"min({steps_between('cell', 'centre')})"))
     )
+    is_small = fits_broadcast(authorized, disk_size(max(rings)))
+    standing = is_standing(rules)
     enriched = enrich_pings(pings.where(HAS_DAY), ZoneIndex.build(places, grid=grid))
     return (
         with_ping_flags(enriched, rules)
-        .join(join_side(clearance, fits_broadcast(authorized, disk_size(max(rings)))), "cell", "left")
+        .join(join_side(clearance, is_small), "cell", "left")
         .groupBy(*DAY_KEY)
         .agg(
             *named(
                 restricted_ping_count=PING_COUNTS["restricted_ping_count"],
                 off_hours_pings=PING_COUNTS["off_hours_pings"],
                 **{
-                    f"dwell_{k}": f"count_if({is_standing(rules)} AND steps_to_zone <= {k} IS NOT TRUE)"
+                    f"dwell_{k}": f"count_if({standing} AND (steps_to_zone <= {k}) IS NOT TRUE)"
                     for k in rings
                 },
             )

@@ -35,7 +35,8 @@ def truck_day_features(
     ``also_count`` adds columns that count the pings meeting a condition.
     """
     further = {name: f"count_if({condition})" for name, condition in (also_count or {}).items()}
-    additive = {**PING_COUNTS, **further, "speed_sum": "sum(speed_kmh)", "n_speeds": "count(speed_kmh)"}
+    speeds = {"speed_sum": "sum(speed_kmh)", "n_speeds": "count(speed_kmh)"}
+    additive = PING_COUNTS | further | speeds
     per_block = (
         with_ping_flags(enriched.where(HAS_DAY), rules)
         .groupBy(*DAY_KEY, "zone", "restricted_violation", *named(block=block("cell")))

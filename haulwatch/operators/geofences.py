@@ -44,7 +44,7 @@ def usable_fences(fences: DataFrame) -> DataFrame:
 
 
 def pings_in_boxes(pings: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Join validly placed pings to the boxes (``south``, ``north``, ``west``, ``east``) around them.
+    """Join placed pings to the boxes (``south``, ``north``, ``west``, ``east``) around them.
 
     Each box is filed under the few tiles that it touches, at a tile size that suits it, and each
     ping looks up its own tile at each size in use. A huge box thus costs no more than a small one.
@@ -65,7 +65,7 @@ def pings_in_boxes(pings: DataFrame, boxes: DataFrame) -> DataFrame:
         pings.withColumn("level", F.explode(F.lit(levels)))
         .select("*", *named(tile_row=tile("latitude"), tile_column=tile("longitude")))
         .join(broadcast_if_small(filed), tile_key)
-        .where("latitude >= south AND latitude <= north AND longitude >= west AND longitude <= east")
+        .where("latitude BETWEEN south AND north AND longitude BETWEEN west AND east")
         .drop(*tile_key)
     )
 
@@ -85,7 +85,9 @@ def pings_in_fences(pings: DataFrame, fences: DataFrame) -> DataFrame:
         return f"floor(({lat} - south) / band_degrees)"
 
     filed_edges = _edges(banded).selectExpr(
-        "fence_id", "edge", f"explode(sequence({band('edge.low.lat')}, {band('edge.high.lat')})) AS band"
+        "fence_id",
+        "edge",
+        f"explode(sequence({band('edge.low.lat')}, {band('edge.high.lat')})) AS band",
     )
     bands = filed_edges.groupBy("fence_id", "band").agg(*named(edges="collect_list(edge)"))
     boxes = banded.select("fence_id", "zone_id", "south", "north", "west", "east", "band_degrees")
@@ -157,32 +159,13 @@ def _crossing_lon(lat: Sql) -> Sql:
 def radius_audit(pings: DataFrame, places: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Per restricted zone: the pings in its true circle against those in its ring of cells."""
     circles = places.where(f"restricted AND {finite('radius_km')} >= 0")
-    angle = f"(radius_km / {double(EARTH_RADIUS_KM)})"
-    cells_m = f"(steps + 1) * {double(grid.column_m)}"
-    # A circle around a pole, or across 180 degrees, may hold any longitude.
-    circle_width = f"""if(abs(lat) + degrees({angle}) >= 89.99, 360,
-        degrees(asin(sin({angle}) / cos(radians(lat)))))"""
-    boxes = circles.selectExpr(
-        "zone_id",
-        "lat",
-        "lon",
-        "radius_km",
-        f"{grid.cell('lat', 'lon')} AS centre",
-        f"{reach_steps()} AS steps",
-        f"1.001D * greatest(degrees({angle}), {cells_m} / {double(METRES_PER_DEGREE)}) AS height",
-        f"1.001D * greatest({circle_width}, {cells_m} / {double(grid.metres_per_lon_degree)}) AS width",
-        "greatest(lat - height, -90) AS south",
-        "least(lat + height, 90) AS north",
-        "if(abs(lon) + width > 180, -180, lon - width) AS west",
-        "if(abs(lon) + width > 180, 180, lon + width) AS east",
-    )
     counts = {
         "n_both": "count_if(in_circle AND in_cells)",
         "n_circle_only": "count_if(in_circle AND NOT in_cells)",
         "n_cells_only": "count_if(in_cells AND NOT in_circle)",
     }
     tallies = (
-        pings_in_boxes(pings.where(valid_position()), boxes)
+        pings_in_boxes(pings.where(valid_position()), _with_search_box(circles, grid))
         .withColumn("cell", F.expr(grid.cell()))
         .select(
             "zone_id",
@@ -200,3 +183,30 @@ def radius_audit(pings: DataFrame, places: DataFrame, grid: HexGrid = DEFAULT_GR
         .fillna(0, list(counts))
         .selectExpr("*", "try_divide(n_both, n_both + n_circle_only) AS cell_recall")
     )
+
+
+def _with_search_box(circles: DataFrame, grid: HexGrid) -> DataFrame:
+    """Each zone's ``centre`` cell and ``steps``, and a box around both its circle and its cells."""
+    angle = f"(radius_km / {double(EARTH_RADIUS_KM)})"
+    cells_m = f"(steps + 1) * {double(grid.column_m)}"
+    cells_height = f"{cells_m} / {double(METRES_PER_DEGREE)}"
+    cells_width = f"{cells_m} / {double(grid.metres_per_lon_degree)}"
+    # A circle around a pole, or across 180 degrees, may hold any longitude.
+    circle_width = f"""if(abs(lat) + degrees({angle}) >= 89.99, 360,
+        degrees(asin(sin({angle}) / cos(radians(lat)))))"""
+    return circles.select(
+        "zone_id",
+        "lat",
+        "lon",
+        "radius_km",
+        *named(
+            centre=grid.cell("lat", "lon"),
+            steps=reach_steps(),
+            height=f"1.001D * greatest(degrees({angle}), {cells_height})",
+            width=f"1.001D * greatest({circle_width}, {cells_width})",
+            south="greatest(lat - height, -90)",
+            north="least(lat + height, 90)",
+            west="if(abs(lon) + width > 180, -180, lon - width)",
+            east="if(abs(lon) + width > 180, 180, lon + width)",
+        ),
+    )

@@ -17,7 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     # Every edge points from a node to a lesser one.
     links = materialize(
-        edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lesser").distinct(),
+        edges.where("a != b")
+        .selectExpr("greatest(a, b) AS node", "least(a, b) AS lesser")
+        .distinct(),
         "links",
     )
     while not _only_stars(links):

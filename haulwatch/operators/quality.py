@@ -29,11 +29,12 @@ def telemetry_quality(pings: DataFrame, trucks: DataFrame, late_minutes: int = 1
     Pings without an id make one row of their own.
     """
     placed = f"FILTER (WHERE {valid_position()})"
+    plausible = f"(speed_kmh BETWEEN 0 AND {double(MAX_PLAUSIBLE_KMH)})"
     per_instant = pings.groupBy("truck_id", "ts").agg(
         *named(
             n_pings="count(*)",
             n_bad_position=f"count_if(NOT {valid_position()})",
-            n_bad_speed=f"count_if((speed_kmh BETWEEN 0 AND {double(MAX_PLAUSIBLE_KMH)}) IS NOT TRUE)",
+            n_bad_speed=f"count_if({plausible} IS NOT TRUE)",
             n_late=f"count_if(received_at - ts > {minutes(late_minutes)})",
             last_received="max(received_at)",
             conflict=" OR ".join(f"min({c}) {placed} != max({c}) {placed}" for c in POSITION),

@@ -1,6 +1,6 @@
 """Running totals, exact percentiles and ranks over groups too large for one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +44,9 @@ def _sum_before(weight: Sql, partition: Sql, order: Sql) -> Sql:
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
 ) -> DataFrame:
-    """Linearly interpolated percentiles of ``value`` per group, in the columns ``percents`` names.
+    """Linearly interpolated percentiles of ``value`` per group, each named by its keyword.
 
     Spark's ``percentile`` holds all of a group's distinct values in one task's memory. Here
     they are ranked in buckets of one unit, and only those beside a wanted rank are kept.

@@ -48,7 +48,8 @@ def reviewed_alerts(decisions: DataFrame, cleaned: DataFrame) -> DataFrame:
     return (
         decisions.select(*DAY_KEY, "is_anomaly", "severity", "primary_reason")
         .join(review_status(cleaned), DAY_KEY, "full")
-        .fillna({"is_anomaly": False, "review_status": "pending", "n_reviews": 0, "contested": False})
+        .fillna({"is_anomaly": False})
+        .fillna({"review_status": "pending", "n_reviews": 0, "contested": False})
         .where("is_anomaly OR n_reviews > 0")
     )
 
@@ -75,11 +76,7 @@ def review_precision(alerts: DataFrame) -> DataFrame:
             n_contested="count_if(contested)",
         )
     )
-    waits = exact_percentiles(
-        flagged.where("review_status != 'pending'"),
-        ["reason_code"],
-        "review_hours",
-        {"median_review_hours": 50},
-    )
+    reviewed = flagged.where("review_status != 'pending'")
+    waits = exact_percentiles(reviewed, ["reason_code"], "review_hours", median_review_hours=50)
     precision = "try_divide(n_confirmed, n_confirmed + n_dismissed)"
     return counts.select("*", *named(precision=precision)).join(waits, "reason_code", "left")

@@ -38,7 +38,7 @@ def with_leg_estimates(legs: DataFrame) -> DataFrame:
         "*",
         f"{great_circle_km('from_lat', 'from_lon', 'to_lat', 'to_lon')} AS km",
         f"int(greatest({MIN_LEG_MINUTES}, floor(km / {PLANNING_KMH} * 60))) AS expected_minutes",
-        f"int(greatest({MIN_LEG_PINGS}, expected_minutes div {MINUTES_PER_PING})) AS expected_pings",
+        f"greatest({MIN_LEG_PINGS}, int(expected_minutes / {MINUTES_PER_PING})) AS expected_pings",
     )
 
 
@@ -90,7 +90,8 @@ def route_deviation(
     """
     corners = f"transform(waypoints, w -> struct({grid.x('w.lon')} AS x, {grid.y('w.lat')} AS y))"
     legs = """array_distinct(transform(slice(corners, 2, size(corners)), (corner, i) ->
-        struct(corner.x, corner.y, corners[i].x - corner.x AS dx, corners[i].y - corner.y AS dy)))"""
+        struct(corner.x, corner.y,
+               corners[i].x - corner.x AS dx, corners[i].y - corner.y AS dy)))"""
     routes = (
         current.where("size(waypoints) > 1")
         .select("plan_id", "truck_id", *named(date="plan_date", corners=corners))
@@ -143,7 +144,8 @@ def plan_adherence(
         .agg(
             *named(
                 n_pings="count(*)",
-                calls="sort_array(collect_list(if(size(served) > 0, struct(ts, served), NULL))).served",
+                calls="""sort_array(
+                    collect_list(struct(ts, served)) FILTER (WHERE size(served) > 0)).served""",
             )
         )
     )

@@ -99,7 +99,9 @@ def decide(days: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     Thresholds apply to the exact scores; only the three published ones are rounded.
     """
-    first_reason = " ".join(f"WHEN {kind}_fired THEN {code}" for kind, (_, code) in _REASONS.items())
+    first_reason = " ".join(
+        f"WHEN {kind}_fired THEN {code}" for kind, (_, code) in _REASONS.items()
+    )
     return flag(days, rules).select(
         "*",
         *named(

@@ -95,11 +95,13 @@ def _seam_links(pieces: DataFrame) -> DataFrame:
         .agg(*named(opens_at="min(head.second)"))
         .select("*", *named(closes_at=f"lead(opens_at) {next_slice}"))
     )
+    both_ends = "stack(2, opens_at, head, false, closes_at, tail, true) AS (seam, fix, may_lead)"
     at_seams = (
         ends.join(seams, [*DAY_KEY, "slice_no"])
-        .selectExpr("*", "stack(2, opens_at, head, false, closes_at, tail, true) AS (seam, fix, may_lead)")
+        .selectExpr("*", both_ends)
         .where(f"abs(fix.second - seam) <= {MAX_GAP}")
-        .select(*DAY_KEY, "seam", "fix.*", "may_lead", *named(fix_id="leader", may_follow="NOT may_lead"))
+        .selectExpr(*DAY_KEY, "seam", "leader AS fix_id", "fix.*", "may_lead")
+        .withColumn("may_follow", ~F.col("may_lead"))
     )
     return _follow(at_seams, "seam").selectExpr("fix_id AS a", "leader AS b")
 

@@ -6,6 +6,7 @@ footprint's size. Days with equal footprints are searched as one *shape*.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import double, named
 from haulwatch.functions.hexgrid import HexGrid
@@ -80,7 +81,7 @@ def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
     def buckets(shapes: DataFrame, key: str) -> DataFrame:
         return (
             shapes.selectExpr(key, "footprint", f"explode(sequence(1, {_TREES})) AS tree")
-            .selectExpr(key, "tree", "sort_array(transform(footprint, c -> xxhash64(c, tree))) AS path")
+            .select("*", *named(path="sort_array(transform(footprint, c -> xxhash64(c, tree)))"))
             .selectExpr("*", f"explode(array{_DEPTHS}) AS depth")
             .selectExpr(key, "tree", "depth", "xxhash64(depth, slice(path, 1, depth)) AS bucket")
         )
@@ -99,7 +100,7 @@ def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
         )
     )
     probed = skew_join(members, probes.select("bucket", "parts").distinct(), ["bucket"])
-    return probes.selectExpr("wanted", "bucket", "pmod(xxhash64(wanted, bucket), parts) AS part").join(
+    return probes.withColumn("part", F.expr("pmod(xxhash64(wanted, bucket), parts)")).join(
         probed.selectExpr("shape", "bucket", "pmod(xxhash64(shape, bucket), parts) AS part"),
         ["bucket", "part"],
     )

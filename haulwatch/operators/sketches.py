@@ -34,7 +34,8 @@ def daily_coverage_sketches(pings: DataFrame, grid: HexGrid = DEFAULT_GRID) -> D
 
 def fleet_coverage(daily_sketches: DataFrame) -> DataFrame:
     """Pings and estimated distinct trucks and cells per day, per week and in total."""
-    periods = f"stack(3, 'day', date, 'week', {week_start('date')}, 'total', NULL) AS (level, period)"
+    periods = f"""stack(3, 'day', date, 'week', {week_start("date")}, 'total', NULL)
+        AS (level, period)"""
     return (
         daily_sketches.selectExpr("*", periods)
         .groupBy("level", "period")
@@ -54,7 +55,8 @@ def speed_percentiles(
     enriched: DataFrame, rank_error: float = 0.002, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The estimated p50, p90 and p95 of driving speeds, per kind of zone and hour of day."""
-    estimates = f"percentile_approx(speed_kmh, array(0.5D, 0.9D, 0.95D), {math.ceil(1 / rank_error)})"
+    accuracy = math.ceil(1 / rank_error)
+    estimates = f"percentile_approx(speed_kmh, array(0.5D, 0.9D, 0.95D), {accuracy})"
     return (
         enriched.where(f"hour IS NOT NULL AND NOT {is_standing(rules)}")
         .groupBy("zone_type", "hour")

@@ -57,7 +57,8 @@ def _busy_periods(timed: DataFrame, identity: Sequence[str], slice_rows: int) ->
     a task that is run again cuts at the same places.
     """
     stride = max(slice_rows // PROBES_PER_SLICE, 1)
-    probes = timed.where(f"shiftrightunsigned(xxhash64({', '.join(identity)}), 2) < {2**62 // stride}")
+    ticket = f"shiftrightunsigned(xxhash64({', '.join(identity)}), 2)"
+    probes = timed.where(f"{ticket} < {2**62 // stride}")
     return (
         probes.groupBy("truck_id", "period")
         .agg(

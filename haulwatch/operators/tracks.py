@@ -152,7 +152,7 @@ def habit_outliers(utilization: DataFrame, min_days: int = 5, max_z: float = 3.5
     # A truck has one row per date, so these windows are bounded by the calendar.
     own_days = "OVER (PARTITION BY truck_id)"
     # 0.6745 is the median absolute deviation of the standard normal distribution.
-    robust_z = f"if(n_days >= {min_days}, 0.6745D * (km_driven - median_km) / greatest(mad_km, 1), NULL)"
+    z_score = "0.6745D * (km_driven - median_km) / greatest(mad_km, 1)"
     return (
         utilization.selectExpr(
             *DAY_KEY,
@@ -161,6 +161,6 @@ def habit_outliers(utilization: DataFrame, min_days: int = 5, max_z: float = 3.5
             f"median(km_driven) {own_days} AS median_km",
         )
         .select("*", *named(mad_km=f"median(abs(km_driven - median_km)) {own_days}"))
-        .select("*", *named(robust_z=robust_z))
+        .select("*", *named(robust_z=f"if(n_days >= {min_days}, {z_score}, NULL)"))
         .select("*", *named(is_outlier=f"abs(robust_z) > {double(max_z)} IS TRUE"))
     )

@@ -14,9 +14,12 @@ from haulwatch.sources.workspace import materialize
 
 
 def zone_turnaround(visits: DataFrame, places: DataFrame) -> DataFrame:
-    """Per authorized zone, used or not: how long visits last, and how many take twice the median."""
+    """Per authorized zone, used or not: how long visits last, and how many are overlong.
+
+    A visit is overlong if it takes more than twice the zone's median.
+    """
     visits = materialize(visits.select("zone_id", "truck_id", "arrived_at", "minutes"), "visits")
-    typical = exact_percentiles(visits, ["zone_id"], "minutes", {"p50_minutes": 50, "p90_minutes": 90})
+    typical = exact_percentiles(visits, ["zone_id"], "minutes", p50_minutes=50, p90_minutes=90)
     # Half a microsecond of slack, so that float error doesn't tip a visit of exactly twice.
     overlong = "minutes > 2 * p50_minutes + 0.5D / 60e6"
     usage = (
@@ -58,7 +61,8 @@ def with_zone_distance(rows: DataFrame, places: DataFrame) -> DataFrame:
     centres = broadcast_if_small(places.where("NOT restricted").select("zone_id", "lat", "lon"))
     placed = rows
     for end in ("from", "to"):
-        placed = placed.join(centres.toDF(f"{end}_zone_id", f"{end}_lat", f"{end}_lon"), f"{end}_zone_id")
+        key = f"{end}_zone_id"
+        placed = placed.join(centres.toDF(key, f"{end}_lat", f"{end}_lon"), key)
     return with_leg_estimates(placed).select(*rows.columns, "km", "expected_minutes")
 
 
@@ -69,7 +73,7 @@ def transit_matrix(journeys: DataFrame, places: DataFrame) -> DataFrame:
     traffic = journeys.groupBy(*pair).agg(
         *named(n_transits="count(*)", n_trucks="count(DISTINCT truck_id)")
     )
-    times = exact_percentiles(journeys, pair, "minutes", {"median_minutes": 50, "p90_minutes": 90})
+    times = exact_percentiles(journeys, pair, "minutes", median_minutes=50, p90_minutes=90)
     return with_zone_distance(traffic.join(times, pair), places)
 
 

@@ -29,7 +29,7 @@ CENTRE_LON = f"(2.3522 + 200 * sqrt(3) * (q + r / 2) / {METRES_PER_LON_DEGREE})"
 
 
 def with_cells(rows: str, lat: str = "latitude", lon: str = "longitude") -> str:
-    """The rows of a statement with ``q``, ``r`` and ``cell``, found by rounding cube coordinates."""
+    """The rows of a statement with ``q``, ``r`` and ``cell``, by rounding cube coordinates."""
     return f"""
     SELECT * EXCLUDE (fq, fr, fs, dq, dr, ds),
            (CASE WHEN dq > dr AND dq > ds THEN -round(fr) - round(fs)
@@ -53,7 +53,8 @@ def steps(dq: str, dr: str) -> str:
 def km(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""(2 * 6371 * asin(least(1, sqrt(
         sin(radians({lat2} - {lat1}) / 2) ** 2
-        + cos(radians({lat1})) * cos(radians({lat2})) * sin(radians({lon2} - {lon1}) / 2) ** 2))))"""
+        + cos(radians({lat1})) * cos(radians({lat2}))
+          * sin(radians({lon2} - {lon1}) / 2) ** 2))))"""
 
 
 def seconds(start: str, end: str) -> str:
@@ -74,6 +75,7 @@ def with_run_numbers(rows: str, state: str, max_gap_minutes: int) -> str:
     SELECT *, sum(breaks::INT) OVER (PARTITION BY truck_id ORDER BY ts) AS run_no
     FROM (
         SELECT *, coalesce(({state}) IS DISTINCT FROM lag({state}) OVER w
-                           OR ts > lag(ts) OVER w + INTERVAL {max_gap_minutes} MINUTE, true) AS breaks
+                           OR ts > lag(ts) OVER w + INTERVAL {max_gap_minutes} MINUTE,
+                           true) AS breaks
         FROM ({rows})
         WINDOW w AS (PARTITION BY truck_id ORDER BY ts))"""

@@ -24,7 +24,7 @@ def cell_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Store every ping, and any further columns that it has, with its cell, zones, hour and date."""
+    """Store every ping, further columns included, with its cell, zones, hour and date."""
     pings = PINGS.read(spark, table_path(tables_dir, "gps_pings"))
     index = Fleet(spark, tables_dir).index
     return store_enriched_pings(pings, index, scratch_folder(spark, "enriched"))
@@ -123,7 +123,7 @@ def detect_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catch the nightly job up on all batches but the last, run it again, and read its decisions."""
+    """Catch the nightly job up to the eve of the last batch, run it again, and read it out."""
     fleet = Fleet(spark, tables_dir)
     job = NightlyDetection(spark, scratch_folder(spark, "nightly"))
     for night in job.pending_batches(fleet.pings)[-2:]:
@@ -136,8 +136,10 @@ def nightly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
 def detect_per_fleet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decisions under each fleet's own catalogs and baseline, stored in one partition per fleet."""
     fleet = Fleet(spark, tables_dir)
-    scored = baselines.score_per_fleet(fleet.pings, fleet.table("trucks"), fleet.table("zone_catalogs"))
-    decisions = scored.select(*DAY_KEY, "fleet_id", *features.PING_COUNTS, "fleet_p90", *VERDICT_COLUMNS)
+    trucks, saves = fleet.table("trucks"), fleet.table("zone_catalogs")
+    decisions = baselines.score_per_fleet(fleet.pings, trucks, saves).select(
+        *DAY_KEY, "fleet_id", *features.PING_COUNTS, "fleet_p90", *VERDICT_COLUMNS
+    )
     return write_table(decisions, scratch_folder(spark, "fleets"), "fleet_decisions", ["fleet_id"])
 
 

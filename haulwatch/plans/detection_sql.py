@@ -58,7 +58,8 @@ def scored(days: str, p90: str, min_restricted: str = "3", max_off_hours: str =
            if(trespassed, 'restricted_zone:' || restricted_zone_hit, NULL) AS restricted_reason,
            if(worked_late, 'off_hours_activity:' || off_hours_pings || '_pings', NULL)
                AS off_hours_reason,
-           if(stat > 0.55::DOUBLE, 'excessive_dwell_unknown:' || dwell_unknown_pings || '_pings', NULL)
+           if(stat > 0.55::DOUBLE,
+              'excessive_dwell_unknown:' || dwell_unknown_pings || '_pings', NULL)
                AS dwell_reason,
            coalesce(restricted_reason, off_hours_reason, dwell_reason, 'none') AS primary_reason
     FROM (
@@ -101,7 +102,8 @@ RULE_SCORES = f"""
 SELECT truck_id, date, restricted_ping_count, off_hours_pings, rule_score FROM ({DECISIONS})"""
 
 DWELL_SCORES = f"""
-SELECT truck_id, date, dwell_unknown_pings, p90 AS fleet_p90, statistical_score FROM ({DECISIONS})"""
+SELECT truck_id, date, dwell_unknown_pings, p90 AS fleet_p90, statistical_score
+FROM ({DECISIONS})"""
 
 SCORE_TRUCK_DAYS = f"""
 SELECT truck_id, date, rule_score, statistical_score, final_score, severity, is_anomaly,

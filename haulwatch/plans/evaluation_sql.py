@@ -48,7 +48,8 @@ DETECTION_RUN_REPORT = f"""
 SELECT summary.* EXCLUDE (first_high), quality.*, first_high
 FROM (SELECT count(*) AS n_decisions, {SEVERITY_COUNTS},
              coalesce(list(struct_pack(truck_id, date, final_score, primary_reason)
-                           ORDER BY truck_id, date) FILTER (severity = 'high'), [])[:3] AS first_high
+                           ORDER BY truck_id, date) FILTER (severity = 'high'),
+                      [])[:3] AS first_high
       FROM ({DECISIONS})) summary, ({DETECTION_QUALITY}) quality"""
 
 MISCLASSIFIED_DAYS = f"""
@@ -62,7 +63,8 @@ SELECT kind AS anomaly_type, count(*) AS n_labelled, count(*) FILTER (is_anomaly
        count(*) FILTER (severity = 'low') AS n_near_misses,
        count(CASE kind WHEN 'restricted_zone' THEN restricted_reason
                        WHEN 'off_hours' THEN off_hours_reason
-                       WHEN 'off_route' THEN dwell_reason END) FILTER (is_anomaly) AS n_right_reason,
+                       WHEN 'off_route' THEN dwell_reason END) FILTER (is_anomaly)
+           AS n_right_reason,
        n_caught / n_labelled AS recall
 FROM (SELECT *, coalesce(nullif(lower(trim(anomaly_type, ' ')), ''), 'untyped') AS kind
       FROM ({_PAIRS}) WHERE label)

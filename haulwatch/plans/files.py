@@ -29,7 +29,7 @@ def merge_ping_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rescore_after_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decide the live tracks, merge the uploads in, and show how the changed days' decisions move."""
+    """Decide the live tracks, merge the uploads in, and show how the changed days' scores move."""
     fleet, folder = Fleet(spark, tables_dir), scratch_folder(spark, "backfill")
     tracks, decisions = TrackStore(spark, folder), DecisionStore(spark, folder, fleet.index)
     tracks.start(fleet.tracks)

@@ -55,7 +55,8 @@ SELECT truck_id, ts, coalesce(u.latitude, s.latitude) AS latitude,
             ELSE 'updated' END AS outcome
 FROM ({CLEAN_TRACKS}) s
 FULL JOIN (SELECT * FROM ({INGEST_PING_CSV}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-           QUALIFY line_id = max(line_id) OVER (PARTITION BY truck_id, ts)) u USING (truck_id, ts)"""
+           QUALIFY line_id = max(line_id) OVER (PARTITION BY truck_id, ts)) u
+    USING (truck_id, ts)"""
 
 _EARLIER_P90 = f"SELECT coalesce({P90}, 5) FROM live_days"
 

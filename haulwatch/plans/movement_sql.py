@@ -11,7 +11,7 @@ def tracks(pings: str) -> str:
     FROM (SELECT * REPLACE ({finite("speed_kmh")} AS speed_kmh) FROM ({pings}))
     WHERE truck_id IS NOT NULL AND ts IS NOT NULL AND {valid()}
     QUALIFY row_number() OVER (PARTITION BY truck_id, ts
-                               ORDER BY received_at, latitude, longitude, speed_kmh NULLS LAST) = 1"""
+        ORDER BY received_at, latitude, longitude, speed_kmh NULLS LAST) = 1"""
 
 
 def located(pings: str) -> str:
@@ -54,14 +54,16 @@ JOIN track a ON a.truck_id = b.truck_id AND a.n = b.n - 1
 JOIN track c ON c.truck_id = b.truck_id AND c.n = b.n + 1
 WHERE kmh_in > 150 AND kmh_out > 150 AND kmh_skipped <= 150"""
 
+_PROGRESS = f"{seconds('a.ts', 'mark_ts')} / {seconds('a.ts', 'b.ts')}"
+
 TRACK_RESAMPLE = f"""
 WITH track AS ({_NUMBERED})
 SELECT truck_id, ts AS mark_ts, latitude, longitude, false AS interpolated
 FROM track WHERE epoch_us(ts) % 300000000 = 0
 UNION ALL
 SELECT a.truck_id, mark_ts,
-       a.latitude + (b.latitude - a.latitude) * {seconds("a.ts", "mark_ts")} / {seconds("a.ts", "b.ts")},
-       a.longitude + (b.longitude - a.longitude) * {seconds("a.ts", "mark_ts")} / {seconds("a.ts", "b.ts")},
+       a.latitude + (b.latitude - a.latitude) * {_PROGRESS},
+       a.longitude + (b.longitude - a.longitude) * {_PROGRESS},
        true
 FROM track a JOIN track b ON a.truck_id = b.truck_id AND b.n = a.n + 1,
      (SELECT time_bucket(INTERVAL 5 MINUTE, a.ts) + INTERVAL 5 MINUTE * i AS mark_ts
@@ -152,7 +154,8 @@ WITH visited AS (
     SELECT DISTINCT truck_id, ts::DATE AS date, cell FROM ({located(CLEAN_TRACKS)})
     WHERE authorized_id IS NULL)
 SELECT truck_id, date, count(*) AS n_cells, count(*) FILTER (popularity = 1) AS n_private_cells,
-       avg(ln(n_trucks / popularity)) AS rarity, first(cell ORDER BY popularity, cell) AS rarest_cell
+       avg(ln(n_trucks / popularity)) AS rarity,
+       first(cell ORDER BY popularity, cell) AS rarest_cell
 FROM (SELECT *, count(DISTINCT truck_id) OVER (PARTITION BY cell) AS popularity,
              count(DISTINCT truck_id) OVER () AS n_trucks
       FROM visited)

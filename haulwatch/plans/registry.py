@@ -38,5 +38,5 @@ def statements() -> dict[str, str]:
     found = {}
     for topic in _EXACT_TOPICS:
         constants = vars(importlib.import_module(f"haulwatch.plans.{topic}_sql"))
-        found |= {name: constants[name.upper()] for name in plans(topic) if name.upper() in constants}
+        found |= {n: constants[n.upper()] for n in plans(topic) if n.upper() in constants}
     return found

@@ -54,7 +54,8 @@ STREAM_DWELL_SESSIONS = f"""
 SELECT truck_id, min(ts) AS started_at, max(ts) AS ended_at,
        {minutes("min(ts)", "max(ts)")} AS minutes, count(*) AS n_pings,
        count(DISTINCT cell) AS n_cells
-FROM ({with_run_numbers(_DWELLING, "truck_id", 15)}) GROUP BY truck_id, run_no HAVING count(*) >= 3"""
+FROM ({with_run_numbers(_DWELLING, "truck_id", 15)})
+GROUP BY truck_id, run_no HAVING count(*) >= 3"""
 
 STREAM_ZONE_TRAFFIC = f"""
 SELECT zone_id, time_bucket(INTERVAL 15 MINUTE, ts) - INTERVAL 15 MINUTE * i AS window_start,

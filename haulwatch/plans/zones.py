@@ -58,7 +58,8 @@ def polygon_geofence_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each truck-day's presence in each hand-drawn fence. Unusable fences are reported aside."""
     fleet = Fleet(spark, tables_dir)
     fences = fleet.table("geofences")
-    write_table(geofences.unusable_fences(fences), scratch_folder(spark, "fences"), "unusable_fences")
+    unusable = geofences.unusable_fences(fences)
+    write_table(unusable, scratch_folder(spark, "fences"), "unusable_fences")
     return geofences.fence_hits(fleet.pings, fences)
 
 

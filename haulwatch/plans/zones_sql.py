@@ -105,7 +105,7 @@ WITH held AS (
     SELECT e.*, previous_at, next_at, (zone_type, lat, lon, radius_km) AS version
     FROM ({LOAD_ZONE_CATALOGS}) e JOIN ({SNAPSHOTS}) USING (catalog_id)
     WHERE usable
-    QUALIFY row_number() OVER (PARTITION BY catalog_id, list_name, zone_name ORDER BY list_pos) = 1),
+    QUALIFY list_pos = min(list_pos) OVER (PARTITION BY catalog_id, list_name, zone_name)),
 marked AS (
     SELECT *, lag(saved_at) OVER w IS DISTINCT FROM previous_at
               OR lag(version) OVER w IS DISTINCT FROM version AS opens

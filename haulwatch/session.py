@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a skewed join even where that costs the following aggregate a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more than the default 100 classes, and a stream needs them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording Python call sites takes several calls to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

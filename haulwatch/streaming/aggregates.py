@@ -66,7 +66,8 @@ class LiveDetection(_UpsertingJob):
 
     def transform(self, pings: DataFrame) -> DataFrame:
         enriched = enrich_pings(with_watermark(pings.where(TIMELY)), self.index)
-        flagged = with_ping_flags(enriched, self.rules).withColumn("day", F.window("event_time", "1 day"))
+        windowed = enriched.withColumn("day", F.window("event_time", "1 day"))
+        flagged = with_ping_flags(windowed, self.rules)
         truck_day = [*DAY_KEY, "day"]
         placed = flagged.where("cell IS NOT NULL")
         sightings = placed.selectExpr(*truck_day, "cell AS new_cell").dropDuplicates()
@@ -91,7 +92,7 @@ class LiveDetection(_UpsertingJob):
 
 
 class ZoneTraffic(_UpsertingJob):
-    """Keeps the traffic of each authorized zone, per hour-long window starting each quarter hour."""
+    """Keeps each authorized zone's traffic, in hour-long windows that start every quarter hour."""
 
     table_name = "zone_traffic"
     schema = (
@@ -108,7 +109,7 @@ class ZoneTraffic(_UpsertingJob):
             "truck_id",
             "speed_kmh",
         )
-        sightings = windowed.selectExpr("zone_id", "window", "truck_id AS new_truck").dropDuplicates()
+        sightings = windowed.selectExpr("zone_id", "window", "truck_id AS new_truck").distinct()
         return (
             windowed.unionByName(sightings, allowMissingColumns=True)
             .groupBy("zone_id", "window")

@@ -16,6 +16,8 @@ from haulwatch.streaming.base import TIMELY, StreamJob
 _ALERT_KEY = [*DAY_KEY, "kind"]
 _ALERT = "truck_id string, date date, kind string, alerted_at timestamp_ntz"
 _ANSWER = "review_id bigint, verdict string, reviewed_at timestamp_ntz"
+_REVIEWS = f"truck_id string, date date, {_ANSWER}"
+_FOLLOWUPS = f"{_ALERT}, {_ANSWER}, response_minutes double"
 
 
 class RuleAlerts(StreamJob):
@@ -38,7 +40,8 @@ class RuleAlerts(StreamJob):
 
     def transform(self, pings: DataFrame) -> DataFrame:
         kinds = """array_compact(array(
-            if(is_restricted, 'restricted_violation', NULL), if(is_off_hours, 'off_hours', NULL)))"""
+            if(is_restricted, 'restricted_violation', NULL),
+            if(is_off_hours, 'off_hours', NULL)))"""
         return (
             with_ping_flags(enrich_pings(pings.where(TIMELY), self.index), self.rules)
             .where("is_restricted OR is_off_hours")
@@ -87,10 +90,8 @@ class AlertFollowups(StreamJob):
     ):
         super().__init__(spark, store_dir)
         self._alerting = RuleAlerts(spark, store_dir, index, rules)
-        self._reviews = BatchLog(spark, self.path("reviews"), f"truck_id string, date date, {_ANSWER}")
-        self.table = KeyedTable(
-            spark, self.path("followups"), f"{_ALERT}, {_ANSWER}, response_minutes double", _ALERT_KEY
-        )
+        self._reviews = BatchLog(spark, self.path("reviews"), _REVIEWS)
+        self.table = KeyedTable(spark, self.path("followups"), _FOLLOWUPS, _ALERT_KEY)
 
     def transform(self, pings: DataFrame, reviews: DataFrame) -> DataFrame:
         answers = clean_reviews(reviews).select(*DAY_KEY, "review_id", "verdict", "reviewed_at")

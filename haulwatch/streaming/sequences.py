@@ -66,7 +66,7 @@ class _RevisingJob(StreamJob):
         latest = _latest_time(recent)
         results = self.derive(recent, latest).where(f"NOT {_has_passed('final_at', latest_before)}")
         self.results.write(
-            results.selectExpr("* EXCEPT (final_at)", f"{_has_passed('final_at', latest)} AS final"),
+            results.select("*", *named(final=_has_passed("final_at", latest))).drop("final_at"),
             number,
         )
 
@@ -120,7 +120,10 @@ class ZoneCrossings(_RevisingJob):
             )
         )
         return recent.selectExpr(
-            "truck_id", "ts", f"inline(array({events})) AS (layer, event, zone_id)", "ts AS final_at"
+            "truck_id",
+            "ts",
+            f"inline(array({events})) AS (layer, event, zone_id)",
+            "ts AS final_at",
         ).where("zone_id IS NOT NULL")
 
 
@@ -206,7 +209,9 @@ class DwellSessions(_RevisingJob):
             .agg(*named(since="min(since)", ts="max(ts)"))
             .select("*", *named(after_pause=f"since - {reached} > {pause}"))
             .select("*", *named(session_no=f"count_if(after_pause) OVER ({in_order})"))
-            .select("truck_id", "period", *named(since=f"min(since) {session}", ts=f"max(ts) {session}"))
+            .selectExpr(
+                "truck_id", "period", f"min(since) {session} AS since", f"max(ts) {session} AS ts"
+            )
         )
         return (
             rows.drop("since", "ts")
@@ -217,7 +222,9 @@ class DwellSessions(_RevisingJob):
 
     def derive(self, recent: DataFrame, latest: Sql) -> DataFrame:
         return (
-            recent.groupBy("truck_id", *named(started_at="since", ended_at="ts", final_at="needed_until"))
+            recent.groupBy(
+                "truck_id", *named(started_at="since", ended_at="ts", final_at="needed_until")
+            )
             .agg(*named(n_pings="sum(n_pings)", n_cells="count(*)"))
             .where(f"n_pings >= {self.min_pings}")
             .select("*", *named(minutes=minutes_between("started_at", "ended_at")))

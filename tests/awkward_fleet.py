@@ -162,7 +162,7 @@ def _catalog_saves() -> list[tuple]:
         return json.dumps(lists, indent=1)
 
     depot, site = entry("dépôt", DEPOT, "depot"), entry('the "site"', SITE)
-    park, grown = entry("park", PARK, "park", radius_km=0.5), entry("park", PARK, "park", radius_km=2)
+    park, grown = (entry("park", PARK, "park", radius_km=radius) for radius in (0.5, 2))
     broken = [None, 7, {}, entry(5, SITE), entry("", SITE), entry("text", ("48.8", 2.3))]
     saves = [
         (1, "03-20 08:20", catalog([depot, site, entry("dépôt", TIP)], [park])),
@@ -207,7 +207,8 @@ def tables() -> dict[str, list[tuple]]:
         truck, date = chance.choice(days)
         verdict = chance.choice(["true_positive", " FALSE_POSITIVE ", "unclear", "later", None])
         time = dt.datetime.combine(date, dt.time(9)) + dt.timedelta(days=chance.randrange(4))
-        reviews += [(number, truck, date, verdict, f"desk-{number}", time, "a\nnote")] * (1 + number % 2)
+        review = (number, truck, date, verdict, f"desk-{number}", time, "a\nnote")
+        reviews += [review] * (1 + number % 2)
 
         tour = chance.choice(_TOURS[:4] + [[], [SITE], [SITE, (None, 2.3), SITE, (95.0, 0.0), TIP]])
         stops = [(chance.choice(["stop", None]), *place) for place in tour]

@@ -113,7 +113,8 @@ def side_by_side(check: Callable[[str], None], names: Iterable[str]) -> None:
     """Run ``check`` on all the names in a few threads, and report each one that fails."""
     with ThreadPoolExecutor(max_workers=6) as pool:
         outcomes = {name: pool.submit(check, name) for name in names}
-    failures = [f"{name}: {o.exception()!r:.100} {o.exception()!s:.600}" for name, o in outcomes.items() if o.exception()]
+    errors = {name: outcome.exception() for name, outcome in outcomes.items()}
+    failures = [f"{name}: {type(e).__name__}: {e!s:.800}" for name, e in errors.items() if e]
     if failures:
         pytest.fail("\n".join(failures), pytrace=False)
 

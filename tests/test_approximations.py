@@ -80,7 +80,8 @@ def fewest_points(points: np.ndarray) -> int:
 def test_simplified_paths_keep_their_shape_with_few_points(spark, folder):
     points = exact(folder, "trajectories")
     kept = maps.trajectory_simplify(spark, folder).toArrow().to_pandas()
-    points = points.merge(kept, how="left", indicator="found", validate="1:1").sort_values("point_no")
+    points = points.merge(kept, how="left", indicator="found", validate="1:1")
+    points = points.sort_values("point_no")
     assert (points.found == "both").sum() == len(kept)
 
     least = 0
@@ -105,7 +106,7 @@ def test_similar_days_are_nearly_the_best(spark, folder):
 
     good = []
     for day, cells in flagged.items():
-        jaccard = {other: len(cells & theirs) / len(cells | theirs) for other, theirs in normal.items()}
+        jaccard = {key: len(cells & other) / len(cells | other) for key, other in normal.items()}
         best = sorted((value for value in jaccard.values() if value >= 0.5), reverse=True)[:3]
         found = [jaccard.pop((m.match_truck_id, m.match_date)) for m in matches[day]]
         assert [m.match_no for m in matches[day]] == [1, 2, 3][: len(best)]

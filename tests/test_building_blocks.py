@@ -58,7 +58,8 @@ def test_runs_are_joined_across_seams(spark, track, any_slice_size, min_minutes)
         for run in found
         if run[0][2] and run[-1][1] - run[0][1] >= seconds(60 * min_minutes)
     ]
-    assert rows(slices.runs(frame(spark, track, TRACK), "zone", 10, min_minutes)) == sorted(expected)
+    runs = slices.runs(frame(spark, track, TRACK), "zone", 10, min_minutes)
+    assert rows(runs) == sorted(expected)
 
 
 def test_a_burst_from_one_id_is_cut_into_even_slices(spark):
@@ -84,14 +85,14 @@ def test_a_flood_of_copies_is_unfolded_by_many_tasks(spark):
 def test_path_segments_share_their_ends(spark, n_points, expected):
     pings = frame(spark, [("T", at("09:00"), 48.8, 2.3)] * n_points, "gps_pings")
     segments = path_segments(path_points(pings), max_steps=3)
-    assert [numbers for _, numbers in rows(segments.select("segment_no", "points.point_no"))] == expected
+    assert rows(segments.select("segment_no", "points.point_no")) == list(enumerate(expected))
 
 
 def test_exact_percentiles(spark):
     chance = np.random.default_rng(4)
     groups = {"one": [7.5], "tied": [1.0, 1.0, 1.0, 9.0], "many": chance.normal(0, 5, 999).round(1)}
-    values = frame(spark, [(k, v) for k, group in groups.items() for v in group], "k string, v double")
-    found = ranking.exact_percentiles(values, ["k"], "v", {"p0": 0, "p50": 50, "p90": 90, "p100": 100})
+    values = frame(spark, [(k, v) for k in groups for v in groups[k]], "k string, v double")
+    found = ranking.exact_percentiles(values, ["k"], "v", p0=0, p50=50, p90=90, p100=100)
     for key, *percentiles in rows(found):
         assert percentiles == pytest.approx(np.percentile(groups[key], [0, 50, 90, 100]))
 
@@ -111,13 +112,14 @@ def test_components_of_chains_stars_and_tangles(spark):
     edges = [*itertools.pairwise(chain), *((star[0], ray) for ray in star)]
     edges += [*itertools.pairwise(tangle), *(chance.sample(tangle, 2) for _ in range(200))]
     expected = [(node, min(group)) for group in (chain, star, tangle) for node in group]
-    assert rows(graphs.connected_components(frame(spark, edges, "a int, b int"))) == sorted(expected)
+    components = graphs.connected_components(frame(spark, edges, "a int, b int"))
+    assert rows(components) == sorted(expected)
 
 
 def test_shortest_paths_agree_with_dijkstra(spark):
     chance = random.Random(6)
     cost = {tuple(chance.sample(range(30), 2)): float(chance.randint(1, 9)) for _ in range(70)}
-    links = frame(spark, [(*pair, c) for pair, c in cost.items()], "src long, dst long, cost double")
+    links = frame(spark, [(*pair, cost[pair]) for pair in cost], "src long, dst long, cost double")
     found = rows(graphs.shortest_paths(links, spark.range(0, 40, 8).toDF("origin")))
 
     expected, queue = {}, [(0.0, origin, origin) for origin in range(0, 40, 8)]

@@ -69,7 +69,8 @@ def test_working_time_runs_from_seven_until_before_nineteen(spark):
     enriched = enrich(spark, [("T", at(time)) for time in times])
 
     def off_hours(rules):
-        return [off for _, off in rows(with_ping_flags(enriched, rules).select("ts", "is_off_hours"))]
+        flagged = with_ping_flags(enriched, rules)
+        return [off for _, off in rows(flagged.select("ts", "is_off_hours"))]
 
     assert off_hours(Rules()) == [True, False, False, True]
     assert off_hours(Rules(first_work_hour=6, last_work_hour=17)) == [False, False, True, True]

@@ -124,7 +124,8 @@ def test_maps_are_geojson_with_longitude_first(cli, data, out):
     assert paths["normal"]["properties"]["color"] == "#2e7d32"
     [start] = json_lines(overview / "starts.geojsonl")
     assert start["geometry"] == {"type": "Point", "coordinates": [2.5, 48.9]}
-    assert json_lines(overview / "totals.json") == [{"n_truck_days": 2, "n_flagged": 1, "n_high": 1}]
+    [totals] = json_lines(overview / "totals.json")
+    assert totals == {"n_truck_days": 2, "n_flagged": 1, "n_high": 1}
     for folder in (overview, drilldown):
         shapes = {f["properties"]["shape"] for f in json_lines(folder / "zones.geojsonl")}
         assert shapes == {"marker", "circle"}

@@ -87,7 +87,8 @@ def test_an_older_review_never_overwrites_a_newer(spark, fleet, expected, tmp_pa
     for batch in (recent, f"NOT {recent}", f"NOT {recent}"):
         store.merge_reviews(reviews.where(batch), fleet.decisions)
     assert_same(store.alerts.read(), expected("merge_alert_reviews"))
-    assert_same(store.quarantine.read(), reviews.where("nvl(verdict, 'later') = 'later'").distinct())
+    unknown = reviews.where("verdict IS NULL OR verdict = 'later'")
+    assert_same(store.quarantine.read(), unknown.distinct())
 
 
 def test_catalog_saves_may_come_late_and_twice(spark, fleet, expected, tmp_path):
@@ -111,7 +112,7 @@ def test_what_cannot_be_loaded_is_quarantined(spark, fleet, tmp_path):
     assert (tmp_path / "tracks.parquet" / "date=2025-03-30").is_dir()
 
     lines = fleet.table("upload_lines")
-    bad = loading.ingest_upload_lines(lines, tmp_path).where("status LIKE 'bad%'")
+    bad = loading.ingest_upload_lines(lines, tmp_path).where("status != 'accepted'")
     assert_same(quarantined("lines"), lines.join(bad.select("line_id", "status"), "line_id"))
 
     catalogs.load_catalogs(fleet.table("zone_catalogs"), tmp_path)
@@ -123,7 +124,8 @@ def test_publishing_replaces_all_earlier_catalogs(fleet, tmp_path):
     catalogs.publish_catalogs(fleet.places.where("fleet_id = 4"), tmp_path)
     [document] = tmp_path.glob("fleet_catalogs/*/part-*")
     catalog = json.loads(document.read_text())
-    assert (catalog["depot"], catalog["quarries"], catalog["authorized_locations"]) == (None, [], [])
+    assert catalog["depot"] is None
+    assert catalog["quarries"] == catalog["authorized_locations"] == []
     assert catalog["restricted_zones"] == [
         {"name": "point", "lat": 10.0, "lon": 10.0, "type": "park", "radius_km": 0.0}
     ]

@@ -95,7 +95,8 @@ def test_learned_travel_times_beat_the_planning_estimate(spark, large_fleet):
         QUALIFY departed_at::DATE > max(departed_at::DATE) OVER () - 7"""
     assert_same(predicted.drop("predicted_minutes"), run_sql(large_fleet.tables_dir, last_week))
     learned, planned = predicted.selectExpr(
-        "avg(abs(predicted_minutes - actual_minutes))", "avg(abs(expected_minutes - actual_minutes))"
+        "avg(abs(predicted_minutes - actual_minutes))",
+        "avg(abs(expected_minutes - actual_minutes))",
     ).first()
     assert learned <= 0.8 * planned
 

@@ -62,7 +62,9 @@ def test_each_line_gets_its_first_fault(spark):
 def test_only_accepted_lines_are_typed(spark):
     texts = ['" a,""b"" ",2025-03-17T08:00:00, +.5 ,2.,', "T,2025-03-17 08:00:00,91,2.3,0"]
     parsed = parse_ping_lines(frame(spark, [(text,) for text in texts], "raw_line string"))
-    assert rows(parsed.select(*FIX_COLUMNS)) == [(None,) * 5, ('a,"b"', at("08:00"), 0.5, 2.0, None)]
+    rejected, accepted = rows(parsed.select(*FIX_COLUMNS))
+    assert rejected == (None,) * 5
+    assert accepted == ('a,"b"', at("08:00"), 0.5, 2.0, None)
 
 
 def test_each_message_gets_its_first_fault(spark):

@@ -39,7 +39,9 @@ BOUNDARIES = [
 
 def test_decisions_on_the_boundaries(spark):
     decided = scoring.decide(days(spark, [counts for counts, _ in BOUNDARIES]))
-    shown = decided.select("truck_id", "statistical_score", "final_score", "severity", "primary_reason")
+    shown = decided.select(
+        "truck_id", "statistical_score", "final_score", "severity", "primary_reason"
+    )
     assert [row[1:] for row in rows(shown)] == [outcome for _, outcome in BOUNDARIES]
     assert decided.where("is_anomaly != (severity IN ('high', 'medium'))").isEmpty()
 
