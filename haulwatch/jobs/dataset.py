@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators.catalogs import nest_catalogs
 from haulwatch.operators.labels import label_profile
 from haulwatch.operators.quality import ping_profile
 from haulwatch.operators.reports import beside
+from haulwatch.parallel import in_parallel
 from haulwatch.sources.catalog_files import catalog_path, read_catalog, write_catalog
 from haulwatch.sources.datasets import LABELS, PINGS
 from haulwatch.sources.schemas import FIX_COLUMNS

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
-from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators import scoring
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.enrich import coverage_measures, enrich_pings
@@ -15,6 +14,7 @@ from haulwatch.operators.features import expose_to_sql, truck_day_features
 from haulwatch.operators.labels import usable_labels
 from haulwatch.operators.reports import run_report
 from haulwatch.operators.zones import ZoneIndex
+from haulwatch.parallel import in_parallel
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.catalog_files import read_catalog
 from haulwatch.sources.datasets import (

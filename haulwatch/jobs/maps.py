@@ -6,10 +6,10 @@ several consecutive line features, told apart by ``segment_no``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators import layers
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.reports import decision_summary
+from haulwatch.parallel import in_parallel
 from haulwatch.sources import geojson
 from haulwatch.sources.catalog_files import read_catalog
 from haulwatch.sources.datasets import DECISIONS, DEFAULT_NAMES, ENRICHED_PINGS, InputNames

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame
 
 from haulwatch.functions.columns import Sql, double, named
 from haulwatch.models.common import Scaling, load_model, save_model
+from haulwatch.parallel import in_parallel
 from haulwatch.sources.schemas import COUNT_COLUMNS
 from haulwatch.sources.workspace import materialize
 
+_SEEDS = (1, 2, 3)
+
 
 @dataclass(frozen=True)
 class DayPatterns:
@@ -23,7 +27,7 @@ class DayPatterns:
     sizes: list[int]
 
     @classmethod
-    def fit(cls, features: DataFrame, n_patterns: int = 6, seed: int = 1) -> "DayPatterns":
+    def fit(cls, features: DataFrame, n_patterns: int = 6) -> "DayPatterns":
         """Learn that many non-empty patterns, or one per distinct day if there are fewer."""
         scaling = Scaling.fit(features, COUNT_COLUMNS)
         points = materialize(
@@ -34,9 +38,7 @@ class DayPatterns:
         if not centres:
             return cls(scaling, [], [], [])
         if len(centres) > n_patterns:
-            k_means = KMeans(k=n_patterns, seed=seed, weightCol="n_days", maxIter=200, tol=1e-3)
-            fitted = k_means.fit(points.withColumn("features", array_to_vector("point")))
-            centres = [centre.tolist() for centre in fitted.clusterCenters()]
+            centres = _k_means(points, n_patterns)
         while True:
             clusters = _describe_clusters(points, centres)
             centres = [centres[cluster.cluster] for cluster in clusters]
@@ -62,6 +64,15 @@ class DayPatterns:
         )
 
 
+def _k_means(points: DataFrame, k: int) -> list[list[float]]:
+    """The centres of the tightest of a few fits, since a single one can get stuck."""
+    vectors = points.select("n_days", array_to_vector("point").alias("features"))
+    starts = [KMeans(k=k, seed=s, weightCol="n_days", maxIter=200, tol=1e-3) for s in _SEEDS]
+    fits = in_parallel(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
+
+
 def _distances(centres: Sequence[Sequence[float]]) -> Sql:
     squares = (
         " + ".join(f"pow(point[{i}] - {double(value)}, 2)" for i, value in enumerate(centre))

@@ -6,9 +6,9 @@ from haulwatch.functions.columns import round_mean
 from haulwatch.jobs.detection import run_detection
 from haulwatch.jobs.loading import store_enriched_pings
 from haulwatch.jobs.nightly import NightlyDetection
-from haulwatch.jobs.steps import in_parallel
 from haulwatch.operators import baselines, enrich, features, scoring
 from haulwatch.operators.catalogs import nest_catalogs
+from haulwatch.parallel import in_parallel
 from haulwatch.plans.fleet import Fleet
 from haulwatch.sources.catalog_files import write_catalog
 from haulwatch.sources.datasets import DECISIONS, PINGS
