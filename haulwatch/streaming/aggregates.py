@@ -5,7 +5,7 @@ hot truck or zone. So each first sighting is picked out by ``dropDuplicates``, w
 spread by value, and joins the pings as one more row to count.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.functions.clock import EPOCH, wall_clock
@@ -19,7 +19,7 @@ from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
 from haulwatch.sources.incremental import KeyedTable
 from haulwatch.sources.schemas import DAY_KEY, FIX_COLUMNS
-from haulwatch.streaming.base import TIMELY, StreamJob, distinct_pings, with_watermark
+from haulwatch.streaming.base import StreamJob, timely_pings, without_copies
 
 
 class _UpsertingJob(StreamJob):
@@ -65,7 +65,7 @@ class LiveDetection(_UpsertingJob):
         self.baseline = {} if baseline is None else baseline
 
     def transform(self, pings: DataFrame) -> DataFrame:
-        enriched = enrich_pings(with_watermark(pings.where(TIMELY)), self.index)
+        enriched = enrich_pings(timely_pings(pings), self.index)
         windowed = enriched.withColumn("day", F.window("event_time", "1 day"))
         flagged = with_ping_flags(windowed, self.rules)
         truck_day = [*DAY_KEY, "day"]
@@ -102,16 +102,15 @@ class ZoneTraffic(_UpsertingJob):
     keys = ["zone_id", "window_start"]
 
     def transform(self, pings: DataFrame) -> DataFrame:
-        in_zones = distinct_pings(self.index.locate(pings).where("authorized_id IS NOT NULL"))
-        windowed = in_zones.select(
-            F.col("authorized_id").alias("zone_id"),
-            F.window("event_time", "1 hour", "15 minutes"),
-            "truck_id",
-            "speed_kmh",
-        )
-        sightings = windowed.selectExpr("zone_id", "window", "truck_id AS new_truck").distinct()
+        def windowed(rows: DataFrame, *columns: Column | str) -> DataFrame:
+            window = F.window("event_time", "1 hour", "15 minutes")
+            return rows.select(*named(zone_id="authorized_id"), window, *columns)
+
+        in_zones = self.index.locate(timely_pings(pings)).where("authorized_id IS NOT NULL")
+        sightings = windowed(in_zones, *named(new_truck="truck_id")).dropDuplicates()
         return (
-            windowed.unionByName(sightings, allowMissingColumns=True)
+            windowed(without_copies(in_zones), "truck_id", "speed_kmh")
+            .unionByName(sightings, allowMissingColumns=True)
             .groupBy("zone_id", "window")
             .agg(
                 *named(

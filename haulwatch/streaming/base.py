@@ -30,6 +30,8 @@ _DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting rows for the progress report would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No result waits for the watermark, so expired state can wait for the next real batch.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -41,18 +43,18 @@ def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(str(path), recursiveFileLookup=True)
 
 
-def with_watermark(timely_pings: DataFrame) -> DataFrame:
-    """Add ``event_time``, under a watermark that frees state but never drops a timely ping."""
-    timed = timely_pings.withColumn("event_time", F.expr(event_time("ts")))
+def timely_pings(pings: DataFrame) -> DataFrame:
+    """A stream's timely pings, under a watermark on ``event_time`` that never drops one."""
+    timed = pings.where(TIMELY).withColumn("event_time", F.expr(event_time("ts")))
     return timed.withWatermark("event_time", f"{DISORDER_MINUTES} minutes")
 
 
-def distinct_pings(pings: DataFrame) -> DataFrame:
-    """The timely pings of a stream, without resent copies. Conflicting fixes all stay."""
-    timely = with_finite_measures(pings.where(TIMELY))
+def without_copies(timely: DataFrame) -> DataFrame:
+    """Timely pings without their resent copies. Conflicting fixes of one instant all stay."""
     # State keys are compared bit by bit, and adding zero turns -0.0 into 0.0.
-    unsigned = timely.withColumns({name: F.expr(f"{name} + 0") for name in FIX_COLUMNS[2:]})
-    return with_watermark(unsigned).dropDuplicates([*FIX_COLUMNS, "event_time"])
+    unsigned = {name: F.expr(f"{name} + 0") for name in ("latitude", "longitude", "speed_kmh")}
+    comparable = with_finite_measures(timely).withColumns(unsigned)
+    return comparable.dropDuplicates([*FIX_COLUMNS, "event_time"])
 
 
 class StreamJob(ABC):

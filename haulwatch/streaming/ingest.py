@@ -10,7 +10,7 @@ from haulwatch.sources import schemas
 from haulwatch.sources.incremental import BatchLog, on_dates_of
 from haulwatch.sources.schemas import CLASSIFICATION_COLUMNS, FIX_COLUMNS
 from haulwatch.sources.workspace import cached
-from haulwatch.streaming.base import TIMELY, StreamJob, distinct_pings
+from haulwatch.streaming.base import TIMELY, StreamJob, timely_pings, without_copies
 
 
 class FeedIngest(StreamJob):
@@ -58,7 +58,8 @@ class PingEnrichment(StreamJob):
 
     def transform(self, pings: DataFrame) -> DataFrame:
         # Untimely pings pass beside the watermark, so that a wild clock cannot advance it.
-        return distinct_pings(pings).drop("event_time").unionByName(pings.where(f"NOT ({TIMELY})"))
+        timely = without_copies(timely_pings(pings)).drop("event_time")
+        return timely.unionByName(pings.where(f"NOT ({TIMELY})"))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         with cached(batch):

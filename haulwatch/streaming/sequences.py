@@ -22,7 +22,13 @@ from haulwatch.sources import schemas
 from haulwatch.sources.incremental import BatchLog
 from haulwatch.sources.schemas import FIX_COLUMNS
 from haulwatch.sources.workspace import cached
-from haulwatch.streaming.base import DISORDER_MINUTES, TIMELY, StreamJob, distinct_pings
+from haulwatch.streaming.base import (
+    DISORDER_MINUTES,
+    TIMELY,
+    StreamJob,
+    timely_pings,
+    without_copies,
+)
 
 
 class _RevisingJob(StreamJob):
@@ -186,10 +192,10 @@ class DwellSessions(_RevisingJob):
     min_pings = 3
 
     def transform(self, pings: DataFrame) -> DataFrame:
-        dwelling = enrich_pings(pings, self.index).where(
+        dwelling = enrich_pings(timely_pings(pings), self.index).where(
             f"cell IS NOT NULL AND {ping_flags(self.rules)['is_unknown_dwell']}"
         )
-        return distinct_pings(dwelling).selectExpr(
+        return without_copies(dwelling).selectExpr(
             "truck_id", "ts AS since", "ts", "cell", "1L AS n_pings"
         )
 

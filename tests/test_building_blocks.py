@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haulwatch.functions.columns import named
 from haulwatch.operators import graphs, ranking, slices
 from haulwatch.operators.sizing import SLICE_ROWS
 from haulwatch.operators.trajectories import path_points, path_segments
@@ -69,12 +70,15 @@ def test_a_burst_from_one_id_is_cut_into_even_slices(spark):
     assert sliced.groupBy("slice_no").count().agg(F.max("count")).first()[0] < 1200
 
 
-def test_a_flood_of_copies_is_unfolded_by_many_tasks(spark):
-    pings = [("hot", at("09:00"), 48.8, 2.3)] * 8000 + [("hot", at("10:00"), 48.8, 2.3)]
-    with settings(spark, {SLICE_ROWS: 100}):
-        points = path_points(frame(spark, pings, "gps_pings"))
+@pytest.mark.parametrize("latitude", ["48.8D", "48 + id / 1e4"], ids=["copies", "stuck clock"])
+def test_a_flood_at_one_instant_is_numbered_by_many_tasks(spark, latitude):
+    pings = spark.range(8000, numPartitions=8).select(
+        *named(truck_id="'hot'", ts="TIMESTAMP_NTZ '2025-03-17'", latitude=latitude, longitude="2D")
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        points = path_points(pings)
     numbered = points.select("point_no", F.spark_partition_id().alias("task")).toPandas()
-    assert sorted(numbered.point_no) == list(range(8001))
+    assert sorted(numbered.point_no) == list(range(8000))
     assert numbered.task.value_counts().max() < 2500
 
 

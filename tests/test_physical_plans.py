@@ -56,7 +56,7 @@ def test_work_stays_in_the_jvm_and_every_join_has_a_key(spark, awkward_dir, expl
 
 
 def test_scans_read_only_what_they_need(spark, awkward_dir, explain):
-    plan = explain(plans()["trajectories"](spark, awkward_dir))
+    plan = explain(plans()["polygon_geofence_hits"](spark, awkward_dir))
     assert "speed_kmh" not in plan and "received_at" not in plan
     assert "LessThanOrEqual(latitude,90.0)" in plan
 
