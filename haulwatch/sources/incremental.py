@@ -2,6 +2,10 @@
 
 Batch N goes to the folder ``batch=N`` and counts once Spark has marked it ``_SUCCESS``. A job
 that stops halfway thus leaves the table as it was, and writing batch N again doubles nothing.
+
+Finished batches are never deleted here. A retention rule may remove those of a keyed table that
+precede its newest batch marked ``_FULL``, and all but the last two of a table that is only read
+with :meth:`BatchLog.read_latest`.
 """
 
 from collections.abc import Iterator, Sequence

@@ -13,10 +13,19 @@ from haulwatch.sources.folders import child, make_temporary
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_session_folder = functools.cache(make_temporary)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that every executor can reach, and that lasts as long as the application."""
-    return child(_session_folder(spark), f"{label}-{uuid.uuid4().hex}")
+    """An unused path that every executor can reach, and that lasts as long as the application.
+
+    Only a local session may leave the shared folder unset; it then uses a temporary one.
+    """
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    parent = shared or Path(tempfile.gettempdir()).as_uri()
+    return child(_session_folder(spark, parent), f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -38,11 +47,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
-
-
-@functools.cache
-def _session_folder(spark: SparkSession) -> str:
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return make_temporary(spark, shared or Path(tempfile.gettempdir()).as_uri())

@@ -4,12 +4,14 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from haulwatch.cli import main
 from haulwatch.plans.registry import plans
+from haulwatch.sources import schemas
 from haulwatch.sources.datasets import DECISIONS, PINGS
-from tests.support import at, rows
+from tests.support import arrow_table, at, rows
 
 CATALOG = {
     "authorized_locations": [{"name": "yard", "lat": 48.8, "lon": 2.3, "type": "depot"}],
@@ -161,6 +163,27 @@ def test_a_single_large_csv_file_is_read_in_parallel(spark, tmp_path):
     assert PINGS.read(spark, tmp_path / "p.csv").rdd.getNumPartitions() > 1
 
 
+def test_a_stream_scores_against_the_nightly_baseline(cli, data, data_dir, tmp_path):
+    tables, store, inbox = data_dir / "sf0.001", tmp_path / "nightly", tmp_path / "inbox"
+    assert json.loads(cli("nightly", tables, store, "--until", "2025-03-01")) == {"batches": []}
+    assert json.loads(cli("nightly", tables, store, "--until", "2025-05-01"))["batches"]
+
+    inbox.mkdir()
+    standing = [("T", at("08:00"), 47.0, 1.0, 0.0, at("08:00"))] * 500
+    pq.write_table(arrow_table(standing, schemas.PINGS), inbox / "pings.parquet")
+    baseline = store / "baseline" / "batch=0"
+    live = tmp_path / "live"
+    shown = cli("stream", "detect", inbox, data / "catalog.json", live, "--baseline", baseline)
+    assert f"{{500, {pq.read_table(baseline)['dwell_unknown_p90'][0]}}}" in shown
+
+
+def test_the_feed_is_taken_from_a_folder(cli, tmp_path, out):
+    (tmp_path / "feed").mkdir()
+    messages = arrow_table([(1, at("08:00"), "KEEPALIVE")], schemas.FEED_MESSAGES)
+    pq.write_table(messages, tmp_path / "feed" / "messages.parquet")
+    assert "bad_json" in cli("feed", tmp_path / "feed", out)
+
+
 def test_queries_are_listed_and_run_by_name(cli, data_dir, out):
     listing = cli("list")
     assert all(f"  {name}: " in listing for name in plans())
