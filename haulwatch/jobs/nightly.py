@@ -9,7 +9,7 @@ from haulwatch.functions.columns import Sql, named
 from haulwatch.operators import scoring
 from haulwatch.operators.enrich import enrich_pings
 from haulwatch.operators.features import truck_day_features
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
@@ -83,7 +83,7 @@ class NightlyDetection:
     def _measure_touched_days(self, new_pings: DataFrame, number: int) -> DataFrame:
         touched = new_pings.select(*DAY_KEY).distinct()
         earlier = on_dates_of(self._pings.read(range(number)), new_pings)
-        whole_days = new_pings.unionByName(skew_join(earlier, touched, DAY_KEY, "left_semi"))
+        whole_days = new_pings.unionByName(lookup_join(earlier, touched, DAY_KEY, "left_semi"))
         arrivals = whole_days.groupBy(*DAY_KEY).agg(
             *named(
                 n_batches="count(DISTINCT date(received_at))", last_batch="date(max(received_at))"

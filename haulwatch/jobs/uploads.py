@@ -8,13 +8,14 @@ from haulwatch.operators import scoring
 from haulwatch.operators.enrich import enrich_pings
 from haulwatch.operators.features import truck_day_features
 from haulwatch.operators.ingest import parse_ping_lines
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
 from haulwatch.sources.folders import child
 from haulwatch.sources.incremental import BatchLog, KeyedTable, on_dates_of
 from haulwatch.sources.schemas import DAY_KEY, FIX_COLUMNS
+from haulwatch.sources.tables import clustered_by
 from haulwatch.sources.workspace import materialize
 
 _PING_KEY = [*DAY_KEY, "ts"]
@@ -37,7 +38,7 @@ class TrackStore:
     def start(self, tracks: DataFrame) -> None:
         """Fill an empty store with the live tracks. A started store is left as it is."""
         if not self.table.exists():
-            self.table.upsert(tracks.selectExpr(*FIX_COLUMNS, "date(ts) AS date"))
+            self._upsert(tracks.selectExpr(*FIX_COLUMNS, "date(ts) AS date"))
 
     def merge_uploads(self, lines: DataFrame) -> None:
         """Upsert the accepted lines that have a position. The latest line of an instant wins.
@@ -60,7 +61,7 @@ class TrackStore:
         stored = on_dates_of(self.table.read(), winners).select(
             *_PING_KEY, *named(stored_line="line_id", live=f"if(line_id IS NULL, {_FIX}, live)")
         )
-        self.table.upsert(
+        self._upsert(
             winners.join(stored, _PING_KEY, "left")
             .where("stored_line IS NULL OR line_id > stored_line")
             .drop("stored_line")
@@ -76,6 +77,9 @@ class TrackStore:
             WHEN live <=> {_FIX} THEN 'confirmed' ELSE 'updated' END"""
         return self.table.read().select(*FIX_COLUMNS, *named(outcome=outcome), "date")
 
+    def _upsert(self, pings: DataFrame) -> None:
+        self.table.upsert(clustered_by(pings, ["date"]))
+
 
 class DecisionStore:
     """Stored decisions with the baseline behind them, which rescoring leaves as it is."""
@@ -113,7 +117,8 @@ class DecisionStore:
             ),
             "changed-days",
         )
-        their_pings = skew_join(on_dates_of(merged_tracks, changed), changed, DAY_KEY, "left_semi")
+        on_their_dates = on_dates_of(merged_tracks, changed)
+        their_pings = lookup_join(on_their_dates, changed, DAY_KEY, "left_semi")
         self.decisions.upsert(self._decide(self._measure(their_pings)))
 
         flag_change = """CASE WHEN after.is_anomaly AND before.is_anomaly IS NOT TRUE THEN 'raised'

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import named
 from haulwatch.models.common import with_test_period
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.sources.tables import read_table, write_table
 from haulwatch.sources.workspace import materialize
 
@@ -47,8 +47,9 @@ def predict(trips: DataFrame, model_dir: str) -> DataFrame:
 
 def _apply_factor(estimated: DataFrame, model_dir: str, name: str) -> DataFrame:
     factors = read_table(estimated.sparkSession, model_dir, f"{name}_factors", _FACTOR_TABLE)
+    levelled = estimated.withColumn("level", F.expr(_FACTORS[name]))
     return (
-        skew_join(estimated.withColumn("level", F.expr(_FACTORS[name])), factors, ["level"], "left")
+        lookup_join(levelled, factors, ["level"], "left")
         .withColumn("predicted_minutes", F.expr("predicted_minutes * nvl(factor, 1)"))
         .select(*estimated.columns)
     )

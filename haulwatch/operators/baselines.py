@@ -10,7 +10,7 @@ from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators import catalogs
 from haulwatch.operators.enrich import enrich_pings
 from haulwatch.operators.features import truck_day_counts
-from haulwatch.operators.joins import broadcast_if_small, skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.scoring import decide, dwell_percentile, flag, with_baseline
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
@@ -33,7 +33,7 @@ def score_against_history(
         .groupBy(*named(date="date_add(date, ahead)"))
         .agg(*named(history_days="sum(n_days)", fleet_p90=dwell_percentile(90, "n_days")))
     )
-    days = skew_join(features, baselines, ["date"], "left")
+    days = lookup_join(features, baselines, ["date"], "left")
     return decide(days.fillna({"history_days": 0, "fleet_p90": rules.default_p90}), rules)
 
 
@@ -90,13 +90,9 @@ def score_per_fleet(
     """
     saves = materialize(catalogs.parse_saves(catalog_saves).drop("catalog_json"), "catalogs")
     places = catalogs.entry_places(catalogs.saved_entries(saves).where("usable"))
-    periods = catalogs.catalog_periods(saves).withColumnRenamed("fleet_id", "owner")
-    in_force = "fleet_id = owner AND ts >= valid_from AND (ts < valid_to OR valid_to IS NULL)"
-    fleets = trucks.select("truck_id", "fleet_id").dropna()
-    assigned = skew_join(pings, fleets, ["truck_id"]).join(
-        broadcast_if_small(periods, saves), F.expr(in_force), "left"
-    )
+    in_fleets = lookup_join(pings, trucks.select("truck_id", "fleet_id").dropna(), ["truck_id"])
+    assigned = catalogs.with_catalog_in_force(in_fleets, saves)
     enriched = enrich_pings(assigned, ZoneIndex.build(places, grid=grid, per=["catalog_id"]))
     days = materialize(truck_day_counts(enriched, rules, keep=["fleet_id"]), "fleet-days")
     baselines = days.groupBy("fleet_id").agg(*named(fleet_p90=dwell_percentile(90)))
-    return decide(skew_join(days, baselines, ["fleet_id"]), rules)
+    return decide(lookup_join(days, baselines, ["fleet_id"]), rules)

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import Sql, finite, named
 from haulwatch.functions.geo import valid_position
 from haulwatch.functions.parsing import json_number, json_string, parse_json_object
+from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.operators.zones import AUTHORIZED_LISTS, RESTRICTED_LIST
 
 COMBINED_LIST = "authorized_locations"
@@ -131,6 +133,14 @@ def catalog_periods(parsed_saves: DataFrame) -> DataFrame:
     )
 
 
+def with_catalog_in_force(pings: DataFrame, parsed_saves: DataFrame) -> DataFrame:
+    """Add the ``catalog_id`` in force for each ping's ``fleet_id`` at its ``ts``, if any."""
+    periods = catalog_periods(parsed_saves).withColumnRenamed("fleet_id", "owner")
+    periods = F.broadcast(periods) if fits_broadcast(parsed_saves) else periods.hint("merge")
+    in_force = "fleet_id = owner AND ts >= valid_from AND (ts < valid_to OR valid_to IS NULL)"
+    return pings.join(periods, F.expr(in_force), "left").select(*pings.columns, "catalog_id")
+
+
 def zone_history(parsed_saves: DataFrame) -> DataFrame:
     """One row per unbroken period in which a fleet's catalog held a zone unchanged."""
     listed = (

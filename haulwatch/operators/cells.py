@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulwatch.functions.columns import named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk
 from haulwatch.operators.enrich import with_ping_flags
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.schemas import DAY_KEY
@@ -65,7 +65,7 @@ def route_rarity(tracks: DataFrame, index: ZoneIndex) -> DataFrame:
     n_trucks = visited.agg(F.count_distinct("truck_id")).scalar()
     rarities = popularity.withColumn("rarity", F.ln(n_trucks / F.col("popularity")))
     return (
-        skew_join(visited, rarities, ["cell"])
+        lookup_join(visited, rarities, ["cell"])
         .groupBy(*DAY_KEY)
         .agg(
             *named(

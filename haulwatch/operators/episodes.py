@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from haulwatch.functions.clock import minutes, minutes_between
 from haulwatch.functions.columns import named
 from haulwatch.operators.enrich import ZONE_LABEL, is_off_hours, is_standing
-from haulwatch.operators.joins import broadcast_if_small
+from haulwatch.operators.joins import lookup_join
+from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.operators.slices import runs, with_neighbours
 from haulwatch.operators.tracks import MAX_GAP_MINUTES, POSITION, step_km
 from haulwatch.operators.zones import ZoneIndex
@@ -102,5 +103,6 @@ def off_hours_trips(
 
 
 def _with_zone(zone_runs: DataFrame, places: DataFrame) -> DataFrame:
-    names = broadcast_if_small(places.select("zone_id", "zone_name", "zone_type"))
-    return zone_runs.withColumnRenamed("state", "zone_id").join(names, "zone_id")
+    names = places.select("zone_id", "zone_name", "zone_type")
+    keyed = zone_runs.withColumnRenamed("state", "zone_id")
+    return lookup_join(keyed, names, ["zone_id"], is_small=fits_broadcast(names))

@@ -15,7 +15,7 @@ from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk_size, steps_
 from haulwatch.operators import scoring
 from haulwatch.operators.enrich import enrich_pings, is_standing, with_ping_flags
 from haulwatch.operators.features import HAS_DAY, PING_COUNTS
-from haulwatch.operators.joins import join_side, skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.labels import label_votes
 from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.operators.zones import ZoneIndex, place_cells
@@ -61,7 +61,7 @@ def _with_quality(confusion: DataFrame) -> DataFrame:
 
 def labelled_decisions(decisions: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs themselves: each decision beside every ``label`` of its truck-day."""
-    return skew_join(labels.withColumnRenamed("is_anomaly", "label"), decisions, DAY_KEY)
+    return lookup_join(labels.withColumnRenamed("is_anomaly", "label"), decisions, DAY_KEY)
 
 
 def misclassified_days(decisions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -197,8 +197,7 @@ def _counts_by_rings(
     standing = is_standing(rules)
     enriched = enrich_pings(pings.where(HAS_DAY), ZoneIndex.build(places, grid=grid))
     return (
-        with_ping_flags(enriched, rules)
-        .join(join_side(clearance, is_small), "cell", "left")
+        lookup_join(with_ping_flags(enriched, rules), clearance, ["cell"], "left", is_small)
         .groupBy(*DAY_KEY)
         .agg(
             *named(

@@ -11,7 +11,8 @@ from haulwatch.functions.geo import (
     valid_position,
 )
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, pack_cell, steps_between
-from haulwatch.operators.joins import broadcast_if_small
+from haulwatch.operators.joins import lookup_join
+from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.operators.tracks import TRACKABLE
 from haulwatch.operators.zones import reach_steps
 
@@ -61,10 +62,11 @@ def pings_in_boxes(pings: DataFrame, boxes: DataFrame) -> DataFrame:
         "*", f"explode(sequence({tile('south')}, {tile('north')})) AS tile_row"
     ).selectExpr("*", f"explode(sequence({tile('west')}, {tile('east')})) AS tile_column")
     tile_key = ["level", "tile_row", "tile_column"]
+    tiled = pings.withColumn("level", F.explode(F.lit(levels))).select(
+        "*", *named(tile_row=tile("latitude"), tile_column=tile("longitude"))
+    )
     return (
-        pings.withColumn("level", F.explode(F.lit(levels)))
-        .select("*", *named(tile_row=tile("latitude"), tile_column=tile("longitude")))
-        .join(broadcast_if_small(filed), tile_key)
+        lookup_join(tiled, filed, tile_key, is_small=fits_broadcast(filed))
         .where("latitude BETWEEN south AND north AND longitude BETWEEN west AND east")
         .drop(*tile_key)
     )
@@ -92,10 +94,11 @@ def pings_in_fences(pings: DataFrame, fences: DataFrame) -> DataFrame:
     bands = filed_edges.groupBy("fence_id", "band").agg(*named(edges="collect_list(edge)"))
     boxes = banded.select("fence_id", "zone_id", "south", "north", "west", "east", "band_degrees")
     crossings = f"size(filter(edges, edge -> longitude < {_crossing_lon('latitude')}))"
+    candidates = pings_in_boxes(pings.where(valid_position()), boxes).withColumn(
+        "band", F.expr(band("latitude"))
+    )
     return (
-        pings_in_boxes(pings.where(valid_position()), boxes)
-        .withColumn("band", F.expr(band("latitude")))
-        .join(broadcast_if_small(bands, filed_edges), ["fence_id", "band"])
+        lookup_join(candidates, bands, ["fence_id", "band"], is_small=fits_broadcast(filed_edges))
         .where(f"{crossings} & 1 = 1")
         .select("fence_id", "zone_id", *pings.columns)
     )

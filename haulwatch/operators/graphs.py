@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import named
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.sources.workspace import materialize
 
 
@@ -34,14 +34,14 @@ def _least_neighbours(links: DataFrame, key: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each edge on to the least neighbour of its lesser end."""
-    hopped = skew_join(links, _least_neighbours(links, "lesser"), ["lesser"], "left")
+    hopped = lookup_join(links, _least_neighbours(links, "lesser"), ["lesser"], "left")
     return hopped.selectExpr("node", "nvl(least, lesser) AS lesser")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its lesser neighbours, at the least of them."""
     return (
-        skew_join(links, _least_neighbours(links, "node"), ["node"])
+        lookup_join(links, _least_neighbours(links, "node"), ["node"])
         .selectExpr("if(lesser = least, node, lesser) AS node", "least AS lesser")
         .distinct()
     )

@@ -18,36 +18,35 @@ from haulwatch.operators.sizing import (
 from haulwatch.sources.workspace import materialize
 
 
-def broadcast_if_small(lookup: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Prepare the small side of a join: broadcast if a count allows it, else sort-merge.
-
-    Where the lookup is no larger than a ``source`` that is cheaper to count, that is counted.
-    """
-    return join_side(lookup, fits_broadcast(lookup if source is None else source))
-
-
-def join_side(lookup: DataFrame, is_small: bool) -> DataFrame:
-    """The lookup with the join hint that a size check calls for."""
-    return F.broadcast(lookup) if is_small else lookup.hint("merge")
-
-
-def skew_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_small: bool = False,
 ) -> DataFrame:
     """Join rows in which one key may be very common to a lookup with few rows per key.
 
     Adaptive execution leaves a skewed join alone if an aggregate feeds or follows it, as one
-    usually does here. So the lookup is counted and broadcast if it is small, and otherwise the
-    hot keys are salted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    usually does here. So the lookup is stored, counted and broadcast if it is small, and otherwise
+    the hot keys are salted. ``is_small`` says that the caller has made that count already.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    if estimated_rows(facts) <= size_setting(facts, SLICE_ROWS):
+    if is_small:
+        return facts.join(F.broadcast(lookup), keys, how)
+    if not facts.isStreaming and estimated_rows(facts) <= size_setting(facts, SLICE_ROWS):
         return facts.join(lookup, keys, how)
     lookup = materialize(lookup, "lookup")
     if estimated_rows(lookup) <= size_setting(lookup, BROADCAST_ROWS) and fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    if facts.isStreaming:
+        return facts.join(lookup.hint("merge"), keys, how)
+    return _salted_join(facts, lookup, keys, how)
+
 
-    hot = F.broadcast(materialize(hot_keys(facts, keys), "hot-keys"))
+def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    hot = F.broadcast(materialize(_hot_keys(facts, keys), "hot-keys"))
     # Salting by input partition also parts rows that are equal in every column.
     salted = facts.join(hot, keys, "left").selectExpr(
         "* EXCEPT (n_slices)", "spark_partition_id() % nvl(n_slices, 1) AS salt"
@@ -58,7 +57,7 @@ def skew_join(
     return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that seem to have more than a slice of rows, with how many slices they fill.
 
     This is an estimate from a few probe rows, and is only ever used to lay work out.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import named, percent
 from haulwatch.functions.parsing import parse_day
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.ranking import with_rank
 from haulwatch.sources.schemas import DAY_KEY
 
@@ -37,7 +37,7 @@ def label_votes(labels: DataFrame) -> DataFrame:
 
 def with_disputes(labels: DataFrame) -> DataFrame:
     """Add ``disputed``: whether the labels of that truck-day contradict each other."""
-    return skew_join(labels, label_votes(labels), DAY_KEY).selectExpr(
+    return lookup_join(labels, label_votes(labels), DAY_KEY).selectExpr(
         *labels.columns, "n_anomalous > 0 AND n_normal > 0 AS disputed"
     )
 

@@ -9,7 +9,7 @@ from haulwatch.functions.columns import Sql, double, finite, named
 from haulwatch.functions.geo import valid_position
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.enrich import with_ping_flags
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.reports import beside, first_high_days
 from haulwatch.operators.trajectories import path_points, path_segments
 from haulwatch.rules import DEFAULT_RULES, Rules
@@ -62,7 +62,7 @@ def flagged_day_pings(
 ) -> DataFrame:
     """All pings of flagged days, with the day's severity and the flags that made them count."""
     flagged = decisions.where("is_anomaly").select(*DAY_KEY, "severity")
-    return with_ping_flags(skew_join(enriched, flagged, DAY_KEY), rules)
+    return with_ping_flags(lookup_join(enriched, flagged, DAY_KEY), rules)
 
 
 def normal_days(enriched: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -136,8 +136,8 @@ def _line_style(style: tuple[str, int, float]) -> Sql:
 
 def styled_paths(enriched: DataFrame, days: DataFrame) -> DataFrame:
     """The path segments of the given days, each with its day's columns."""
-    pings = skew_join(enriched, days.select(*DAY_KEY), DAY_KEY, "left_semi")
-    return skew_join(path_segments(path_points(pings)), days, DAY_KEY)
+    pings = lookup_join(enriched, days.select(*DAY_KEY), DAY_KEY, "left_semi")
+    return lookup_join(path_segments(path_points(pings)), days, DAY_KEY)
 
 
 def start_markers(segments: DataFrame) -> DataFrame:

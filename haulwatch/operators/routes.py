@@ -7,7 +7,7 @@ from haulwatch.functions.columns import double, named
 from haulwatch.functions.geo import great_circle_km, valid_position
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.enrich import is_standing
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.slices import with_time_slices
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.schemas import DAY_KEY
@@ -105,7 +105,7 @@ def route_deviation(
         "truck_id", "ts", *named(date="date(ts)", x=grid.x("longitude"), y=grid.y("latitude"))
     )
     return (
-        skew_join(projected, routes, DAY_KEY)
+        lookup_join(projected, routes, DAY_KEY)
         .select("*", *named(deviation=f"sqrt(array_min(transform(legs, leg -> {to_leg})))"))
         .groupBy(*DAY_KEY, "plan_id")
         .agg(
@@ -137,8 +137,9 @@ def plan_adherence(
     served = f"""if({is_standing(rules)},
         array_compact(transform(waypoints, (w, i) -> if({near}, i, NULL))), NULL)"""
     sliced = with_time_slices(tracks, period_minutes=24 * 60, row_cost=_CHAINING_COST)
+    dated = sliced.withColumn("plan_date", F.to_date("ts"))
     slices = (
-        skew_join(sliced.withColumn("plan_date", F.to_date("ts")), plans, ["truck_id", "plan_date"])
+        lookup_join(dated, plans, ["truck_id", "plan_date"])
         .select("plan_id", "n_waypoints", "slice_no", "ts", *named(served=served))
         .groupBy("plan_id", "n_waypoints", "slice_no")
         .agg(

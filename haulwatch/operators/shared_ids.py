@@ -9,7 +9,7 @@ from haulwatch.functions.clock import EPOCH, seconds_between
 from haulwatch.functions.columns import double, finite, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.graphs import connected_components
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.sizing import shuffle_partitions
 from haulwatch.operators.slices import with_time_slices
 from haulwatch.operators.tracks import (
@@ -49,7 +49,7 @@ def split_shared_tracks(pings: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataF
     dated = pings.where(TRACKABLE).withColumn("date", F.to_date("ts"))
 
     def distinct_fixes(join_type: str) -> DataFrame:
-        selected = skew_join(dated, shared, DAY_KEY, join_type)
+        selected = lookup_join(dated, shared, DAY_KEY, join_type)
         return selected.groupBy(*_FIX, "date").agg(*named(speed_kmh=f"min({finite('speed_kmh')})"))
 
     tangled = materialize(distinct_fixes("left_semi"), "shared-fixes")

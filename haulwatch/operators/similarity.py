@@ -1,8 +1,8 @@
 """Finding normal days that took nearly the same route as a flagged one.
 
 A day's *footprint* is the set of coarse hexagons that it drove through, and two days are as
-similar as the Jaccard index of their footprints. The map, not the number of pings, bounds a
-footprint's size. Days with equal footprints are searched as one *shape*.
+similar as the Jaccard index of their footprints. Days with equal footprints are searched as one
+*shape*.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import double, named
 from haulwatch.functions.hexgrid import HexGrid
-from haulwatch.operators.joins import skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import materialize
 
@@ -22,18 +22,13 @@ _MIN_BUCKET = 6
 _BUCKET_PART = 32
 
 
-def footprints(tracks: DataFrame, grid: HexGrid = FOOTPRINT_GRID) -> DataFrame:
-    """Each truck-day's ``footprint``, as a sorted array of cells."""
-    return (
-        tracks.select("truck_id", *named(date="date(ts)", cell=grid.cell()))
-        .distinct()
-        .groupBy(*DAY_KEY)
-        .agg(*named(footprint="sort_array(collect_list(cell))"))
-    )
+def footprint_cells(tracks: DataFrame, grid: HexGrid = FOOTPRINT_GRID) -> DataFrame:
+    """One row per truck-day and ``cell`` of its footprint."""
+    return tracks.select("truck_id", *named(date="date(ts)", cell=grid.cell())).distinct()
 
 
 def similar_normal_days(
-    day_footprints: DataFrame, decisions: DataFrame, matches: int = 3, min_similarity: float = 0.5
+    tracks: DataFrame, decisions: DataFrame, matches: int = 3, min_similarity: float = 0.5
 ) -> DataFrame:
     """For each flagged day, its most similar unflagged days, numbered by ``match_no``.
 
@@ -41,9 +36,7 @@ def similar_normal_days(
     nearly the best matches for most days. A day for which it finds too few is searched exactly,
     so every day gets as many matches as exist.
     """
-    days = materialize(
-        day_footprints.join(decisions.select(*DAY_KEY, "is_anomaly"), DAY_KEY), "footprints"
-    )
+    days = materialize(_matchable_footprints(tracks, decisions, min_similarity), "footprints")
     # Of equal days, only as many as are asked for can ever be returned.
     twin_no = "row_number() OVER (PARTITION BY is_anomaly, footprint ORDER BY truck_id, date)"
     shapes = materialize(
@@ -66,10 +59,31 @@ def similar_normal_days(
     found = quick.join(served, "wanted", "left_semi").unionByName(
         best_of(_all_candidates(unserved, normal, min_similarity))
     )
-    matched = skew_join(days.where("is_anomaly"), wanted.join(found, "wanted"), ["footprint"])
+    matched = lookup_join(days.where("is_anomaly"), wanted.join(found, "wanted"), ["footprint"])
     return matched.select(*DAY_KEY, "match_no", "match_truck_id", "match_date", "similarity")
 
 
+def _matchable_footprints(
+    tracks: DataFrame, decisions: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Each day's ``footprint`` as an array, with ``is_anomaly``.
+
+    A footprint far larger than any on the other side, like that of a shared id, cannot be similar
+    to one, and is never gathered.
+    """
+    cells = materialize(footprint_cells(tracks), "day-cells")
+    days = cells.groupBy(*DAY_KEY).count().join(decisions.select(*DAY_KEY, "is_anomaly"), DAY_KEY)
+    largest_on_both_sides = days.selectExpr(
+        "least(max(if(is_anomaly, count, 0)), max(if(is_anomaly, 0, count)))"
+    ).scalar()
+    matchable = days.where(largest_on_both_sides / F.col("count") >= min_similarity)
+    return (
+        lookup_join(cells, matchable, DAY_KEY)
+        .groupBy(*DAY_KEY, "is_anomaly")
+        .agg(*named(footprint="sort_array(collect_list(cell))"))
+    )
+
+
 def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
     """Pair each wanted shape with its neighbours in an LSH forest (Bawa et al., 2005).
 
@@ -90,7 +104,7 @@ def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").agg(*named(size="count(*)"))
     preference = f"if(size >= {_MIN_BUCKET}, depth, -depth)"
     probes = (
-        skew_join(buckets(wanted, "wanted"), sizes, ["bucket"])
+        lookup_join(buckets(wanted, "wanted"), sizes, ["bucket"])
         .groupBy("wanted", "tree")
         .agg(
             *named(
@@ -99,7 +113,7 @@ def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
             )
         )
     )
-    probed = skew_join(members, probes.select("bucket", "parts").distinct(), ["bucket"])
+    probed = lookup_join(members, probes.select("bucket", "parts").distinct(), ["bucket"])
     return probes.withColumn("part", F.expr("pmod(xxhash64(wanted, bucket), parts)")).join(
         probed.selectExpr("shape", "bucket", "pmod(xxhash64(shape, bucket), parts) AS part"),
         ["bucket", "part"],

@@ -10,7 +10,7 @@ from haulwatch.functions.columns import Sql, double, named
 from haulwatch.functions.geo import EARTH_RADIUS_KM, cube, cubes_in_reach, great_circle_km
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk
 from haulwatch.operators.graphs import connected_components
-from haulwatch.operators.joins import join_side, skew_join
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.sizing import fits_broadcast, shuffle_partitions
 from haulwatch.sources.workspace import materialize
 
@@ -76,7 +76,7 @@ def _sharded_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by:
     shard_key = [*keys, "n_shards", "shard"]
 
     def dealt(rows: DataFrame, shard: Sql) -> DataFrame:
-        sharded = skew_join(rows, shards, keys).selectExpr("*", f"{shard} AS shard")
+        sharded = lookup_join(rows, shards, keys).selectExpr("*", f"{shard} AS shard")
         return sharded.repartition(shuffle_partitions(rows), *shard_key)
 
     spread = dealt(left, f"pmod(xxhash64({spread_by}), n_shards)")
@@ -99,7 +99,7 @@ def encounter_groups(encounters: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         *named(group_size="count(*)", group_encounters="sum(meetings)")
     )
-    return skew_join(members, groups, ["group_id"]).select(
+    return lookup_join(members, groups, ["group_id"]).select(
         "truck_id", "group_id", "group_size", "group_encounters", "n_partners"
     )
 
@@ -114,7 +114,7 @@ def site_clusters(stops: DataFrame, min_stops: int = 2, grid: HexGrid = DEFAULT_
         .join(cells.toDF("b"), "b", "left_semi")
     )
     return (
-        skew_join(stops, connected_components(adjacent).toDF("cell", "patch"), ["cell"], "left")
+        lookup_join(stops, connected_components(adjacent).toDF("cell", "patch"), ["cell"], "left")
         .groupBy(*named(cluster_id="nvl(patch, cell)"))
         .agg(
             *named(
@@ -149,9 +149,9 @@ def with_nearest_zone(stops: DataFrame, places: DataFrame) -> DataFrame:
             .groupBy("cube")
             .agg(*named(nearby="collect_list(struct(zone_id, zone_name, lat, lon))"))
         )
+        located = searching.select("*", *named(cube=cube("lat", "lon", reach_km)))
         searched = materialize(
-            searching.select("*", *named(cube=cube("lat", "lon", reach_km)))
-            .join(join_side(zones_by_cube, is_small), "cube", "left")
+            lookup_join(located, zones_by_cube, ["cube"], "left", is_small)
             .select(*stops.columns, *named(nearest=nearest))
             .select(*stops.columns, "nearest.zone_id", "nearest.zone_name", "nearest.distance_km"),
             "nearest",

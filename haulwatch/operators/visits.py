@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from haulwatch.functions.clock import minutes, minutes_between, period_no
 from haulwatch.functions.columns import named
 from haulwatch.operators.graphs import shortest_paths
-from haulwatch.operators.joins import broadcast_if_small
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.ranking import exact_percentiles, with_running_total
 from haulwatch.operators.routes import with_leg_estimates
+from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import materialize
 
@@ -23,7 +24,7 @@ def zone_turnaround(visits: DataFrame, places: DataFrame) -> DataFrame:
     # Half a microsecond of slack, so that float error doesn't tip a visit of exactly twice.
     overlong = "minutes > 2 * p50_minutes + 0.5D / 60e6"
     usage = (
-        visits.join(broadcast_if_small(typical, places), "zone_id")
+        lookup_join(visits, typical, ["zone_id"])
         .groupBy("zone_id")
         .agg(
             *named(
@@ -58,11 +59,11 @@ def transits(visits: DataFrame, max_minutes: int = 180) -> DataFrame:
 
 def with_zone_distance(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``km`` and ``expected_minutes`` between ``from_zone_id`` and ``to_zone_id``."""
-    centres = broadcast_if_small(places.where("NOT restricted").select("zone_id", "lat", "lon"))
-    placed = rows
+    centres = places.where("NOT restricted").select("zone_id", "lat", "lon")
+    placed, is_small = rows, fits_broadcast(centres)
     for end in ("from", "to"):
-        key = f"{end}_zone_id"
-        placed = placed.join(centres.toDF(key, f"{end}_lat", f"{end}_lon"), key)
+        ends = centres.toDF(f"{end}_zone_id", f"{end}_lat", f"{end}_lon")
+        placed = lookup_join(placed, ends, [f"{end}_zone_id"], is_small=is_small)
     return with_leg_estimates(placed).select(*rows.columns, "km", "expected_minutes")
 
 

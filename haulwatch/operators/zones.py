@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulwatch.functions.columns import Sql, double, named
 from haulwatch.functions.geo import valid_position
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk, disk_size
-from haulwatch.operators.joins import join_side
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.ranking import with_rank
 from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.sources.workspace import materialize
@@ -148,7 +148,7 @@ class ZoneIndex:
     def locate(self, pings: DataFrame) -> DataFrame:
         """Add ``cell`` and the columns of :func:`cell_owners` to a table or stream of pings."""
         indexed = pings.withColumn("cell", F.expr(self.grid.cell()))
-        return indexed.join(join_side(self.owners, self.is_small), [*self.per, "cell"], "left")
+        return lookup_join(indexed, self.owners, [*self.per, "cell"], "left", self.is_small)
 
 
 def zone_overlaps(places: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:

@@ -22,17 +22,17 @@ def write_table(
 ) -> DataFrame:
     """Write a table in place of its earlier version, and return it as stored."""
     path = table_path(folder, name)
-    replacing_writer(rows, partition_by).parquet(path)
+    replacing_writer(clustered_by(rows, partition_by), partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.to(rows.schema.toNullable())
 
 
-def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces all earlier output of a table.
+def clustered_by(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange scattered rows so that a small partition gets one file and a large one many tasks."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
 
-    Rebalancing gives a small partition a single file, and spreads a large one over many tasks.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+def replacing_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that replaces all earlier output of a table."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by) if partition_by else writer

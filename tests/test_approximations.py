@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from haulwatch import HexGrid
+from haulwatch.functions.columns import named
 from haulwatch.functions.geo import METRES_PER_DEGREE
 from haulwatch.operators import similarity
 from haulwatch.operators.shared_ids import split_shared_tracks
@@ -97,7 +98,8 @@ def test_simplified_paths_keep_their_shape_with_few_points(spark, folder):
 @pytest.mark.parametrize("folder", ["sf0.1", "awkward"], indirect=True)
 def test_similar_days_are_nearly_the_best(spark, folder):
     fleet = Fleet(spark, folder)
-    days = similarity.footprints(fleet.tracks).join(fleet.decisions, DAY).collect()
+    cells = similarity.footprint_cells(fleet.tracks).join(fleet.decisions, DAY)
+    days = cells.groupBy(*DAY, "is_anomaly").agg(*named(footprint="collect_set(cell)")).collect()
     flagged = {(d.truck_id, d.date): set(d.footprint) for d in days if d.is_anomaly}
     normal = {(d.truck_id, d.date): set(d.footprint) for d in days if not d.is_anomaly}
     matches = {day: [] for day in flagged}

@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import datetime
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -29,8 +30,11 @@ def test_classifying_pings_shuffles_only_the_zones(spark, awkward_dir, explain):
     assert "gps_pings" not in zone_side
 
 
-def test_zones_beyond_the_limit_are_not_broadcast(spark, awkward_dir, explain, as_if_huge):
-    assert "Broadcast" not in explain(plans()["ping_flags"](spark, awkward_dir))
+def test_zones_beyond_the_limit_are_joined_with_salt(spark, awkward_dir, explain, as_if_huge):
+    plan = explain(plans()["ping_flags"](spark, awkward_dir))
+    assert re.search(r"SortMergeJoin \[cell#\w+, salt#", plan)
+    broadcast_scans = re.findall(r"BroadcastExchange.*?(FileScan[^\n]*)", plan, re.DOTALL)
+    assert all("hot-keys" in scan for scan in broadcast_scans)
 
 
 @pytest.mark.parametrize(
