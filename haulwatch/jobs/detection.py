@@ -53,8 +53,9 @@ def run_detection(
 ) -> DetectionRun:
     """Classify the pings, decide every truck-day, and store both in ``output_dir``.
 
-    Earlier output is replaced, and decisions are stored in order of truck and date. Raises
-    ``ValueError``, before writing anything, if a ping column or a zone list is missing.
+    Earlier output is replaced, and decisions are stored in order of truck and date. The
+    enriched pings are also left in the SQL view ``gps``. Raises ``ValueError``, before writing
+    anything, if a ping column or a zone list is missing.
     """
     pings, index = in_parallel(
         spark,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.reviews import KNOWN_VERDICT, clean_reviews, reviewed_alerts
 from haulwatch.sources import schemas
 from haulwatch.sources.folders import child
@@ -45,10 +46,11 @@ class AlertStore:
         self.reviews.upsert(counted.distinct())
         self._refresh(counted, decisions)
 
-    def _refresh(self, days: DataFrame, decisions: DataFrame) -> None:
+    def _refresh(self, touched: DataFrame, decisions: DataFrame) -> None:
+        days = touched.select(*DAY_KEY).distinct()
         self.alerts.upsert(
             reviewed_alerts(
                 decisions.join(days, DAY_KEY, "left_semi"),
-                self.reviews.read().join(days, DAY_KEY, "left_semi"),
+                lookup_join(self.reviews.read(), days, DAY_KEY, "left_semi"),
             )
         )

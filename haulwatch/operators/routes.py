@@ -18,6 +18,7 @@ MINUTES_PER_PING = 2
 MIN_LEG_MINUTES = 10
 MIN_LEG_PINGS = 5
 
+# Extending the chains by a ping costs about this many times as much as sorting it.
 _CHAINING_COST = 25
 
 

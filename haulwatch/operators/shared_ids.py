@@ -10,7 +10,7 @@ from haulwatch.functions.columns import double, finite, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.graphs import connected_components
 from haulwatch.operators.joins import lookup_join
-from haulwatch.operators.sizing import shuffle_partitions
+from haulwatch.operators.sizing import SLICE_ROWS, shuffle_partitions, size_setting
 from haulwatch.operators.slices import with_time_slices
 from haulwatch.operators.tracks import (
     MAX_PLAUSIBLE_KMH,
@@ -24,7 +24,9 @@ from haulwatch.sources.workspace import materialize
 
 _FIX = ["truck_id", "ts", *POSITION]
 _MOTION = ["second", "x", "y", "pace"]
+# Tracking a fix costs about this many times as much as sorting it.
 _TRACKING_COST = 25
+_NEIGHBOURHOOD_M = 2000
 
 
 def shared_days(legs: DataFrame, min_jumps: int = 6, min_share: float = 0.15) -> DataFrame:
@@ -107,6 +109,20 @@ def _seam_links(pieces: DataFrame) -> DataFrame:
 
 
 def _follow(fixes: DataFrame, part: str) -> DataFrame:
-    followed = StructType(list(fixes.schema)).add("leader", "binary")
-    spread = fixes.repartition(shuffle_partitions(fixes), *DAY_KEY, part)
-    return spread.groupBy(*DAY_KEY, part).applyInPandas(follow_vehicles, followed)
+    """Track within each ``part`` of a truck-day, and add ``leader``.
+
+    Time cannot divide a crowd that reports at the same moment, so such a part is dealt out by
+    neighbourhood.
+    """
+    group = [*DAY_KEY, part]
+    capacity = 4 * max(size_setting(fixes, SLICE_ROWS) // _TRACKING_COST, 1)
+    sizes = fixes.groupBy(*group).agg(*named(n_shards=f"ceil(count(*) / {capacity})"))
+    neighbourhood = f"xxhash64(floor(x / {_NEIGHBOURHOOD_M}), floor(y / {_NEIGHBOURHOOD_M}))"
+    sharded = lookup_join(fixes, sizes.where("n_shards > 1"), group, "left").select(
+        *fixes.columns, *named(shard=f"pmod({neighbourhood}, nvl(n_shards, 1))")
+    )
+    return (
+        sharded.repartition(shuffle_partitions(fixes), *group, "shard")
+        .groupBy(*group, "shard")
+        .applyInPandas(follow_vehicles, StructType(list(sharded.schema)).add("leader", "binary"))
+    )

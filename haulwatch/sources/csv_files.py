@@ -1,4 +1,4 @@
-"""Headed CSV files of pings, labels and decisions that lose nothing on a round trip.
+"""Headed CSV files of pings, labels and decisions that read back exactly as written.
 
 Booleans are spelled ``True`` and ``False``, structs are JSON, null is an empty field and the
 empty string is ``""``. Columns are found by name, in any order.

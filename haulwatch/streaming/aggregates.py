@@ -1,7 +1,7 @@
 """Live tables that are streaming aggregates: Spark keeps the state, and changed rows are upserted.
 
 Streams have no exact ``count(DISTINCT ...)``, and a set per key would grow without bound for a
-hot truck or zone. So each first sighting is picked out by ``dropDuplicates``, whose state is
+hot truck or zone. So each first sighting is picked out by deduplication, whose state is
 spread by value, and joins the pings as one more row to count.
 """
 
@@ -20,6 +20,7 @@ from haulwatch.sources import schemas
 from haulwatch.sources.incremental import KeyedTable
 from haulwatch.sources.schemas import DAY_KEY, FIX_COLUMNS
 from haulwatch.streaming.base import StreamJob, timely_pings, without_copies
+from haulwatch.streaming.dedup import drop_repeats
 
 
 class _UpsertingJob(StreamJob):
@@ -70,7 +71,7 @@ class LiveDetection(_UpsertingJob):
         flagged = with_ping_flags(windowed, self.rules)
         truck_day = [*DAY_KEY, "day"]
         placed = flagged.where("cell IS NOT NULL")
-        sightings = placed.selectExpr(*truck_day, "cell AS new_cell").dropDuplicates()
+        sightings = drop_repeats(placed.selectExpr(*truck_day, "cell AS new_cell"))
         return (
             flagged.drop("event_time")
             .unionByName(sightings, allowMissingColumns=True)
@@ -107,7 +108,7 @@ class ZoneTraffic(_UpsertingJob):
             return rows.select(*named(zone_id="authorized_id"), window, *columns)
 
         in_zones = self.index.locate(timely_pings(pings)).where("authorized_id IS NOT NULL")
-        sightings = windowed(in_zones, *named(new_truck="truck_id")).dropDuplicates()
+        sightings = drop_repeats(windowed(in_zones, *named(new_truck="truck_id")))
         return (
             windowed(without_copies(in_zones), "truck_id", "speed_kmh")
             .unionByName(sightings, allowMissingColumns=True)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulwatch.functions.clock import minutes, minutes_between
 from haulwatch.functions.columns import double, named
 from haulwatch.operators.enrich import enrich_pings, with_ping_flags
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.reviews import clean_reviews
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
@@ -80,7 +81,7 @@ class AlertFollowups(StreamJob):
     """Pairs each live alert with the first review that answers it in time, if any.
 
     An alert is stored at once as unanswered, and updated when its answer comes. Both sides are
-    kept by date, so either stream may run ahead of the other by any amount.
+    stored, so either stream may run ahead of the other by any amount.
     """
 
     answer_within_hours = 48
@@ -104,7 +105,8 @@ class AlertFollowups(StreamJob):
             self._reviews.write(batch.where("kind IS NULL").drop("kind", "alerted_at"), number)
 
         logs = (self._alerting.alerts, self._reviews)
-        touched = DataFrame.union(*(log.read([number]).select(*DAY_KEY) for log in logs))
+        alerted, reviewed = (log.read([number]).select(*DAY_KEY) for log in logs)
+        touched = alerted.union(reviewed).distinct()
         alerts, reviews = (on_dates_of(log.read(), touched) for log in logs)
         self.table.upsert(self._answer(alerts.join(touched, DAY_KEY, "left_semi"), reviews), number)
 
@@ -113,12 +115,14 @@ class AlertFollowups(StreamJob):
 
     def _answer(self, alerts: DataFrame, reviews: DataFrame) -> DataFrame:
         deadline = f"alerted_at + {minutes(60 * self.answer_within_hours)}"
-        earliest = f"""min(struct(reviewed_at, review_id, verdict))
-            FILTER (WHERE reviewed_at BETWEEN alerted_at AND {deadline})"""
+        answers = (
+            lookup_join(reviews.drop("batch"), alerts, DAY_KEY)
+            .where(f"reviewed_at BETWEEN alerted_at AND {deadline}")
+            .groupBy(*_ALERT_KEY)
+            .agg(*named(answer="min(struct(reviewed_at, review_id, verdict))"))
+        )
         return (
-            alerts.join(reviews, DAY_KEY, "left")
-            .groupBy(*_ALERT_KEY, "alerted_at")
-            .agg(*named(answer=earliest))
+            alerts.join(answers, _ALERT_KEY, "left")
             .select(*_ALERT_KEY, "alerted_at", "answer.*")
             .select("*", *named(response_minutes=minutes_between("alerted_at", "reviewed_at")))
         )

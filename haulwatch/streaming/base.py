@@ -1,9 +1,6 @@
 """What all streaming jobs share: their folder, how they start, and which pings they trust."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +10,8 @@ from haulwatch.functions.clock import event_time, minutes
 from haulwatch.operators.enrich import with_finite_measures
 from haulwatch.sources.folders import child
 from haulwatch.sources.schemas import FIX_COLUMNS
+from haulwatch.streaming.dedup import drop_repeats
+from haulwatch.streaming.settings import query_settings
 
 # A ping is timely if it arrives within these bounds of its own time. Clocks may run ahead.
 MAX_EARLY_MINUTES = 15
@@ -23,20 +22,6 @@ TIMELY = f"""(truck_id IS NOT NULL AND received_at - ts
 # In a stream in order of arrival, no timely ping lags this far behind the latest one seen.
 DISORDER_MINUTES = MAX_EARLY_MINUTES + MAX_LATE_MINUTES + 1
 
-# These apply to our queries unless the session says otherwise.
-_DEFAULT_SETTINGS = {
-    # State is kept off the heap, and only its changes are uploaded after a batch.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting rows for the progress report would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result waits for the watermark, so expired state can wait for the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-_STARTING = threading.Lock()
-
 
 def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files that appear in a folder, at any depth, as a stream."""
@@ -54,7 +39,7 @@ def without_copies(timely: DataFrame) -> DataFrame:
     # State keys are compared bit by bit, and adding zero turns -0.0 into 0.0.
     unsigned = {name: F.expr(f"{name} + 0") for name in ("latitude", "longitude", "speed_kmh")}
     comparable = with_finite_measures(timely).withColumns(unsigned)
-    return comparable.dropDuplicates([*FIX_COLUMNS, "event_time"])
+    return drop_repeats(comparable, [*FIX_COLUMNS, "event_time"])
 
 
 class StreamJob(ABC):
@@ -98,28 +83,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.write_batch)
         )
-        with _query_settings(self.spark, partitions):
+        with query_settings(self.spark, partitions):
             return writer.start()
 
     def path(self, name: str) -> str:
         return child(self.store_dir, name)
-
-
-@contextmanager
-def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Lend the session our settings while a query starts, which is when the query copies them."""
-    with _STARTING:
-        lent = {k: v for k, v in _DEFAULT_SETTINGS.items() if spark.conf.get(k, None) is None}
-        if partitions:
-            lent["spark.sql.shuffle.partitions"] = str(partitions)
-        own = {name: spark.conf.get(name, None) for name in lent}
-        try:
-            for name, value in lent.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in own.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

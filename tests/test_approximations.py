@@ -13,7 +13,7 @@ from haulwatch.operators.sizing import SLICE_ROWS
 from haulwatch.plans import episodes, learning, maps, reports
 from haulwatch.plans.fleet import Fleet
 from haulwatch.plans.registry import statements
-from tests.support import run_sql, settings
+from tests.support import rows, run_sql, settings
 
 DAY = ["truck_id", "date"]
 
@@ -153,6 +153,24 @@ def test_known_trucks_put_under_one_id_are_told_apart(spark, data_dir, slice_row
     assert agreement("sender", "vehicle_id") >= 0.95
 
 
+def test_a_crowd_that_reports_in_step_keeps_every_fix(spark):
+    sender, beat = "(id div 12)", "(id % 12)"
+    pings = spark.range(600 * 12).select(
+        *named(
+            truck_id="'shared'",
+            ts=f"TIMESTAMP_NTZ '2025-03-17 08:00' + {beat} * INTERVAL 5 MINUTES",
+            latitude=f"40 + {sender} / 20",
+            longitude="2D",
+            speed_kmh="0D",
+            received_at="ts + pmod(hash(id), 600) * INTERVAL 1 SECOND",
+        )
+    )
+    with settings(spark, {SLICE_ROWS: 1000}):
+        split = split_shared_tracks(pings)
+    vehicles = split.groupBy("vehicle_id", "latitude").count()
+    assert rows(vehicles.groupBy("count").agg(*named(n_vehicles="count(*)"))) == [(12, 600)]
+
+
 def test_ordinary_trucks_are_not_split(spark, data_dir):
     split = learning.shared_id_track_split(spark, data_dir / "sf0.01").toPandas()
     assert set(split.truck_id[split.shared]) == {"TRK-UNSET"}

@@ -1,5 +1,6 @@
 """Streaming jobs, while they run and across failures."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +9,7 @@ from haulwatch.streaming import aggregates, alerts, ingest, sequences
 from haulwatch.streaming.base import read_stream
 from haulwatch.streaming.replay import Recording
 from tests.awkward_fleet import DEPOT, PARK, SITE, YARD
-from tests.support import assert_same, at, frame, rows, side_by_side, stopping_at
+from tests.support import arrow_table, assert_same, at, frame, rows, side_by_side, stopping_at
 
 PING_JOBS = {
     "stream_enrich_pings": ingest.PingEnrichment,
@@ -96,6 +97,26 @@ def test_a_wild_clock_is_set_aside_and_costs_no_timely_ping(spark, fleet, delive
     assert rows(job.untimely.read().select("truck_id")) == [("too late",), ("wild",)]
 
 
+def test_a_running_job_forgets_pings_that_can_no_longer_be_resent(spark, fleet, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = ingest.PingEnrichment(spark, tmp_path / "store", fleet.index)
+    settings_before = spark.conf.getAll
+    query = job.start(read_stream(spark, inbox, schemas.PINGS), interval="1 second", partitions=2)
+    try:
+        for day in (17, 18, 19):
+            copies = [ping("T", f"2025-03-{day} 08:00", YARD)] * 30_000
+            pq.write_table(arrow_table(copies, schemas.PINGS), tmp_path / "next.parquet")
+            (tmp_path / "next.parquet").rename(inbox / f"{day}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().count() == 3
+    states = [state for report in query.recentProgress for state in report.stateOperators]
+    assert sum(state.numRowsRemoved for state in states) >= 1
+    assert spark.conf.getAll == settings_before
+
+
 def test_an_alert_is_raised_in_the_batch_that_crosses_the_rule(spark, fleet, deliver, tmp_path):
     job = alerts.RuleAlerts(spark, tmp_path / "store", fleet.index)
     assert deliver(job, [ping("T", "08:00", PARK)] * 2).isEmpty()
