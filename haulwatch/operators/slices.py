@@ -44,32 +44,45 @@ def with_time_slices(
         return pings.select("*", *named(slice_no=period))
     timed = pings.select("*", *named(period=period))
     piece = f"if(pieces IS NULL, 0, nvl(width_bucket({_SECOND}, busy_from, busy_to, pieces), 0))"
-    busy = F.broadcast(_busy_periods(timed, identity, slice_rows))
+    busy = F.broadcast(_busy_periods(timed, identity, period_minutes, slice_rows))
     return timed.join(busy, ["truck_id", "period"], "left").select(
         *pings.columns, *named(slice_no=f"period * {_SLICES_PER_PERIOD} + {piece}")
     )
 
 
-def _busy_periods(timed: DataFrame, identity: Sequence[str], slice_rows: int) -> DataFrame:
+def _busy_periods(
+    timed: DataFrame, identity: Sequence[str], period_minutes: int, slice_rows: int
+) -> DataFrame:
     """The periods that hold more than a slice of rows, and into how many pieces to cut them.
 
-    Sizes are estimated from a few probe rows. These are picked by hash, not by chance, so that
-    a task that is run again cuts at the same places.
+    Pieces are equally long, and short enough for the period's busiest sixtieth. Sizes are
+    estimated from a few probe rows. These are picked by hash, not by chance, so that a task that
+    is run again cuts at the same places.
     """
     stride = max(slice_rows // PROBES_PER_SLICE, 1)
     ticket = f"shiftrightunsigned(xxhash64({', '.join(identity)}), 2)"
-    probes = timed.where(f"{ticket} < {2**62 // stride}")
+    sixtieths_spanned = f"greatest((max(busy_to) - min(busy_from)) / {period_minutes}, 1)"
     return (
-        probes.groupBy("truck_id", "period")
+        timed.where(f"{ticket} < {2**62 // stride}")
+        .groupBy("truck_id", "period", *named(sixtieth=f"floor({_SECOND} / {period_minutes})"))
         .agg(
             *named(
-                pieces=f"ceil(count(*) * {stride} / {slice_rows})",
+                n_rows=f"count(*) * {stride}",
                 busy_from=f"min({_SECOND})",
                 busy_to=f"max({_SECOND})",
             )
         )
-        .where("pieces > 1")
-        .orderBy(F.desc("pieces"), "truck_id", "period")
+        .groupBy("truck_id", "period")
+        .agg(
+            *named(
+                n_rows="sum(n_rows)",
+                pieces=f"ceil(max(n_rows) * {sixtieths_spanned} / {slice_rows})",
+                busy_from="min(busy_from)",
+                busy_to="max(busy_to)",
+            )
+        )
+        .where(f"n_rows > {slice_rows}")
+        .orderBy(F.desc("n_rows"), "truck_id", "period")
         .limit(MAX_HOT_KEYS)
     )
 

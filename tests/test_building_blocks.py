@@ -64,7 +64,8 @@ def test_runs_are_joined_across_seams(spark, track, any_slice_size, min_minutes)
 
 
 def test_a_burst_from_one_id_is_cut_into_even_slices(spark):
-    burst = [("hot", at("09:30") + seconds(n / 1000)) for n in range(30_000)]
+    burst = [("hot", at("09:30") + seconds(n / 500)) for n in range(30_000)]
+    burst += [("hot", at("09:00") + seconds(n + 0.0005)) for n in range(3600)]
     with settings(spark, {SLICE_ROWS: 1000}):
         sliced = slices.with_time_slices(frame(spark, burst, TRACK))
     assert sliced.groupBy("slice_no").count().agg(F.max("count")).first()[0] < 1200
