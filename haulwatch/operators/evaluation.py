@@ -29,7 +29,6 @@ CONFUSION = {
     "false_negatives": "nvl(sum(if(is_anomaly, 0, n_anomalous)), 0)",
     "true_negatives": "nvl(sum(if(is_anomaly, 0, n_normal)), 0)",
 }
-QUALITY_COLUMNS = [*CONFUSION, "precision", "recall", "f1"]
 
 # The kind of reason that ought to catch each type of labelled anomaly.
 EXPECTED_REASON = {

@@ -16,7 +16,7 @@ from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.operators.tracks import TRACKABLE
 from haulwatch.operators.zones import reach_steps
 
-# Tiles of level n are this many degrees wide, times TILE_GROWTH to the power of n.
+# Tiles of level n are this many degrees wide, times the growth to the power of n.
 _FINEST_TILE_DEGREES = 1 / 32
 _TILE_GROWTH = 8
 _MAX_BANDS = 128

@@ -134,24 +134,36 @@ def plan_adherence(
     plans = current.where("size(waypoints) > 0").selectExpr(
         "plan_id", "truck_id", "plan_date", "waypoints", "size(waypoints) AS n_waypoints"
     )
+    progress = _fold_slices(_with_gains(_calls_per_slice(tracks, plans, serve_km, rules)))
+    status = """CASE WHEN n_pings = 0 THEN 'silent'
+        WHEN n_in_order = n_waypoints THEN 'followed' ELSE 'departed' END"""
+    return (
+        plans.drop("waypoints")
+        .join(progress.drop("n_waypoints"), "plan_id", "left")
+        .fillna(0, ["n_pings", "n_reached", "n_in_order"])
+        .select("*", *named(status=status))
+    )
+
+
+def _calls_per_slice(
+    tracks: DataFrame, plans: DataFrame, serve_km: float, rules: Rules
+) -> DataFrame:
+    """Per plan and time slice, the ``calls``: for each serving ping in turn, its waypoints."""
     near = f"{great_circle_km('latitude', 'longitude', 'w.lat', 'w.lon')} <= {double(serve_km)}"
     served = f"""if({is_standing(rules)},
         array_compact(transform(waypoints, (w, i) -> if({near}, i, NULL))), NULL)"""
+    calls = "sort_array(collect_list(struct(ts, served)) FILTER (WHERE size(served) > 0)).served"
     sliced = with_time_slices(tracks, period_minutes=24 * 60, row_cost=_CHAINING_COST)
     dated = sliced.withColumn("plan_date", F.to_date("ts"))
-    slices = (
+    return (
         lookup_join(dated, plans, ["truck_id", "plan_date"])
         .select("plan_id", "n_waypoints", "slice_no", "ts", *named(served=served))
         .groupBy("plan_id", "n_waypoints", "slice_no")
-        .agg(
-            *named(
-                n_pings="count(*)",
-                calls="""sort_array(
-                    collect_list(struct(ts, served)) FILTER (WHERE size(served) > 0)).served""",
-            )
-        )
+        .agg(*named(n_pings="count(*)", calls=calls))
     )
 
+
+def _with_gains(slices: DataFrame) -> DataFrame:
     # chain[j] is the longest chain that ends before waypoint j; null where j precedes the start.
     extend_chains = """transform(chain, (longest, j) -> greatest(longest,
         array_max(transform(served, waypoint -> if(waypoint < j, chain[waypoint] + 1, NULL)))))"""
@@ -161,28 +173,20 @@ def plan_adherence(
     # Nothing precedes a plan's first slice, so there only chains from waypoint 0 matter.
     is_first = "slice_no = min(slice_no) OVER (PARTITION BY plan_id)"
     gains = f"transform(sequence(0, if(is_first, 0, n_waypoints)), start -> {chains_from_start})"
-    fold_slices = """aggregate(
+    return slices.select("*", *named(is_first=is_first)).select("*", *named(gains=gains))
+
+
+def _fold_slices(slices: DataFrame) -> DataFrame:
+    whole_day = """aggregate(
         sort_array(collect_list(struct(slice_no, gains))).gains,
         array_repeat(0, n_waypoints + 1),
         (chain, gains) -> transform(chain, (longest, j) ->
             array_max(transform(gains, (gain, start) -> chain[start] + gain[j]))))"""
-    progress = (
-        slices.select("*", *named(is_first=is_first))
-        .select("*", *named(gains=gains, reached="array_distinct(flatten(calls))"))
-        .groupBy("plan_id", "n_waypoints")
-        .agg(
-            *named(
-                n_pings="sum(n_pings)",
-                n_reached="size(array_distinct(flatten(collect_list(reached))))",
-                n_in_order=f"array_max({fold_slices})",
-            )
+    reached = "array_distinct(flatten(collect_list(array_distinct(flatten(calls)))))"
+    return slices.groupBy("plan_id", "n_waypoints").agg(
+        *named(
+            n_pings="sum(n_pings)",
+            n_reached=f"size({reached})",
+            n_in_order=f"array_max({whole_day})",
         )
     )
-    status = """CASE WHEN n_pings = 0 THEN 'silent'
-        WHEN n_in_order = n_waypoints THEN 'followed' ELSE 'departed' END"""
-    return (
-        plans.drop("waypoints")
-        .join(progress.drop("n_waypoints"), "plan_id", "left")
-        .fillna(0, ["n_pings", "n_reached", "n_in_order"])
-        .select("*", *named(status=status))
-    )

@@ -16,6 +16,8 @@ from haulwatch.sources.workspace import materialize
 
 FOOTPRINT_GRID = HexGrid(edge_m=2000)
 
+# The forest: its trees, the prefix lengths tried, the fewest shapes that make a bucket worth
+# probing, and about how many are left in each part of a crowded one.
 _TREES = 16
 _DEPTHS = (2, 4, 6, 9, 13, 18)
 _MIN_BUCKET = 6

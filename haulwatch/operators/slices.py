@@ -138,6 +138,13 @@ def runs(
         of_pieces[f"last_{name}"] = f"max_by(last_{name}, started_at)"
 
     pings = with_time_slices(track).select("*", *named(state=state, n_pings="1L"))
+    # Pieces at a seam stay even if short or without a state: they may join or part two others.
+    pieces = _runs_within_slices(pings, gap, of_pings).where(f"opens OR closes OR ({long_enough})")
+    return _join_at_seams(pieces, gap, of_pieces).where(long_enough)
+
+
+def _runs_within_slices(pings: DataFrame, gap: Sql, measures: dict[str, Sql]) -> DataFrame:
+    """The pieces of runs, and whether each ``opens`` or ``closes`` its slice."""
     marked = pings.select(
         "*",
         *named(
@@ -147,23 +154,23 @@ def runs(
                 AND ts - lag(ts) OVER ({_WITHIN_SLICE}) <= {gap}""",
         ),
     ).where("state IS NOT NULL OR opens_slice OR closes_slice")
-    # Pieces at a seam stay even if short or without a state: they may join or part two others.
-    pieces = (
+    return (
         _number_runs(marked, _WITHIN_SLICE)
         .groupBy("truck_id", "slice_no", "run_no", "state")
-        .agg(*named(**of_pings, opens="any(opens_slice)", closes="any(closes_slice)"))
-        .where(f"opens OR closes OR ({long_enough})")
-        .select("*", *named(inner_slice="if(opens OR closes, NULL, slice_no)"))
+        .agg(*named(**measures, opens="any(opens_slice)", closes="any(closes_slice)"))
     )
+
+
+def _join_at_seams(pieces: DataFrame, gap: Sql, measures: dict[str, Sql]) -> DataFrame:
     # A truck's seam pieces share one partition; its inner pieces stay spread by slice.
+    pieces = pieces.select("*", *named(inner_slice="if(opens OR closes, NULL, slice_no)"))
     across = "PARTITION BY truck_id, inner_slice ORDER BY started_at"
     continues = f"""opens AND state <=> lag(state) OVER ({across})
         AND started_at - lag(ended_at) OVER ({across}) <= {gap}"""
     return (
         _number_runs(pieces.select("*", *named(continues=continues)), across)
         .groupBy("truck_id", "inner_slice", "run_no", "state")
-        .agg(*named(**of_pieces))
-        .where(long_enough)
+        .agg(*named(**measures))
         .drop("inner_slice", "run_no")
     )
 

@@ -14,6 +14,7 @@ from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.sizing import fits_broadcast, shuffle_partitions
 from haulwatch.sources.workspace import materialize
 
+# These shape the searches, not their results.
 _MEETING_PERIOD_MINUTES = 30
 _ARRIVALS_PER_SHARD = 200
 _FIRST_SEARCH_KM = 8.0

@@ -19,18 +19,11 @@ def write_lines(rows: DataFrame, folder: str, name: str) -> str:
     return _write_features(rows, "LineString", coordinates, {"points"}, folder, name)
 
 
-def read_points(spark: SparkSession, path: str, properties: str) -> DataFrame:
-    """The declared properties of each Point, then ``lat`` and ``lon``."""
-    return _read_features(spark, path, "array<double>", properties).selectExpr(
-        "properties.*", "geometry.coordinates[1] AS lat", "geometry.coordinates[0] AS lon"
-    )
-
-
 def read_lines(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """The declared properties of each LineString, then its ``points``."""
     points = "transform(geometry.coordinates, c -> struct(c[1] AS latitude, c[0] AS longitude))"
-    features = _read_features(spark, path, "array<array<double>>", properties)
-    return features.select("properties.*", *named(points=points))
+    schema = f"geometry struct<coordinates array<array<double>>>, properties struct<{properties}>"
+    return spark.read.json(path, schema=schema).select("properties.*", *named(points=points))
 
 
 def _write_features(
@@ -46,8 +39,3 @@ def _write_features(
     )
     replacing_writer(features).json(path)
     return path
-
-
-def _read_features(spark: SparkSession, path: str, coordinates: str, properties: str) -> DataFrame:
-    schema = f"geometry struct<coordinates {coordinates}>, properties struct<{properties}>"
-    return spark.read.json(path, schema=schema)
