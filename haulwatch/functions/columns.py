@@ -1,6 +1,6 @@
 """Naming expressions, and number handling that Spark's defaults get subtly wrong."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Sql = str
@@ -14,6 +14,14 @@ def named(**expressions: Sql | Column) -> list[Column]:
     ]
 
 
+def spare_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables' own columns has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def double(value: float) -> Sql:
     """A double literal. A bare ``0.7`` in SQL would be a decimal."""
     return f"{float(value)!r}D"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.functions.columns import double, named
+from haulwatch.functions.columns import double, named, spare_name
 from haulwatch.operators.sizing import (
     BROADCAST_ROWS,
     MAX_HOT_KEYS,
@@ -46,15 +46,16 @@ def lookup_join(
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot = F.broadcast(materialize(_hot_keys(facts, keys), "hot-keys"))
+    salt, n_slices = (spare_name(name, facts, lookup) for name in ("salt", "n_slices"))
+    hot = F.broadcast(materialize(_hot_keys(facts, keys).toDF(*keys, n_slices), "hot-keys"))
     # Salting by input partition also parts rows that are equal in every column.
     salted = facts.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (n_slices)", "spark_partition_id() % nvl(n_slices, 1) AS salt"
+        f"* EXCEPT ({n_slices})", f"spark_partition_id() % nvl({n_slices}, 1) AS {salt}"
     )
     copied = lookup.join(hot, keys, "left").selectExpr(
-        "* EXCEPT (n_slices)", "explode(sequence(0, nvl(n_slices, 1) - 1)) AS salt"
+        f"* EXCEPT ({n_slices})", f"explode(sequence(0, nvl({n_slices}, 1) - 1)) AS {salt}"
     )
-    return salted.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
+    return salted.join(copied.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
