@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.ragged import list_array, offsets_of, ranges, runs
+from haulwatch.llm.ragged import list_array, locate, offsets_of, ranges, runs
 from haulwatch.llm.tasks import Shared, map_texts, text_blocks, whole_text
 from haulwatch.llm.words import Words, split_on_space
 from haulwatch.sources.workspace import materialize
