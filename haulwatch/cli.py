@@ -25,7 +25,7 @@ from haulwatch.sources.datasets import ENRICHED_PINGS, FORMATS, InputNames
 from haulwatch.sources.tables import write_table
 from haulwatch.streaming.aggregates import LastPosition, LiveDetection, ZoneTraffic
 from haulwatch.streaming.alerts import AlertFollowups, RuleAlerts
-from haulwatch.streaming.base import read_stream
+from haulwatch.streaming.base import MAX_BATCH_BYTES, read_stream
 from haulwatch.streaming.ingest import FeedIngest, PingEnrichment
 from haulwatch.streaming.sequences import DwellSessions, SignalGaps, ZoneCrossings
 
@@ -52,6 +52,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
         _options(Rules, args),
         _options(HexGrid, args),
         _options(InputNames, args),
+        args.multiline,
     )
     _print_row(report)
 
@@ -66,6 +67,7 @@ def detect_command(spark: SparkSession, args: argparse.Namespace) -> None:
         args.format,
         _options(Rules, args),
         _options(HexGrid, args),
+        args.multiline,
     )
     _print_json(asdict(run))
 
@@ -113,21 +115,21 @@ def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
         raise ValueError("--baseline goes with the job detect")
     places = catalog_places(read_catalog(spark, args.catalog_path))
     index = ZoneIndex.build(places, grid=_options(HexGrid, args)).stored()
-    streams, extras = [read_stream(spark, args.source_dir, schemas.PINGS)], {}
+    streams, extras = [read_stream(spark, args.source_dir, schemas.PINGS, args.batch_bytes)], {}
     if args.reviews_dir:
-        streams.append(read_stream(spark, args.reviews_dir, schemas.REVIEWS))
+        streams.append(read_stream(spark, args.reviews_dir, schemas.REVIEWS, args.batch_bytes))
     if args.baseline:
         extras["baseline"] = spark.read.schema(schemas.BASELINE).parquet(args.baseline)
     job = PING_STREAMS[args.job](spark, args.store_dir, index, _options(Rules, args), **extras)
-    job.start(*streams, interval=args.interval).awaitTermination()
+    job.run(*streams, interval=args.interval)
     job.result().show(args.rows, truncate=False)
 
 
 def feed_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take in the Parquet files of feed messages that appear in a folder."""
     job = FeedIngest(spark, args.store_dir)
-    messages = read_stream(spark, args.source_dir, schemas.FEED_MESSAGES)
-    job.start(messages, interval=args.interval).awaitTermination()
+    messages = read_stream(spark, args.source_dir, schemas.FEED_MESSAGES, args.batch_bytes)
+    job.run(messages, interval=args.interval)
     job.result().show(args.rows, truncate=False)
 
 
@@ -154,10 +156,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help=list_queries.__doc__)
 
     tuning, names = _option_parser(Rules, HexGrid), _option_parser(InputNames)
-    stored, shown, live = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    text, stored, shown, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    text.add_argument("--multiline", action="store_true", help="ping values may hold line breaks")
     stored.add_argument("--format", choices=FORMATS, default="csv", help="of detection's output")
     shown.add_argument("--rows", type=int, default=20, help="how many rows to print")
     live.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    live.add_argument("--batch-bytes", type=int, default=MAX_BATCH_BYTES, help="of a micro-batch")
 
     def add(handler: Callable, arguments: str, *parents, **choices) -> argparse.ArgumentParser:
         name, purpose = handler.__name__.removesuffix("_command"), handler.__doc__
@@ -167,8 +171,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         return command
 
-    add(run_command, "data_dir output_dir", stored, names, tuning)
-    add(detect_command, "pings_path catalog_path output_dir", stored, tuning)
+    add(run_command, "data_dir output_dir", text, stored, names, tuning)
+    add(detect_command, "pings_path catalog_path output_dir", text, stored, tuning)
     add(evaluate_command, "decisions_path labels_path")
     command = add(maps_command, "data_dir output_dir", stored, names)
     command.add_argument("--sample-size", type=int, default=8, help="normal days on the overview")

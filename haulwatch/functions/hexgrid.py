@@ -41,6 +41,10 @@ class HexGrid:
         """Distance between the centre lines of neighbouring rows."""
         return 1.5 * self.edge_m
 
+    def stretch_at(self, lat: float) -> float:
+        """How many times as wide as at the origin the cells are at this latitude."""
+        return math.cos(math.radians(lat)) / math.cos(math.radians(self.origin_lat))
+
     def x(self, lon: Sql) -> Sql:
         """Metres east of the origin."""
         return f"(({lon} - {double(self.origin_lon)}) * {double(self.metres_per_lon_degree)})"

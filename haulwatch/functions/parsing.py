@@ -13,6 +13,12 @@ def parse_time(text: Sql) -> Sql:
     return rf"if({text} RLIKE r'\A{_DATE_AND_TIME}\z', try_cast({text} AS timestamp_ntz), NULL)"
 
 
+def parse_wall_clock(text: Sql) -> Sql:
+    """The time as written, year first with dashes or slashes, ignoring ``Z`` or an offset."""
+    # The cast alone would also take a bare year or month.
+    return f"if(length({text}) >= 10, try_cast(replace({text}, '/', '-') AS timestamp_ntz), NULL)"
+
+
 def parse_day(text: Sql) -> Sql:
     """The real ``yyyy-MM-dd`` date of a day key, whatever follows a space or T; else null."""
     return rf"try_cast(regexp_extract({text}, r'\A *({_DATE})(?:[ T]|\z)') AS date)"

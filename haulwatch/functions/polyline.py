@@ -1,6 +1,7 @@
-"""Line simplification, a formula that built-in functions cannot express."""
+"""Line simplification, a formula that built-in functions cannot express. Points are complex."""
 
 import sys
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,42 +11,127 @@ from pyspark.sql import functions as F
 # Ship this module's code with the task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What becomes of a vertex, unless it is simply dropped. Where a line is one part of a longer one,
+# the kept ends of its first and last chord are anchors, and the convex hull of the vertices under
+# those chords is their outline.
+KEPT, ANCHOR, OUTLINE = 1, 2, 3
 
-def kept_vertices_udf(tolerance: float):
-    """An Arrow UDF from a line's x and y arrays to the mask of the vertices to keep."""
+_VERTICES_AT_ONCE = 2000
+
+
+def roles_udf(tolerance: float):
+    """An Arrow UDF from a line's x and y arrays, and whether it is a part, to vertices' roles."""
+
+    @F.arrow_udf("array<tinyint>")
+    def vertex_roles(xs: pa.Array, ys: pa.Array, is_part: pa.Array) -> pa.Array:
+        vertices, bounds = _lines(xs, ys)
+        roles = np.zeros(len(vertices), np.int8)
+        _, firsts = np.unique(bounds[:-1] // _VERTICES_AT_ONCE, return_index=True)
+        for first, last in pairwise([*firsts, len(xs)]):
+            some, own = slice(bounds[first], bounds[last]), bounds[first : last + 1] - bounds[first]
+            roles[some] = KEPT * fewest_vertices(vertices[some], own, tolerance)
+        for line in np.flatnonzero(is_part.to_numpy(zero_copy_only=False)):
+            kept = bounds[line] + np.flatnonzero(roles[bounds[line] : bounds[line + 1]])
+            for start, end in (kept[:2], kept[-2:]):
+                roles[_hull(vertices, range(start, end + 1))] = OUTLINE
+                roles[[start, end]] = ANCHOR
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), roles)
+
+    return vertex_roles
+
+
+def needed_seams_udf(tolerance: float):
+    """An Arrow UDF from a whole line's anchors and outlines to the seams that have to stay."""
 
     @F.arrow_udf("array<boolean>")
-    def kept_vertices(xs: pa.Array, ys: pa.Array) -> pa.Array:
-        vertices = xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy()
-        bounds = np.concatenate([[0], np.cumsum(xs.value_lengths().to_numpy())])
-        keep = douglas_peucker(vertices, bounds, tolerance)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keep))
+    def needed_seams(xs: pa.Array, ys: pa.Array, roles: pa.Array, is_seam: pa.Array) -> pa.Array:
+        vertices, bounds = _lines(xs, ys)
+        needed = np.array(is_seam.flatten().to_pylist(), bool)
+        start, under = 0, []
+        for anchor, end in pairwise(np.flatnonzero(roles.flatten().to_numpy() == ANCHOR)):
+            if needed[anchor]:
+                under = _hull(vertices, [*under, *range(anchor, end)])
+                offsets, chord = vertices[under] - vertices[start], vertices[end] - vertices[start]
+                if _distance_to_chord(offsets, chord).max() <= tolerance:
+                    needed[anchor] = False
+                    continue
+            start, under = anchor, list(range(anchor, end))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), needed)
 
-    return kept_vertices
+    return needed_seams
 
 
-def douglas_peucker(vertices: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which of the complex ``vertices`` to keep, for all the lines between ``bounds`` at once.
+def fewest_vertices(vertices: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which vertices to keep, for all the lines between ``bounds`` at once.
 
-    Each pass splits every chord that is still too far from one of its vertices.
+    They form a shortest path over the chords that stay within the tolerance of the vertices under
+    them, which are those whose rays from both ends do (Chan and Chin, 1996).
     """
-    keep = np.zeros(len(vertices), dtype=bool)
-    keep[bounds[:-1]] = keep[bounds[1:] - 1] = True
-    undecided = np.flatnonzero(~keep)
-    while len(undecided):
-        kept = np.flatnonzero(keep)
-        chord_no = np.searchsorted(kept, undecided)
-        starts, ends = vertices[kept[chord_no - 1]], vertices[kept[chord_no]]
-        error = _distance_to_chord(vertices[undecided] - starts, ends - starts)
-        opens_chord = np.diff(chord_no, prepend=0) > 0
-        worst = np.maximum.reduceat(error, np.flatnonzero(opens_chord))[opens_chord.cumsum() - 1]
-        farthest = np.flatnonzero((error == worst) & (error > tolerance))
-        _, first_per_chord = np.unique(chord_no[farthest], return_index=True)
-        keep[undecided[farthest[first_per_chord]]] = True
-        undecided = undecided[(worst > tolerance) & ~keep[undecided]]
+    n, lengths = len(vertices), np.diff(bounds)
+    starts, ends = _close_rays(vertices, np.repeat(bounds[1:] - 1, lengths), tolerance)
+    mirrored = _close_rays(vertices[::-1], np.repeat(n - 1 - bounds[:-1], lengths)[::-1], tolerance)
+    back_ends, back_starts = (n - 1 - numbers for numbers in mirrored)
+    chords = np.intersect1d(ends * n + starts, back_ends * n + back_starts, assume_unique=True)
+
+    starts, hops, previous = chords % n, np.zeros(n, int), np.full(n, -1)
+    for end, (first, last) in enumerate(pairwise(chords.searchsorted(np.arange(n + 1) * n).tolist())):
+        if last > first:
+            best = previous[end] = starts[first + hops[starts[first:last]].argmin()]
+            hops[end] = hops[best] + 1
+    keep, reached = np.zeros(n, bool), bounds[1:] - 1
+    while len(reached):
+        keep[reached] = True
+        reached = previous[reached][hops[reached] > 0]
     return keep
 
 
-def _distance_to_chord(offset: np.ndarray, chord: np.ndarray) -> np.ndarray:
-    along = np.divide(offset, chord, out=np.zeros_like(offset), where=chord != 0).real
-    return np.abs(offset - along.clip(0, 1) * chord)
+def _close_rays(
+    vertices: np.ndarray, line_ends: np.ndarray, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of vertices whose ray passes within the tolerance of all those between them.
+
+    Each start keeps a cone of such directions, and is followed until that is empty.
+    """
+    starts, found = np.flatnonzero(np.arange(len(vertices)) < line_ends), []
+    axis = np.zeros(len(starts), complex)
+    low, high = np.full(len(starts), -np.inf), np.full(len(starts), np.inf)
+    for lag in count(1):
+        offset, is_free = vertices[starts + lag] - vertices[starts], axis == 0
+        length, turn = np.abs(offset), np.where(is_free, 0, np.angle(offset * axis.conj()))
+        close = starts[is_free | (length > 0) & (low <= turn) & (turn <= high)]
+        found.append((close, close + lag))
+        binds = length > tolerance
+        spread = np.full(len(starts), np.inf)
+        spread[binds] = np.arcsin(tolerance / length[binds])
+        axis = np.where(is_free & binds, offset, axis)
+        low, high = np.maximum(low, turn - spread), np.minimum(high, turn + spread)
+        goes_on = (low <= high) & (starts + lag < line_ends[starts])
+        if not goes_on.any():
+            return tuple(map(np.concatenate, zip(*found)))
+        starts, axis, low, high = starts[goes_on], axis[goes_on], low[goes_on], high[goes_on]
+
+
+def _lines(xs: pa.Array, ys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    bounds = np.concatenate([[0], np.cumsum(xs.value_lengths().to_numpy())])
+    return xs.flatten().to_numpy() + 1j * ys.flatten().to_numpy(), bounds
+
+
+def _hull(vertices: np.ndarray, numbers) -> list[int]:
+    """The numbers of the convex hull's corners. No other vertex is further from any chord."""
+    ordered, corners = sorted(numbers, key=lambda i: (vertices[i].real, vertices[i].imag)), set()
+    for sweep in (ordered, ordered[::-1]):
+        chain = []
+        for number in sweep:
+            while len(chain) > 1:
+                a, b, c = vertices[[*chain[-2:], number]]
+                if ((b - a).conjugate() * (c - b)).imag > 0:
+                    break
+                chain.pop()
+            chain.append(number)
+        corners.update(chain)
+    return sorted(corners)
+
+
+def _distance_to_chord(offsets: np.ndarray, chord: complex) -> np.ndarray:
+    along = (offsets / chord).real.clip(0, 1) if chord else 0
+    return np.abs(offsets - along * chord)

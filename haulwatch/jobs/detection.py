@@ -4,7 +4,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from haulwatch.functions.columns import named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators import scoring
 from haulwatch.operators.catalogs import catalog_places
@@ -17,6 +19,7 @@ from haulwatch.operators.zones import ZoneIndex
 from haulwatch.parallel import in_parallel
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources.catalog_files import read_catalog
+from haulwatch.sources.csv_files import UNREADABLE
 from haulwatch.sources.datasets import (
     DECISIONS,
     DEFAULT_NAMES,
@@ -31,6 +34,14 @@ from haulwatch.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+# Pings whose time, or one of whose numbers, was there but could not be read.
+FAULT_COUNTS = {
+    "n_unreadable_times": f"count_if({UNREADABLE}.ts)",
+    "n_unreadable_numbers": f"""count_if(
+        {UNREADABLE}.latitude OR {UNREADABLE}.longitude OR {UNREADABLE}.speed_kmh)""",
+}
+_TOLERABLE_STRETCH = 0.1
+
 
 @dataclass(frozen=True)
 class DetectionRun:
@@ -50,35 +61,63 @@ def run_detection(
     output_format: str = "csv",
     rules: Rules = DEFAULT_RULES,
     grid: HexGrid = DEFAULT_GRID,
+    multiline: bool = False,
 ) -> DetectionRun:
     """Classify the pings, decide every truck-day, and store both in ``output_dir``.
 
-    Earlier output is replaced, and decisions are stored in order of truck and date. The
-    enriched pings are also left in the SQL view ``gps``. Raises ``ValueError``, before writing
-    anything, if a ping column or a zone list is missing.
+    Earlier output is replaced, and decisions are stored in order of truck and date. The input is
+    parsed once, and the enriched pings are also left in the SQL view ``gps``. Unreadable values
+    become null and are counted. Raises ``ValueError``, before writing anything, if a ping column
+    or a zone list is missing, or if there are times and none of them can be read.
     """
     pings, index = in_parallel(
         spark,
-        lambda: PINGS.read(spark, pings_path),
-        lambda: ZoneIndex.build(catalog_places(read_catalog(spark, zones_path)), grid=grid),
+        lambda: _read_pings(spark, pings_path, multiline),
+        lambda: _read_zones(spark, zones_path, grid),
     )
-    enriched = enrich_pings(pings, index)
-    expose_to_sql(enriched)
-    (enriched_path, coverage), (decisions_path, baseline) = in_parallel(
-        spark,
-        lambda: _store_pings(enriched, output_dir, output_format),
-        lambda: _store_decisions(enriched, output_dir, output_format, rules),
+    seen = Observation()
+    faults = FAULT_COUNTS if UNREADABLE in pings.columns else dict.fromkeys(FAULT_COUNTS, "0L")
+    enriched = enrich_pings(pings, index).observe(seen, *coverage_measures(), *named(**faults))
+    enriched_path = ENRICHED_PINGS.path(output_dir, output_format)
+    if output_format == "parquet":
+        ENRICHED_PINGS.write(enriched.drop(UNREADABLE), output_dir, output_format)
+        stored, exports = ENRICHED_PINGS.read(spark, enriched_path), []
+    else:
+        stored = materialize(enriched.drop(UNREADABLE), "enriched")
+        exports = [lambda: ENRICHED_PINGS.write(stored, output_dir, output_format)]
+    expose_to_sql(stored)
+    (decisions_path, baseline), *_ = in_parallel(
+        spark, lambda: _store_decisions(stored, output_dir, output_format, rules), *exports
     )
-    log.info("Zone coverage: %s", coverage)
+    coverage = seen.get
+    level = logging.WARNING if any(coverage[name] for name in faults) else logging.INFO
+    log.log(level, "Coverage and unreadable values: %s", coverage)
     log.info("Dwell baseline: %s", baseline)
     return DetectionRun(enriched_path, decisions_path, coverage, baseline)
 
 
-def _store_pings(enriched: DataFrame, output_dir: str, output_format: str) -> tuple[str, dict]:
-    """Write the pings, and measure the zone coverage in the same pass."""
-    coverage = Observation()
-    observed = enriched.observe(coverage, *coverage_measures())
-    return ENRICHED_PINGS.write(observed, output_dir, output_format), coverage.get
+def _read_pings(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    pings = PINGS.read(spark, path, multiline=multiline, mark_unreadable=True)
+    # The first of these searches normally ends at the first line.
+    if UNREADABLE in pings.columns and pings.where("ts IS NOT NULL").isEmpty():
+        if not pings.where(f"{UNREADABLE}.ts").isEmpty():
+            raise ValueError(f"{path} has no readable timestamp, such as 2025-03-17 08:00:00")
+    return pings
+
+
+def _read_zones(spark: SparkSession, path: str, grid: HexGrid) -> ZoneIndex:
+    places = catalog_places(read_catalog(spark, path))
+    index, (lat,) = in_parallel(
+        spark, lambda: ZoneIndex.build(places, grid=grid), places.selectExpr("median(lat)").first
+    )
+    if lat is not None and abs(grid.stretch_at(lat) - 1) > _TOLERABLE_STRETCH:
+        log.warning(
+            "The zones lie far from the grid's origin, so cells are %.2f times as wide as meant."
+            " Pass --origin-lat %.1f, or a HexGrid with that origin_lat.",
+            grid.stretch_at(lat),
+            lat,
+        )
+    return index
 
 
 def _store_decisions(
@@ -104,10 +143,14 @@ def detect_and_report(
     rules: Rules = DEFAULT_RULES,
     grid: HexGrid = DEFAULT_GRID,
     names: InputNames = DEFAULT_NAMES,
+    multiline: bool = False,
 ) -> DataFrame:
     """Detect on the files in ``data_dir``, evaluate against its labels, and return the report."""
     labels = usable_labels(LABELS.read(spark, child(data_dir, names.labels)))
     pings_path, zones_path = child(data_dir, names.pings), child(data_dir, names.catalog)
-    run = run_detection(spark, pings_path, zones_path, output_dir, output_format, rules, grid)
+    run = run_detection(
+        spark, pings_path, zones_path, output_dir, output_format, rules, grid, multiline
+    )
     decisions = DECISIONS.read(spark, run.decisions_path)
-    return run_report(decisions, evaluate(decisions, labels))
+    faults = {name: F.lit(run.coverage[name]) for name in FAULT_COUNTS}
+    return run_report(decisions, evaluate(decisions, labels)).withColumns(faults)

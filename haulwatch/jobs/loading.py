@@ -13,8 +13,9 @@ from haulwatch.sources.workspace import materialize
 
 
 def store_enriched_pings(pings: DataFrame, index: ZoneIndex, output_dir: str) -> DataFrame:
-    """Write the table ``enriched_pings`` and return it."""
-    return write_table(enrich_pings(pings, index), output_dir, ENRICHED_PINGS.name)
+    """Write the table ``enriched_pings``, partitioned by date, and return it."""
+    enriched = enrich_pings(pings, index)
+    return write_table(enriched, output_dir, ENRICHED_PINGS.name, ["date"], scattered=False)
 
 
 def store_tracks(pings: DataFrame, output_dir: str) -> DataFrame:

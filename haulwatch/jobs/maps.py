@@ -1,11 +1,13 @@
 """Exporting stored detection output as GeoJSON layers.
 
-Each map is a folder of layers. A path of more than a couple of thousand points is written as
-several consecutive line features, told apart by ``segment_no``.
+Each map is a folder of layers, with a manifest that tells how to open it. A path of more than a
+couple of thousand points is written as consecutive line features, told apart by ``segment_no``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.functions.columns import double, named
+from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators import layers
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.reports import decision_summary
@@ -26,6 +28,7 @@ def export_overview(
     sample_size: int = 8,
     seed: int = 1,
     names: InputNames = DEFAULT_NAMES,
+    grid: HexGrid = DEFAULT_GRID,
 ) -> DataFrame:
     """Write all flagged paths, a sample of normal ones, start markers, zones and totals.
 
@@ -35,7 +38,10 @@ def export_overview(
     zones_path = child(data_dir, names.catalog)
     zones, enriched, decisions = _read_inputs(spark, zones_path, output_dir, output_format)
     map_dir = child(output_dir, "overview_map")
-    days = materialize(layers.overview_days(decisions, sample_size, seed), "map-days")
+    observed = layers.with_undecided_days(decisions, enriched)
+    days = materialize(layers.overview_days(observed, sample_size, seed), "map-days")
+    origin = spark.range(1).select(*named(lat=double(grid.origin_lat), lon=double(grid.origin_lon)))
+    manifest = layers.manifest(origin, layers.OVERVIEW_ZOOM, "zones", "normal", "anomalies")
     totals = decision_summary(decisions).selectExpr(
         "n_decisions AS n_truck_days", "n_flagged", "n_high"
     )
@@ -46,6 +52,7 @@ def export_overview(
         lambda: geojson.write_points(layers.start_markers(segments), map_dir, "starts"),
         lambda: geojson.write_points(zones, map_dir, "zones"),
         lambda: replacing_writer(totals).json(child(map_dir, "totals.json")),
+        lambda: replacing_writer(manifest).json(child(map_dir, "manifest.json")),
     )
     return layers.describe_overview(segments)
 
@@ -72,11 +79,13 @@ def export_drilldown(
         lambda: materialize(layers.drilldown_centre(enriched, decisions), "centre"),
     )
     if not centre.isEmpty():
+        manifest = layers.manifest(centre, layers.DRILLDOWN_ZOOM, "zones", "anomalies")
         in_parallel(
             spark,
             lambda: geojson.write_lines(segments, map_dir, "paths"),
             lambda: geojson.write_points(zones, map_dir, "zones"),
             lambda: geojson.write_points(centre, map_dir, "centre"),
+            lambda: replacing_writer(manifest).json(child(map_dir, "manifest.json")),
         )
     return layers.describe_drilldown(segments, centre)
 
@@ -85,9 +94,14 @@ def _read_inputs(
     spark: SparkSession, zones_path: str, output_dir: str, output_format: str
 ) -> list[DataFrame]:
     """The zone layer, the enriched pings and the decisions."""
+
+    def zones() -> DataFrame:
+        layer = layers.zone_layer(catalog_places(read_catalog(spark, zones_path)))
+        return layers.with_circle_style(layer.drop("zone_id"))
+
     return in_parallel(
         spark,
-        lambda: layers.zone_layer(catalog_places(read_catalog(spark, zones_path))).drop("zone_id"),
+        zones,
         lambda: ENRICHED_PINGS.read(spark, ENRICHED_PINGS.path(output_dir, output_format)),
         lambda: DECISIONS.read(spark, DECISIONS.path(output_dir, output_format)),
     )

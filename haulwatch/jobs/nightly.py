@@ -14,7 +14,7 @@ from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
 from haulwatch.sources.folders import child
-from haulwatch.sources.incremental import BatchLog, KeyedTable, on_dates_of
+from haulwatch.sources.incremental import BatchLog, DatedLog, DatedTable, dates_of
 from haulwatch.sources.schemas import DAY_KEY
 
 _ARRIVALS = "n_batches bigint, last_batch date"
@@ -33,8 +33,8 @@ class NightlyDetection:
 
         measures = f"truck_id string, date date, {schemas.MEASURES}, {_ARRIVALS}"
         enriched = f"{schemas.PINGS}, {schemas.CLASSIFICATION}"
-        self._pings = BatchLog(spark, path("enriched_pings"), enriched, partition_by=["date"])
-        self._measures = KeyedTable(spark, path("measures"), measures, DAY_KEY)
+        self._pings = DatedLog(spark, path("enriched_pings"), enriched)
+        self._measures = DatedTable(spark, path("measures"), measures, DAY_KEY)
         self._baselines = BatchLog(spark, path("baseline"), schemas.BASELINE)
         self._decisions = BatchLog(spark, path("decisions"), f"{schemas.DECISIONS}, {_ARRIVALS}")
         self._ledger = BatchLog(spark, path("ledger"), "arrival_date date, n_pings bigint")
@@ -55,12 +55,13 @@ class NightlyDetection:
         return pending.selectExpr("sort_array(collect_set(date(received_at)))").first()[0]
 
     def run(
-        self, pings: DataFrame, index: ZoneIndex, complete_until: datetime.date = datetime.date.max
+        self, pings: DataFrame, index: ZoneIndex, complete_until: datetime.date
     ) -> list[datetime.date]:
         """Process the pending batches up to the last complete date, and return their dates.
 
-        Only truck-days with new pings are measured again. All days are then scored, since the
-        baseline may have moved.
+        A date is taken once, so no more pings may arrive on ``complete_until`` or before. Only
+        truck-days with new pings are measured again, wholly under ``index``. All days are then
+        scored, since the baseline may have moved.
         """
         batches = [date for date in self.pending_batches(pings) if date <= complete_until]
         if not batches:
@@ -69,7 +70,7 @@ class NightlyDetection:
 
         self._pings.write(enrich_pings(pings.where(_arrived_on(batches)), index), number)
         new_pings = self._pings.read([number])
-        self._measures.upsert(self._measure_touched_days(new_pings, number), number)
+        self._measures.upsert(self._measure_touched_days(new_pings, index, number), number)
 
         measures = self._measures.read()
         self._baselines.write(scoring.fleet_baseline(measures), number)
@@ -80,10 +81,14 @@ class NightlyDetection:
         self._ledger.write(taken.agg(*named(n_pings="count(*)")), number)
         return batches
 
-    def _measure_touched_days(self, new_pings: DataFrame, number: int) -> DataFrame:
+    def _measure_touched_days(
+        self, new_pings: DataFrame, index: ZoneIndex, number: int
+    ) -> DataFrame:
         touched = new_pings.select(*DAY_KEY).distinct()
-        earlier = on_dates_of(self._pings.read(range(number)), new_pings)
-        whole_days = new_pings.unionByName(lookup_join(earlier, touched, DAY_KEY, "left_semi"))
+        stored = self._pings.read_dates(dates_of(new_pings), up_to=number - 1)
+        # The zones may have changed since these were classified.
+        earlier = enrich_pings(lookup_join(stored, touched, DAY_KEY, "left_semi"), index)
+        whole_days = new_pings.unionByName(earlier)
         arrivals = whole_days.groupBy(*DAY_KEY).agg(
             *named(
                 n_batches="count(DISTINCT date(received_at))", last_batch="date(max(received_at))"

@@ -6,8 +6,9 @@ from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.reviews import KNOWN_VERDICT, clean_reviews, reviewed_alerts
 from haulwatch.sources import schemas
 from haulwatch.sources.folders import child
-from haulwatch.sources.incremental import KeyedTable
+from haulwatch.sources.incremental import DatedTable, KeyedTable, dates_of
 from haulwatch.sources.schemas import DAY_KEY
+from haulwatch.sources.workspace import materialize
 
 _COUNTED_REVIEWS = (
     "review_id bigint, truck_id string, date date, verdict string, reviewer string,"
@@ -28,16 +29,27 @@ class AlertStore:
     """
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        by_review = ["review_id"]
-        self.alerts = KeyedTable(spark, child(store_dir, "alerts"), _ALERTS, DAY_KEY)
-        self.reviews = KeyedTable(spark, child(store_dir, "reviews"), _COUNTED_REVIEWS, by_review)
+        self.alerts = DatedTable(
+            spark, child(store_dir, "alerts"), _ALERTS, DAY_KEY, "review_status IS NOT NULL"
+        )
+        self.reviews = DatedTable(
+            spark, child(store_dir, "reviews"), _COUNTED_REVIEWS, ["review_id", "date"]
+        )
         self.quarantine = KeyedTable(
-            spark, child(store_dir, "quarantined_reviews"), schemas.REVIEWS, by_review
+            spark, child(store_dir, "quarantined_reviews"), schemas.REVIEWS, ["review_id"]
         )
 
     def raise_alerts(self, decisions: DataFrame) -> None:
-        """Store the flagged days; as pending, unless they have been reviewed already."""
-        self._refresh(decisions.where("is_anomaly"), decisions)
+        """Bring the alerts of the decided days up to date. Other days stay as they are.
+
+        A flagged day is pending unless it has been reviewed already. One that is no longer
+        flagged stays only if it has been reviewed.
+        """
+        verdict = "struct(is_anomaly, severity, primary_reason)"
+        stored = self.alerts.read().selectExpr(*DAY_KEY, f"{verdict} AS stored")
+        has_moved = f"if(stored IS NULL, is_anomaly, NOT stored <=> {verdict})"
+        moved = materialize(decisions.join(stored, DAY_KEY, "left").where(has_moved), "moved")
+        self._refresh(moved, moved)
 
     def merge_reviews(self, reviews: DataFrame, decisions: DataFrame) -> None:
         """Take in reviews, setting aside those without a known verdict, and update their days."""
@@ -48,9 +60,9 @@ class AlertStore:
 
     def _refresh(self, touched: DataFrame, decisions: DataFrame) -> None:
         days = touched.select(*DAY_KEY).distinct()
-        self.alerts.upsert(
-            reviewed_alerts(
-                decisions.join(days, DAY_KEY, "left_semi"),
-                lookup_join(self.reviews.read(), days, DAY_KEY, "left_semi"),
-            )
+        current = reviewed_alerts(
+            decisions.join(days, DAY_KEY, "left_semi"),
+            lookup_join(self.reviews.read(dates=dates_of(touched)), days, DAY_KEY, "left_semi"),
         )
+        # A day without a current alert is stored as nulls, which deletes it.
+        self.alerts.upsert(days.join(current, DAY_KEY, "left"))

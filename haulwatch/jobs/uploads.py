@@ -13,11 +13,11 @@ from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
 from haulwatch.sources.folders import child
-from haulwatch.sources.incremental import BatchLog, KeyedTable, on_dates_of
+from haulwatch.sources.incremental import BatchLog, DatedTable, dates_of
 from haulwatch.sources.schemas import DAY_KEY, FIX_COLUMNS
-from haulwatch.sources.tables import clustered_by
-from haulwatch.sources.workspace import materialize
+from haulwatch.sources.workspace import materialize, scratch_scope
 
+_DAY = "truck_id string, date date"
 _PING_KEY = [*DAY_KEY, "ts"]
 _FIX = "struct(latitude, longitude, speed_kmh)"
 # An uploaded ping remembers its line, and the live fix that it replaced if there was one.
@@ -31,14 +31,14 @@ class TrackStore:
     """Stored tracks, partitioned by date, that uploads can fill in and correct."""
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        self.table = KeyedTable(
-            spark, child(store_dir, "tracks"), _STORED_TRACKS, _PING_KEY, partition_by=["date"]
-        )
+        self.table = DatedTable(spark, child(store_dir, "tracks"), _STORED_TRACKS, _PING_KEY)
+        # Written ahead of each batch of tracks, under the same number.
+        self.changed_days = BatchLog(spark, child(store_dir, "changed_days"), _DAY)
 
     def start(self, tracks: DataFrame) -> None:
         """Fill an empty store with the live tracks. A started store is left as it is."""
         if not self.table.exists():
-            self._upsert(tracks.selectExpr(*FIX_COLUMNS, "date(ts) AS date"))
+            self.table.upsert(tracks.selectExpr(*FIX_COLUMNS, "date(ts) AS date"))
 
     def merge_uploads(self, lines: DataFrame) -> None:
         """Upsert the accepted lines that have a position. The latest line of an instant wins.
@@ -58,27 +58,26 @@ class TrackStore:
             .selectExpr("truck_id", "ts", "winner.*", "date(ts) AS date"),
             "uploads",
         )
-        stored = on_dates_of(self.table.read(), winners).select(
-            *_PING_KEY, *named(stored_line="line_id", live=f"if(line_id IS NULL, {_FIX}, live)")
-        )
-        self._upsert(
-            winners.join(stored, _PING_KEY, "left")
-            .where("stored_line IS NULL OR line_id > stored_line")
-            .drop("stored_line")
+        stored = self.table.read(dates=dates_of(winners)).select(
+            *_PING_KEY,
+            *named(stored_line="line_id", stored=_FIX, live=f"if(line_id IS NULL, {_FIX}, live)"),
         )
+        is_newer = "stored_line IS NULL OR line_id > stored_line"
+        newer = materialize(winners.join(stored, _PING_KEY, "left").where(is_newer), "newer", winners)
+        number = self.table.log.next_number()
+        changed = newer.where(f"NOT stored <=> {_FIX}").select(*DAY_KEY).distinct()
+        self.changed_days.write(changed, number)
+        self.table.upsert(newer.drop("stored_line", "stored"), number)
 
-    def read(self) -> DataFrame:
-        """Every stored ping, with the ``outcome`` of the uploads for it.
+    def read(self, dates: list[str] | None = None) -> DataFrame:
+        """Every stored ping, or each on the given dates, with the ``outcome`` of the uploads for it.
 
         That is ``inserted``, ``updated``, ``confirmed`` or ``untouched``, as seen from the live
         tracks.
         """
         outcome = f"""CASE WHEN line_id IS NULL THEN 'untouched' WHEN live IS NULL THEN 'inserted'
             WHEN live <=> {_FIX} THEN 'confirmed' ELSE 'updated' END"""
-        return self.table.read().select(*FIX_COLUMNS, *named(outcome=outcome), "date")
-
-    def _upsert(self, pings: DataFrame) -> None:
-        self.table.upsert(clustered_by(pings, ["date"]))
+        return self.table.read(dates=dates).select(*FIX_COLUMNS, *named(outcome=outcome), "date")
 
 
 class DecisionStore:
@@ -87,9 +86,16 @@ class DecisionStore:
     def __init__(
         self, spark: SparkSession, store_dir: str, index: ZoneIndex, rules: Rules = DEFAULT_RULES
     ):
-        self.decisions = KeyedTable(
+        self.decisions = DatedTable(
             spark, child(store_dir, "decisions"), schemas.DECISIONS, DAY_KEY
         )
+        self.corrections = DatedTable(
+            spark,
+            child(store_dir, "corrections"),
+            f"{_DAY}, n_inserted bigint, n_updated bigint",
+            DAY_KEY,
+            present="n_inserted + n_updated > 0",
+        )
         self.baseline = BatchLog(spark, child(store_dir, "baseline"), schemas.BASELINE)
         self._index = index
         self._rules = rules
@@ -101,31 +107,27 @@ class DecisionStore:
             self.baseline.write(scoring.fleet_baseline(features), 0)
             self.decisions.upsert(self._decide(features))
 
-    def rescore(self, merged_tracks: DataFrame) -> DataFrame:
-        """Decide anew the truck-days in which uploads added or changed a ping.
+    def rescore(self, tracks: TrackStore) -> DataFrame:
+        """Decide anew the truck-days that uploads have changed since the last time.
 
-        Returns those days, with their first and their present decision side by side.
+        Returns the days that now differ from their live track, with their first and their present
+        decision side by side.
         """
-        changed = materialize(
-            merged_tracks.where("outcome IN ('inserted', 'updated')")
-            .groupBy(*DAY_KEY)
-            .agg(
-                *named(
-                    n_inserted="count_if(outcome = 'inserted')",
-                    n_updated="count_if(outcome = 'updated')",
-                )
-            ),
-            "changed-days",
-        )
-        on_their_dates = on_dates_of(merged_tracks, changed)
-        their_pings = lookup_join(on_their_dates, changed, DAY_KEY, "left_semi")
-        self.decisions.upsert(self._decide(self._measure(their_pings)))
-
+        # Decisions are stored under the number of the last batch of tracks that they reflect.
+        first_pending = max(self.decisions.log.next_number(), 1)
+        pending = [number for number in tracks.table.log.numbers() if number >= first_pending]
+        if pending:
+            days = tracks.changed_days.read(pending).drop("batch")
+            with scratch_scope(days.sparkSession):
+                self._rescore_days(days, tracks, pending[-1])
+
+        changed = self.corrections.read()
+        dates = dates_of(changed)
         flag_change = """CASE WHEN after.is_anomaly AND before.is_anomaly IS NOT TRUE THEN 'raised'
             WHEN before.is_anomaly AND NOT after.is_anomaly THEN 'cleared' ELSE 'same' END"""
         return (
-            changed.join(self.decisions.read(up_to=0).alias("before"), DAY_KEY, "left")
-            .join(self.decisions.read().alias("after"), DAY_KEY)
+            changed.join(self.decisions.read(0, dates).alias("before"), DAY_KEY, "left")
+            .join(self.decisions.read(dates=dates).alias("after"), DAY_KEY)
             .selectExpr(
                 *changed.columns,
                 "before.severity AS severity_before",
@@ -137,8 +139,15 @@ class DecisionStore:
             )
         )
 
-    def _measure(self, tracks: DataFrame) -> DataFrame:
-        return truck_day_features(enrich_pings(tracks, self._index), self._rules)
+    def _rescore_days(self, days: DataFrame, tracks: TrackStore, number: int) -> None:
+        pings = lookup_join(tracks.read(dates_of(days)), days.distinct(), DAY_KEY, "left_semi")
+        outcomes = {"n_inserted": "outcome = 'inserted'", "n_updated": "outcome = 'updated'"}
+        features = materialize(self._measure(pings, outcomes), "features")
+        self.corrections.upsert(features.select(*DAY_KEY, *outcomes), number)
+        self.decisions.upsert(self._decide(features), number)
+
+    def _measure(self, tracks: DataFrame, also_count: dict[str, str] | None = None) -> DataFrame:
+        return truck_day_features(enrich_pings(tracks, self._index), self._rules, also_count)
 
     def _decide(self, features: DataFrame) -> DataFrame:
         baseline = self.baseline.read_latest()

@@ -16,6 +16,7 @@ COMBINED_LIST = "authorized_locations"
 # Published for people to read. Detection takes its working time from the rules.
 WORK_HOURS = "named_struct('start', 7, 'end', 17)"
 
+_FLEET_PARTS = 256
 _ZONE_KEY = ["fleet_id", "list_name", "zone_name"]
 _ZONE_VERSION = ["zone_type", "lat", "lon", "radius_km"]
 
@@ -136,8 +137,14 @@ def catalog_periods(parsed_saves: DataFrame) -> DataFrame:
 def with_catalog_in_force(pings: DataFrame, parsed_saves: DataFrame) -> DataFrame:
     """Add the ``catalog_id`` in force for each ping's ``fleet_id`` at its ``ts``, if any."""
     periods = catalog_periods(parsed_saves).withColumnRenamed("fleet_id", "owner")
-    periods = F.broadcast(periods) if fits_broadcast(parsed_saves) else periods.hint("merge")
     in_force = "fleet_id = owner AND ts >= valid_from AND (ts < valid_to OR valid_to IS NULL)"
+    if fits_broadcast(parsed_saves):
+        periods = F.broadcast(periods)
+    else:
+        # A large fleet's pings are spread by their time, and its periods follow them.
+        periods = periods.selectExpr("*", f"explode(sequence(0, {_FLEET_PARTS - 1})) AS time_part")
+        periods = periods.hint("merge")
+        in_force += f" AND pmod(hash(ts), {_FLEET_PARTS}) = time_part"
     return pings.join(periods, F.expr(in_force), "left").select(*pings.columns, "catalog_id")
 
 

@@ -5,13 +5,13 @@ Unlike the daily ping counts, these have a start and a duration, and midnight do
 
 from pyspark.sql import DataFrame
 
-from haulwatch.functions.clock import minutes, minutes_between
+from haulwatch.functions.clock import minutes_between
 from haulwatch.functions.columns import named
 from haulwatch.operators.enrich import ZONE_LABEL, is_off_hours, is_standing
 from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.sizing import fits_broadcast
-from haulwatch.operators.slices import runs, with_neighbours
-from haulwatch.operators.tracks import MAX_GAP_MINUTES, POSITION, step_km
+from haulwatch.operators.slices import runs
+from haulwatch.operators.tracks import MAX_GAP_MINUTES, POSITION
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 
@@ -83,12 +83,9 @@ def off_hours_trips(
 ) -> DataFrame:
     """Driving outside working hours, as whole trips. A parked tracker that reports makes none."""
     driving = tracks.where(f"{is_off_hours('hour(ts)', rules)} AND NOT {is_standing(rules)}")
-    km = f"if(ts - prev.ts <= {minutes(max_gap_minutes)}, {step_km('prev.', '')}, 0)"
-    steps = index.locate(with_neighbours(driving, POSITION)).select(
-        "truck_id", "ts", *named(km=km, zone=ZONE_LABEL)
-    )
+    steps = index.locate(driving).select("truck_id", "ts", *POSITION, *named(zone=ZONE_LABEL))
     return (
-        runs(steps, "true", max_gap_minutes, sums=["km"], ends=["zone"])
+        runs(steps, "true", max_gap_minutes, ends=["zone"], with_km=True)
         .where(f"n_pings > {rules.max_off_hours_pings}")
         .selectExpr(
             "truck_id",

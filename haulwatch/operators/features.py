@@ -32,6 +32,7 @@ def truck_day_features(
     over the cluster, and the visited cells of a block fit in the bits of one integer, so they are
     counted exactly. The only set ever collected is that of zone labels, which the register bounds.
 
+    The pings of a day must be classified by one index, so that each cell has one zone.
     ``also_count`` adds columns that count the pings meeting a condition.
     """
     further = {name: f"count_if({condition})" for name, condition in (also_count or {}).items()}

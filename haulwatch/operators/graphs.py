@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "links",
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = materialize(_small_star(_large_star(links)), "links", replacing=links)
     roots = links.selectExpr("lesser AS node", "lesser").distinct()
     return links.unionByName(roots).withColumnRenamed("lesser", "component")
 
@@ -58,6 +58,23 @@ def _only_stars(links: DataFrame) -> bool:
     )
 
 
+def chain_starts(links: DataFrame) -> DataFrame:
+    """The ``start`` of the chain of each ``node`` that has a ``previous`` one.
+
+    Chains neither branch nor loop. Each pass looks four times as far back as the one before.
+    """
+    reached = links.selectExpr("node", "previous AS start", "false AS at_start")
+    while True:
+        earlier, jumped = reached.toDF("start", "further", "further_is_start"), reached
+        for _ in range(3):
+            jumped = jumped.join(earlier, "start", "left").selectExpr(
+                "node", "nvl(further, start) AS start", "nvl(further_is_start, true) AS at_start"
+            )
+        reached = materialize(jumped, "chains", replacing=reached)
+        if reached.where("NOT at_start").isEmpty():
+            return reached.drop("at_start")
+
+
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The least ``distance`` from each ``origin`` to each reachable ``node``, and the ``previous``.
 
@@ -86,6 +103,7 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(*named(path="min(struct(distance, improved, previous))"))
             .select("origin", "node", "path.*"),
             "paths",
+            replacing=best,
         )
         if best.where("improved").isEmpty():
             return best.drop("improved")

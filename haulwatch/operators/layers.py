@@ -31,6 +31,11 @@ FLAGGED_LINE = ("#ef6c00", 3, 0.85)
 NORMAL_LINE = ("#2e7d32", 2, 0.6)
 DRILLDOWN_LINE = ("#c62828", 4, 0.9)
 
+# Fill opacity and outline weight of circles, the radius of start markers, and each map's zoom.
+CIRCLE_STYLE = {"fill_opacity": 0.25, "outline_weight": 2}
+START_RADIUS_PX = 4
+OVERVIEW_ZOOM, DRILLDOWN_ZOOM = 10, 12
+
 _DAY_TITLE = "concat(truck_id, ' on ', string(date))"
 _FINDING = "concat('score ', format_number(final_score, 2), ', ', primary_reason)"
 
@@ -52,6 +57,20 @@ def zone_layer(places: DataFrame) -> DataFrame:
     )
 
 
+def with_circle_style(zones: DataFrame) -> DataFrame:
+    """Add the columns of :data:`CIRCLE_STYLE` to a zone layer; they are null for markers."""
+    is_circle = F.col("shape") == "circle"
+    return zones.withColumns({name: F.when(is_circle, v) for name, v in CIRCLE_STYLE.items()})
+
+
+def manifest(centre: DataFrame, zoom: int, *layers: str) -> DataFrame:
+    """How a viewer opens a map: its centre, its zoom, and its layers, the normal one hidden."""
+    listed = ", ".join(f"struct('{x}' AS layer, {x != 'normal'} AS visible)" for x in layers)
+    return centre.selectExpr(
+        "lat AS center_lat", "lon AS center_lon", f"{zoom} AS zoom", f"array({listed}) AS layers"
+    )
+
+
 def truck_day_pings(enriched: DataFrame, truck_id: str, date: datetime.date) -> DataFrame:
     """The pings of one truck on one date. Both filters reach the scan of stored pings."""
     return enriched.where((F.col("truck_id") == truck_id) & (F.col("date") == date))
@@ -71,6 +90,12 @@ def normal_days(enriched: DataFrame, decisions: DataFrame) -> DataFrame:
     return observed.join(decisions.where("is_anomaly"), DAY_KEY, "left_anti")
 
 
+def with_undecided_days(decisions: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The flagged decisions and all :func:`normal_days`, as unflagged if not yet decided."""
+    normal = normal_days(enriched, decisions).join(decisions, DAY_KEY, "left")
+    return decisions.where("is_anomaly").unionByName(normal.fillna({"is_anomaly": False}))
+
+
 def normal_day_sample(decisions: DataFrame, size: int = 8, seed: int = 1) -> DataFrame:
     """A repeatable sample of unflagged decisions, with ``draw_no`` and the ``pool_size``.
 
@@ -145,6 +170,7 @@ def start_markers(segments: DataFrame) -> DataFrame:
     return segments.where("severity = 'high' AND segment_no = 0").selectExpr(
         *DAY_KEY,
         "color",
+        f"{START_RADIUS_PX} AS radius_px",
         f"concat('Start of ', {_DAY_TITLE}) AS tooltip",
         "points[0].latitude AS lat",
         "points[0].longitude AS lon",

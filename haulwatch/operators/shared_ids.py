@@ -1,17 +1,21 @@
-"""Untangling several trackers that report under one id."""
+"""Untangling several trackers that report under one id. Units are metres and seconds.
+
+Each fix has two loose ends: a *tail*, which looks for the vehicle's next fix, and a *head*, which
+looks for the one before. A tail and a head are linked if each explains the other better than any
+alternative does. Near and sure links are made first, and only the ends that are left over look
+further. Candidates meet by tile and period, with overlap, so no result depends on a row count.
+"""
+
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from haulwatch.functions.association import MAX_GAP, follow_vehicles
 from haulwatch.functions.clock import EPOCH, seconds_between
-from haulwatch.functions.columns import double, finite, named
+from haulwatch.functions.columns import Sql, double, finite, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
-from haulwatch.operators.graphs import connected_components
+from haulwatch.operators.graphs import chain_starts
 from haulwatch.operators.joins import lookup_join
-from haulwatch.operators.sizing import SLICE_ROWS, shuffle_partitions, size_setting
-from haulwatch.operators.slices import with_time_slices
 from haulwatch.operators.tracks import (
     MAX_PLAUSIBLE_KMH,
     POSITION,
@@ -23,10 +27,13 @@ from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import materialize
 
 _FIX = ["truck_id", "ts", *POSITION]
-_MOTION = ["second", "x", "y", "pace"]
-# Tracking a fix costs about this many times as much as sorting it.
-_TRACKING_COST = 25
-_NEIGHBOURHOOD_M = 2000
+
+_MAX_PACE, _STANDING_PACE = 25, 1.4
+_POSITION_NOISE, _CLOCK_JITTER = 60, 3
+# Trackers keep a steady beat: one to three minutes when driving, and five when standing.
+_SHORTEST_BEAT, _LONGEST_DRIVING_BEAT, _STANDING_BEAT = 60, 180, 300
+# Each pass's longest step, longest wait and highest cost.
+_PASSES = [(200, 330, 4), (4600, 330, 10), (25_000, 1000, 15)]
 
 
 def shared_days(legs: DataFrame, min_jumps: int = 6, min_share: float = 0.15) -> DataFrame:
@@ -43,9 +50,8 @@ def shared_days(legs: DataFrame, min_jumps: int = 6, min_share: float = 0.15) ->
 def split_shared_tracks(pings: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Give each distinct fix a ``vehicle_id``, and tell whether its id was ``shared`` that day.
 
-    On ordinary days the vehicle is the truck. On shared days, vehicles are followed within time
-    slices of bounded size, and the pieces are then joined across the seams. Such a vehicle's id
-    holds for that day only, and a long outage gives it a new one.
+    On ordinary days the vehicle is the truck. On shared days it is a chain of linked fixes. Such a
+    vehicle's id holds for that day only, and a long outage gives it a new one.
     """
     shared = materialize(shared_days(ping_legs(clean_tracks(pings))), "shared-days")
     dated = pings.where(TRACKABLE).withColumn("date", F.to_date("ts"))
@@ -54,12 +60,12 @@ def split_shared_tracks(pings: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataF
         selected = lookup_join(dated, shared, DAY_KEY, join_type)
         return selected.groupBy(*_FIX, "date").agg(*named(speed_kmh=f"min({finite('speed_kmh')})"))
 
-    tangled = materialize(distinct_fixes("left_semi"), "shared-fixes")
-    pieces = materialize(_follow_within_slices(tangled, grid), "pieces")
-    vehicles = connected_components(_seam_links(pieces)).toDF("leader", "vehicle")
-    vehicle_id = "concat_ws('/', truck_id, string(date), lower(hex(nvl(vehicle, leader))))"
+    fix_id = f"substr(unhex(md5(concat_ws('/', {', '.join(_FIX)}))), 1, 12)"
+    tangled = materialize(distinct_fixes("left_semi").select("*", *named(node=fix_id)), "tangled")
+    starts = chain_starts(_links(tangled, grid))
+    vehicle_id = "concat_ws('/', truck_id, string(date), lower(hex(nvl(start, node))))"
     fix = ["ts", *POSITION, "speed_kmh"]
-    split = pieces.join(vehicles, "leader", "left").select(
+    split = tangled.join(starts, "node", "left").select(
         "truck_id", *named(vehicle_id=vehicle_id, shared="true"), *fix
     )
     plain = distinct_fixes("left_anti").select(
@@ -68,61 +74,78 @@ def split_shared_tracks(pings: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataF
     return plain.unionByName(split)
 
 
-def _follow_within_slices(fixes: DataFrame, grid: HexGrid) -> DataFrame:
-    sliced = with_time_slices(fixes, _FIX, period_minutes=24 * 60, row_cost=_TRACKING_COST)
-    moving = sliced.select(
-        "*",
+def _links(fixes: DataFrame, grid: HexGrid) -> DataFrame:
+    """The ``previous`` fix of each ``node`` that has one."""
+    pace = f"if(speed_kmh BETWEEN 0 AND {double(MAX_PLAUSIBLE_KMH)}, speed_kmh / 3.6D, NULL)"
+    motion = f"""struct(node, {seconds_between(EPOCH, "ts")} AS second,
+        {grid.x("longitude")} AS x, {grid.y("latitude")} AS y, {pace} AS pace) AS fix"""
+    ends = fixes.selectExpr(*DAY_KEY, "node", motion, "explode(array(true, false)) AS is_tail")
+    passes = []
+    for limits in _PASSES:
+        if passes:
+            tied = passes[-1].selectExpr("stack(2, previous, true, node, false) AS (node, is_tail)")
+            ends = materialize(ends.join(tied, ["node", "is_tail"], "left_anti"), "ends", ends)
+        passes.append(materialize(_mutually_best(_candidates(ends, *limits)), "links"))
+    return functools.reduce(DataFrame.union, passes)
+
+
+def _candidates(ends: DataFrame, max_step: int, max_wait: int, max_cost: float) -> DataFrame:
+    """Each ``link`` within the limits. A tail asks the eight cells of space and time in reach."""
+    x, y, period = f"fix.x / {2 * max_step}", f"fix.y / {2 * max_step}", f"fix.second / {max_wait}"
+    heads = ends.where("NOT is_tail").select(
+        *DAY_KEY, *named(head="fix", x=f"floor({x})", y=f"floor({y})", period=f"floor({period})")
+    )
+    corners = ends.where("is_tail").selectExpr("*", "explode(sequence(0, 7)) AS corner")
+    tails = corners.select(
+        *DAY_KEY,
         *named(
-            fix_id=f"substr(unhex(md5(to_json(struct({', '.join(_FIX)})))), 1, 12)",
-            second=seconds_between(EPOCH, "ts"),
-            x=grid.x("longitude"),
-            y=grid.y("latitude"),
-            pace=f"if(speed_kmh BETWEEN 0 AND {double(MAX_PLAUSIBLE_KMH)}, speed_kmh / 3.6D, NULL)",
-            may_follow="true",
-            may_lead="true",
+            tail="fix",
+            x=f"floor({x} - 0.5D) + bit_get(corner, 0)",
+            y=f"floor({y} - 0.5D) + bit_get(corner, 1)",
+            period=f"floor({period}) + bit_get(corner, 2)",
         ),
     )
-    return _follow(moving, "slice_no")
-
-
-def _seam_links(pieces: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of pieces on either side of a seam that belong to one vehicle."""
-    motion = f"struct({', '.join(_MOTION)})"
-    ends = pieces.groupBy(*DAY_KEY, "slice_no", "leader").agg(
-        *named(head=f"min({motion})", tail=f"max({motion})")
-    )
-    next_slice = "OVER (PARTITION BY truck_id, date ORDER BY slice_no)"
-    seams = (
-        ends.groupBy(*DAY_KEY, "slice_no")
-        .agg(*named(opens_at="min(head.second)"))
-        .select("*", *named(closes_at=f"lead(opens_at) {next_slice}"))
-    )
-    both_ends = "stack(2, opens_at, head, false, closes_at, tail, true) AS (seam, fix, may_lead)"
-    at_seams = (
-        ends.join(seams, [*DAY_KEY, "slice_no"])
-        .selectExpr("*", both_ends)
-        .where(f"abs(fix.second - seam) <= {MAX_GAP}")
-        .selectExpr(*DAY_KEY, "seam", "leader AS fix_id", "fix.*", "may_lead")
-        .withColumn("may_follow", ~F.col("may_lead"))
+    step = "hypot(head.x - tail.x, head.y - tail.y)"
+    # A vehicle that drove from one stand to another would have reported on the way.
+    reach = f"""if({_stands("tail")} AND {_stands("head")},
+        {5 * _POSITION_NOISE}, {_POSITION_NOISE} + {_MAX_PACE} * wait)"""
+    return (
+        tails.join(heads, [*DAY_KEY, "x", "y", "period"])
+        .select("tail", "head", *named(wait="head.second - tail.second", step=step))
+        .where(f"wait > 0 AND wait <= {max_wait}")
+        .where(f"step <= least({max_step}, {reach})")
+        .select(*named(link=f"struct({_cost()} AS cost, tail.node AS previous, head.node AS node)"))
+        .where(f"link.cost < {max_cost}")
     )
-    return _follow(at_seams, "seam").selectExpr("fix_id AS a", "leader AS b")
 
 
-def _follow(fixes: DataFrame, part: str) -> DataFrame:
-    """Track within each ``part`` of a truck-day, and add ``leader``.
+def _stands(end: str) -> Sql:
+    return f"{end}.pace < {double(_STANDING_PACE)}"
 
-    Time cannot divide a crowd that reports at the same moment, so such a part is dealt out by
-    neighbourhood.
-    """
-    group = [*DAY_KEY, part]
-    capacity = 4 * max(size_setting(fixes, SLICE_ROWS) // _TRACKING_COST, 1)
-    sizes = fixes.groupBy(*group).agg(*named(n_shards=f"ceil(count(*) / {capacity})"))
-    neighbourhood = f"xxhash64(floor(x / {_NEIGHBOURHOOD_M}), floor(y / {_NEIGHBOURHOOD_M}))"
-    sharded = lookup_join(fixes, sizes.where("n_shards > 1"), group, "left").select(
-        *fixes.columns, *named(shard=f"pmod({neighbourhood}, nvl(n_shards, 1))")
+
+def _cost() -> Sql:
+    """How surprising a link is, as a heavy-tailed negative log-likelihood."""
+    beat = f"if({_stands('tail')}, {_STANDING_BEAT}, {_SHORTEST_BEAT})"
+    off_beat = f"log1p(abs(wait - {beat} * greatest(rint(wait / {beat}), 1)) / {_CLOCK_JITTER})"
+    lateness = f"(wait / if({_stands('tail')}, {_STANDING_BEAT}, {_LONGEST_DRIVING_BEAT}) - 1)"
+    # A tracker that is still waiting for its next beat is not given away lightly.
+    timing = f"if({lateness} > 0, {off_beat} + 2 * {lateness}, 3 * {off_beat})"
+    # Without this, a link might as well leap over one of the vehicle's own fixes.
+    length = f"3 * ln(greatest(wait / {beat}, 1)) + log1p(step / 1000)"
+    off_pace = (
+        f"least(nvl(log1p(abs(step - {end}.pace * wait) / ({_POSITION_NOISE} + step / 10)), 1), 2)"
+        for end in ("tail", "head")
     )
+    return f"({timing} + {length} + ({' + '.join(off_pace)}) / 2)"
+
+
+def _mutually_best(candidates: DataFrame) -> DataFrame:
     return (
-        sharded.repartition(shuffle_partitions(fixes), *group, "shard")
-        .groupBy(*group, "shard")
-        .applyInPandas(follow_vehicles, StructType(list(sharded.schema)).add("leader", "binary"))
+        candidates.selectExpr("link", "posexplode(array(link.previous, link.node)) AS (side, end)")
+        .groupBy("side", "end")
+        .agg(*named(link="min(link)"))
+        .groupBy("link.previous", "link.node")
+        .count()
+        .where("count = 2")
+        .drop("count")
     )

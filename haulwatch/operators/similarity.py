@@ -17,11 +17,12 @@ from haulwatch.sources.workspace import materialize
 FOOTPRINT_GRID = HexGrid(edge_m=2000)
 
 # The forest: its trees, the prefix lengths tried, the fewest shapes that make a bucket worth
-# probing, and about how many are left in each part of a crowded one.
+# probing, and about how many of a crowded one are enough to bound the search.
 _TREES = 16
 _DEPTHS = (2, 4, 6, 9, 13, 18)
 _MIN_BUCKET = 6
 _BUCKET_PART = 32
+_SHAPES_PER_TASK = 1000
 
 
 def footprint_cells(tracks: DataFrame, grid: HexGrid = FOOTPRINT_GRID) -> DataFrame:
@@ -34,9 +35,9 @@ def similar_normal_days(
 ) -> DataFrame:
     """For each flagged day, its most similar unflagged days, numbered by ``match_no``.
 
-    Similarities are exact. A hash forest, whose cost per day doesn't grow with the fleet, finds
-    nearly the best matches for most days. A day for which it finds too few is searched exactly,
-    so every day gets as many matches as exist.
+    The result is exact. A hash forest first finds a few good matches for each day, but only to
+    learn how similar its best ones are at the least. A lossless prefix filter then finds all days
+    that could be that similar, and is the more selective the higher this bound is.
     """
     days = materialize(_matchable_footprints(tracks, decisions, min_similarity), "footprints")
     # Of equal days, only as many as are asked for can ever be returned.
@@ -55,12 +56,11 @@ def similar_normal_days(
     def best_of(candidates: DataFrame) -> DataFrame:
         return _best_matches(candidates, wanted, normal, matches, min_similarity)
 
-    quick = materialize(best_of(_forest_candidates(wanted, normal)), "matches")
-    served = quick.where(f"match_no = {matches}").select("wanted")
-    unserved = wanted.join(served, "wanted", "left_anti")
-    found = quick.join(served, "wanted", "left_semi").unionByName(
-        best_of(_all_candidates(unserved, normal, min_similarity))
+    quick = best_of(_forest_candidates(wanted, normal)).where(f"match_no = {matches}")
+    bounded = wanted.join(materialize(quick, "bounds"), "wanted", "left").select(
+        "wanted", "footprint", *named(at_least=f"nvl(similarity, {double(min_similarity)})")
     )
+    found = best_of(_all_candidates(bounded, normal))
     matched = lookup_join(days.where("is_anomaly"), wanted.join(found, "wanted"), ["footprint"])
     return matched.select(*DAY_KEY, "match_no", "match_truck_id", "match_date", "similarity")
 
@@ -122,25 +122,30 @@ def _forest_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
     )
 
 
-def _all_candidates(wanted: DataFrame, normal: DataFrame, min_similarity: float) -> DataFrame:
-    """Pair each wanted shape with every normal shape that could be similar enough.
+def _all_candidates(wanted: DataFrame, normal: DataFrame) -> DataFrame:
+    """Pair each wanted shape with every normal shape that could be ``at_least`` so similar.
 
     Such a shape can miss only so many of the wanted cells, so it has one of that many plus one.
-    Asking for the least travelled ones keeps busy roads out of the join.
+    Asking for the least travelled ones keeps busy roads out of the join. The shapes of a cell
+    that is busy all the same are dealt into parts, and each part is asked.
     """
-    least = double(min_similarity)
     postings = normal.selectExpr("shape", "size(footprint) AS size", "explode(footprint) AS cell")
-    traffic = postings.groupBy("cell").agg(*named(n_shapes="count(*)"))
-    may_miss = f"int(count(*) - ceil({least} * count(*) - 1e-9D))"
-    rarest = f"slice(sort_array(collect_list(struct(n_shapes, cell))).cell, 1, {may_miss} + 1)"
+    traffic = materialize(postings.groupBy("cell").agg(*named(n_shapes="count(*)")), "traffic")
+    n_parts = f"ceil(n_shapes / {_SHAPES_PER_TASK})"
+    dealt = lookup_join(postings, traffic, ["cell"]).selectExpr(
+        "shape", "size", "cell", f"pmod(xxhash64(shape), {n_parts}) AS part"
+    )
+    may_miss = "int(count(*) - ceil(at_least * count(*) - 1e-9D))"
+    rarest = f"slice(sort_array(collect_list(struct(n_shapes, cell))), 1, {may_miss} + 1)"
+    cells = wanted.selectExpr("wanted", "at_least", "explode(footprint) AS cell")
     return (
-        wanted.selectExpr("wanted", "explode(footprint) AS cell")
-        .join(traffic, "cell", "left")
-        .groupBy("wanted")
+        lookup_join(cells, traffic, ["cell"], "left")
+        .groupBy("wanted", "at_least")
         .agg(*named(wanted_size="count(*)", rarest=rarest))
-        .selectExpr("wanted", "wanted_size", "explode(rarest) AS cell")
-        .join(postings, "cell")
-        .where(f"least(size, wanted_size) / greatest(size, wanted_size) >= {least}")
+        .selectExpr("* EXCEPT (rarest)", "inline(rarest)")
+        .selectExpr("*", f"explode(sequence(0, {n_parts} - 1)) AS part")
+        .join(dealt, ["cell", "part"])
+        .where("least(size, wanted_size) / greatest(size, wanted_size) >= at_least")
     )
 
 

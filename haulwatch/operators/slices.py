@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.clock import EPOCH, minutes, period_no, seconds_between
 from haulwatch.functions.columns import Sql, named
+from haulwatch.functions.geo import great_circle_km
 from haulwatch.operators.sizing import (
     MAX_HOT_KEYS,
     PROBES_PER_SLICE,
@@ -19,6 +20,7 @@ from haulwatch.operators.sizing import (
     estimated_rows,
     size_setting,
 )
+from haulwatch.sources.workspace import materialize
 
 _SLICES_PER_PERIOD = 2**32
 
@@ -44,8 +46,8 @@ def with_time_slices(
         return pings.select("*", *named(slice_no=period))
     timed = pings.select("*", *named(period=period))
     piece = f"if(pieces IS NULL, 0, nvl(width_bucket({_SECOND}, busy_from, busy_to, pieces), 0))"
-    busy = F.broadcast(_busy_periods(timed, identity, period_minutes, slice_rows))
-    return timed.join(busy, ["truck_id", "period"], "left").select(
+    busy = materialize(_busy_periods(timed, identity, period_minutes, slice_rows), "busy-periods")
+    return timed.join(F.broadcast(busy), ["truck_id", "period"], "left").select(
         *pings.columns, *named(slice_no=f"period * {_SLICES_PER_PERIOD} + {piece}")
     )
 
@@ -92,24 +94,27 @@ def with_neighbours(track: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``track`` has one row per ``truck_id`` and ``ts``. The structs are null at a track's ends.
     """
-    ping = f"struct(ts, {', '.join(columns)})"
-    inside = with_time_slices(track).select(
-        *track.columns,
-        *named(
-            prev=f"lag({ping}) OVER ({_WITHIN_SLICE})",
-            next=f"lead({ping}) OVER ({_WITHIN_SLICE})",
-        ),
+    sliced, fields = with_time_slices(track), ["ts", *columns]
+
+    def end(pick: str) -> Sql:
+        return f"struct({', '.join(f'{pick}({name}, ts) AS {name}' for name in fields)})"
+
+    # Each slice borrows the pings on either side of it. Finding those takes no sort.
+    across = "OVER (PARTITION BY truck_id ORDER BY slice_no)"
+    borrowed = (
+        sliced.groupBy("truck_id", "slice_no")
+        .agg(*named(earliest=end("min_by"), latest=end("max_by")))
+        .select("*", *named(beside=f"array(lag(latest) {across}, lead(earliest) {across})"))
+        .selectExpr("truck_id", "slice_no", "inline(beside)", "true AS is_borrowed")
+        .where("ts IS NOT NULL")
     )
-    at_seam = "prev IS NULL OR next IS NULL"
-    across_seams = "PARTITION BY truck_id ORDER BY ts"
-    mended = inside.where(at_seam).select(
-        *track.columns,
-        *named(
-            prev=f"coalesce(prev, lag({ping}) OVER ({across_seams}))",
-            next=f"coalesce(next, lead({ping}) OVER ({across_seams}))",
-        ),
+    ping = f"(struct({', '.join(fields)})) OVER ({_WITHIN_SLICE})"
+    return (
+        sliced.unionByName(borrowed, allowMissingColumns=True)
+        .select("*", *named(prev=f"lag{ping}", next=f"lead{ping}"))
+        .where("is_borrowed IS NULL")
+        .select(*track.columns, "prev", "next")
     )
-    return inside.where(f"NOT ({at_seam})").unionByName(mended)
 
 
 def runs(
@@ -119,13 +124,16 @@ def runs(
     min_minutes: int = 0,
     sums: Sequence[str] = (),
     ends: Sequence[str] = (),
+    with_km: bool = False,
 ) -> DataFrame:
     """The longest runs of consecutive pings in one non-null ``state``, without a longer gap.
 
     One row per run that lasts ``min_minutes``: ``truck_id``, ``state``, ``started_at``,
     ``ended_at``, ``n_pings``, the total of each column in ``sums``, and ``first_X`` and
-    ``last_X`` for each column X in ``ends``.
+    ``last_X`` for each column X in ``ends``. ``with_km`` adds ``km``, the distance along its pings.
     """
+    if with_km:
+        sums, ends = [*sums, "km"], [*ends, "latitude", "longitude"]
     long_enough = f"state IS NOT NULL AND ended_at - started_at >= {minutes(min_minutes)}"
     gap = minutes(max_gap_minutes)
     totals = {"n_pings": "sum(n_pings)", **{name: f"sum({name})" for name in sums}}
@@ -139,19 +147,32 @@ def runs(
 
     pings = with_time_slices(track).select("*", *named(state=state, n_pings="1L"))
     # Pieces at a seam stay even if short or without a state: they may join or part two others.
-    pieces = _runs_within_slices(pings, gap, of_pings).where(f"opens OR closes OR ({long_enough})")
-    return _join_at_seams(pieces, gap, of_pieces).where(long_enough)
+    pieces = _runs_within_slices(pings, gap, of_pings, with_km)
+    needed = pieces.where(f"opens OR closes OR ({long_enough})")
+    return _join_at_seams(needed, gap, of_pieces, with_km).where(long_enough)
 
 
-def _runs_within_slices(pings: DataFrame, gap: Sql, measures: dict[str, Sql]) -> DataFrame:
+def _km_from_row_before(continues: Sql, window: Sql, end: str = "", start: str = "") -> Sql:
+    """The step into a row that continues a run. The prefixes name the two rows' positions."""
+    before = (f"lag({end}{name}) OVER ({window})" for name in ("latitude", "longitude"))
+    km = great_circle_km(*before, f"{start}latitude", f"{start}longitude")
+    return f"if({continues}, {km}, 0)"
+
+
+def _runs_within_slices(
+    pings: DataFrame, gap: Sql, measures: dict[str, Sql], with_km: bool
+) -> DataFrame:
     """The pieces of runs, and whether each ``opens`` or ``closes`` its slice."""
+    continues = f"""state <=> lag(state) OVER ({_WITHIN_SLICE})
+        AND ts - lag(ts) OVER ({_WITHIN_SLICE}) <= {gap}"""
+    steps = {"km": _km_from_row_before(continues, _WITHIN_SLICE)} if with_km else {}
     marked = pings.select(
         "*",
         *named(
             opens_slice=f"lag(ts) OVER ({_WITHIN_SLICE}) IS NULL",
             closes_slice=f"lead(ts) OVER ({_WITHIN_SLICE}) IS NULL",
-            continues=f"""state <=> lag(state) OVER ({_WITHIN_SLICE})
-                AND ts - lag(ts) OVER ({_WITHIN_SLICE}) <= {gap}""",
+            continues=continues,
+            **steps,
         ),
     ).where("state IS NOT NULL OR opens_slice OR closes_slice")
     return (
@@ -161,14 +182,19 @@ def _runs_within_slices(pings: DataFrame, gap: Sql, measures: dict[str, Sql]) ->
     )
 
 
-def _join_at_seams(pieces: DataFrame, gap: Sql, measures: dict[str, Sql]) -> DataFrame:
+def _join_at_seams(
+    pieces: DataFrame, gap: Sql, measures: dict[str, Sql], with_km: bool
+) -> DataFrame:
     # A truck's seam pieces share one partition; its inner pieces stay spread by slice.
     pieces = pieces.select("*", *named(inner_slice="if(opens OR closes, NULL, slice_no)"))
     across = "PARTITION BY truck_id, inner_slice ORDER BY started_at"
     continues = f"""opens AND state <=> lag(state) OVER ({across})
         AND started_at - lag(ended_at) OVER ({across}) <= {gap}"""
+    added = {"continues": F.expr(continues)}
+    if with_km:
+        added["km"] = F.expr(f"km + {_km_from_row_before(continues, across, 'last_', 'first_')}")
     return (
-        _number_runs(pieces.select("*", *named(continues=continues)), across)
+        _number_runs(pieces.withColumns(added), across)
         .groupBy("truck_id", "inner_slice", "run_no", "state")
         .agg(*named(**measures))
         .drop("inner_slice", "run_no")

@@ -18,7 +18,7 @@ from haulwatch.sources.workspace import materialize
 _MEETING_PERIOD_MINUTES = 30
 _ARRIVALS_PER_SHARD = 200
 _FIRST_SEARCH_KM = 8.0
-_SEARCH_GROWTH = 8
+_SEARCH_GROWTH = 2
 
 
 def truck_encounters(stops: DataFrame, max_km: float = 0.2, min_minutes: int = 5) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.jobs.dataset import export_dataset
-from haulwatch.jobs.detection import detect_and_report, run_evaluation
+from haulwatch.jobs.detection import FAULT_COUNTS, detect_and_report, run_evaluation
 from haulwatch.jobs.loading import store_labels
 from haulwatch.jobs.reviews import AlertStore
 from haulwatch.operators import evaluation, labels, reviews
@@ -55,7 +55,7 @@ def detection_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run detection and evaluation from files; one row of counts, quality and examples."""
     fleet, folder = Fleet(spark, tables_dir), scratch_folder(spark, "detection")
     export_dataset(fleet.pings, fleet.table("day_labels"), fleet.places, folder)
-    return detect_and_report(spark, folder, folder)
+    return detect_and_report(spark, folder, folder).drop(*FAULT_COUNTS)
 
 
 def misclassified_days(spark: SparkSession, tables_dir: str) -> DataFrame:

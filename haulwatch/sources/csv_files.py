@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
+    DoubleType,
     StringType,
     StructField,
     StructType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
 )
 
 from haulwatch.functions.columns import Sql
-from haulwatch.functions.parsing import parse_day
+from haulwatch.functions.parsing import parse_day, parse_wall_clock
 from haulwatch.sources.folders import child, find, mark
 from haulwatch.sources.tables import replacing_writer
 
@@ -26,6 +27,10 @@ from haulwatch.sources.tables import replacing_writer
 # such files, so that all others are still read in parallel.
 MULTILINE_MARKER = "_MULTILINE"
 ROWS_PER_FILE = 5_000_000
+UNREADABLE = "_unreadable"
+
+# The types that are read as text and decoded here.
+_DECODED = (StructType, DateType, TimestampNTZType, DoubleType)
 
 _DIALECT = {
     "header": True,
@@ -57,15 +62,22 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, headings: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    headings: Mapping[str, str] | None = None,
+    multiline: bool = False,
+    mark_unreadable: bool = False,
 ) -> DataFrame:
     """Read a file, or a folder of files, that has all the columns of ``schema``.
 
     Further columns follow as text, and values that don't fit their type become null.
-    ``headings`` gives the columns that go by another name in the file.
+    ``mark_unreadable`` adds a struct that tells for which times and numbers that happened.
+    ``headings`` gives the columns that go by another name in the file. ``multiline`` allows line
+    breaks in the quoted values of other programs' files, each of which one task then reads alone.
     """
     path, headings = str(path), headings or {}
-    options = {**_DIALECT, "multiLine": bool(find(spark, path, MULTILINE_MARKER))}
+    options = {**_DIALECT, "multiLine": multiline or bool(find(spark, path, MULTILINE_MARKER))}
     declared = {headings.get(f.name, f.name): f for f in StructType.fromDDL(schema)}
     header = spark.read.options(**options).csv(path).columns
     missing = [heading for heading in declared if heading not in header]
@@ -77,9 +89,19 @@ def read_csv(
     return reader.csv(path, schema=in_file).selectExpr(
         *(f"{_decode(heading, f)} AS {_quoted(f.name)}" for heading, f in declared.items()),
         *(_quoted(heading) for heading in header if heading not in declared),
+        *([f"{_unreadable(declared)} AS {UNREADABLE}"] if mark_unreadable else []),
     )
 
 
+def _unreadable(declared: Mapping[str, StructField]) -> Sql:
+    flags = (
+        f"'{field.name}', trim({_quoted(heading)}) != '' AND {_decode(heading, field)} IS NULL"
+        for heading, field in declared.items()
+        if isinstance(field.dataType, _DECODED)
+    )
+    return f"named_struct({', '.join(flags)})"
+
+
 def _encode(field: StructField) -> Sql:
     value = _quoted(field.name)
     match field.dataType:
@@ -93,7 +115,7 @@ def _encode(field: StructField) -> Sql:
 
 
 def _stored_type(field: StructField | None):
-    if field is None or isinstance(field.dataType, (StructType, DateType)):
+    if field is None or isinstance(field.dataType, _DECODED):
         return StringType()
     return field.dataType
 
@@ -105,6 +127,10 @@ def _decode(heading: str, field: StructField) -> Sql:
             return f"from_json({value}, '{field.dataType.simpleString()}')"
         case DateType():
             return parse_day(value)
+        case TimestampNTZType():
+            return parse_wall_clock(value)
+        case DoubleType():
+            return f"try_cast({value} AS double)"
     return value
 
 

@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatch.sources import schemas
 from haulwatch.sources.csv_files import read_csv, write_csv
-from haulwatch.sources.folders import child
+from haulwatch.sources.folders import child, find
 from haulwatch.sources.tables import write_table
 
 FORMATS = ("csv", "parquet")
@@ -16,11 +17,15 @@ FORMATS = ("csv", "parquet")
 
 @dataclass(frozen=True)
 class Dataset:
-    """A kind of file: its name in a folder, its schema and its CSV headings where they differ."""
+    """A kind of file: its name in a folder, its schema and its CSV headings where they differ.
+
+    In Parquet it may be partitioned ``by_date``.
+    """
 
     name: str
     schema: str
     headings: Mapping[str, str] = field(default_factory=dict)
+    by_date: bool = False
 
     def path(self, folder: str, file_format: str = "csv") -> str:
         if file_format not in FORMATS:
@@ -33,21 +38,26 @@ class Dataset:
         if file_format == "csv":
             write_csv(rows, folder, self.name, self.headings)
         else:
-            write_table(rows, folder, self.name)
+            write_table(rows, folder, self.name, ["date"] if self.by_date else [], scattered=False)
         return path
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, **csv_options: bool) -> DataFrame:
         """Read Parquet if the path ends in ``.parquet``, else CSV, keeping any further columns.
 
         Raises ``ValueError`` if a declared column is missing.
         """
         if not str(path).rstrip("/").endswith(".parquet"):
-            return read_csv(spark, path, self.schema, self.headings)
+            return read_csv(spark, path, self.schema, self.headings, **csv_options)
+        if self.by_date and not find(spark, path, "date=*") and find(spark, path, "_SUCCESS"):
+            # A partitioned table without rows has no file that could tell its schema.
+            return spark.read.schema(self.schema).parquet(str(path))
         rows = spark.read.parquet(str(path))
         declared = StructType.fromDDL(self.schema)
         missing = [name for name in declared.names if name not in rows.columns]
         if missing:
             raise ValueError(f"{path} lacks the column(s) {', '.join(missing)}")
+        if self.by_date:
+            rows = rows.withColumn("date", F.col("date").cast("date"))
         further = [f for f in rows.schema if f.name not in declared.names]
         return rows.to(StructType(declared.fields + further))
 
@@ -66,6 +76,6 @@ DEFAULT_NAMES = InputNames()
 PINGS = Dataset("pings", schemas.FIX, {"ts": "timestamp"})
 LABELS = Dataset("labels", schemas.LABELS, {"label_date": "date"})
 ENRICHED_PINGS = Dataset(
-    "enriched_pings", f"{schemas.FIX}, {schemas.CLASSIFICATION}", {"ts": "timestamp"}
+    "enriched_pings", f"{schemas.FIX}, {schemas.CLASSIFICATION}", {"ts": "timestamp"}, by_date=True
 )
 DECISIONS = Dataset("decisions", schemas.DECISIONS)

@@ -40,6 +40,12 @@ def make_temporary(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -1,36 +1,38 @@
 """Parquet tables that grow batch by batch, for nightly merges and streaming sinks.
 
-Batch N goes to the folder ``batch=N`` and counts once Spark has marked it ``_SUCCESS``. A job
+Batch N goes to the folder ``batch=N`` and counts once it is marked ``_SUCCESS``. A job
 that stops halfway thus leaves the table as it was, and writing batch N again doubles nothing.
 
-Finished batches are never deleted here. A retention rule may remove those of a keyed table that
-precede its newest batch marked ``_FULL``, and all but the last two of a table that is only read
-with :meth:`BatchLog.read_latest`.
+Finished batches are never deleted here. A retention rule may remove those of a keyed table, or
+of one date of a dated table, that precede its newest folder marked ``_FULL``, and all but the
+last two of a table that is only read with :meth:`BatchLog.read_latest`.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from haulwatch.functions.columns import Sql
 from haulwatch.sources.folders import child, find, mark
-from haulwatch.sources.tables import replacing_writer
+from haulwatch.sources.tables import clustered_by, replacing_writer
 from haulwatch.sources.workspace import cached
 
 COMPACT_AFTER_BATCHES = 20
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class BatchLog:
     """A table to which numbered batches of rows are appended."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_by = partition_by
 
     def folder(self, number: int) -> str:
         return child(self.path, f"batch={number}")
@@ -54,41 +56,86 @@ class BatchLog:
         return max(self.numbers(), default=-1) + 1
 
     def write(self, rows: DataFrame, number: int) -> None:
-        writer = replacing_writer(rows, self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder(number))
+        self._write_files(rows, number)
+        mark(self.spark, self.folder(number), "_SUCCESS")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their number in ``batch``."""
-        folders = [self.folder(n) for n in (self.numbers() if numbers is None else numbers)]
-        schema = f"{self.schema}, batch bigint"
+        numbers = self.numbers() if numbers is None else numbers
+        return self.read_folders([self.folder(number) for number in numbers])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, batch bigint")
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*schema.names)
 
     def read_latest(self, up_to: int | None = None) -> DataFrame:
         """The rows of the newest batch alone, for tables whose batches replace each other."""
         return self.read(list(islice(self.newest_first(up_to), 1))).drop("batch")
 
+    def _write_files(self, rows: DataFrame, number: int) -> None:
+        replacing_writer(rows).option(_MARK_SUCCESS, False).parquet(self.folder(number))
+
+
+class DatedLog(BatchLog):
+    """A log partitioned by ``date``, in which a date is found without listing the whole history.
+
+    The folder ``_dates/date=D`` has an empty file for each batch that was written with that date.
+    """
+
+    def folders_by_date(
+        self, dates: Sequence[str] | None = None, up_to: int | None = None
+    ) -> dict[str, list[str]]:
+        """The finished folders of each of the dates, or of all, oldest first."""
+        patterns = ["date=*/*"] if dates is None else [f"date={date}/*" for date in dates]
+        dates_by_number = defaultdict(set)
+        for pattern in patterns:
+            for entry in find(self.spark, child(self.path, "_dates"), pattern):
+                partition, number = entry.split("/")[-2:]
+                dates_by_number[int(number)].add(partition)
+        folders = defaultdict(list)
+        for number in sorted(n for n in dates_by_number if up_to is None or n <= up_to):
+            # An entry may stem from an attempt that was stopped, and then replaced.
+            present = {path.split("/")[-1] for path in find(self.spark, self.folder(number), "*")}
+            for partition in dates_by_number[number] & present if "_SUCCESS" in present else ():
+                folders[partition.removeprefix("date=")].append(child(self.folder(number), partition))
+        return folders
+
+    def read_dates(self, dates: Sequence[str], up_to: int | None = None) -> DataFrame:
+        """The rows of the given dates, from all batches or those up to a number."""
+        by_date = self.folders_by_date(dates, up_to)
+        return self.read_folders([folder for folders in by_date.values() for folder in folders])
+
+    def _write_files(self, rows: DataFrame, number: int) -> None:
+        replacing_writer(rows, ["date"]).option(_MARK_SUCCESS, False).parquet(self.folder(number))
+        for folder in find(self.spark, self.folder(number), "date=*"):
+            mark(self.spark, child(self.path, "_dates", folder.split("/")[-1]), str(number))
+
 
 class KeyedTable:
     """A table with one current row per key, of which no column may be null.
 
     An upsert writes only the changed rows, and reading lays them over the last full copy. A
-    fresh full copy is written now and then, so that reads stay cheap.
+    fresh full copy is written now and then, so that reads stay cheap. A key counts as deleted
+    while its row fails ``present``.
     """
 
+    _log_type = BatchLog
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: str,
         keys: Sequence[str],
-        partition_by: Sequence[str] = (),
+        present: Sql = "true",
         compact_after: int = COMPACT_AFTER_BATCHES,
     ):
-        self.log = BatchLog(spark, path, schema, partition_by)
+        self.log = self._log_type(spark, path, schema)
         self.keys = list(keys)
+        self.present = present
         self.compact_after = compact_after
 
     def exists(self) -> bool:
@@ -96,41 +143,80 @@ class KeyedTable:
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The current rows, or those that were current after batch ``up_to``."""
-        live = self._live_batches(up_to)
-        full_copy = self.log.read(live[:1]).drop("batch")
-        if len(live) < 2:
-            return full_copy
-        changes = self.log.read(live[1:])
-        if len(live) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return self._overlay(full_copy, changes)
+        live = self._live(map(self.log.folder, self.log.newest_first(up_to)))
+        return self._merged([live]).where(self.present)
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Add or replace rows, as the next batch or as batch ``number``. Keys must be unique."""
         number = self.log.next_number() if number is None else number
-        if len(self._live_batches(number - 1)) < self.compact_after:
-            self.log.write(changes, number)
+        if number < self.compact_after:
+            self._write(changes, number)
             return
         with cached(changes):
-            self.log.write(self._overlay(self.read(number - 1), changes), number)
-        mark(self.log.spark, self.log.folder(number), "_FULL")
-
-    def _live_batches(self, up_to: int | None) -> list[int]:
-        """The last full copy and the batches after it, ascending."""
+            due = self._due(changes, number)
+            stored = self._merged(list(due.values()))
+            self._write(self._overlay(stored, changes) if due else changes, number)
+        for folder in due:
+            mark(self.log.spark, folder, "_FULL")
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        self.log.write(rows, number)
+
+    def _due(self, changes: DataFrame, number: int) -> dict[str, list[str]]:
+        """The folders of this batch that are to be full copies, with those that they replace."""
+        live = self._live(map(self.log.folder, self.log.newest_first(number - 1)))
+        return {self.log.folder(number): live} if len(live) >= self.compact_after else {}
+
+    def _live(self, newest_first: Iterator[str]) -> list[str]:
+        """The last full copy and the folders after it, oldest first."""
         live = []
-        for number in self.log.newest_first(up_to):
-            live.insert(0, number)
-            if self.log.has_marker(number, "_FULL"):
+        for folder in newest_first:
+            live.insert(0, folder)
+            if find(self.log.spark, folder, "_FULL"):
                 break
         return live
 
+    def _merged(self, histories: list[list[str]]) -> DataFrame:
+        """The latest row of each key, from lists of live folders that have no key in common."""
+        full_copy = self.log.read_folders([f for live in histories for f in live[:1]]).drop("batch")
+        longest = max(map(len, histories), default=0)
+        if longest < 2:
+            return full_copy
+        changes = self.log.read_folders([f for live in histories for f in live[1:]])
+        if longest > 2:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
+            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return self._overlay(full_copy, changes)
+
     def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = stored.join(changes, self.keys, "left_anti")
         return changes.select(*stored.columns).unionByName(unchanged)
 
 
-def on_dates_of(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows on the dates that ``changes`` touch. Other partitions aren't even opened."""
-    dates = changes.agg(F.collect_set("date")).first()[0]
-    return stored.where(F.col("date").isin([date.isoformat() for date in dates]))
+class DatedTable(KeyedTable):
+    """A keyed table whose key includes ``date``. Each date is stored and compacted by itself.
+
+    An upsert neither lists, reads nor writes a date that it has no rows for.
+    """
+
+    _log_type = DatedLog
+
+    def read(self, up_to: int | None = None, dates: Sequence[str] | None = None) -> DataFrame:
+        """As for any keyed table, but only the given ``dates``, if there are such."""
+        by_date = self.log.folders_by_date(dates, up_to)
+        return self._merged([self._live(reversed(f)) for f in by_date.values()]).where(self.present)
+
+    def _write(self, rows: DataFrame, number: int) -> None:
+        self.log.write(clustered_by(rows, ["date"]), number)
+
+    def _due(self, changes: DataFrame, number: int) -> dict[str, list[str]]:
+        return {
+            child(self.log.folder(number), f"date={date}"): live
+            for date, folders in self.log.folders_by_date(dates_of(changes), number - 1).items()
+            if len(live := self._live(reversed(folders))) >= self.compact_after
+        }
+
+
+def dates_of(rows: DataFrame) -> list[str]:
+    """The distinct values of ``date``, as they are spelled in the names of folders."""
+    return rows.selectExpr("collect_set(date)::array<string>").first()[0]

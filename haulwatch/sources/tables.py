@@ -18,11 +18,19 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    scattered: bool = True,
 ) -> DataFrame:
-    """Write a table in place of its earlier version, and return it as stored."""
+    """Write a table in place of its earlier version, and return it as stored.
+
+    Rows that lie roughly by partition already, and so aren't ``scattered``, need no shuffle.
+    """
     path = table_path(folder, name)
-    replacing_writer(clustered_by(rows, partition_by), partition_by).parquet(path)
+    arranged = clustered_by(rows, partition_by) if scattered else rows
+    replacing_writer(arranged, partition_by).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.to(rows.schema.toNullable())
 

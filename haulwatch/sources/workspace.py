@@ -5,15 +5,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.sources.folders import child, make_temporary
+from haulwatch.sources.folders import child, make_temporary, remove
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _session_folder = functools.cache(make_temporary)
+# Where `materialize` has put each of its tables. No other path is ever removed.
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_paths: ContextVar[list[str]] = ContextVar("scope_paths")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -28,16 +33,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return child(_session_folder(spark, parent), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, replacing: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table that outlives any executor, and read that.
 
     This cuts lineage in loops and spares the pings a second scan when a small result feeds
-    several branches. Later joins are also planned from the table's true size.
+    several branches. Later joins are also planned from the table's true size. If ``replacing``
+    came from an earlier call, its table is removed afterwards.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
+    _scope_paths.get([]).append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    if replacing is not None and replacing in _table_paths:
+        remove(spark, _table_paths.pop(replacing))
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """A block whose materialized tables are removed at its end."""
+    paths = []
+    outer = _scope_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scope_paths.reset(outer)
+        for path in paths:
+            remove(spark, path)
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from haulwatch.operators.tracks import FIX_PRECEDENCE, TRACKABLE
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
 from haulwatch.sources import schemas
-from haulwatch.sources.incremental import KeyedTable
+from haulwatch.sources.incremental import DatedTable, KeyedTable
 from haulwatch.sources.schemas import DAY_KEY, FIX_COLUMNS
 from haulwatch.streaming.base import StreamJob, timely_pings, without_copies
 from haulwatch.streaming.dedup import drop_repeats
@@ -35,7 +35,8 @@ class _UpsertingJob(StreamJob):
         super().__init__(spark, store_dir)
         self.index = index
         self.rules = rules
-        self.table = KeyedTable(spark, self.path(self.table_name), self.schema, self.keys)
+        kind = DatedTable if "date" in self.keys else KeyedTable
+        self.table = kind(spark, self.path(self.table_name), self.schema, self.keys)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         self.table.upsert(batch, number)
@@ -98,9 +99,9 @@ class ZoneTraffic(_UpsertingJob):
     table_name = "zone_traffic"
     schema = (
         "zone_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, n_pings bigint,"
-        " n_trucks bigint, n_standing bigint, mean_speed double"
+        " n_trucks bigint, n_standing bigint, mean_speed double, date date"
     )
-    keys = ["zone_id", "window_start"]
+    keys = ["zone_id", "window_start", "date"]
 
     def transform(self, pings: DataFrame) -> DataFrame:
         def windowed(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -123,9 +124,12 @@ class ZoneTraffic(_UpsertingJob):
                     mean_speed="avg(speed_kmh)",
                 )
             )
-            .drop("window")
+            .selectExpr("* EXCEPT (window)", "date(window_start) AS date")
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read().drop("date")
+
 
 class LastPosition(_UpsertingJob):
     """Keeps the last ping of each truck's track, with its zone. Pings may come in any order."""

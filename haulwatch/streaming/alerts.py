@@ -9,7 +9,7 @@ from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.reviews import clean_reviews
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.rules import DEFAULT_RULES, Rules
-from haulwatch.sources.incremental import BatchLog, KeyedTable, on_dates_of
+from haulwatch.sources.incremental import BatchLog, DatedLog, DatedTable, dates_of
 from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import cached
 from haulwatch.streaming.base import TIMELY, StreamJob
@@ -34,7 +34,7 @@ class RuleAlerts(StreamJob):
         super().__init__(spark, store_dir)
         self.index = index
         self.rules = rules
-        self.alerts = BatchLog(spark, self.path("alerts"), f"{_ALERT}, rule_score double")
+        self.alerts = DatedLog(spark, self.path("alerts"), f"{_ALERT}, rule_score double")
         self._first_hits = BatchLog(
             spark, self.path("first_hits"), f"{_ALERT}, came_in bigint, hit_no int"
         )
@@ -91,8 +91,8 @@ class AlertFollowups(StreamJob):
     ):
         super().__init__(spark, store_dir)
         self._alerting = RuleAlerts(spark, store_dir, index, rules)
-        self._reviews = BatchLog(spark, self.path("reviews"), _REVIEWS)
-        self.table = KeyedTable(spark, self.path("followups"), _FOLLOWUPS, _ALERT_KEY)
+        self._reviews = DatedLog(spark, self.path("reviews"), _REVIEWS)
+        self.table = DatedTable(spark, self.path("followups"), _FOLLOWUPS, _ALERT_KEY)
 
     def transform(self, pings: DataFrame, reviews: DataFrame) -> DataFrame:
         answers = clean_reviews(reviews).select(*DAY_KEY, "review_id", "verdict", "reviewed_at")
@@ -107,7 +107,8 @@ class AlertFollowups(StreamJob):
         logs = (self._alerting.alerts, self._reviews)
         alerted, reviewed = (log.read([number]).select(*DAY_KEY) for log in logs)
         touched = alerted.union(reviewed).distinct()
-        alerts, reviews = (on_dates_of(log.read(), touched) for log in logs)
+        dates = dates_of(touched)
+        alerts, reviews = (log.read_dates(dates) for log in logs)
         self.table.upsert(self._answer(alerts.join(touched, DAY_KEY, "left_semi"), reviews), number)
 
     def result(self) -> DataFrame:

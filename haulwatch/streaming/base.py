@@ -1,5 +1,6 @@
 """What all streaming jobs share: their folder, how they start, and which pings they trust."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,12 @@ from haulwatch.functions.clock import event_time, minutes
 from haulwatch.operators.enrich import with_finite_measures
 from haulwatch.sources.folders import child
 from haulwatch.sources.schemas import FIX_COLUMNS
+from haulwatch.sources.workspace import scratch_scope
 from haulwatch.streaming.dedup import drop_repeats
 from haulwatch.streaming.settings import query_settings
 
+log = logging.getLogger(__name__)
+
 # A ping is timely if it arrives within these bounds of its own time. Clocks may run ahead.
 MAX_EARLY_MINUTES = 15
 MAX_LATE_MINUTES = 6 * 60
@@ -22,14 +26,24 @@ TIMELY = f"""(truck_id IS NOT NULL AND received_at - ts
 # In a stream in order of arrival, no timely ping lags this far behind the latest one seen.
 DISORDER_MINUTES = MAX_EARLY_MINUTES + MAX_LATE_MINUTES + 1
 
+MAX_BATCH_BYTES = 64 << 30
+_REPORT_EVERY_SECONDS = 10
+
 
-def read_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet files that appear in a folder, at any depth, as a stream."""
-    return spark.readStream.schema(schema).parquet(str(path), recursiveFileLookup=True)
+def read_stream(
+    spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear in a folder, at any depth, as a stream.
+
+    A backlog is taken oldest files first, in micro-batches of about ``max_batch_bytes``.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    reader = spark.readStream.schema(schema).options(**limit)
+    return reader.parquet(str(path), recursiveFileLookup=True)
 
 
 def timely_pings(pings: DataFrame) -> DataFrame:
-    """A stream's timely pings, under a watermark on ``event_time`` that never drops one."""
+    """A stream's timely pings, under a watermark that drops none while they come in order."""
     timed = pings.where(TIMELY).withColumn("event_time", F.expr(event_time("ts")))
     return timed.withWatermark("event_time", f"{DISORDER_MINUTES} minutes")
 
@@ -81,10 +95,33 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(**trigger)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy)
         )
         with query_settings(self.spark, partitions):
             return writer.start()
 
+    def run(
+        self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> int:
+        """:meth:`start` the job and wait for its end. Returns how many rows came too late.
+
+        A job with a watermark can't count a file that turns up after much later ones. Each such
+        loss is logged. The rows are those of its state, each of which stands for one ping or more.
+        """
+        query = self.start(*streams, interval=interval, partitions=partitions)
+        dropped, ended = {}, False
+        while not ended:
+            ended = query.awaitTermination(_REPORT_EVERY_SECONDS)
+            for report in query.recentProgress:
+                n_rows = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+                if n_rows and report.batchId not in dropped:
+                    dropped[report.batchId] = n_rows
+                    log.warning("Batch %d dropped %d late rows", report.batchId, n_rows)
+        return sum(dropped.values())
+
     def path(self, name: str) -> str:
         return child(self.store_dir, name)
+
+    def _write_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, number)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.operators.enrich import enrich_pings
+from haulwatch.operators.enrich import enrich_pings, with_finite_measures
 from haulwatch.operators.ingest import parse_ping_messages
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.sources import schemas
-from haulwatch.sources.incremental import BatchLog, on_dates_of
+from haulwatch.sources.incremental import BatchLog, DatedLog, dates_of
 from haulwatch.sources.schemas import CLASSIFICATION_COLUMNS, FIX_COLUMNS
 from haulwatch.sources.workspace import cached
-from haulwatch.streaming.base import TIMELY, StreamJob, timely_pings, without_copies
+from haulwatch.streaming.base import TIMELY, StreamJob
 
 
 class FeedIngest(StreamJob):
@@ -23,49 +23,50 @@ class FeedIngest(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
         envelope = "message_id bigint, received_at timestamp_ntz, status string, date date"
-        self.pings = BatchLog(spark, self.path("pings"), f"{envelope}, {schemas.FIX}", ["date"])
-        self.dead_letters = BatchLog(
-            spark, self.path("dead_letters"), f"{envelope}, payload string", ["date"]
-        )
+        self.pings = DatedLog(spark, self.path("pings"), f"{envelope}, {schemas.FIX}")
+        self.dead_letters = DatedLog(spark, self.path("dead_letters"), f"{envelope}, payload string")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("date", F.to_date("received_at"))
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        taken = on_dates_of(self._messages(up_to=number - 1), batch)
-        fresh = batch.distinct().join(taken, "message_id", "left_anti")
+        dates, logs = dates_of(batch), (self.pings, self.dead_letters)
+        accepted, dead = (log.read_dates(dates, number - 1).select("message_id") for log in logs)
+        fresh = batch.distinct().join(accepted.union(dead), "message_id", "left_anti")
         with cached(parse_ping_messages(fresh)) as parsed:
             self.pings.write(parsed.where("status = 'accepted'").drop("payload"), number)
             self.dead_letters.write(parsed.where("status != 'accepted'").drop(*FIX_COLUMNS), number)
 
     def result(self) -> DataFrame:
-        return self._messages().select("message_id", "received_at", "status", *FIX_COLUMNS)
-
-    def _messages(self, up_to: int | None = None) -> DataFrame:
-        accepted, dead = (log.read(log.numbers(up_to)) for log in (self.pings, self.dead_letters))
-        return accepted.unionByName(dead, allowMissingColumns=True)
+        messages = self.pings.read().unionByName(self.dead_letters.read(), allowMissingColumns=True)
+        return messages.select("message_id", "received_at", "status", *FIX_COLUMNS)
 
 
 class PingEnrichment(StreamJob):
-    """Classifies distinct timely pings into a table by date, and sets the untimely ones aside."""
+    """Classifies distinct timely pings into a table by date, and sets the untimely ones aside.
+
+    Copies are looked up among the stored pings of the batch's own span of time. With no state and
+    no watermark, a file may turn up however late.
+    """
 
     def __init__(self, spark: SparkSession, store_dir: str, index: ZoneIndex):
         super().__init__(spark, store_dir)
         self.index = index
         enriched = f"{schemas.FIX}, {schemas.CLASSIFICATION}"
-        self.enriched = BatchLog(spark, self.path("enriched_pings"), enriched, ["date"])
+        self.enriched = DatedLog(spark, self.path("enriched_pings"), enriched)
         self.untimely = BatchLog(spark, self.path("untimely_pings"), schemas.PINGS)
 
     def transform(self, pings: DataFrame) -> DataFrame:
-        # Untimely pings pass beside the watermark, so that a wild clock cannot advance it.
-        timely = without_copies(timely_pings(pings)).drop("event_time")
-        return timely.unionByName(pings.where(f"NOT ({TIMELY})"))
+        return pings
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            timely = batch.where(TIMELY).select(*FIX_COLUMNS)
-            self.enriched.write(enrich_pings(timely, self.index), number)
-            self.untimely.write(batch.where(f"NOT ({TIMELY})"), number)
+        timely = with_finite_measures(batch.where(TIMELY).select(*FIX_COLUMNS))
+        span = "collect_set(date(ts))::array<string>", "string(min(ts))", "string(max(ts))"
+        dates, *bounds = timely.selectExpr(*span).first()
+        in_span = F.col("ts").between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds))
+        stored = self.enriched.read_dates(dates, number - 1).where(in_span).select(*FIX_COLUMNS)
+        self.enriched.write(enrich_pings(timely.distinct().subtract(stored), self.index), number)
+        self.untimely.write(batch.where(f"NOT ({TIMELY})"), number)
 
     def result(self) -> DataFrame:
         return self.enriched.read().select(*FIX_COLUMNS, *CLASSIFICATION_COLUMNS)

@@ -31,7 +31,8 @@ class Recording:
         waiting, inbox = child(folder, "waiting"), child(folder, "inbox")
         self._write_deliveries(waiting, n_batches)
         mark(spark, inbox, "_OPEN")
-        stream = read_stream(spark, inbox, self.rows.schema)
+        # The files of one delivery are in no order, so they must stay in one micro-batch.
+        stream = read_stream(spark, inbox, self.rows.schema, max_batch_bytes=None)
         for number in range(n_batches):
             for delivery in find(spark, waiting, f"delivery={number}"):
                 move_into(spark, delivery, inbox)

@@ -10,10 +10,11 @@ from haulwatch.functions.geo import METRES_PER_DEGREE
 from haulwatch.operators import similarity
 from haulwatch.operators.shared_ids import split_shared_tracks
 from haulwatch.operators.sizing import SLICE_ROWS
+from haulwatch.operators.trajectories import path_points, simplify_paths
 from haulwatch.plans import episodes, learning, maps, reports
 from haulwatch.plans.fleet import Fleet
 from haulwatch.plans.registry import statements
-from tests.support import rows, run_sql, settings
+from tests.support import at, frame, rows, run_sql, seconds, settings
 
 DAY = ["truck_id", "date"]
 
@@ -92,11 +93,29 @@ def test_simplified_paths_keep_their_shape_with_few_points(spark, folder):
         assert (corners[0], corners[-1]) == (0, len(path) - 1)
         assert max(chord_error(plane[a : b + 1]) for a, b in zip(corners, corners[1:])) <= 50
         least += fewest_points(plane)
-    assert len(kept) <= 1.5 * least
+    assert len(kept) == least
+
+
+def test_long_and_zigzag_paths_keep_only_the_points_that_they_need(spark):
+    def path(name, plane):
+        lats, lons = plane.imag / METRES_PER_DEGREE, plane.real / HexGrid().metres_per_lon_degree
+        return [(name, at("00:00") + seconds(n), *at_n) for n, at_n in enumerate(zip(lats, lons))]
+
+    steps = np.arange(10_001)
+    zigzag = 100 * steps[:204] + 30j * np.array([9, 0, *[1, -1] * 100, 0, 9])
+    # The second bend lies on a seam, and the first is too slight to need a point by itself.
+    bent = steps + 1j * np.interp(steps, [0, 1000, 2000, 6000, 10_000], [0, 45, 0, 0, 4000])
+    pings = path("parked", 9j * (steps % 3)) + path("zigzag", zigzag) + path("bent", bent)
+    kept = simplify_paths(path_points(frame(spark, pings, "gps_pings")))
+    assert rows(kept.groupBy("truck_id").agg(*named(kept="sort_array(collect_list(point_no))"))) == [
+        ("bent", [0, 6000, 10_000]),
+        ("parked", [0, 10_000]),
+        ("zigzag", [0, 1, 202, 203]),
+    ]
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "awkward"], indirect=True)
-def test_similar_days_are_nearly_the_best(spark, folder):
+def test_similar_days_are_the_best(spark, folder):
     fleet = Fleet(spark, folder)
     cells = similarity.footprint_cells(fleet.tracks).join(fleet.decisions, DAY)
     days = cells.groupBy(*DAY, "is_anomaly").agg(*named(footprint="collect_set(cell)")).collect()
@@ -106,15 +125,23 @@ def test_similar_days_are_nearly_the_best(spark, folder):
     for match in learning.similar_truck_days(spark, folder).orderBy("match_no").collect():
         matches[match.truck_id, match.date].append(match)
 
-    good = []
     for day, cells in flagged.items():
         jaccard = {key: len(cells & other) / len(cells | other) for key, other in normal.items()}
         best = sorted((value for value in jaccard.values() if value >= 0.5), reverse=True)[:3]
         found = [jaccard.pop((m.match_truck_id, m.match_date)) for m in matches[day]]
         assert [m.match_no for m in matches[day]] == [1, 2, 3][: len(best)]
-        assert [m.similarity for m in matches[day]] == found == sorted(found, reverse=True)
-        good += [value >= best[-1] - 0.05 for value in found]
-    assert np.mean(good) >= 0.97
+        assert [m.similarity for m in matches[day]] == found == best
+
+
+def test_the_best_match_is_found_among_thousands_of_decoys(spark):
+    # All days share 30 places. Day 1 has one more than the flagged day 0, and the others two.
+    own = "CASE id WHEN 0 THEN array() WHEN 1 THEN array(30) ELSE array(31, 40 + id) END"
+    days = spark.range(3000).selectExpr("id", "string(id) AS truck_id", "DATE '2025-03-17' AS date")
+    tracks = days.selectExpr("*", f"explode(concat(sequence(0L, 29), {own})) AS n").select(
+        "truck_id", *named(ts="date::timestamp_ntz", latitude="n div 60 / 5", longitude="n % 60 / 5")
+    )
+    found = similarity.similar_normal_days(tracks, days.selectExpr("*", "id = 0 AS is_anomaly"))
+    assert rows(found.select("match_no", "match_truck_id")) == [(1, "1"), (2, "10"), (3, "100")]
 
 
 def test_no_transit_can_shorten_a_depot_route(spark, folder):
@@ -133,13 +160,13 @@ def test_no_transit_can_shorten_a_depot_route(spark, folder):
             assert best.get((depot, end), np.inf) <= best.get((depot, start), np.inf) + step + 1e-9
 
 
-@pytest.mark.parametrize("slice_rows", [500_000, 1000])
-def test_known_trucks_put_under_one_id_are_told_apart(spark, data_dir, slice_rows):
+def test_known_trucks_put_under_one_id_are_told_apart_at_any_slice_size(spark, data_dir):
     pings = Fleet(spark, data_dir / "sf0.01").tracks.where("truck_id RLIKE '^TRK-00000.$'")
     disguised = pings.selectExpr("'shared' AS truck_id", "* EXCEPT (truck_id, n_copies)")
     truth = pings.selectExpr("truck_id AS sender", "ts", "latitude", "longitude")
-    with settings(spark, {SLICE_ROWS: slice_rows}):
-        split = split_shared_tracks(disguised)
+    split = split_shared_tracks(disguised)
+    with settings(spark, {SLICE_ROWS: 125}):
+        assert rows(split_shared_tracks(disguised)) == rows(split)
     split = split.join(truth, ["ts", "latitude", "longitude"]).toPandas()
     assert len(split) == pings.count()
 
@@ -171,6 +198,25 @@ def test_a_crowd_that_reports_in_step_keeps_every_fix(spark):
     assert rows(vehicles.groupBy("count").agg(*named(n_vehicles="count(*)"))) == [(12, 600)]
 
 
+def test_sixty_thousand_staggered_vehicles_get_one_id_each(spark):
+    # Every other vehicle drives north at 60 km/h, which takes many of them across tile borders.
+    sender, beat, drives = "(id div 4)", "(id % 4)", "(id div 4 % 2)"
+    wait = f"{sender} * 7919 % 50000 + {beat} * (300 - 180 * {drives})"
+    pings = spark.range(60_000 * 4).select(
+        *named(
+            truck_id="'shared'",
+            ts=f"TIMESTAMP_NTZ '2025-03-17 06:00' + ({wait}) * INTERVAL 1 SECOND",
+            latitude=f"{sender} div 300 / 2.5D + {drives} * {beat} * 2000 / {METRES_PER_DEGREE}D",
+            longitude=f"{sender} % 300 / 2",
+            speed_kmh=f"60D * {drives}",
+            received_at="ts",
+        )
+    )
+    vehicles = split_shared_tracks(pings).groupBy("vehicle_id")
+    shapes = vehicles.agg(*named(n_fixes="count(*)", width="max(longitude) - min(longitude)"))
+    assert rows(shapes.groupBy("n_fixes", "width").count()) == [(4, 0.0, 60_000)]
+
+
 def test_ordinary_trucks_are_not_split(spark, data_dir):
     split = learning.shared_id_track_split(spark, data_dir / "sf0.01").toPandas()
     assert set(split.truck_id[split.shared]) == {"TRK-UNSET"}

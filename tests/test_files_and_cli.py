@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulwatch.cli import main
+from haulwatch.operators import layers
 from haulwatch.plans.registry import plans
 from haulwatch.sources import schemas
 from haulwatch.sources.datasets import DECISIONS, PINGS
@@ -85,6 +86,22 @@ def test_run_reports_and_leaves_readable_output(cli, data, out):
     assert (out / "notes.txt").exists()
 
 
+def test_usual_spellings_of_time_are_read_and_others_counted(cli, data, out):
+    times = ["2025-03-17T08:00:00Z", "2025-03-17T08:01:00+02:00", "2025/03/17 08:02:00"]
+    times += ["2025-03-17T08:03:00.250000-0500", "2025-02-30 08:00:00", "no clock", "2025", ""]
+    lines = [f'"two\nlines",{time},B,48.9,2.5,{"fast" if not time else 20}' for time in times]
+    (data / "pings.csv").write_text("\n".join([PING_LINES.split()[0], *lines]))
+    report = json.loads(cli("run", data, out, "--multiline"))
+    assert [report[n] for n in ("n_high", "n_unreadable_times", "n_unreadable_numbers")] == [1, 3, 1]
+    read = [row["timestamp"][11:] for row in csv_rows(out / "enriched_pings.csv")]
+    assert read == ["08:00:00", "08:01:00", "08:02:00", "08:03:00.25", "", "", "", ""]
+
+
+def test_zones_far_from_the_origin_draw_a_warning(cli, data, out, caplog):
+    cli("detect", data / "pings.csv", data / "catalog.json", out, "--origin-lat", 0)
+    assert "--origin-lat 48." in caplog.text
+
+
 def test_detect_then_evaluate_and_look_up_pings(cli, data, out):
     stored = ["--format", "parquet"]
     run = json.loads(cli("detect", data / "pings.csv", data / "catalog.json", out, *stored))
@@ -98,6 +115,7 @@ def test_detect_then_evaluate_and_look_up_pings(cli, data, out):
     ("name", "text", "complaint"),
     [
         ("pings.csv", "truck_id,timestamp,latitude,longitude\n", "speed_kmh"),
+        ("pings.csv", PING_LINES.replace("2025-03-17", "17.3.25"), "no readable timestamp"),
         ("labels.csv", "truck_id,day,is_anomaly,anomaly_type\n", "date"),
         ("catalog.json", '{"authorized_locations": []}', "restricted_zones"),
         ("catalog.json", '{"authorized_locations": [', "unreadable"),
@@ -134,6 +152,20 @@ def test_maps_are_geojson_with_longitude_first(cli, data, out):
     [centre] = json_lines(drilldown / "centre.geojsonl")
     assert centre["geometry"]["coordinates"] == pytest.approx([2.5, 48.9003])
 
+    assert start["properties"]["radius_px"] == 4
+    zones = [feature["properties"] for feature in json_lines(overview / "zones.geojsonl")]
+    styles = {(z["shape"], z.get("fill_opacity"), z.get("outline_weight")) for z in zones}
+    assert styles == {("marker", None, None), ("circle", 0.25, 2)}
+    [wide], [close] = (json_lines(folder / "manifest.json") for folder in (overview, drilldown))
+    assert (wide["center_lat"], wide["center_lon"], wide["zoom"]) == (48.8566, 2.3522, 10)
+    assert (close["center_lon"], close["zoom"]) == (2.5, 12)
+    assert [one["layer"] for one in wide["layers"] if not one["visible"]] == ["normal"]
+
+
+def test_days_without_a_decision_can_be_drawn_as_normal(fleet):
+    observed = layers.with_undecided_days(fleet.decisions.limit(0), fleet.enriched)
+    assert rows(layers.overview_days(observed, 2).select("layer")) == [("normal",)] * 2
+
 
 def test_no_drilldown_is_written_without_a_high_day(cli, data, out):
     cli("run", data, out, "--min-restricted-pings", 99)

@@ -9,8 +9,10 @@ from haulwatch.jobs import catalogs, loading
 from haulwatch.jobs.nightly import NightlyDetection
 from haulwatch.jobs.reviews import AlertStore
 from haulwatch.jobs.uploads import DecisionStore, TrackStore
-from haulwatch.sources.incremental import KeyedTable
-from tests.support import Stopped, assert_same, frame, rows, snapshot, stopping_at
+from haulwatch.operators.zones import ZoneIndex
+from haulwatch.sources.incremental import DatedTable, KeyedTable
+from tests.awkward_fleet import DEPOT, PARK
+from tests.support import Stopped, assert_same, at, frame, rows, snapshot, stopping_at
 
 
 def test_a_keyed_table_keeps_the_latest_row_through_compactions(spark, tmp_path):
@@ -36,6 +38,75 @@ def test_an_unfinished_batch_is_ignored_and_then_replaced(spark, tmp_path):
     assert rows(table.read()) == [(1, 1), (3, 3)]
 
 
+DATED = "date date, k int, v int"
+MONDAY, TUESDAY = datetime.date(2025, 3, 17), datetime.date(2025, 3, 18)
+
+
+def test_merges_into_one_date_never_write_another(spark, tmp_path):
+    table = DatedTable(spark, tmp_path, DATED, ["date", "k"])
+    table.upsert(frame(spark, [(MONDAY, 0, 0), (MONDAY, 9, 0), (TUESDAY, 0, 0)], DATED))
+    for version in range(1, 26):
+        table.upsert(frame(spark, [(MONDAY, version % 2, version)], DATED))
+    assert rows(table.read()) == [(MONDAY, 0, 24), (MONDAY, 1, 25), (MONDAY, 9, 0), (TUESDAY, 0, 0)]
+    assert [path.parent.name for path in tmp_path.glob(f"batch=*/date={TUESDAY}")] == ["batch=0"]
+    assert len(table.read(dates=[str(MONDAY)]).inputFiles()) == 6
+
+
+def test_an_unfinished_batch_leaves_no_trace_on_its_dates(spark, tmp_path):
+    table = DatedTable(spark, tmp_path, DATED, ["date", "k"])
+    table.upsert(frame(spark, [(MONDAY, 1, 1)], DATED))
+    (tmp_path / "batch=0" / "_SUCCESS").unlink()
+    assert rows(table.read()) == []
+    table.upsert(frame(spark, [(TUESDAY, 2, 2)], DATED))
+    assert rows(table.read()) == [(TUESDAY, 2, 2)]
+
+
+def test_a_zone_renamed_between_nights_counts_once(spark, fleet, tmp_path):
+    arrivals = [("T", at("08:00"), *DEPOT, 0.0, at(f"{day} 08:00")) for day in (MONDAY, TUESDAY)]
+    pings, job = frame(spark, arrivals, "gps_pings"), NightlyDetection(spark, tmp_path)
+    assert job.run(pings, fleet.index, MONDAY) == [MONDAY]
+    renamed = fleet.places.selectExpr("* EXCEPT (zone_name)", "'new name' AS zone_name")
+    job.run(pings, ZoneIndex.build(renamed), TUESDAY)
+    measures = job.decisions().select("n_pings", "unique_cells_visited", "unique_zones_visited")
+    assert rows(measures) == [(2, 1, 1)]
+
+
+def test_a_reverted_upload_clears_the_decision_again(spark, fleet, tmp_path):
+    times = [f"{day} 08:0{minute}:00" for day in (MONDAY, TUESDAY) for minute in range(3)]
+    tracks, store = TrackStore(spark, tmp_path), DecisionStore(spark, tmp_path, fleet.index)
+    tracks.start(frame(spark, [("T", at(time), *DEPOT, 9.0) for time in times], "gps_pings"))
+    store.start(tracks.read())
+
+    def upload(first_id, times, place):
+        lines = [f"T,{time},{place[0]},{place[1]},9" for time in times]
+        numbered = [(n, "dump", n, line) for n, line in enumerate(lines, first_id)]
+        tracks.merge_uploads(frame(spark, numbered, "upload_lines"))
+        return rows(store.rescore(tracks).select("date", "flag_change"))
+
+    assert upload(0, times, PARK) == [(MONDAY, "raised"), (TUESDAY, "raised")]
+    assert upload(10, times[:3], DEPOT) == [(TUESDAY, "raised")]
+    stored = store.decisions.read().select("date", "severity", "restricted_ping_count")
+    assert rows(stored) == [(MONDAY, "none", 0), (TUESDAY, "high", 3)]
+    assert rows(store.decisions.log.read([2]).select("date")) == [(MONDAY,)]
+
+
+def test_an_alert_that_is_no_longer_flagged_stays_only_if_reviewed(spark, tmp_path):
+    def decided(is_anomaly, severity, trucks):
+        schema = "truck_id string, date date, is_anomaly boolean, severity string"
+        days = frame(spark, [(truck, MONDAY, is_anomaly, severity) for truck in trucks], schema)
+        return days.selectExpr("*", "severity AS primary_reason")
+
+    store, first = AlertStore(spark, tmp_path), decided(True, "high", "ABC")
+    store.raise_alerts(first)
+    review = (1, "B", MONDAY, "unclear", "desk", at("20:00"))
+    store.merge_reviews(frame(spark, [review], "alert_reviews"), first)
+    store.raise_alerts(decided(False, "low", "ABD"))
+    assert rows(store.alerts.read().select("truck_id", "is_anomaly", "severity", "review_status")) == [
+        ("B", False, "low", "unclear"),
+        ("C", True, "high", "pending"),
+    ]
+
+
 def test_nightly_runs_survive_a_stop_and_fold_in_late_pings(spark, fleet, expected, tmp_path):
     job = NightlyDetection(spark, tmp_path)
     assert len(job.run(fleet.pings, fleet.index, datetime.date(2025, 3, 21))) == 2
@@ -45,13 +116,13 @@ def test_nightly_runs_survive_a_stop_and_fold_in_late_pings(spark, fleet, expect
         job.run(fleet.pings, fleet.index, datetime.date(2025, 3, 24))
     assert rows(job.decisions()) == after_first_run
 
-    job.run(fleet.pings, fleet.index)
+    job.run(fleet.pings, fleet.index, datetime.date.max)
     wanted = expected("nightly_detection")
     assert_same(job.decisions().select(*wanted.column_names), wanted)
     assert_same(job.baseline(), expected("fleet_baseline"))
 
     stored = snapshot(tmp_path)
-    assert job.run(fleet.pings, fleet.index) == []
+    assert job.run(fleet.pings, fleet.index, datetime.date.max) == []
     assert snapshot(tmp_path) == stored
 
 
@@ -68,9 +139,9 @@ def test_uploads_may_come_in_batches_and_again(spark, fleet, expected, tmp_path)
     assert_same(tracks.read().drop("date"), expected("merge_ping_uploads"))
     assert started.items() <= snapshot(tmp_path).items()
 
-    changed = decisions.rescore(tracks.read())
+    changed = decisions.rescore(tracks)
     rescored = decisions.decisions.read()
-    assert_same(decisions.rescore(tracks.read()), expected("rescore_after_uploads"))
+    assert_same(decisions.rescore(tracks), expected("rescore_after_uploads"))
     assert_same(decisions.decisions.read(), rescored)
     assert_same(
         rescored.join(changed, ["truck_id", "date"], "left_anti"),

@@ -2,14 +2,17 @@
 
 import datetime
 import re
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
 from haulwatch.jobs.loading import store_enriched_pings
 from haulwatch.operators.layers import truck_day_pings
+from haulwatch.operators.sizing import SLICE_ROWS
 from haulwatch.plans.registry import plans
-from haulwatch.sources.workspace import CHECKPOINT_SETTING, materialize, scratch_folder
+from haulwatch.sources.workspace import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
 from tests.support import settings
 
 
@@ -68,7 +71,33 @@ def test_scans_read_only_what_they_need(spark, awkward_dir, explain):
 def test_a_day_lookup_is_pushed_into_the_scan(fleet, explain, tmp_path):
     stored = store_enriched_pings(fleet.pings, fleet.index, tmp_path)
     plan = explain(truck_day_pings(stored, "TRK-1", datetime.date(2025, 3, 20)))
-    assert "EqualTo(truck_id,TRK-1)" in plan and "EqualTo(date,2025-03-20)" in plan
+    assert "EqualTo(truck_id,TRK-1)" in plan and re.search(r"PartitionFilters: \[[^]]*2025-03-20", plan)
+
+
+@pytest.mark.parametrize(("name", "scans"), [("ping_legs", 2), ("off_hours_trips", 1)])
+def test_large_tracks_are_sliced_and_sorted_once(
+    spark, awkward_dir, explain, as_if_huge, name, scans
+):
+    plan = explain(plans()[name](spark, awkward_dir))
+    assert plan.count("gps_pings.parquet") == scans and "busy-periods" in plan
+    assert len(re.findall(r"Sort \[slice_no#", plan)) == 1
+
+
+def test_ordinary_paths_are_numbered_without_a_copy(spark, data_dir, explain):
+    with settings(spark, {SLICE_ROWS: 10_000}):
+        plan = explain(plans()["trajectories"](spark, data_dir / "sf0.01"))
+    assert plan.count("FileScan") == plan.count("gps_pings.parquet") == plan.count("Exchange") == 1
+
+
+def test_loops_and_scopes_free_their_tables(spark):
+    def exists(files):
+        return all(Path(urlparse(file).path).exists() for file in files)
+
+    with scratch_scope(spark):
+        first = materialize(spark.range(3), "numbers")
+        second = materialize(first, "numbers", replacing=first)
+        assert exists(second.inputFiles()) and not exists(first.inputFiles())
+    assert not exists(second.inputFiles())
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -97,10 +97,23 @@ def test_a_wild_clock_is_set_aside_and_costs_no_timely_ping(spark, fleet, delive
     assert rows(job.untimely.read().select("truck_id")) == [("too late",), ("wild",)]
 
 
-def test_a_running_job_forgets_pings_that_can_no_longer_be_resent(spark, fleet, tmp_path):
+def test_a_file_that_turns_up_late_is_stored_or_else_reported(spark, fleet, tmp_path, caplog):
+    inbox, first = str(tmp_path / "inbox"), ping("T", "08:00", YARD)
+    storing = ingest.PingEnrichment(spark, tmp_path / "pings", fleet.index)
+    counting = aggregates.LiveDetection(spark, tmp_path / "decisions", fleet.index)
+    dropped = []
+    for file in ([first, ping("T", "2025-03-20 08:00", YARD)], [], [first, ping("T", "09:00", YARD)]):
+        frame(spark, file, "gps_pings").write.mode("append").parquet(inbox)
+        stream = read_stream(spark, inbox, schemas.PINGS)
+        dropped.append([job.run(stream, partitions=1) > 0 for job in (storing, counting)])
+    assert storing.result().count() == 3
+    assert dropped == [[False, False], [False, False], [False, True]] and "late" in caplog.text
+
+
+def test_a_running_job_forgets_days_that_can_get_no_more_pings(spark, fleet, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = ingest.PingEnrichment(spark, tmp_path / "store", fleet.index)
+    job = aggregates.LiveDetection(spark, tmp_path / "store", fleet.index)
     settings_before = spark.conf.getAll
     query = job.start(read_stream(spark, inbox, schemas.PINGS), interval="1 second", partitions=2)
     try:
