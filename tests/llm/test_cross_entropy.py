@@ -59,7 +59,7 @@ def test_an_empty_corpus_or_target(spark, docs, target):
 
 
 def test_held_out_junk_scores_worse_than_good_text(spark, data_dir):
-    labels = queries.read(spark, data_dir / "sf0.01", "labels").where(queries.is_held_out())
-    scored = queries.quality_likeness(spark, data_dir / "sf0.01").join(labels, "doc_id").collect()
+    labels = queries.read(spark, data_dir / "sf0.1", "labels").where(queries.is_held_out())
+    scored = queries.quality_likeness(spark, data_dir / "sf0.1").join(labels, "doc_id").collect()
     good, junk = ([row.score for row in scored if row.quality == q] for q in (1, 0))
     assert sum(a < b for a in good for b in junk) / len(good) / len(junk) > 0.8
