@@ -35,7 +35,7 @@ def rescore_after_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     tracks.start(fleet.tracks)
     decisions.start(tracks.read())
     tracks.merge_uploads(fleet.table("upload_lines"))
-    return decisions.rescore(tracks.read())
+    return decisions.rescore(tracks)
 
 
 def export_fleet_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
