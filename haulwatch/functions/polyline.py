@@ -74,7 +74,8 @@ def fewest_vertices(vertices: np.ndarray, bounds: np.ndarray, tolerance: float)
     chords = np.intersect1d(ends * n + starts, back_ends * n + back_starts, assume_unique=True)
 
     starts, hops, previous = chords % n, np.zeros(n, int), np.full(n, -1)
-    for end, (first, last) in enumerate(pairwise(chords.searchsorted(np.arange(n + 1) * n).tolist())):
+    by_end = chords.searchsorted(np.arange(n + 1) * n).tolist()
+    for end, (first, last) in enumerate(pairwise(by_end)):
         if last > first:
             best = previous[end] = starts[first + hops[starts[first:last]].argmin()]
             hops[end] = hops[best] + 1

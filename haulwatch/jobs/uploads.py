@@ -63,14 +63,15 @@ class TrackStore:
             *named(stored_line="line_id", stored=_FIX, live=f"if(line_id IS NULL, {_FIX}, live)"),
         )
         is_newer = "stored_line IS NULL OR line_id > stored_line"
-        newer = materialize(winners.join(stored, _PING_KEY, "left").where(is_newer), "newer", winners)
+        beside_stored = winners.join(stored, _PING_KEY, "left")
+        newer = materialize(beside_stored.where(is_newer), "newer", replacing=winners)
         number = self.table.log.next_number()
         changed = newer.where(f"NOT stored <=> {_FIX}").select(*DAY_KEY).distinct()
         self.changed_days.write(changed, number)
         self.table.upsert(newer.drop("stored_line", "stored"), number)
 
     def read(self, dates: list[str] | None = None) -> DataFrame:
-        """Every stored ping, or each on the given dates, with the ``outcome`` of the uploads for it.
+        """The stored pings of all or some dates, with the ``outcome`` of the uploads for each.
 
         That is ``inserted``, ``updated``, ``confirmed`` or ``untouched``, as seen from the live
         tracks.

@@ -99,8 +99,9 @@ class DatedLog(BatchLog):
         for number in sorted(n for n in dates_by_number if up_to is None or n <= up_to):
             # An entry may stem from an attempt that was stopped, and then replaced.
             present = {path.split("/")[-1] for path in find(self.spark, self.folder(number), "*")}
-            for partition in dates_by_number[number] & present if "_SUCCESS" in present else ():
-                folders[partition.removeprefix("date=")].append(child(self.folder(number), partition))
+            if "_SUCCESS" in present:
+                for name in dates_by_number[number] & present:
+                    folders[name.removeprefix("date=")].append(child(self.folder(number), name))
         return folders
 
     def read_dates(self, dates: Sequence[str], up_to: int | None = None) -> DataFrame:

@@ -24,7 +24,9 @@ class FeedIngest(StreamJob):
         super().__init__(spark, store_dir)
         envelope = "message_id bigint, received_at timestamp_ntz, status string, date date"
         self.pings = DatedLog(spark, self.path("pings"), f"{envelope}, {schemas.FIX}")
-        self.dead_letters = DatedLog(spark, self.path("dead_letters"), f"{envelope}, payload string")
+        self.dead_letters = DatedLog(
+            spark, self.path("dead_letters"), f"{envelope}, payload string"
+        )
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("date", F.to_date("received_at"))

@@ -107,7 +107,8 @@ def test_long_and_zigzag_paths_keep_only_the_points_that_they_need(spark):
     bent = steps + 1j * np.interp(steps, [0, 1000, 2000, 6000, 10_000], [0, 45, 0, 0, 4000])
     pings = path("parked", 9j * (steps % 3)) + path("zigzag", zigzag) + path("bent", bent)
     kept = simplify_paths(path_points(frame(spark, pings, "gps_pings")))
-    assert rows(kept.groupBy("truck_id").agg(*named(kept="sort_array(collect_list(point_no))"))) == [
+    by_path = kept.groupBy("truck_id").agg(*named(kept="sort_array(collect_list(point_no))"))
+    assert rows(by_path) == [
         ("bent", [0, 6000, 10_000]),
         ("parked", [0, 10_000]),
         ("zigzag", [0, 1, 202, 203]),
@@ -138,7 +139,8 @@ def test_the_best_match_is_found_among_thousands_of_decoys(spark):
     own = "CASE id WHEN 0 THEN array() WHEN 1 THEN array(30) ELSE array(31, 40 + id) END"
     days = spark.range(3000).selectExpr("id", "string(id) AS truck_id", "DATE '2025-03-17' AS date")
     tracks = days.selectExpr("*", f"explode(concat(sequence(0L, 29), {own})) AS n").select(
-        "truck_id", *named(ts="date::timestamp_ntz", latitude="n div 60 / 5", longitude="n % 60 / 5")
+        "truck_id",
+        *named(ts="date::timestamp_ntz", latitude="n div 60 / 5", longitude="n % 60 / 5"),
     )
     found = similarity.similar_normal_days(tracks, days.selectExpr("*", "id = 0 AS is_anomaly"))
     assert rows(found.select("match_no", "match_truck_id")) == [(1, "1"), (2, "10"), (3, "100")]

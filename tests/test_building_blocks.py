@@ -76,7 +76,8 @@ def test_a_flood_at_one_instant_is_numbered_by_many_tasks(spark, latitude):
     pings = spark.range(8000, numPartitions=8).select(
         *named(truck_id="'hot'", ts="TIMESTAMP_NTZ '2025-03-17'", latitude=latitude, longitude="2D")
     )
-    with settings(spark, {SLICE_ROWS: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    small_tasks = {SLICE_ROWS: 1000, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, small_tasks):
         points = path_points(pings)
     numbered = points.select("point_no", F.spark_partition_id().alias("task")).toPandas()
     assert sorted(numbered.point_no) == list(range(8000))

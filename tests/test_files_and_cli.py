@@ -92,7 +92,8 @@ def test_usual_spellings_of_time_are_read_and_others_counted(cli, data, out):
     lines = [f'"two\nlines",{time},B,48.9,2.5,{"fast" if not time else 20}' for time in times]
     (data / "pings.csv").write_text("\n".join([PING_LINES.split()[0], *lines]))
     report = json.loads(cli("run", data, out, "--multiline"))
-    assert [report[n] for n in ("n_high", "n_unreadable_times", "n_unreadable_numbers")] == [1, 3, 1]
+    assert report["n_high"] == 1
+    assert (report["n_unreadable_times"], report["n_unreadable_numbers"]) == (3, 1)
     read = [row["timestamp"][11:] for row in csv_rows(out / "enriched_pings.csv")]
     assert read == ["08:00:00", "08:01:00", "08:02:00", "08:03:00.25", "", "", "", ""]
 

@@ -101,7 +101,8 @@ def test_an_alert_that_is_no_longer_flagged_stays_only_if_reviewed(spark, tmp_pa
     review = (1, "B", MONDAY, "unclear", "desk", at("20:00"))
     store.merge_reviews(frame(spark, [review], "alert_reviews"), first)
     store.raise_alerts(decided(False, "low", "ABD"))
-    assert rows(store.alerts.read().select("truck_id", "is_anomaly", "severity", "review_status")) == [
+    alerts = store.alerts.read()
+    assert rows(alerts.select("truck_id", "is_anomaly", "severity", "review_status")) == [
         ("B", False, "low", "unclear"),
         ("C", True, "high", "pending"),
     ]

@@ -12,7 +12,12 @@ from haulwatch.jobs.loading import store_enriched_pings
 from haulwatch.operators.layers import truck_day_pings
 from haulwatch.operators.sizing import SLICE_ROWS
 from haulwatch.plans.registry import plans
-from haulwatch.sources.workspace import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from haulwatch.sources.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.support import settings
 
 
@@ -71,7 +76,8 @@ def test_scans_read_only_what_they_need(spark, awkward_dir, explain):
 def test_a_day_lookup_is_pushed_into_the_scan(fleet, explain, tmp_path):
     stored = store_enriched_pings(fleet.pings, fleet.index, tmp_path)
     plan = explain(truck_day_pings(stored, "TRK-1", datetime.date(2025, 3, 20)))
-    assert "EqualTo(truck_id,TRK-1)" in plan and re.search(r"PartitionFilters: \[[^]]*2025-03-20", plan)
+    assert "EqualTo(truck_id,TRK-1)" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*2025-03-20", plan)
 
 
 @pytest.mark.parametrize(("name", "scans"), [("ping_legs", 2), ("off_hours_trips", 1)])

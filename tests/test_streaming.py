@@ -102,7 +102,8 @@ def test_a_file_that_turns_up_late_is_stored_or_else_reported(spark, fleet, tmp_
     storing = ingest.PingEnrichment(spark, tmp_path / "pings", fleet.index)
     counting = aggregates.LiveDetection(spark, tmp_path / "decisions", fleet.index)
     dropped = []
-    for file in ([first, ping("T", "2025-03-20 08:00", YARD)], [], [first, ping("T", "09:00", YARD)]):
+    much_later, overdue = ping("T", "2025-03-20 08:00", YARD), ping("T", "09:00", YARD)
+    for file in ([first, much_later], [], [first, overdue]):
         frame(spark, file, "gps_pings").write.mode("append").parquet(inbox)
         stream = read_stream(spark, inbox, schemas.PINGS)
         dropped.append([job.run(stream, partitions=1) > 0 for job in (storing, counting)])
