@@ -199,8 +199,9 @@ def _join_spaced_letters(words: Words) -> Words:
     """Make one token, spaces included, of each run of single characters."""
     is_single = pc.utf8_length(pc.utf8_rtrim(words.vocabulary, _CLOSERS)).to_numpy() <= 1
     singles = np.flatnonzero(is_single[words.codes])
+    texts = words.offsets.searchsorted(singles, "right")
     # This number stays the same as long as the singles are adjacent and in one text.
-    _, bounds = runs(singles - np.arange(len(singles)) + words.offsets.searchsorted(singles, "right"))
+    _, bounds = runs(singles - np.arange(len(singles)) + texts)
     is_long = np.diff(bounds) >= _MIN_SPACED
     starts, lengths = singles[bounds[:-1]][is_long], np.diff(bounds)[is_long]
     letters = words.vocabulary.take(words.codes[ranges(starts, lengths)])

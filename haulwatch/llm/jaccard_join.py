@@ -59,14 +59,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`jaccard_classes`: one with the least ``doc_id``."""
     leads, key = spare_name("leads", docs), spare_name("key", docs)
-    marked = with_looked_up(
-        docs,
-        _fingerprint(),
-        _linked_texts(docs, forest, chunk_size),
-        lambda found: {
-            leads: F.when(found.isNotNull(), found.leads & found.class_id.eqNullSafe(F.col("doc_id")))
-        },
-    )
+
+    def mark_leaders(found: Column) -> dict[str, Column]:
+        has_least_id = found.class_id.eqNullSafe(F.col("doc_id"))
+        return {leads: F.when(found.isNotNull(), found.leads & has_least_id)}
+
+    linked = _linked_texts(docs, forest, chunk_size)
+    marked = with_looked_up(docs, _fingerprint(), linked, mark_leaders)
     leaders = marked.where(F.col(leads)).withColumn(key, _fingerprint()).dropDuplicates([key])
     return marked.where(F.col(leads).isNull()).union(leaders.drop(key)).drop(leads)
 
@@ -76,7 +75,7 @@ def _fingerprint() -> Column:
 
 
 def _linked_texts(docs: DataFrame, forest: MinHashForest, chunk_size: int) -> DataFrame:
-    """For each text with links: its ``key``, ``class_id``, ``n_links``, and whether it ``leads``."""
+    """Each linked text's ``key``, ``class_id`` and ``n_links``, and whether it ``leads``."""
     texts = materialize(_distinct_texts(docs, forest), "texts")
     findings = _climb(docs, texts, forest, chunk_size)
     components = connected_components(findings.selectExpr("text_no AS a", "root AS b"))
@@ -164,7 +163,9 @@ def _place(texts: DataFrame, forest: MinHashForest, prefix: int) -> DataFrame:
         lookup_join(entries.drop("met"), open_nodes, ["node"])
         .groupBy("text_no", "key", "copies", "load")
         .agg(
-            *named(home="min(first)", met="max(struct(crowd, node)).node", nodes="collect_list(node)")
+            *named(
+                home="min(first)", met="max(struct(crowd, node)).node", nodes="collect_list(node)"
+            )
         )
     )
 
@@ -211,7 +212,7 @@ def _verify(tiles: DataFrame, forest: MinHashForest, prefix: int, searched: int)
 
 
 def _compare_tile(tile: pa.Table, forest: MinHashForest, prefix: int, searched: int) -> pa.Table:
-    """Verify the pairs whose longest common prefix is at least ``prefix`` and below ``searched``."""
+    """Verify the pairs whose longest common prefix is from ``prefix`` up to ``searched`` - 1."""
     numbers, copies, is_left = (tile[name].to_numpy() for name in ("text_no", "copies", "is_left"))
     left = np.flatnonzero(is_left)
     right = left if is_left.all() else np.flatnonzero(~is_left)

@@ -46,7 +46,7 @@ class MinHashForest:
         return 1 - (1 - similarity**prefix) ** self.n_trees
 
     def prefix_for_recall(self, links_by_similarity: Mapping[float, int], searched: int) -> int:
-        """The longest prefix that reaches the recall, going by the links found down to ``searched``.
+        """The longest prefix that reaches the recall, by the links found down to ``searched``.
 
         Each link stands for as many as it takes to find one like it. One more is assumed right
         at the threshold, so that finding few links is not taken for having found all.

@@ -84,9 +84,8 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
 
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    return rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    )
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    return typed.dropna().where(finite & F.exists("embedding", lambda x: x != 0))
 
 
 def _read_queries(rows: pa.Table) -> list[tuple[int, int, np.ndarray]]:

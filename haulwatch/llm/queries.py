@@ -1,4 +1,4 @@
-"""The operators applied to a folder with the tables ``documents``, ``labels`` and ``embeddings``."""
+"""The operators applied to the tables ``documents``, ``labels`` and ``embeddings``."""
 
 import os
 from pathlib import Path
@@ -43,11 +43,12 @@ def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the bytes they decode to."""
+    """Each document's number of tokens, with digests of their ids and of the decoded bytes."""
+    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return bpe.round_trip(read(spark, tables_dir), vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -86,7 +87,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's class, and its links: those with which it shares 80% of five-word shingles."""
+    """Each document's class, and with how many others it shares 80% of five-word shingles."""
     return jaccard_classes(read(spark, tables_dir)).select("doc_id", "class_id", "n_links")
 
 

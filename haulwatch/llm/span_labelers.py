@@ -115,7 +115,8 @@ KINDS = (
     Kind(
         "email",
         hint=r"@|[\[(](?:at|dot)[\])]| dot | at [^\s.]+\.[\pL\pN_-]",
-        candidate=rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}})",
+        candidate=rf"(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}"
+        rf"[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}})",
         strict=r".*(?:@|[\[(]at[\])]| at .* dot ).*",
         gazetteer=lambda span: _either(TOP_DOMAINS.intersection(_letters(span)[-1:])),
         cues=_words("contact correo courriel email mail mailto reach write"),

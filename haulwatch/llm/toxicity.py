@@ -89,9 +89,8 @@ def _stems(vocabulary: pa.Array) -> pa.Array:
     """All words' shortest stems, then the next longer ones, and so on; null past a word's end."""
     ended = pc.binary_join_element_wise(vocabulary, "", " ")
     lengths = pc.utf8_length(ended).to_numpy()
-    return pa.concat_arrays(
-        [pc.if_else(lengths >= n, pc.utf8_slice_codeunits(ended, 0, n), None) for n in _STEM_LENGTHS]
-    )
+    starts = {n: pc.utf8_slice_codeunits(ended, 0, n) for n in _STEM_LENGTHS}
+    return pa.concat_arrays([pc.if_else(lengths >= n, stems, None) for n, stems in starts.items()])
 
 
 def _stem_counts(words: Words, lexicon: pa.Array) -> SparseRows:
@@ -151,8 +150,8 @@ def _collect_evidence(examples: DataFrame, stems: pa.Array) -> tuple[SparseRows,
             rows = rows.append_column("stems", list_array(evidence.columns, offsets))
             yield rows.append_column("values", list_array(evidence.values, offsets))
 
-    schema = examples.drop("text").selectExpr("*", "array(0L) AS stems", "array(0D) AS values").schema
-    table = examples.mapInArrow(measure, schema.toNullable()).toArrow().sort_by("doc_id")
+    schema = f"{examples.drop('text').schema.toDDL()}, stems array<long>, values array<double>"
+    table = examples.mapInArrow(measure, schema).toArrow().sort_by("doc_id")
     rows = owners(offsets_of(pc.list_value_length(table["stems"]).to_numpy()))
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("stems", "values"))
     return SparseRows(rows, columns, values, (len(table), len(stems))), table["toxic"].to_numpy()

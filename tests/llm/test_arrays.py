@@ -26,7 +26,8 @@ def test_words_and_terms_of_a_slice():
 
 def test_blocks_keep_every_text_whole():
     texts = ["aaaa", "", "b" * 50, "cc", "dd", "e" * 9]
-    blocks = [block["text"].to_pylist() for block in text_blocks([pa.record_batch({"text": texts})], 8)]
+    batch = pa.record_batch({"text": texts})
+    blocks = [block["text"].to_pylist() for block in text_blocks([batch], 8)]
     assert blocks == [["aaaa", "", "b" * 50], ["cc"], ["dd", "e" * 9]]
 
 

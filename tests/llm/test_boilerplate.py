@@ -47,7 +47,8 @@ def test_odd_rows_stay_as_they_are(spark):
 def test_a_coarse_sketch_still_decides_exactly(spark):
     spreads = [3, *range(290, 311), 900]
     pages = [(i, "\n".join(f"on {n}" for n in spreads if i < n), f"site {i}") for i in range(900)]
-    found = widespread_lines(line_occurrences(documents(spark, pages)), 300, sketch_bits=7).collect()
+    lines = line_occurrences(documents(spark, pages))
+    found = widespread_lines(lines, 300, sketch_bits=7).collect()
     assert sorted(line.n_sites for line in found if line.is_exact) == list(range(300, 311))
     assert [line.n_sites for line in found if not line.is_exact] == [pytest.approx(900, rel=0.3)]
 

@@ -107,7 +107,8 @@ def test_a_model_of_no_documents_keeps_the_base_spans(spark):
 
 
 def test_counts_and_digests_of_the_sample_corpus(spark, data_dir):
-    got = {row.doc_id: row for row in queries.personal_data_spans(spark, data_dir / "sf0.01").collect()}
+    found = queries.personal_data_spans(spark, data_dir / "sf0.01")
+    got = {row.doc_id: row for row in found.collect()}
     for doc in pq.read_table(data_dir / "sf0.01" / "documents.parquet").to_pylist():
         row, spans = got[doc["doc_id"]], by_plain_rules(doc["text"])
         spelled = [":".join(map(str, span)) for span in spans]
