@@ -32,9 +32,8 @@ from haulwatch.llm.tasks import Shared, map_texts
 # The pattern that cuts a text into the pieces inside which tokens are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MEMO_BYTES = 64 << 20
-_BYTES_PER_MEMO_ENTRY = 130
-_MEMOISED_PAIRS = 1 << 17
+_PIECE_MEMO_BYTES, _PAIR_MEMO_BYTES = 96 << 20, 64 << 20
+_BYTES_PER_MEMO_ENTRY = 140
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -94,17 +93,16 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._split = regex.compile(pattern).findall
-        # An automaton reports matches where they end. Run backwards, it finds where they start.
-        self._automaton = ahocorasick.Automaton()
+        self._max_length = max(map(len, self._ranks))
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
-            self._automaton.add_word(token[::-1], token)
+            self._automaton.add_word(token)
         self._automaton.make_automaton()
         by_id = {rank: token for token, rank in ranks.items()}
         self._spellings = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
-        self._compatible = functools.lru_cache(_MEMOISED_PAIRS)(self._stay_apart)
         self._merges = functools.cache(self._merge_steps)
-        self._shorter = functools.cache(self._longest_proper_prefix)
-        self._pieces = _PieceMemo(self._encode_piece)
+        self._followers = _Memo(self._longest_compatible, _PAIR_MEMO_BYTES)
+        self._pieces = _Memo(self._encode_piece, _PIECE_MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encoded = [
@@ -126,30 +124,34 @@ class Codec:
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _backtrack(self, piece: str) -> list[str]:
-        """The one compatible sequence of tokens. Places are counted by the bytes left after them.
+        """The one compatible sequence of tokens.
 
         Only one compatible sequence leads to any place, so a dead end is never entered twice.
         """
-        # Of the matches at one place the longest comes first, and so is the last to be stored.
-        longest = dict(reversed(list(self._automaton.iter(piece[::-1]))))
-        tokens, dead_ends, left = [""], set(), len(piece)
-        token = longest.get(left - 1)
-        while left:
+        longest_match, followers = self._automaton.longest_prefix, self._followers
+        tokens, dead_ends, at = [""], set(), 0
+        match = piece[: longest_match(piece[: self._max_length])]
+        while True:
+            token = followers[tokens[-1], match]
             if not token:
-                dead_ends.add(left)
-                left += len(tokens[-1])
-                token = self._shorter(tokens.pop())
-            elif left - len(token) not in dead_ends and self._compatible(tokens[-1], token):
-                tokens.append(token)
-                left -= len(token)
-                token = longest.get(left - 1)
+                dead_ends.add(at)
+                at -= len(tokens[-1])
+                match = tokens.pop()[:-1]
+            elif at + len(token) in dead_ends:
+                match = token[:-1]
             else:
-                token = self._shorter(token)
-        return tokens[1:]
-
-    def _longest_proper_prefix(self, token: str) -> str:
-        prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
-        return next((prefix for prefix in prefixes if prefix in self._ranks), "")
+                tokens.append(token)
+                at += len(token)
+                if not (rest := piece[at : at + self._max_length]):
+                    return tokens[1:]
+                match = rest[: longest_match(rest)]
+
+    def _longest_compatible(self, pair: tuple[str, str]) -> str:
+        """The longest token that starts a match and can follow the token before; else empty."""
+        before, match = pair
+        while match and not (match in self._ranks and self._stay_apart(before, match)):
+            match = match[:-1]
+        return match
 
     def _stay_apart(self, first: str, second: str) -> bool:
         """Whether ``second`` can follow ``first``, which is empty at the start of a piece.
@@ -184,16 +186,16 @@ class Codec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
 
-class _PieceMemo(dict):
-    """The packed ids of pieces seen so far. It starts afresh when it outgrows its memory."""
+class _Memo(dict):
+    """A function's results so far. It starts afresh when it outgrows its memory."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes]):
-        self._encode_piece, self._bytes = encode_piece, 0
+    def __init__(self, function: Callable, max_bytes: int):
+        self._function, self._max_bytes, self._bytes = function, max_bytes, 0
 
-    def __missing__(self, piece: str) -> bytes:
-        if self._bytes > _MEMO_BYTES:
+    def __missing__(self, key):
+        if self._bytes > self._max_bytes:
             self.clear()
             self._bytes = 0
-        ids = self[piece] = self._encode_piece(piece)
-        self._bytes += _BYTES_PER_MEMO_ENTRY + len(piece) + len(ids)
-        return ids
+        value = self[key] = self._function(key)
+        self._bytes += _BYTES_PER_MEMO_ENTRY + len(key) + len(value)
+        return value
