@@ -32,7 +32,7 @@ from haulwatch.llm.tasks import Shared, map_texts
 # The pattern that cuts a text into the pieces inside which tokens are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PIECE_MEMO_BYTES, _PAIR_MEMO_BYTES = 96 << 20, 64 << 20
+MEMO_BYTES = 160 << 20
 _BYTES_PER_MEMO_ENTRY = 140
 
 
@@ -42,19 +42,25 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    memo_bytes: int = MEMO_BYTES,
+) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole text. A null or empty text has no tokens.
 
-    There are no special tokens: their spellings are ordinary text. Nothing is shuffled.
+    There are no special tokens: their spellings are ordinary text. Nothing is shuffled. Each Python
+    worker memoises up to ``memo_bytes``, which trades memory for speed and changes no result.
     """
-    codec = _share(docs, ranks, pattern)
+    codec = _share(docs, ranks, pattern, memo_bytes)
     ids = map_texts(lambda texts: codec.get().encode(texts), "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; null if the list or an id is null or unknown."""
-    codec = _share(rows, ranks, SPLIT_PATTERN)
+    codec = _share(rows, ranks)
 
     def to_bytes(ids: pa.Array) -> pa.Array:
         return codec.get().decode(ids)
@@ -73,10 +79,10 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PA
     return with_fields(docs, map_texts(there_and_back, "token_ids array<int>, decoded binary"))
 
 
-def _share(rows: DataFrame, ranks: dict[bytes, int], pattern: str) -> Shared:
+def _share(rows: DataFrame, ranks: dict[bytes, int], *options) -> Shared:
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    return Shared(rows.sparkSession, Codec, ranks, pattern)
+    return Shared(rows.sparkSession, Codec, ranks, *options)
 
 
 class _Step(NamedTuple):
@@ -90,7 +96,9 @@ class _Step(NamedTuple):
 class Codec:
     """Encodes and decodes batches by one vocabulary, in which a token's rank is also its id."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(
+        self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memo_bytes: int = MEMO_BYTES
+    ):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._split = regex.compile(pattern).findall
         self._max_length = max(map(len, self._ranks))
@@ -101,8 +109,8 @@ class Codec:
         by_id = {rank: token for token, rank in ranks.items()}
         self._spellings = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
         self._merges = functools.cache(self._merge_steps)
-        self._followers = _Memo(self._longest_compatible, _PAIR_MEMO_BYTES)
-        self._pieces = _Memo(self._encode_piece, _PIECE_MEMO_BYTES)
+        self._followers = _Memo(self._longest_compatible, memo_bytes * 2 // 5)
+        self._pieces = _Memo(self._encode_piece, memo_bytes * 3 // 5)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encoded = [
