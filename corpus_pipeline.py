@@ -39,7 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in the place of the text."""
-    encoded = bpe.encode(docs, queries.vocabulary()).drop("text")
+    # The joins before this stage have filled the executors' heaps, which leaves Python less room.
+    encoded = bpe.encode(docs, queries.vocabulary(), memo_bytes=64 << 20).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
