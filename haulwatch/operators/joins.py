@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.functions.columns import double, named, spare_name
+from haulwatch.functions.columns import Sql, double, named, spare_name
 from haulwatch.operators.sizing import (
     BROADCAST_ROWS,
     MAX_HOT_KEYS,
@@ -13,10 +13,14 @@ from haulwatch.operators.sizing import (
     SLICE_ROWS,
     estimated_rows,
     fits_broadcast,
+    fits_one_task,
+    shuffle_partitions,
     size_setting,
 )
 from haulwatch.sources.workspace import materialize
 
+_CROWD_ROWS_PER_SHARD = 200
+
 
 def lookup_join(
     facts: DataFrame,
@@ -35,7 +39,7 @@ def lookup_join(
     keys = list(keys)
     if is_small:
         return facts.join(F.broadcast(lookup), keys, how)
-    if not facts.isStreaming and estimated_rows(facts) <= size_setting(facts, SLICE_ROWS):
+    if not facts.isStreaming and fits_one_task(facts, size_setting(facts, SLICE_ROWS)):
         return facts.join(lookup, keys, how)
     lookup = materialize(lookup, "lookup")
     if estimated_rows(lookup) <= size_setting(lookup, BROADCAST_ROWS) and fits_broadcast(lookup):
@@ -45,6 +49,30 @@ def lookup_join(
     return _salted_join(facts, lookup, keys, how)
 
 
+def crowd_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sql) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A key's work is the product of the two, and so outgrows a task long before its bytes look
+    skewed to Spark. A crowded key's left rows are therefore dealt into shards by ``spread_by``,
+    and each shard gets a copy of its right rows.
+    """
+    n_shards, shard = (spare_name(name, left, right) for name in ("n_shards", "shard"))
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / _CROWD_ROWS_PER_SHARD).alias(n_shards))
+    crowds = materialize(sizes.where(f"{n_shards} > 1"), "crowds")
+    if crowds.isEmpty():
+        return left.join(right, list(keys))
+    is_small = fits_broadcast(crowds)
+
+    def dealt(rows: DataFrame, number: Sql) -> DataFrame:
+        sized = lookup_join(rows, crowds, keys, "left", is_small)
+        sharded = sized.selectExpr(f"* EXCEPT ({n_shards})", f"{number} AS {shard}")
+        return sharded.repartition(shuffle_partitions(rows), *keys, shard)
+
+    spread = dealt(left, f"pmod(xxhash64({spread_by}), nvl({n_shards}, 1))")
+    copied = dealt(right, f"explode(sequence(0L, nvl({n_shards}, 1) - 1))")
+    return spread.join(copied.hint("merge"), [*keys, shard]).drop(shard)
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     salt, n_slices = (spare_name(name, facts, lookup) for name in ("salt", "n_slices"))
     hot = F.broadcast(materialize(_hot_keys(facts, keys).toDF(*keys, n_slices), "hot-keys"))

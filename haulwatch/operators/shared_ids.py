@@ -15,7 +15,7 @@ from haulwatch.functions.clock import EPOCH, seconds_between
 from haulwatch.functions.columns import Sql, double, finite, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
 from haulwatch.operators.graphs import chain_starts
-from haulwatch.operators.joins import lookup_join
+from haulwatch.operators.joins import crowd_join, lookup_join
 from haulwatch.operators.tracks import (
     MAX_PLAUSIBLE_KMH,
     POSITION,
@@ -110,7 +110,7 @@ def _candidates(ends: DataFrame, max_step: int, max_wait: int, max_cost: float)
     reach = f"""if({_stands("tail")} AND {_stands("head")},
         {5 * _POSITION_NOISE}, {_POSITION_NOISE} + {_MAX_PACE} * wait)"""
     return (
-        tails.join(heads, [*DAY_KEY, "x", "y", "period"])
+        crowd_join(heads, tails, [*DAY_KEY, "x", "y", "period"], "head.node")
         .select("tail", "head", *named(wait="head.second - tail.second", step=step))
         .where(f"wait > 0 AND wait <= {max_wait}")
         .where(f"step <= least({max_step}, {reach})")

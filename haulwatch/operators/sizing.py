@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from haulwatch.sources.tables import stored_rows
+
 BROADCAST_ROWS = "spark.haulwatch.maxBroadcastRows"
 SLICE_ROWS = "spark.haulwatch.rowsPerSlice"
 _DEFAULTS = {BROADCAST_ROWS: 1_000_000, SLICE_ROWS: 500_000}
@@ -12,8 +14,9 @@ MAX_HOT_KEYS = 100_000
 # How many rows per slice are looked at to find the hot keys.
 PROBES_PER_SLICE = 100
 
-# Roughly what a ping takes in a Parquet file.
+# Roughly what a ping takes in a Parquet file, and how many copies of one fit in that space.
 _BYTES_PER_ROW = 32
+_COPIES_PER_ROW = 1000
 
 
 def size_setting(rows: DataFrame, name: str) -> int:
@@ -36,3 +39,12 @@ def estimated_rows(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
     return input_bytes // _BYTES_PER_ROW
+
+
+def fits_one_task(rows: DataFrame, limit: int) -> bool:
+    """Whether the input behind ``rows`` is within ``limit`` rows, so that no key needs splitting.
+
+    A flood of like rows packs into very few bytes, so Parquet input that looks small is counted.
+    """
+    by_size = estimated_rows(rows)
+    return by_size <= limit and (by_size * _COPIES_PER_ROW <= limit or stored_rows(rows) <= limit)

@@ -17,7 +17,7 @@ from haulwatch.operators.sizing import (
     MAX_HOT_KEYS,
     PROBES_PER_SLICE,
     SLICE_ROWS,
-    estimated_rows,
+    fits_one_task,
     size_setting,
 )
 from haulwatch.sources.workspace import materialize
@@ -42,7 +42,7 @@ def with_time_slices(
     """
     period = period_no("ts", period_minutes)
     slice_rows = max(size_setting(pings, SLICE_ROWS) // row_cost, 1)
-    if estimated_rows(pings) <= slice_rows:
+    if fits_one_task(pings, slice_rows):
         return pings.select("*", *named(slice_no=period))
     timed = pings.select("*", *named(period=period))
     piece = f"if(pieces IS NULL, 0, nvl(width_bucket({_SECOND}, busy_from, busy_to, pieces), 0))"

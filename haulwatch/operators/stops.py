@@ -6,17 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from haulwatch.functions.clock import minutes, minutes_between, period_no
-from haulwatch.functions.columns import Sql, double, named
+from haulwatch.functions.columns import double, named
 from haulwatch.functions.geo import EARTH_RADIUS_KM, cube, cubes_in_reach, great_circle_km
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk
 from haulwatch.operators.graphs import connected_components
-from haulwatch.operators.joins import lookup_join
-from haulwatch.operators.sizing import fits_broadcast, shuffle_partitions
+from haulwatch.operators.joins import crowd_join, lookup_join
+from haulwatch.operators.sizing import fits_broadcast
 from haulwatch.sources.workspace import materialize
 
 # These shape the searches, not their results.
 _MEETING_PERIOD_MINUTES = 30
-_ARRIVALS_PER_SHARD = 200
 _FIRST_SEARCH_KM = 8.0
 _SEARCH_GROWTH = 2
 
@@ -50,7 +49,7 @@ def truck_encounters(stops: DataFrame, max_km: float = 0.2, min_minutes: int = 5
 
     parting = "least(earlier.ended_at, later.ended_at)"
     return (
-        _sharded_join(arrivals, present, ["cube", "period"], "later")
+        crowd_join(arrivals, present, ["cube", "period"], "later")
         .where(
             f"""earlier.truck_id != later.truck_id
             AND (earlier.started_at, earlier.truck_id) < (later.started_at, later.truck_id)
@@ -71,19 +70,6 @@ def truck_encounters(stops: DataFrame, max_km: float = 0.2, min_minutes: int = 5
     )
 
 
-def _sharded_join(left: DataFrame, right: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """An inner join in which a key is salted over more tasks the more left rows it has."""
-    shards = left.groupBy(*keys).agg(*named(n_shards=f"ceil(count(*) / {_ARRIVALS_PER_SHARD})"))
-    shard_key = [*keys, "n_shards", "shard"]
-
-    def dealt(rows: DataFrame, shard: Sql) -> DataFrame:
-        sharded = lookup_join(rows, shards, keys).selectExpr("*", f"{shard} AS shard")
-        return sharded.repartition(shuffle_partitions(rows), *shard_key)
-
-    spread = dealt(left, f"pmod(xxhash64({spread_by}), n_shards)")
-    return spread.join(dealt(right, "explode(sequence(0, n_shards - 1))").hint("merge"), shard_key)
-
-
 def encounter_groups(encounters: DataFrame) -> DataFrame:
     """One row per truck that met another, with the ring of trucks that its meetings tie it to."""
     links = materialize(

@@ -11,10 +11,14 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(folder))
-    file_system, glob = _resolve(spark, child(literal_folder, pattern))
+    file_system, glob = _resolve(spark, child(literal(folder), pattern))
     return [status.getPath().toString() for status in file_system.globStatus(glob) or []]
 
 

@@ -1,11 +1,12 @@
 """Parquet tables in a folder, each at ``NAME.parquet``."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from haulwatch.sources import schemas
-from haulwatch.sources.folders import child
+from haulwatch.sources.folders import child, literal
 
 
 def table_path(folder: str, name: str) -> str:
@@ -17,6 +18,12 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return spark.read.schema(schema or schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
+def stored_rows(rows: DataFrame) -> int:
+    """How many rows the Parquet files behind ``rows`` hold. Only their footers are read."""
+    paths = [literal(unquote(uri)) for uri in rows.inputFiles() if uri.endswith(".parquet")]
+    return rows.sparkSession.read.schema("unread int").parquet(*paths).count() if paths else 0
+
+
 def write_table(
     rows: DataFrame,
     folder: str,

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import named
 from haulwatch.operators import graphs, ranking, slices
-from haulwatch.operators.sizing import SLICE_ROWS
+from haulwatch.operators.joins import crowd_join
+from haulwatch.operators.sizing import SLICE_ROWS, estimated_rows, fits_one_task
 from haulwatch.operators.trajectories import path_points, path_segments
+from haulwatch.sources.folders import literal
 from tests.support import assert_same, at, frame, records, rows, seconds, settings
 
 TRACK = "truck_id string, ts timestamp_ntz, zone int"
@@ -71,6 +73,24 @@ def test_a_burst_from_one_id_is_cut_into_even_slices(spark):
     assert sliced.groupBy("slice_no").count().agg(F.max("count")).first()[0] < 1200
 
 
+def test_a_well_compressed_flood_is_not_taken_for_small(spark, tmp_path):
+    path = str(tmp_path / "100% [copies]")
+    spark.range(200_000, numPartitions=2).selectExpr("'hot' AS truck_id").write.parquet(path)
+    flood = spark.read.parquet(literal(path))
+    assert estimated_rows(flood) < 1000
+    assert not fits_one_task(flood, 10_000) and fits_one_task(flood, 200_000)
+
+
+@pytest.mark.parametrize("crowd", [100, 3000])
+def test_a_crowd_is_paired_by_many_tasks(spark, crowd):
+    left = spark.range(crowd + 50).selectExpr(f"greatest(id - {crowd}, 0) AS key", "id AS shard")
+    right = spark.range(60).selectExpr("greatest(id - 5, 0) AS key", "id AS n_shards")
+    pairs = crowd_join(left, right, ["key"], "shard")
+    assert_same(pairs, left.join(right, "key"))
+    tasks = pairs.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts().max() < 9000
+
+
 @pytest.mark.parametrize("latitude", ["48.8D", "48 + id / 1e4"], ids=["copies", "stuck clock"])
 def test_a_flood_at_one_instant_is_numbered_by_many_tasks(spark, latitude):
     pings = spark.range(8000, numPartitions=8).select(
