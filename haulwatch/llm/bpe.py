@@ -34,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 MEMO_BYTES = 160 << 20
 _BYTES_PER_MEMO_ENTRY = 140
+# Texts are encoded one by one, so larger blocks would take more memory and save no time.
+_BLOCK_BYTES = 512 << 10
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -54,7 +56,7 @@ def encode(
     worker memoises up to ``memo_bytes``, which trades memory for speed and changes no result.
     """
     codec = _share(docs, ranks, pattern, memo_bytes)
-    ids = map_texts(lambda texts: codec.get().encode(texts), "array<int>")
+    ids = map_texts(lambda texts: codec.get().encode(texts), "array<int>", _BLOCK_BYTES)
     return docs.withColumn("token_ids", ids)
 
 
@@ -76,7 +78,8 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PA
         ids = codec.get().encode(texts)
         return pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["token_ids", "decoded"])
 
-    return with_fields(docs, map_texts(there_and_back, "token_ids array<int>, decoded binary"))
+    both = map_texts(there_and_back, "token_ids array<int>, decoded binary", _BLOCK_BYTES)
+    return with_fields(docs, both)
 
 
 def _share(rows: DataFrame, ranks: dict[bytes, int], *options) -> Shared:

@@ -24,21 +24,31 @@ def _cuts(texts: pa.Array, block_bytes: int) -> Iterator[tuple[int, int]]:
     return zip(bounds[:-1], np.diff(bounds))
 
 
+def _return_free_memory() -> None:
+    """Workers are reused, and their allocators would hold one stage's peak all through the next."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The rows in blocks whose ``text`` exceeds ``block_bytes`` by less than their last row's."""
+    _return_free_memory()
     for batch in batches:
         for start, length in _cuts(batch["text"], block_bytes):
             yield batch.slice(start, length)
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """A column computed from blocks of whole texts, one value for each."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _return_free_memory()
         for texts in batches:
-            for start, length in _cuts(texts, BLOCK_BYTES):
+            for start, length in _cuts(texts, block_bytes):
                 yield function(texts.slice(start, length))
 
     # The mark only keeps the optimizer from copying the call into each filter on its result.
