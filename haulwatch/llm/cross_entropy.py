@@ -17,17 +17,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm.ragged import list_array, locate, offsets_of, owners, pack, runs, unpack
 from haulwatch.llm.tasks import BLOCK_BYTES, text_blocks, whole_text
-from haulwatch.llm.words import split_on_space
+from haulwatch.llm.words import Words, split_on_space
 from haulwatch.operators.sizing import shuffle_partitions
 from haulwatch.sources.workspace import materialize
 
+# A word's shape is which of these it has: small letters, capitals, digits and unusual signs.
+_SHAPE_MARKS = (r"\p{Ll}", r"\p{Lu}", r"\pN", r"[^\pL\pM\pN.,]")
 # Token 0 is unused, so that n-grams of different lengths get different numbers.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+_BOUNDARY, _FIRST_SHAPE = 1, 2
+_FIRST_WORD = _FIRST_SHAPE + 2 ** len(_SHAPE_MARKS)
 _TOKEN_BITS = 21
 _NGRAMS_PER_SHARD = 2_000_000
 
@@ -42,9 +46,10 @@ class NgramSettings:
     """What the two models have in common.
 
     The vocabulary has the words that occur ``min_count`` times in the target and make up
-    ``min_share`` of it. There can't be more than ``1 / min_share`` of them at any size. All other
-    words are one unknown token. Each order is smoothed towards the next lower one, which counts
-    as much as ``prior_strength`` occurrences of the context; single tokens get add-one smoothing.
+    ``min_share`` of it. There can't be more than ``1 / min_share`` of them at any size. Any other
+    word counts as its shape, so that shouting and strings of signs don't pass for rare words.
+    Each order is smoothed towards the next lower one, which counts as much as ``prior_strength``
+    occurrences of the context; single tokens get add-one smoothing.
     """
 
     order: int = 2
@@ -70,7 +75,7 @@ def cross_entropy_difference(
     Losses are in bits per token, and ``score`` is the first minus the second. Tokens are the
     words between white space, as written, and an end mark; a null or empty text has only that.
     Repeated rows are counted and scored again. ``target`` needs only a ``text``. If it is empty,
-    every word is unknown.
+    every word counts as its shape.
     """
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(_vocabulary(target, settings))
@@ -131,11 +136,9 @@ def _tokenized(docs: DataFrame, vocabulary, is_target: bool, block_bytes: int) -
     """One row per block of documents, with their tokens in a row and a boundary after each."""
 
     def tokenize(batches):
-        hashes, tokens_by_hash = vocabulary.value
-        tokens_by_hash = np.append(tokens_by_hash, _UNKNOWN)
         for block in text_blocks(batches, block_bytes):
             words = split_on_space(block["text"])
-            tokens = tokens_by_hash[locate(hashes, words.hashes())][words.codes]
+            tokens = _tokens(words, *vocabulary.value)
             yield pa.record_batch(
                 {
                     "is_target": [is_target],
@@ -148,6 +151,19 @@ def _tokenized(docs: DataFrame, vocabulary, is_target: bool, block_bytes: int) -
     return texts.mapInArrow(tokenize, _BLOCK)
 
 
+def _tokens(words: Words, known_hashes: np.ndarray, known_tokens: np.ndarray) -> np.ndarray:
+    """Each word's own token or, if it has none, that of its shape."""
+    places = locate(known_hashes, words.hashes())
+    is_known = places >= 0
+    unknown = words.vocabulary.filter(~is_known)
+    tokens = np.full(len(places), _FIRST_SHAPE)
+    tokens[is_known] = known_tokens[places[is_known]]
+    for bit, mark in enumerate(_SHAPE_MARKS):
+        has_mark = pc.match_substring_regex(unknown, mark).to_numpy(zero_copy_only=False)
+        tokens[~is_known] += has_mark * 2**bit
+    return tokens[words.codes]
+
+
 def _each_block(batches) -> Iterator[tuple[int, bool, np.ndarray]]:
     for batch in batches:
         for i in range(batch.num_rows):

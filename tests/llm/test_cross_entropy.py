@@ -9,6 +9,15 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same, frame
 
 SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
+N_SHAPES = 16
+
+
+def shape(word):
+    def is_sign(char):
+        return not char.isalnum() and char not in ".,"
+
+    marks = str.islower, str.isupper, str.isnumeric, is_sign
+    return tuple(any(map(mark, word)) for mark in marks)
 
 
 def by_brute_force(docs, target, settings):
@@ -17,7 +26,7 @@ def by_brute_force(docs, target, settings):
     known = {word for word, n in uses.items() if n >= least}
 
     def histories(text):
-        tokens = ["<s>", *(w if w in known else "<?>" for w in (text or "").split()), "<s>"]
+        tokens = ["<s>", *(w if w in known else shape(w) for w in (text or "").split()), "<s>"]
         return [tuple(tokens[max(i - settings.order, 0) : i]) for i in range(2, len(tokens) + 1)]
 
     def tally(texts):
@@ -28,7 +37,7 @@ def by_brute_force(docs, target, settings):
         def chance(gram):
             seen, context = (scale * (counts[g] - left_out[g]) for g in (gram, (*gram[:-1], None)))
             if len(gram) == 1:
-                return (seen + 1) / (context + len(known) + 2)
+                return (seen + 1) / (context + len(known) + N_SHAPES + 1)
             prior = settings.prior_strength
             return (seen + prior * chance(gram[1:])) / (context + prior)
 
@@ -58,8 +67,9 @@ def test_an_empty_corpus_or_target(spark, docs, target):
     assert_same(got, frame(spark, by_brute_force(docs, target, NgramSettings()), SCORES))
 
 
-def test_held_out_junk_scores_worse_than_good_text(spark, data_dir):
-    labels = queries.read(spark, data_dir / "sf0.1", "labels").where(queries.is_held_out())
-    scored = queries.quality_likeness(spark, data_dir / "sf0.1").join(labels, "doc_id").collect()
+@pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
+def test_held_out_junk_scores_worse_than_good_text(spark, data_dir, sample):
+    labels = queries.read(spark, data_dir / sample, "labels").where(queries.is_held_out())
+    scored = queries.quality_likeness(spark, data_dir / sample).join(labels, "doc_id").collect()
     good, junk = ([row.score for row in scored if row.quality == q] for q in (1, 0))
     assert sum(a < b for a in good for b in junk) / len(good) / len(junk) > 0.8
