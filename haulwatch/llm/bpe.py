@@ -12,7 +12,7 @@ import base64
 import functools
 import math
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -32,6 +32,20 @@ from haulwatch.llm.tasks import Shared, map_texts
 # The pattern that cuts a text into the pieces inside which tokens are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and then the numbers that were added to Unicode after version 16.0, in hexadecimal.
+# The regex package knows them, but tiktoken splits them off like any unassigned code point.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191
+    191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
+"""
+_NEWER_PATTERN = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", _NEWER_CHARACTERS).split()) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 MEMO_BYTES = 160 << 20
 _BYTES_PER_MEMO_ENTRY = 140
 # Texts are encoded one by one, so larger blocks would take more memory and save no time.
@@ -103,7 +117,7 @@ class Codec:
         self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, memo_bytes: int = MEMO_BYTES
     ):
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._max_length = max(map(len, self._ranks))
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
@@ -116,10 +130,7 @@ class Codec:
         self._pieces = _Memo(self._encode_piece, memo_bytes * 3 // 5)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = [
-            b"".join(map(self._pieces.__getitem__, self._split(text, concurrent=False)))
-            for text in texts.to_pylist()
-        ]
+        encoded = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in self._cut(texts)]
         ids = np.frombuffer(b"".join(encoded), np.intc)
         return list_array(ids, offsets_of([len(one) // ids.itemsize for one in encoded]))
 
@@ -129,6 +140,16 @@ class Codec:
         lists = list_array(tokens, offsets_of(ids.value_lengths().fill_null(0).to_numpy()))
         return pc.if_else(ids.is_valid(), pc.binary_join(lists, b""), None)
 
+    def _cut(self, texts: pa.Array) -> Iterator[list[str]]:
+        """Each text's matches of the pattern, for which newer characters are masked."""
+        has_newer = pc.match_substring_regex(texts, _NEWER_PATTERN)
+        for text, needs_mask in zip(texts.to_pylist(), has_newer.to_pylist()):
+            if needs_mask:
+                masked = pc.replace_substring_regex(text, _NEWER_PATTERN, _NEVER_ASSIGNED).as_py()
+                yield [text[slice(*match.span())] for match in self._pattern.finditer(masked)]
+            else:
+                yield self._pattern.findall(text, concurrent=False)
+
     def _encode_piece(self, piece: str) -> bytes:
         latin = piece.encode().decode("latin-1")
         tokens = [latin] if latin in self._ranks else self._backtrack(latin)

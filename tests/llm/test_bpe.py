@@ -4,6 +4,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -35,13 +36,25 @@ def expected_ids(ranks):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"])) | st.text("ae '\n\x1c\x85slt1!é"))
+@given(st.text(st.characters(exclude_categories=["Cs"])) | st.text("ae '\n\x1c\x85slt1!é"))
 def test_any_text_is_encoded_as_by_the_library(codec, expected_ids, text):
     ids = codec.encode(pa.array([text]))
     assert ids.to_pylist() == [expected_ids(text)]
     assert codec.decode(ids).to_pylist() == [text.encode()]
 
 
+def test_every_assigned_code_point_is_split_off_as_by_the_library():
+    # With these ranks, a mark merges with the next byte exactly if they lie in one piece.
+    singles = [bytes([byte]) for byte in range(256)]
+    pairs = [mark + single for mark in (b"a", b"1", b"!") for single in singles]
+    ranks = {token: rank for rank, token in enumerate(singles + pairs)}
+    assigned = regex.sub(r"[\p{Cn}\p{Co}\p{Cs}]", "", "".join(map(chr, range(0x110000))))
+    codec, expected_ids = bpe.Codec(ranks), library_encoder(ranks)
+    for start in range(0, len(assigned), 1000):
+        text = "".join(f"a{char}1{char}!{char}" for char in assigned[start : start + 1000])
+        assert codec.encode(pa.array([text])).values.to_numpy().tolist() == expected_ids(text)
+
+
 def test_merges_are_exact_even_for_ranks_that_no_training_would_give():
     rng = random.Random(0)
     for _ in range(60):
