@@ -1,8 +1,9 @@
 """Scoring the toxicity of texts after their disguised words have been restored.
 
-A few words make a text toxic, however long it is and however they are inflected. So the scorer
-learns a short lexicon of stems: a logistic regression over the beginnings of words, in which a
-stem can only add to the score and most get no weight at all. No word list is built in.
+A few words make a text toxic, however they are inflected. So the scorer learns a short lexicon of
+stems, the beginnings of words, in which a stem can only add to the score and most get no weight
+at all. The log-odds grow with the logarithm of a text's weighted matches, so that the first match
+tells the most. No word list is built in.
 """
 
 from dataclasses import dataclass
@@ -25,8 +26,9 @@ from haulwatch.sources.workspace import materialize
 # Stems are so many first characters of a word and the space after it.
 _STEM_LENGTHS = range(3, 9)
 _CANDIDATE_STEMS = 1000
-_USUAL_WORDS, _FEW_MATCHES = 200, 4
-_PENALTY = 0.1
+_USUAL_WORDS = 200
+_STEEPNESS = 9
+_STEM_PENALTY, _INTERCEPT_PENALTY = 0.3, 0.01
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class ToxicityModel:
     def score(self, words: Words) -> np.ndarray:
         counts = _stem_counts(words, pa.array(self.stem_weights.keys(), pa.string()))
         weights = np.fromiter(self.stem_weights.values(), float)
-        return sigmoid(_evidence(counts, words.lengths).times(weights) + self.intercept)
+        return sigmoid(_log_odds(_evidence(counts, words.lengths).times(weights), self.intercept))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
@@ -94,19 +96,35 @@ def _stems(vocabulary: pa.Array) -> pa.Array:
 
 
 def _stem_counts(words: Words, lexicon: pa.Array) -> SparseRows:
-    """How many words of each text begin with each stem of the lexicon."""
+    """How many words of each text begin with each stem of the lexicon, echoes aside."""
     numbers = pc.index_in(_stems(words.vocabulary), lexicon).fill_null(-1).to_numpy()
     numbers = numbers.reshape(len(_STEM_LENGTHS), -1)
-    at = np.flatnonzero((numbers >= 0).any(axis=0)[words.codes])
-    found = numbers[:, words.codes[at]]
-    texts = np.broadcast_to(owners(words.offsets)[at], found.shape)
+    texts, codes = _without_echoes(words, np.flatnonzero((numbers >= 0).any(axis=0)[words.codes]))
+    found = numbers[:, codes]
+    texts = np.broadcast_to(texts, found.shape)
     return count_cells(texts[found >= 0], found[found >= 0], (len(words.lengths), len(lexicon)))
 
 
+def _without_echoes(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and codes of the words at these places, once for each word that they follow.
+
+    A text that stutters or repeats a passage would otherwise turn one chance match into many.
+    """
+    texts = owners(words.offsets)[at]
+    before = np.where(at > words.offsets[texts], words.codes[at - 1], -1)
+    uses = pa.table({"text": texts, "code": words.codes[at], "before": before})
+    distinct = uses.group_by(uses.column_names, use_threads=False).aggregate([])
+    return distinct["text"].to_numpy(), distinct["code"].to_numpy()
+
+
 def _evidence(counts: SparseRows, lengths: np.ndarray) -> SparseRows:
-    """Counts as features. A match weighs less in a long text, or after a few of the same stem."""
-    damped = counts.values / np.sqrt(1 + lengths[counts.rows] / _USUAL_WORDS)
-    return counts._replace(values=_FEW_MATCHES * np.log1p(damped / _FEW_MATCHES))
+    """Counts as features. A match weighs less in a long text, though not in full proportion."""
+    dilution = np.sqrt(1 + lengths[counts.rows] / _USUAL_WORDS)
+    return counts._replace(values=counts.values / dilution)
+
+
+def _log_odds(matches: np.ndarray, intercept: float) -> np.ndarray:
+    return _STEEPNESS * np.log1p(matches) + intercept
 
 
 def _suspect_stems(examples: DataFrame) -> pa.Array:
@@ -160,14 +178,16 @@ def _collect_evidence(examples: DataFrame, stems: pa.Array) -> tuple[SparseRows,
 def _regress(evidence: SparseRows, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Stem weights and intercept. Weights are fitted as squares, under which ridge is a lasso."""
     by_stem = evidence.transposed()
+    penalties = np.append(np.full(evidence.shape[1], _STEM_PENALTY), _INTERCEPT_PENALTY)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         roots, intercept = point[:-1], point[-1]
-        logits = evidence.times(roots**2) + intercept
+        matches = evidence.times(roots**2)
+        logits = _log_odds(matches, intercept)
         errors = sigmoid(logits) - toxic
-        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + _PENALTY * point @ point
-        slope = np.append(2 * roots * by_stem.times(errors), errors.sum())
-        return loss, slope + 2 * _PENALTY * point
+        loss = (np.logaddexp(0, logits) - toxic * logits).sum() + penalties @ point**2
+        by_weight = by_stem.times(errors * _STEEPNESS / (1 + matches))
+        return loss, np.append(2 * roots * by_weight, errors.sum()) + 2 * penalties * point
 
     fitted = minimize(objective, np.append(np.full(evidence.shape[1], 0.1), 0.0), steps=300)
     return fitted[:-1] ** 2, float(fitted[-1])

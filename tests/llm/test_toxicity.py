@@ -1,10 +1,12 @@
 """The insults in these tests, and their disguised spellings, are made up for them."""
 
+import pyarrow as pa
 import pytest
 
 from haulwatch.llm import queries
 from haulwatch.llm.deobfuscation import Decoder, count_trigrams, restore_texts
-from haulwatch.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from haulwatch.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from haulwatch.llm.words import split_on_space
 from tests.llm.support import ODD_ROWS, documents, kept_extras, prose
 from tests.support import frame, records, rows
 
@@ -62,6 +64,12 @@ def test_disguised_insults_are_caught_at_the_end_of_a_text(spark, model):
     assert rows(kept) == rows(documents(spark, clean))
 
 
+def test_an_echoed_word_counts_once_for_each_word_that_it_follows():
+    texts = ["fool fool fool fool", "a fool b fool", "a fool a fool", "a fool a b", "fool a b c"]
+    scores = ToxicityModel({}, {"foo": 1.0}, -5.0).score(split_on_space(pa.array(texts)))
+    assert scores[0] == scores[1] > scores[2] == scores[3] == scores[4]
+
+
 def test_odd_rows_get_scores(spark, model):
     got = records(score_toxicity(documents(spark, ODD_ROWS), model))
     assert len(got) == len(ODD_ROWS) and kept_extras(got)
