@@ -11,12 +11,14 @@ from haulwatch.llm import bpe, queries
 from haulwatch.llm.boilerplate import remove_boilerplate
 from haulwatch.llm.jaccard_join import drop_near_duplicates
 from haulwatch.llm.mixing import emit_copies, plan_mix
+from haulwatch.llm.tasks import bound_batches
 from haulwatch.llm.toxicity import drop_toxic, fit_toxicity
 from haulwatch.sources.workspace import materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic once their words are restored."""
+    bound_batches(spark)
     model = fit_toxicity(docs, queries.training_labels(spark, sf_dir))
     return drop_toxic(docs, model, queries.TOXIC_FROM)
 
@@ -29,6 +31,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id from each group of exact and near copies."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in the place of the text."""
+    bound_batches(spark)
     # The joins before this stage have filled the executors' heaps, which leaves Python less room.
     encoded = bpe.encode(docs, queries.vocabulary(), memo_bytes=64 << 20).drop("text")
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

@@ -12,6 +12,17 @@ from haulwatch.llm.ragged import offsets_of, runs
 
 # Text that a task works on at once. Its arrays take some twenty times as much memory.
 BLOCK_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python one block at a time, unless its user has set another limit.
+
+    A task's batch is held several times over, outside the heap and in its worker. The setting
+    stays, since results are computed later.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BLOCK_BYTES)
 
 
 def whole_text() -> Column:

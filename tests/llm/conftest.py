@@ -1,5 +1,7 @@
 import pytest
 
+from haulwatch.llm.tasks import BATCH_BYTES_SETTING
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark):
@@ -8,3 +10,10 @@ def few_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", 3)
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture(autouse=True)
+def default_batches(spark):
+    """The limit that the pipeline sets on its session must not reach other tests."""
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from haulwatch.llm.linear import class_logits, count_cells, fit_classes, log_softmax
 from haulwatch.llm.ragged import offsets_of, pack, unpack
-from haulwatch.llm.tasks import text_blocks
+from haulwatch.llm.tasks import BATCH_BYTES_SETTING, BLOCK_BYTES, bound_batches, text_blocks
 from haulwatch.llm.words import split_on_space, split_terms
 
 
@@ -31,6 +31,21 @@ def test_blocks_keep_every_text_whole():
     assert blocks == [["aaaa", "", "b" * 50], ["cc"], ["dd", "e" * 9]]
 
 
+def test_batches_are_bounded_unless_the_user_has_set_a_limit(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_bytes": [batch.nbytes]})
+
+    def largest_batch():
+        bound_batches(spark)
+        texts = spark.range(0, 200, numPartitions=1).selectExpr("repeat('a', 100000 + id) AS text")
+        return max(row.n_bytes for row in texts.mapInArrow(measure, "n_bytes long").collect())
+
+    assert largest_batch() < 1.1 * BLOCK_BYTES
+    spark.conf.set(BATCH_BYTES_SETTING, 3 * BLOCK_BYTES)
+    assert largest_batch() > 2 * BLOCK_BYTES
+
+
 def test_regression_recovers_class_frequencies():
     features = count_cells(np.arange(8), np.array([0] * 4 + [1] * 4), (8, 2))
     targets = np.eye(2)[:, [0, 0, 0, 1, 1, 1, 0, 0]]
