@@ -5,9 +5,10 @@ and one on the whole corpus. A document is the more like the target, the lower i
 the first is against its loss under the second. To keep the two matched, a larger corpus's counts
 are scaled down to the target's size, and each document's own counts are left out of them.
 
-Only the vocabulary is broadcast. The n-gram tables grow with the corpus, so they exist only as
-shards: each block of documents sends its n-grams and their counts to the shards that own them,
-and gets the totals back. An n-gram is sent once per block, however often it occurs.
+The vocabulary and the n-gram tables grow with the input, so they exist only as shards. Each block
+of documents sends its words to the shards that own them, and gets their tokens back. It then does
+the same with its n-grams and their counts, and gets the totals. A word or n-gram is sent once per
+block, however often it occurs.
 """
 
 import functools
@@ -21,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.ragged import list_array, locate, offsets_of, owners, pack, runs, unpack
+from haulwatch.llm.ragged import list_array, offsets_of, owners, pack, runs, unpack
 from haulwatch.llm.tasks import BLOCK_BYTES, text_blocks, whole_text
-from haulwatch.llm.words import Words, split_on_space
+from haulwatch.llm.words import split_on_space
 from haulwatch.operators.sizing import shuffle_partitions
 from haulwatch.sources.workspace import materialize
 
@@ -32,10 +33,19 @@ _SHAPE_MARKS = (r"\p{Ll}", r"\p{Lu}", r"\pN", r"[^\pL\pM\pN.,]")
 # Token 0 is unused, so that n-grams of different lengths get different numbers.
 _BOUNDARY, _FIRST_SHAPE = 1, 2
 _FIRST_WORD = _FIRST_SHAPE + 2 ** len(_SHAPE_MARKS)
-_TOKEN_BITS = 21
-_NGRAMS_PER_SHARD = 2_000_000
-
-_BLOCK = "is_target boolean, doc_ids array<long>, tokens binary"
+_KEYS_PER_SHARD = 2_000_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+_WORD_BLOCK = (
+    "is_target boolean, doc_ids array<long>, n_words long, words binary, shapes binary,"
+    " codes binary, lengths binary"
+)
+_WORD_REQUEST = "shard int, block long, codes binary, words binary, in_target binary"
+_WORD_REPLY = "block long, codes binary, tokens binary, n_known long"
+_TOKEN_BLOCK = (
+    "block long, is_target boolean, doc_ids array<long>, tokens binary, n_tokens long,"
+    " top_token long, n_known long"
+)
 _REQUEST = "shard int, block long, is_target boolean, gaps binary, counts binary"
 _REPLY = "shard int, block long, in_target binary, in_corpus binary"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
@@ -45,23 +55,29 @@ _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 class NgramSettings:
     """What the two models have in common.
 
-    The vocabulary has the words that occur ``min_count`` times in the target and make up
-    ``min_share`` of it. There can't be more than ``1 / min_share`` of them at any size. Any other
-    word counts as its shape, so that shouting and strings of signs don't pass for rare words.
+    The vocabulary has all words that occur ``min_count`` times in the target. Any other word
+    counts as its shape, so that shouting and strings of signs don't pass for rare words.
     Each order is smoothed towards the next lower one, which counts as much as ``prior_strength``
     occurrences of the context; single tokens get add-one smoothing.
     """
 
     order: int = 2
     min_count: int = 2
-    min_share: float = 1e-6
     prior_strength: float = 100.0
 
     def __post_init__(self):
         if self.order not in (2, 3) or self.prior_strength <= 0:
             raise ValueError("order must be 2 or 3, and prior_strength positive")
-        if self.min_share * (2**_TOKEN_BITS - _FIRST_WORD) < 1:
-            raise ValueError("min_share must be at least 5e-7")
+
+
+@dataclass(frozen=True)
+class _Sizes:
+    """The tokens in the target and the corpus, how many kinds there are, and a number above all."""
+
+    target: int
+    corpus: int
+    vocabulary: int
+    radix: int
 
 
 def cross_entropy_difference(
@@ -77,24 +93,25 @@ def cross_entropy_difference(
     Repeated rows are counted and scored again. ``target`` needs only a ``text``. If it is empty,
     every word counts as its shape.
     """
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(_vocabulary(target, settings))
-    blocks = materialize(
-        _tokenized(docs, vocabulary, False, block_bytes)
-        .union(_tokenized(target.withColumn("doc_id", F.lit(0)), vocabulary, True, block_bytes))
+    partitions = shuffle_partitions(docs)
+    word_blocks = materialize(
+        _word_blocks(docs, False, block_bytes)
+        .union(_word_blocks(target.withColumn("doc_id", F.lit(0)), True, block_bytes))
         .withColumn("block", F.monotonically_increasing_id()),
-        "token-blocks",
+        "word-blocks",
     )
-    token_counts = context.broadcast(_token_counts(blocks, len(vocabulary.value[0]) + _FIRST_WORD))
-    partitions = shuffle_partitions(docs)
-    n_ngrams = int(token_counts.value.sum()) * (settings.order - 1)
-    n_shards = partitions * max(math.ceil(n_ngrams / _NGRAMS_PER_SHARD / partitions), 1)
+    blocks = materialize(
+        _tokenized(word_blocks, settings.min_count, partitions), "token-blocks", word_blocks
+    )
+    sizes = _sizes(blocks)
+    n_shards = _n_shards((sizes.target + sizes.corpus) * settings.order, partitions)
+    requests = functools.partial(_requests, settings.order, sizes.radix, n_shards)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _score_block(block, replies, token_counts.value, settings, n_shards)
+        return _score_block(block, replies, sizes, settings, n_shards)
 
     totals = (
-        blocks.mapInArrow(functools.partial(_requests, settings.order, n_shards), _REQUEST)
+        blocks.mapInArrow(requests, _REQUEST)
         .repartitionById(partitions, "shard")
         .groupBy("shard")
         .applyInArrow(_add_up_shard, _REPLY)
@@ -109,121 +126,204 @@ def cross_entropy_difference(
     )
 
 
-def _vocabulary(target: DataFrame, settings: NgramSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The words' hashes in ascending order, and their tokens. Common words get small tokens."""
+def _n_shards(n_keys: int, partitions: int) -> int:
+    return partitions * max(math.ceil(n_keys / _KEYS_PER_SHARD / partitions), 1)
 
-    def count_words(batches):
-        for block in text_blocks(batches):
-            words = split_on_space(block["text"])
-            counts = np.bincount(words.codes, minlength=len(words.vocabulary))
-            yield pa.record_batch({"word": words.hashes(), "n": counts})
-
-    counts = materialize(
-        target.select(whole_text().alias("text"))
-        .mapInArrow(count_words, "word long, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n")),
-        "word-counts",
-    )
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") >= max(settings.min_count, total * settings.min_share, 1))
-    hashes = kept.toArrow().sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
-    order = np.argsort(hashes)
-    return hashes[order], order + _FIRST_WORD
 
+def _word_blocks(docs: DataFrame, is_target: bool, block_bytes: int) -> DataFrame:
+    """One row per block: its distinct words' hashes and shapes, and its texts as their codes."""
 
-def _tokenized(docs: DataFrame, vocabulary, is_target: bool, block_bytes: int) -> DataFrame:
-    """One row per block of documents, with their tokens in a row and a boundary after each."""
-
-    def tokenize(batches):
+    def split(batches):
         for block in text_blocks(batches, block_bytes):
             words = split_on_space(block["text"])
-            tokens = _tokens(words, *vocabulary.value)
             yield pa.record_batch(
                 {
                     "is_target": [is_target],
                     "doc_ids": list_array(block["doc_id"]),
-                    "tokens": pack(np.insert(tokens, words.offsets[1:], _BOUNDARY)),
+                    "n_words": [len(words.vocabulary)],
+                    "words": [words.hashes().tobytes()],
+                    "shapes": pack(_shapes(words.vocabulary)),
+                    "codes": pack(words.codes),
+                    "lengths": pack(words.lengths),
                 }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(tokenize, _BLOCK)
+    return texts.mapInArrow(split, _WORD_BLOCK)
 
 
-def _tokens(words: Words, known_hashes: np.ndarray, known_tokens: np.ndarray) -> np.ndarray:
-    """Each word's own token or, if it has none, that of its shape."""
-    places = locate(known_hashes, words.hashes())
-    is_known = places >= 0
-    unknown = words.vocabulary.filter(~is_known)
-    tokens = np.full(len(places), _FIRST_SHAPE)
-    tokens[is_known] = known_tokens[places[is_known]]
+def _shapes(words: pa.Array) -> np.ndarray:
+    """The token of each word's shape."""
+    tokens = np.full(len(words), _FIRST_SHAPE)
     for bit, mark in enumerate(_SHAPE_MARKS):
-        has_mark = pc.match_substring_regex(unknown, mark).to_numpy(zero_copy_only=False)
-        tokens[~is_known] += has_mark * 2**bit
-    return tokens[words.codes]
+        tokens += pc.match_substring_regex(words, mark).to_numpy(zero_copy_only=False) * 2**bit
+    return tokens
 
 
-def _each_block(batches) -> Iterator[tuple[int, bool, np.ndarray]]:
+def _tokenized(word_blocks: DataFrame, min_count: int, partitions: int) -> DataFrame:
+    """One row per block of documents, with their tokens in a row and a boundary after each."""
+    n_shards = _n_shards(word_blocks.agg(F.sum("n_words")).first()[0] or 0, partitions)
+
+    def number(requests: pa.Table) -> pa.Table:
+        return _number_words(requests, min_count, n_shards)
+
+    replies = (
+        word_blocks.select("block", "is_target", "words", "codes")
+        .mapInArrow(functools.partial(_word_requests, n_shards), _WORD_REQUEST)
+        .repartitionById(partitions, "shard")
+        .groupBy("shard")
+        .applyInArrow(number, _WORD_REPLY)
+    )
+    return (
+        word_blocks.drop("words")
+        .withColumnRenamed("block", "number")
+        .groupBy("number")
+        .cogroup(replies.groupBy("block"))
+        .applyInArrow(_tokenize_block, _TOKEN_BLOCK)
+    )
+
+
+def _word_requests(n_shards: int, batches) -> Iterator[pa.RecordBatch]:
+    """Per block and shard, the distinct words' codes, hashes and uses in the target."""
     for batch in batches:
         for i in range(batch.num_rows):
-            tokens, _ = unpack(batch["tokens"].slice(i, 1))
-            yield batch["block"][i].as_py(), batch["is_target"][i].as_py(), tokens
+            words = np.frombuffer(batch["words"][i].as_py(), np.int64)
+            uses = np.zeros(len(words), np.int64)
+            if batch["is_target"][i].as_py():
+                uses = np.bincount(unpack(batch["codes"].slice(i, 1))[0], minlength=len(words))
+            codes, shard_of = _by_shard(words, n_shards)
+            shards, offsets = runs(shard_of)
+            parts = [words[codes[start:end]].tobytes() for start, end in zip(offsets, offsets[1:])]
+            yield pa.record_batch(
+                {
+                    "shard": shards.astype(np.int32),
+                    "block": np.full(len(shards), batch["block"][i].as_py()),
+                    "codes": _pack_gaps(codes, offsets),
+                    "words": pa.array(parts, pa.binary()),
+                    "in_target": pack(uses[codes], offsets),
+                }
+            )
+
+
+def _number_words(requests: pa.Table, min_count: int, n_shards: int) -> pa.Table:
+    """Answer each block with its words' tokens, or 0 if unknown. Common words get small tokens.
+
+    Only the first block is told ``n_known``, so that its sum counts each known word once.
+    """
+    hashes = np.frombuffer(b"".join(requests["words"].to_pylist()), np.int64)
+    _, words = np.unique(hashes, return_inverse=True)
+    counts, offsets = unpack(requests["in_target"])
+    uses = np.bincount(words, counts)
+    known = np.flatnonzero(uses >= max(min_count, 1))
+    ranked = known[np.argsort(-uses[known], kind="stable")]
+    tokens = np.zeros(len(uses), np.int64)
+    tokens[ranked] = _FIRST_WORD + requests["shard"][0].as_py() + n_shards * np.arange(len(known))
+    blocks = requests["block"].to_numpy()
+    return pa.table(
+        {
+            "block": blocks,
+            "codes": requests["codes"],
+            "tokens": pack(tokens[words], offsets),
+            "n_known": np.where(blocks == blocks.min(), len(known), 0),
+        }
+    )
+
+
+def _tokenize_block(block: pa.Table, replies: pa.Table) -> pa.Table:
+    """Give each word its own token or, if it has none, that of its shape."""
+    by_code, codes, lengths = (unpack(block[name])[0] for name in ("shapes", "codes", "lengths"))
+    answered, _ = _unpack_gaps(replies["codes"])
+    own, _ = unpack(replies["tokens"])
+    by_code[answered[own > 0]] = own[own > 0]
+    tokens = np.insert(by_code[codes], np.cumsum(lengths), _BOUNDARY)
+    return pa.table(
+        {
+            "block": block["number"],
+            "is_target": block["is_target"],
+            "doc_ids": block["doc_ids"],
+            "tokens": pack(tokens),
+            "n_tokens": [len(tokens)],
+            "top_token": [tokens.max()],
+            "n_known": [sum(replies["n_known"].to_pylist())],
+        }
+    )
 
 
-def _token_counts(blocks: DataFrame, n_tokens: int) -> np.ndarray:
-    """How often each token occurs in the target (row 0) and in the corpus (row 1)."""
+def _sizes(blocks: DataFrame) -> _Sizes:
+    totals = blocks.selectExpr(
+        "sum(n_tokens) FILTER (WHERE is_target)",
+        "sum(n_tokens) FILTER (WHERE NOT is_target)",
+        "sum(n_known)",
+        "max(top_token)",
+    )
+    target, corpus, n_known, top_token = (n or 0 for n in totals.first())
+    return _Sizes(target, corpus, n_known + _FIRST_WORD - 1, top_token + 1)
 
-    def count_tokens(batches):
-        counts = np.zeros((2, n_tokens), np.int64)
-        for _, is_target, tokens in _each_block(batches):
-            counts[0 if is_target else 1] += np.bincount(tokens, minlength=n_tokens)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
 
-    partial = blocks.mapInArrow(count_tokens, "cell long, n long")
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((2, n_tokens), np.int64)
-    counts.flat[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return counts
+def _each_block(batches) -> Iterator[tuple[int, bool, np.ndarray]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            tokens, _ = unpack(batch["tokens"].slice(i, 1))
+            yield batch["block"][i].as_py(), batch["is_target"][i].as_py(), tokens
 
 
-def _ngrams(tokens: np.ndarray, order: int) -> np.ndarray:
-    """The number of the n-gram that ends at each token, in one row for each n from 2 up.
+def _ngrams(tokens: np.ndarray, order: int, radix: int) -> np.ndarray:
+    """The number of the n-gram that ends at each token, in one row for each n from 1 up.
 
+    Its digits are its tokens, if they fit 63 bits; otherwise a hash stands for its context.
     Contexts don't reach back past a boundary; those n-grams get the number 0.
     """
-    previous = np.roll(tokens, 1)
-    ngrams = [previous << _TOKEN_BITS | tokens]
+    ngrams = [tokens]
+    for n in range(2, order + 1):
+        contexts = np.roll(ngrams[-1], 1)
+        leading = contexts * radix if radix**n <= 2**63 else _scrambled(contexts)
+        ngrams.append((leading + tokens) & (2**63 - 1))
     if order == 3:
-        trigrams = np.roll(ngrams[0], 1) << _TOKEN_BITS | tokens
-        ngrams.append(np.where(previous == _BOUNDARY, 0, trigrams))
+        ngrams[2][np.roll(tokens, 1) == _BOUNDARY] = 0
     return np.stack(ngrams)
 
 
-def _by_shard(ngrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that groups n-grams by shard, and their shards in that order."""
-    mixed = ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+def _scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each number, by SplitMix64."""
+    mixed = numbers.view(np.uint64) * _ODD
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return mixed.view(np.int64)
+
+
+def _pack_gaps(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Ascending lists, none of them empty, as the gaps between their values."""
+    gaps = np.diff(values, prepend=0)
+    gaps[offsets[:-1]] = values[offsets[:-1]]
+    return pack(gaps, offsets)
+
+
+def _unpack_gaps(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    gaps, offsets = unpack(cells)
+    gaps[offsets[1:-1]] -= np.add.reduceat(gaps, offsets[:-1])[:-1]
+    return np.cumsum(gaps), offsets
+
+
+def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order that groups words or n-grams by shard, and their shards in that order."""
+    mixed = keys.view(np.uint64) * _ODD >> np.uint64(32)
     shards = (mixed * np.uint64(n_shards) >> np.uint64(32)).astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     return order, shards[order]
 
 
-def _requests(order: int, n_shards: int, batches) -> Iterator[pa.RecordBatch]:
+def _requests(order: int, radix: int, n_shards: int, batches) -> Iterator[pa.RecordBatch]:
     """Per block and shard, the distinct n-grams as ascending gaps, and their counts."""
     for block, is_target, tokens in _each_block(batches):
-        ngrams, repeats = runs(np.sort(_ngrams(tokens, order), axis=None))
+        ngrams, repeats = runs(np.sort(_ngrams(tokens, order, radix), axis=None))
         arrangement, shard_of = _by_shard(ngrams, n_shards)
-        ngrams = ngrams[arrangement]
         shards, offsets = runs(shard_of)
-        gaps = np.diff(ngrams, prepend=0)
-        gaps[offsets[:-1]] = ngrams[offsets[:-1]]
         yield pa.record_batch(
             {
                 "shard": shards.astype(np.int32),
                 "block": np.full(len(shards), block),
                 "is_target": np.full(len(shards), is_target),
-                "gaps": pack(gaps, offsets),
+                "gaps": _pack_gaps(ngrams[arrangement], offsets),
                 "counts": pack(np.diff(repeats)[arrangement], offsets),
             }
         )
@@ -231,10 +331,9 @@ def _requests(order: int, n_shards: int, batches) -> Iterator[pa.RecordBatch]:
 
 def _add_up_shard(requests: pa.Table) -> pa.Table:
     """Answer each corpus block with both models' counts of its n-grams, in the order asked."""
-    gaps, offsets = unpack(requests["gaps"])
+    numbers, offsets = _unpack_gaps(requests["gaps"])
     lengths = np.diff(offsets)
-    gaps[offsets[1:-1]] -= np.add.reduceat(gaps, offsets[:-1])[:-1]
-    _, ngrams = np.unique(np.cumsum(gaps), return_inverse=True)
+    _, ngrams = np.unique(numbers, return_inverse=True)
     counts, _ = unpack(requests["counts"])
     asks = ~requests["is_target"].to_numpy()
     from_corpus = np.repeat(asks, lengths)
@@ -249,12 +348,12 @@ def _add_up_shard(requests: pa.Table) -> pa.Table:
 def _score_block(
     block: pa.Table,
     replies: pa.Table,
-    token_counts: np.ndarray,
+    sizes: _Sizes,
     settings: NgramSettings,
     n_shards: int,
 ) -> pa.Table:
     tokens, _ = unpack(block["tokens"])
-    ngrams = _ngrams(tokens, settings.order)
+    ngrams = _ngrams(tokens, settings.order, sizes.radix)
     distinct, occurrences = np.unique(ngrams.ravel(), return_inverse=True)
     place_in_reply = np.empty(len(distinct), np.int64)
     place_in_reply[_by_shard(distinct, n_shards)[0]] = np.arange(len(distinct))
@@ -262,22 +361,21 @@ def _score_block(
     offsets = np.append(0, np.flatnonzero(tokens == _BOUNDARY) + 1)
     docs, lengths, replies = owners(offsets), np.diff(offsets), replies.sort_by("shard")
 
-    def counts(unigrams: np.ndarray, reply: str) -> np.ndarray:
-        return np.vstack([unigrams[tokens], unpack(replies[reply])[0][places]])
+    def counts(reply: str) -> np.ndarray:
+        return unpack(replies[reply])[0][places]
 
     def mean_loss(counts: np.ndarray, total) -> np.ndarray:
-        losses = _losses(tokens, counts, total + token_counts.shape[1] - 1, settings)
+        losses = _losses(tokens, counts, total + sizes.vocabulary, settings)
         return np.bincount(docs, losses) / lengths
 
-    target, corpus = token_counts
-    scale = min(target.sum() / corpus.sum(), 1)
-    elsewhere = counts(corpus, "in_corpus") - [_own_uses(row, docs) for row in (tokens, *places)]
+    scale = min(sizes.target / sizes.corpus, 1)
+    elsewhere = counts("in_corpus") - [_own_uses(row, docs) for row in places]
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
             "n_tokens": lengths,
-            "target_loss": mean_loss(counts(target, "in_target"), target.sum()),
-            "background_loss": mean_loss(scale * elsewhere, scale * (corpus.sum() - lengths[docs])),
+            "target_loss": mean_loss(counts("in_target"), sizes.target),
+            "background_loss": mean_loss(scale * elsewhere, scale * (sizes.corpus - lengths[docs])),
         }
     )
 

@@ -1,10 +1,11 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from haulwatch.llm import queries
-from haulwatch.llm.cross_entropy import NgramSettings, cross_entropy_difference
+from haulwatch.llm.cross_entropy import NgramSettings, _ngrams, cross_entropy_difference
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same, frame
 
@@ -22,8 +23,7 @@ def shape(word):
 
 def by_brute_force(docs, target, settings):
     uses = Counter(word for _, text, *_ in target for word in (text or "").split())
-    least = max(settings.min_count, settings.min_share * uses.total())
-    known = {word for word, n in uses.items() if n >= least}
+    known = {word for word, n in uses.items() if n >= settings.min_count}
 
     def histories(text):
         tokens = ["<s>", *(w if w in known else shape(w) for w in (text or "").split()), "<s>"]
@@ -51,7 +51,7 @@ def by_brute_force(docs, target, settings):
         yield doc_id, len(own), *losses, losses[0] - losses[1]
 
 
-@pytest.mark.parametrize("settings", [NgramSettings(), NgramSettings(3, 1, 0.001, 5.0)])
+@pytest.mark.parametrize("settings", [NgramSettings(), NgramSettings(3, 1, 5.0)])
 def test_losses_equal_those_of_plain_counting(spark, settings):
     docs = [(i, prose(i, 5 * i)) for i in range(40)] + ODD_ROWS
     target = docs[10:25] + ODD_ROWS[:8]
@@ -67,6 +67,38 @@ def test_an_empty_corpus_or_target(spark, docs, target):
     assert_same(got, frame(spark, by_brute_force(docs, target, NgramSettings()), SCORES))
 
 
+def test_blocks_without_any_word(spark):
+    docs, target = [(1, None), (2, ""), (3, " ")], [(1, "")]
+    got = cross_entropy_difference(documents(spark, docs), documents(spark, target))
+    assert_same(got, frame(spark, by_brute_force(docs, target, NgramSettings()), SCORES))
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_every_word_seen_twice_is_known_among_millions(spark, order):
+    n_texts, n_words, settings = 2200, 1000, NgramSettings(order)
+    words = f"transform(sequence(1, {n_words}), i -> concat('w', id % {n_texts}, 'x', i))"
+    target = spark.range(2 * n_texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') text")
+    got = cross_entropy_difference(target.where("doc_id < 3"), target, settings).collect()
+
+    def smoothed(seen, context, lower):
+        return (seen + settings.prior_strength * lower) / (context + settings.prior_strength)
+
+    total = 2 * n_texts * (n_words + 1) + n_texts * n_words + N_SHAPES + 1
+    first = smoothed(2, 2 * n_texts, 3 / total)
+    middle, end = 3 / total, (2 * n_texts + 1) / total
+    for _ in range(order - 1):
+        middle, end = smoothed(2, 2, middle), smoothed(2, 2, end)
+    loss = -(math.log2(first * end) + (n_words - 1) * math.log2(middle)) / (n_words + 1)
+    assert [row.target_loss for row in got] == pytest.approx([loss] * 3, rel=1e-9)
+
+
+@pytest.mark.parametrize("radix", [2**21, 2**22, 2**40])
+def test_ngrams_of_large_tokens_keep_numbers_of_their_own(radix):
+    tokens = np.random.default_rng(0).choice([2, 3, 2 + radix // 2, radix - 1], 2000)
+    ngrams = _ngrams(tokens, 3, radix)
+    assert ngrams.min() > 0 and len(np.unique(ngrams)) == 4 + 4**2 + 4**3
+
+
 @pytest.mark.parametrize("sample", ["sf0.01", "sf0.1"])
 def test_held_out_junk_scores_worse_than_good_text(spark, data_dir, sample):
     labels = queries.read(spark, data_dir / sample, "labels").where(queries.is_held_out())
