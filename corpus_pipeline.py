@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.llm import bpe, queries
-from haulwatch.llm.boilerplate import remove_boilerplate
+from haulwatch.llm.boilerplate import drop_boilerplate
 from haulwatch.llm.jaccard_join import drop_near_duplicates
 from haulwatch.llm.mixing import emit_copies, plan_mix
 from haulwatch.llm.tasks import bound_batches
@@ -24,8 +24,11 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove cross-site lines and recount ``n_chars``. Documents that had nothing else go."""
-    cleaned = remove_boilerplate(_packed(docs)).where(r"n_removed = 0 OR text RLIKE r'\S'")
+    """Remove cross-site lines and recount ``n_chars``. Documents that had nothing else go.
+
+    Of a text that is on many sites only through its own copies, the original stays.
+    """
+    cleaned = drop_boilerplate(_packed(docs))
     return _unpacked(cleaned, docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

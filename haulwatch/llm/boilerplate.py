@@ -5,7 +5,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.functions.columns import spare_name
 from haulwatch.llm.frames import with_looked_up
+from haulwatch.operators.joins import lookup_join
 from haulwatch.sources.workspace import materialize
 
 # An estimate is trusted if it lies more than this many standard errors from the threshold.
@@ -23,6 +25,44 @@ def remove_boilerplate(
     Every row is kept: a null text stays null, and a text of nothing but boilerplate becomes empty.
     """
     lines = materialize(line_occurrences(docs, site), "lines")
+    return _remove_widespread(docs, lines, min_sites, sketch_bits)
+
+
+def drop_boilerplate(
+    docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+) -> DataFrame:
+    """As :func:`remove_boilerplate`, but without the rows that had nothing else.
+
+    Being copied to many sites doesn't make a text boilerplate. So of each emptied text, the row
+    with the least ``doc_id`` is judged again without its copies, and stays if it then keeps a line.
+    """
+    whole = spare_name("whole", docs)
+    lines = materialize(line_occurrences(docs, site), "lines")
+    with_whole = docs.withColumn(whole, F.col("text"))
+    cleaned = _remove_widespread(with_whole, lines, min_sites, sketch_bits)
+    is_emptied = F.expr(r"n_removed > 0 AND text NOT RLIKE r'\S'")
+    emptied = materialize(
+        cleaned.where(is_emptied).withColumn("text", F.col(whole)).drop(whole), "emptied"
+    )
+    originals = materialize(_first_of_each_text(emptied, site), "originals")
+    own = line_occurrences(originals, site)
+    shared = lookup_join(lines, own.select("line").distinct(), ["line"], "left_semi")
+    gone = emptied.select(_row_key().alias("key")).distinct()
+    elsewhere = lookup_join(shared, gone, ["key"], "left_anti")
+    recounted = materialize(elsewhere.unionByName(own), "lines")
+    spared = _remove_widespread(originals, recounted, min_sites, sketch_bits)
+    return cleaned.drop(whole).union(spared).where(~is_emptied)
+
+
+def _first_of_each_text(docs: DataFrame, site: str) -> DataFrame:
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", site)
+    first = F.min_by(F.struct("*"), rank).alias("first")
+    return docs.groupBy(F.md5("text")).agg(first).select("first.*")
+
+
+def _remove_widespread(
+    docs: DataFrame, lines: DataFrame, min_sites: int, sketch_bits: int
+) -> DataFrame:
     boilerplate = materialize(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
     removals = (
         lines.join(boilerplate, "line", "left_semi")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from haulwatch.llm import bpe, queries
 from tests.llm.support import ODD_ROWS, prose
-from tests.support import arrow_table, records
+from tests.support import arrow_table, frame, records
 
 DOCUMENTS = "doc_id long, text string, source string, size string, n_lines string, n_chars long"
 
@@ -41,5 +41,20 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert (row["size"], row["n_lines"]) == ("mine", "mine too")
 
 
+def test_a_text_copied_to_many_sites_keeps_its_original(spark):
+    footer, article, line = "Accept our cookies", f"{prose(1, 20)}\n\n{prose(2, 20)}", prose(3, 20)
+    pages = {100 + i: prose(100 + i, 20) for i in range(12)}
+    texts = {i: f"{text}\n{footer}" for i, text in pages.items()}
+    for first, text in ((200, article), (300, f"{line}\n{footer}"), (400, footer)):
+        texts |= {first + i: text for i in range(12)}
+    docs = [(i, text, f"site {i % 12}") for i, text in texts.items()]
+    docs += [(None, article, None), (200, article, "site 0"), (500, None, None)]
+    table = frame(spark, docs, "doc_id long, text string, source string")
+
+    got = corpus_pipeline.strip_boilerplate(spark, table, "").select("doc_id", "text").collect()
+
+    assert sorted(map(tuple, got)) == [*pages.items(), (200, article), (300, line), (500, None)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []
