@@ -1,8 +1,8 @@
 """A self-join on the Jaccard similarity of word n-grams, by a MinHash LSH forest.
 
 Equal texts are folded into one first. The search then starts at the leaves of the tries. Texts
-under one node are compared exactly; the links found show how many must have been missed; and the
-search climbs to shorter prefixes, comparing only new candidates, until the recall is reached.
+under one node are compared exactly, and the search climbs to a shorter prefix, comparing only new
+candidates, so that even links right at the threshold reach the recall.
 
 Pairs never become rows. Texts that share nodes are gathered in *chunks* of bounded size, and each
 two chunks with a node in common form a *tile*, to which only their texts under such nodes are
@@ -30,7 +30,7 @@ from haulwatch.sources.workspace import materialize
 _BYTES_PER_LOAD = 16 << 10
 # Small blocks keep a block's shingles in the processor's cache while they are hashed over and over.
 _SIGNING_BYTES = 512 << 10
-_FINDING = "text_no long, root long, n_links long, n_texts long, weakest double"
+_FINDING = "text_no long, root long, n_links long"
 
 
 def jaccard_classes(
@@ -133,10 +133,7 @@ def _climb(docs: DataFrame, texts: DataFrame, forest: MinHashForest, chunk_size:
         tiles = _seats(placed, chunk_size).join(_texts_of(placed, docs), "text_no")
         found = materialize(_verify(tiles, forest, prefix, searched), "findings")
         findings = found if findings is None else findings.union(found)
-        # Taking each of a text's links to be as weak as its weakest errs on the safe side.
-        similarity = F.greatest(F.floor(F.col("weakest") * 100) / 100, F.lit(forest.threshold))
-        links = dict(findings.groupBy(similarity).agg(F.sum("n_texts") / 2).collect())
-        prefix, searched = forest.prefix_for_recall(links, prefix), prefix
+        prefix, searched = forest.prefix_for_recall(), prefix
         if prefix < searched:
             marked = lookup_join(texts, placed.select("text_no", "met"), ["text_no"], "left")
             climbers = marked.withColumn("met", F.coalesce("met", "text_no"))
@@ -225,13 +222,9 @@ def _compare_tile(tile: pa.Table, forest: MinHashForest, prefix: int, searched:
     i, j = np.nonzero(candidates & (similarities >= forest.threshold))
 
     ends, other_ends = np.append(left[i], right[j]), np.append(right[j], left[i])
-    weakest = np.ones(len(numbers))
-    np.minimum.at(weakest, ends, np.tile(similarities[i, j], 2))
     findings = {
         "text_no": numbers,
         "root": numbers[least_connected(len(numbers), ends, other_ends)],
         "n_links": np.bincount(ends, copies[other_ends], len(numbers)).astype(np.int64),
-        "n_texts": np.bincount(ends, minlength=len(numbers)),
-        "weakest": weakest,
     }
-    return pa.table({name: column[findings["n_texts"] > 0] for name, column in findings.items()})
+    return pa.table({name: column[findings["n_links"] > 0] for name, column in findings.items()})

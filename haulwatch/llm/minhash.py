@@ -1,6 +1,5 @@
 """Shingles, MinHash signatures, and the exact comparison of a bounded set of texts."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,7 +24,7 @@ class MinHashForest:
 
     Texts are linked if the Jaccard similarity of their sets of ``width`` consecutive words, in
     lower case, is ``threshold`` or more. In each of ``n_trees`` tries, a text lies at the end of
-    a path of ``depth`` min-hashes. ``recall`` is the share of links that is to be found.
+    a path of ``depth`` min-hashes. ``recall`` is the least chance that any one link is found.
     """
 
     threshold: float = 0.8
@@ -45,17 +44,13 @@ class MinHashForest:
         """The chance that two texts share a prefix of this length in some tree."""
         return 1 - (1 - similarity**prefix) ** self.n_trees
 
-    def prefix_for_recall(self, links_by_similarity: Mapping[float, int], searched: int) -> int:
-        """The longest prefix that reaches the recall, by the links found down to ``searched``.
+    def prefix_for_recall(self) -> int:
+        """The longest prefix that reaches the recall at every similarity from the threshold up.
 
-        Each link stands for as many as it takes to find one like it. One more is assumed right
-        at the threshold, so that finding few links is not taken for having found all.
+        The links already found have no say: many strong ones don't make up for a weak one missed.
         """
-        seen = [(self.threshold, 1), *links_by_similarity.items()]
-        links = [(s, n / self.match_chance(s, searched)) for s, n in seen]
-        wanted = self.recall * sum(n for _, n in links)
-        for prefix in range(searched, 1, -1):
-            if sum(n * self.match_chance(s, prefix) for s, n in links) >= wanted:
+        for prefix in range(self.depth, 1, -1):
+            if self.match_chance(self.threshold, prefix) >= self.recall:
                 return prefix
         return 1
 

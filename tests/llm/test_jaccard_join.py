@@ -65,6 +65,21 @@ def test_a_low_threshold_is_reached_by_shorter_prefixes(spark, as_if_huge):
     assert_exact(spark, docs, MinHashForest(threshold=0.5), chunk_size=128)
 
 
+def test_a_crowd_of_strong_links_does_not_hide_a_weak_link(spark):
+    forest = MinHashForest()
+
+    def pair_at_threshold(seed):
+        return [" ".join(f"p{seed}w{i}" for i in range(n)) for n in (14, 12)]
+
+    def share_a_leaf(texts):
+        one, other = forest.signatures(*forest.shingles(pa.array(texts)))
+        return (one == other).all(axis=1).any()
+
+    pair = next(pair for pair in map(pair_at_threshold, range(10_000)) if not share_a_leaf(pair))
+    crowd = [f"{prose(0, 200)} end{i}" for i in range(120)]
+    assert_exact(spark, list(enumerate(pair + crowd)), forest, chunk_size=256)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = [(i, edited(prose(i % 3, 200), i, 1)) for i in range(9)] + ODD_ROWS
     kept = records(drop_near_duplicates(documents(spark, docs)))
@@ -85,10 +100,9 @@ def test_signatures_agree_as_often_as_the_texts_overlap():
     assert (one == other)[:, :5].all(axis=1).mean() == pytest.approx(0.8**5, abs=0.06)
 
 
-def test_prefixes_shorten_only_as_far_as_the_links_found_call_for():
-    forest = MinHashForest(recall=0.9999)
-    assert forest.prefix_for_recall({0.97: 10_000}, searched=8) == 8
-    assert forest.prefix_for_recall({0.8: 10_000}, searched=8) == 6
-    assert forest.prefix_for_recall({}, searched=8) == 6
+def test_prefixes_shorten_as_far_as_a_link_at_the_threshold_calls_for():
+    assert MinHashForest(recall=0.9999, threshold=0.97).prefix_for_recall() == 8
+    assert MinHashForest(recall=0.9999).prefix_for_recall() == 6
+    assert MinHashForest().prefix_for_recall() == 4
     with pytest.raises(ValueError, match="more trees"):
         MinHashForest(threshold=0.1, n_trees=4)
