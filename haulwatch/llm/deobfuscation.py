@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.ragged import list_array, locate, offsets_of, ranges, runs
+from haulwatch.llm.ragged import list_array, offsets_of, ranges, runs
 from haulwatch.llm.tasks import Shared, map_texts, text_blocks, whole_text
 from haulwatch.llm.words import Words, split_on_space
 from haulwatch.sources.workspace import materialize
@@ -40,6 +40,7 @@ _SWAPPED = 1.0
 _DOUBLED, _STRETCHED = 3.0, 0.2
 _LIKELY_GAP, _UNLIKELY_GAP = 0.1, 2.5
 _SYMBOL_AS_GAP = 6.0
+_DIGIT_AS_ITSELF = math.log(10)
 
 _OPENERS, _CLOSERS = "\"'“‘«¿¡([{<#&%*_-", "\"'”’»)]}>.,;:!?…#&%*_-"
 _MIN_SPACED = 3
@@ -127,11 +128,19 @@ def lattice(token: str) -> Iterator[Readings]:
         yield readings
 
 
+def _cost_as_written(token: str) -> float:
+    """The cost of taking a token without letters for the number or signs that it seems to be."""
+    total = 0.0
+    for char, readings in zip(token, lattice(token)):
+        cost = min(cost for reading, cost in readings if not reading.isalpha())
+        total += min(cost, _DIGIT_AS_ITSELF) if char.isdigit() else cost
+    return total
+
+
 class Decoder:
     """Restores batches of texts. Each distinct token is decoded once, and plain ones not at all."""
 
     def __init__(self, trigrams: dict[str, int]):
-        self._usual = np.sort([_number(*map(ord, trigram)) for trigram in trigrams])
         self._step = functools.lru_cache(1 << 17)(CharacterModel(trigrams).step)
 
     def decode(self, token: str) -> str:
@@ -139,7 +148,9 @@ class Decoder:
         best = {" ": (0.0, None)}
         for readings in lattice(token):
             best = self._extend(best, readings)
-        _, path = self._extend(best, [(" ", 0.0)])[" "]
+        cost, path = self._extend(best, [(" ", 0.0)])[" "]
+        if not any(map(str.isalpha, token)) and _cost_as_written(token) <= cost:
+            return token
         read = []
         while path:
             path, reading = path
@@ -164,14 +175,11 @@ class Decoder:
         return words.rewritten(pc.replace_with_mask(cores, doubtful, decoded))
 
     def _may_be_disguised(self, cores: pa.Array) -> np.ndarray:
-        """Tokens with a letter and also another sign, mixed scripts or an unusual repeat."""
-        mixed = r"\pL[^\pL\pM]|[^\pL\pM]\pL|[a-z]\p{Cyrillic}|\p{Cyrillic}[a-z]"
-        doubtful = _mask(pc.match_substring_regex(cores, mixed))
+        """Tokens with anything but letters, with mixed scripts or with a doubled character."""
+        odd = r"[^\pL\pM]|[a-z]\p{Cyrillic}|\p{Cyrillic}[a-z]"
+        doubtful = _mask(pc.match_substring_regex(cores, odd))
         points, word_at = _code_points(cores)
-        middles = 1 + np.flatnonzero((points[1:-1] == points[:-2]) | (points[1:-1] == points[2:]))
-        a, b, c = points[middles - 1], points[middles], points[middles + 1]
-        repeating = word_at[middles[(a == c) | (locate(self._usual, _number(a, b, c)) < 0)]]
-        doubtful[repeating] |= _mask(pc.utf8_is_alpha(cores.take(repeating)))
+        doubtful[word_at[1:][points[1:] == points[:-1]]] = True
         return doubtful
 
 

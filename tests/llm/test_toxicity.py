@@ -1,5 +1,7 @@
 """The insults in these tests, and their disguised spellings, are made up for them."""
 
+from collections import Counter
+
 import pyarrow as pa
 import pytest
 
@@ -57,6 +59,24 @@ def test_the_language_model_chooses_among_readings():
     assert Decoder({" il": 9, "ild": 9, "ld ": 9}).decode("11d") == "ild"
 
 
+def restored_by(uses, text):
+    trigrams = Counter()
+    for word, n in uses.items():
+        trigrams.update({f" {word} "[i : i + 3]: n for i in range(len(word))})
+    return Decoder(trigrams).restore(pa.array([text])).joined()[0].as_py()
+
+
+def test_a_doubled_letter_is_undone_though_other_words_have_that_pair():
+    uses = {"moron": 1000, "loser": 1000, "fool": 1000, "sorry": 10, "arrow": 10, "llosa": 10}
+    assert restored_by(uses, "morron lloser fool sorry arrow") == "moron loser fool sorry arrow"
+
+
+def test_words_without_any_letter_are_restored_and_numbers_left_alone():
+    uses = {"bigot": 1000, "beast": 1000, "loser": 1000}
+    plain = "2025 1000000 3.14 $50 === 😀"
+    assert restored_by(uses, f"81907 83@$7 {plain}") == f"bigot beast {plain}"
+
+
 def test_disguised_insults_are_caught_at_the_end_of_a_text(spark, model):
     toxic = [(-1 - i, f"{prose(i, 100)} {seen} anbe {seen}") for i, seen in enumerate(DISGUISED)]
     clean = [(i, prose(i, 300)) for i in range(1000, 1040)] + ODD_ROWS
