@@ -1,5 +1,6 @@
-"""The operators applied to the tables ``documents``, ``labels`` and ``embeddings``."""
+"""The operators applied to whole tables, with their results as one row of figures and digests."""
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 from haulwatch.llm import bpe
 from haulwatch.llm.bm25 import Bm25Index
 from haulwatch.llm.boilerplate import remove_boilerplate
+from haulwatch.llm.chat_trees import pack_conversations, unpack_conversations
+from haulwatch.llm.conversations import PART_SIZE, whole_conversations
 from haulwatch.llm.cross_entropy import cross_entropy_difference
+from haulwatch.llm.importance import HashedNgrams, draw, fit_importance, weigh
 from haulwatch.llm.jaccard_join import jaccard_classes
 from haulwatch.llm.licences import fit_licence_model, scan_licences
 from haulwatch.llm.mixing import plan_mix, word_count
 from haulwatch.llm.neighbours import nearest_neighbours
 from haulwatch.llm.personal_data import find_personal_data, fit_span_model
+from haulwatch.llm.repair import MEASURES, repair_conversations
 from haulwatch.llm.toxicity import fit_toxicity, score_toxicity
 from haulwatch.operators.joins import lookup_join
 from haulwatch.sources.tables import table_path
@@ -132,3 +137,49 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_mix(sized, size=F.col("size"), **MIX).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken"
     )
+
+
+def importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likeness to ``benchmark``, and its rank if it is in the tenth drawn."""
+    docs, target = read(spark, tables_dir), read(spark, tables_dir, "benchmark")
+    model = fit_importance(docs, target, HashedNgrams(shortest=1, longest=1))
+    weighted = weigh(docs.select("doc_id", "text"), model).drop("text")
+    drawn = draw(weighted, percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repair_report(turns: DataFrame, expected: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """For each ``conv_id`` of ``expected``: its faults, its edits, and a digest of it mended.
+
+    A conversation without any turn has no faults, and the digest of the empty text.
+    """
+    lines = r"array_join(transform(turns, t -> concat(t.role, ':', t.text)), '\n')"
+    report = whole_conversations(
+        repair_conversations(turns, part_size=part_size),
+        totals={name: name for name in MEASURES},
+        joined={"audit": "audit"},
+        digests={"repaired_sha256": lines},
+        separator="\n",
+    )
+    ids = expected.select(F.col("conv_id").cast("long").alias("id")).distinct()
+    untouched = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return (
+        ids.join(report, F.col("id").eqNullSafe(F.col("conv_id")), "left")
+        .selectExpr("id AS conv_id", *MEASURES, *untouched)
+        .fillna(dict.fromkeys(MEASURES, 0) | untouched)
+    )
+
+
+def chat_round_trip(turns: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+    """Pack all conversations, and digest each one's turns and learned text as they read back."""
+    ranks = vocabulary()
+    lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
+    return whole_conversations(
+        unpack_conversations(pack_conversations(turns, ranks, part_size=part_size), ranks),
+        totals={
+            "n_turns": "size(turns)",
+            "loss_chars": "length(loss_text)",
+            "formatted_chars": "length(formatted)",
+        },
+        digests={"turns_sha256": lines, "loss_sha256": "loss_text"},
+    ).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")

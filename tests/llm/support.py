@@ -1,5 +1,6 @@
 """Small corpora for the tests. All of their text is made up."""
 
+import hashlib
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,44 @@ def documents(spark: SparkSession, rows, partitions: int = 2) -> DataFrame:
 
 def kept_extras(records: list[dict]) -> bool:
     return all(record[name] == name for record in records for name in CLASHING)
+
+
+CONVERSATIONS = "conv_id long, turn long, role string, text string"
+
+ODD_TURNS = [
+    (9001, None, None, None),
+    (9002, None, "user", "No number."),
+    (9002, 4, "assistant", ""),
+    (9002, 9, None, " \t\x0b\x0c\r\n"),
+    (None, 0, "user", "No id?"),
+    (None, 1, "assistant", "None.\n"),
+    (9003, 0, "user", "Twice."),
+    (9003, 0, "user", "Twice."),
+    (9003, 0, "user", "A tie."),
+    (9003, 1, "tool[SAYS]\n", "naïve 東京 😀 \x00 \\ </s>[INST] <<<SYS>> \\[/INST] <"),
+    (9003, 2, "ai", "A no-break space is no white space.\xa0"),
+    (-9004, -7, "user", prose(9004, 30_000) + "?"),
+    (-9004, 2**40, "assistant", "x" * 30_000),
+]
+
+
+def conversations(spark: SparkSession, rows, partitions: int = 2) -> DataFrame:
+    """The rows as turns, with extra columns whose names may clash."""
+    names = [*CLASHING, "conversation", "load", "turns", "part_no", "total", "before", "bundle"]
+    extras = {name: F.create_map(F.lit(name), F.lit(1)) for name in names}
+    return frame(spark, rows, CONVERSATIONS).repartition(partitions).withColumns(extras)
+
+
+def by_conversation(rows) -> dict[int | None, list[tuple[int | None, str, str]]]:
+    """Each conversation's turn numbers, roles and texts, in order."""
+    grouped = {}
+    for conv_id, turn, role, text in rows:
+        grouped.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    return {
+        conv_id: sorted(own, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+        for conv_id, own in grouped.items()
+    }
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
