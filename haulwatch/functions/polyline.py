@@ -1,6 +1,7 @@
 """Line simplification, a formula that built-in functions cannot express. Points are complex."""
 
 import sys
+from collections.abc import Iterator
 from itertools import count, pairwise
 
 import numpy as np
@@ -17,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 KEPT, ANCHOR, OUTLINE = 1, 2, 3
 
 _VERTICES_AT_ONCE = 2000
+_DIRECTIONS = np.exp(2j * np.pi * np.arange(64) / 64)
 
 
 def roles_udf(tolerance: float):
@@ -40,8 +42,20 @@ def roles_udf(tolerance: float):
     return vertex_roles
 
 
+def least_needed_udf(tolerance: float):
+    """An Arrow UDF from the same arguments to :func:`least_needed` of each part, else 0."""
+
+    @F.arrow_udf("bigint")
+    def lower_bounds(xs: pa.Array, ys: pa.Array, is_part: pa.Array) -> pa.Array:
+        vertices, bounds = _lines(xs, ys)
+        lines = zip(np.split(vertices, bounds[1:-1]), is_part.to_pylist())
+        return pa.array([least_needed(line, tolerance) if part else 0 for line, part in lines])
+
+    return lower_bounds
+
+
 def needed_seams_udf(tolerance: float):
-    """An Arrow UDF from a whole line's anchors and outlines to the seams that have to stay."""
+    """An Arrow UDF from consecutive parts' anchors and outlines to the seams that have to stay."""
 
     @F.arrow_udf("array<boolean>")
     def needed_seams(xs: pa.Array, ys: pa.Array, roles: pa.Array, is_seam: pa.Array) -> pa.Array:
@@ -67,49 +81,129 @@ def fewest_vertices(vertices: np.ndarray, bounds: np.ndarray, tolerance: float)
     They form a shortest path over the chords that stay within the tolerance of the vertices under
     them, which are those whose rays from both ends do (Chan and Chin, 1996).
     """
-    n, lengths = len(vertices), np.diff(bounds)
-    starts, ends = _close_rays(vertices, np.repeat(bounds[1:] - 1, lengths), tolerance)
-    mirrored = _close_rays(vertices[::-1], np.repeat(n - 1 - bounds[:-1], lengths)[::-1], tolerance)
-    back_ends, back_starts = (n - 1 - numbers for numbers in mirrored)
-    chords = np.intersect1d(ends * n + starts, back_ends * n + back_starts, assume_unique=True)
-
-    starts, hops, previous = chords % n, np.zeros(n, int), np.full(n, -1)
-    by_end = chords.searchsorted(np.arange(n + 1) * n).tolist()
-    for end, (first, last) in enumerate(pairwise(by_end)):
-        if last > first:
-            best = previous[end] = starts[first + hops[starts[first:last]].argmin()]
+    hops, previous = np.zeros(len(vertices), int), np.full(len(vertices), -1)
+    for end, starts in enumerate(_starts_by_end(vertices, bounds, tolerance)):
+        if len(starts):
+            best = previous[end] = starts[hops[starts].argmin()]
             hops[end] = hops[best] + 1
-    keep, reached = np.zeros(n, bool), bounds[1:] - 1
+    keep, reached = np.zeros(len(vertices), bool), bounds[1:] - 1
     while len(reached):
         keep[reached] = True
         reached = previous[reached][hops[reached] > 0]
     return keep
 
 
-def _close_rays(
-    vertices: np.ndarray, line_ends: np.ndarray, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of vertices whose ray passes within the tolerance of all those between them.
+def least_needed(vertices: np.ndarray, tolerance: float) -> int:
+    """How many of these, the last aside, must be kept in any longer line that they are part of.
 
-    Each start keeps a cone of such directions, and is followed until that is empty.
+    The first kept one needs a close ray back over all before it, and the last over all after it.
     """
-    starts, found = np.flatnonzero(np.arange(len(vertices)) < line_ends), []
-    axis = np.zeros(len(starts), complex)
-    low, high = np.full(len(starts), -np.inf), np.full(len(starts), np.inf)
+    if _least_width(vertices) <= 2 * tolerance:
+        return 0
+    may_open, may_close = _sees_end(vertices[::-1], tolerance)[::-1], _sees_end(vertices, tolerance)
+    n_kept, bounds = np.ones(len(vertices), int), np.array([0, len(vertices)])
+    for end, starts in enumerate(_starts_by_end(vertices, bounds, tolerance)):
+        if not may_open[end]:
+            n_kept[end] += n_kept[starts].min()
+    return int(n_kept[:-1][may_close[:-1]].min())
+
+
+class _Cones:
+    """For some ``starts``, the directions of the rays that pass close by all vertices so far."""
+
+    def __init__(self, n_vertices: int, tolerance: float):
+        self.tolerance = tolerance
+        self.axis = np.zeros(n_vertices, complex)
+        self.low, self.high = np.full(n_vertices, -np.inf), np.full(n_vertices, np.inf)
+
+    def narrow(self, starts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in each start's next vertex. Gives those whose cone held it, and those left open."""
+        axis, low, high = self.axis[starts], self.low[starts], self.high[starts]
+        is_free, lengths = axis == 0, np.abs(offsets)
+        turns = np.where(is_free, 0, np.angle(offsets * axis.conj()))
+        holds = is_free | (lengths > 0) & (low <= turns) & (turns <= high)
+        spreads = _spreads(lengths, self.tolerance)
+        self.axis[starts] = np.where(is_free & (lengths > self.tolerance), offsets, axis)
+        self.low[starts] = low = np.maximum(low, turns - spreads)
+        self.high[starts] = high = np.minimum(high, turns + spreads)
+        return starts[holds], starts[low <= high]
+
+
+def _spreads(lengths: np.ndarray, tolerance: float) -> np.ndarray:
+    """By what angle a ray may miss vertices that are this far off."""
+    spreads, binds = np.full(len(lengths), np.inf), lengths > tolerance
+    spreads[binds] = np.arcsin(tolerance / lengths[binds])
+    return spreads
+
+
+def _sweep(vertices: np.ndarray, line_ends: np.ndarray, tolerance: float) -> Iterator[tuple]:
+    """For each lag, the vertices with a close ray that far ahead, and those still open after it."""
+    cones, starts = _Cones(len(vertices), tolerance), np.arange(len(vertices))
     for lag in count(1):
-        offset, is_free = vertices[starts + lag] - vertices[starts], axis == 0
-        length, turn = np.abs(offset), np.where(is_free, 0, np.angle(offset * axis.conj()))
-        close = starts[is_free | (length > 0) & (low <= turn) & (turn <= high)]
-        found.append((close, close + lag))
-        binds = length > tolerance
-        spread = np.full(len(starts), np.inf)
-        spread[binds] = np.arcsin(tolerance / length[binds])
-        axis = np.where(is_free & binds, offset, axis)
-        low, high = np.maximum(low, turn - spread), np.minimum(high, turn + spread)
-        goes_on = (low <= high) & (starts + lag < line_ends[starts])
-        if not goes_on.any():
-            return tuple(map(np.concatenate, zip(*found)))
-        starts, axis, low, high = starts[goes_on], axis[goes_on], low[goes_on], high[goes_on]
+        starts = starts[starts + lag <= line_ends[starts]]
+        close, starts = cones.narrow(starts, vertices[starts + lag] - vertices[starts])
+        yield lag, close, starts
+        if not len(starts):
+            return
+
+
+def _sees_end(vertices: np.ndarray, tolerance: float) -> np.ndarray:
+    """Whether some ray from each vertex passes within the tolerance of all later ones."""
+    last = len(vertices) - 1
+    sees = np.arange(len(vertices)) == last
+    for lag, _, starts in _sweep(vertices, np.full(len(vertices), last), tolerance):
+        sees[starts[starts + lag == last]] = True
+    return sees
+
+
+def _starts_by_end(vertices: np.ndarray, bounds: np.ndarray, tolerance: float) -> Iterator:
+    """For each vertex, the earlier ones from which a chord to it stays within the tolerance."""
+    n, lengths = len(vertices), np.diff(bounds)
+    if lengths.max() > _VERTICES_AT_ONCE + 1:
+        for first, last in pairwise(bounds):
+            yield from (first + own for own in _starts_one_by_one(vertices[first:last], tolerance))
+        return
+    ahead = _sweep(vertices, np.repeat(bounds[1:] - 1, lengths), tolerance)
+    back = _sweep(vertices[::-1], np.repeat(n - 1 - bounds[:-1], lengths)[::-1], tolerance)
+    chords = np.intersect1d(
+        np.concatenate([(close + lag) * n + close for lag, close, _ in ahead]),
+        np.concatenate([(n - 1 - close) * (n + 1) - lag for lag, close, _ in back]),
+        assume_unique=True,
+    )
+    starts, by_end = chords % n, chords.searchsorted(np.arange(n + 1) * n).tolist()
+    yield from (starts[first:last] for first, last in pairwise(by_end))
+
+
+def _starts_one_by_one(vertices: np.ndarray, tolerance: float) -> Iterator[np.ndarray]:
+    """The same for one line that is too long to hold all its chords. Those not needed may lack."""
+    starts = np.zeros(0, int)
+    if _distance_to_chord(vertices - vertices[0], vertices[-1] - vertices[0]).max() <= tolerance:
+        yield from [starts] * (len(vertices) - 1) + [np.zeros(1, int)]
+        return
+    cones = _Cones(len(vertices), tolerance)
+    yield starts
+    for end in range(1, len(vertices)):
+        starts = np.append(starts, end - 1)
+        close, starts = cones.narrow(starts, vertices[end] - vertices[starts])
+        offsets = vertices[close[0] : end][::-1] - vertices[end]
+        yield close[_close_rays(offsets, tolerance)[end - 1 - close]]
+
+
+def _close_rays(offsets: np.ndarray, tolerance: float) -> np.ndarray:
+    """Whether the ray to each offset passes within the tolerance of all those before it."""
+    lengths = np.abs(offsets)
+    binds, spreads = lengths > tolerance, _spreads(lengths, tolerance)
+    turns = np.angle(offsets * offsets[binds.argmax()].conjugate())
+    low, high = np.maximum.accumulate(turns - spreads), np.minimum.accumulate(turns + spreads)
+    return ~np.logical_or.accumulate(binds) | (lengths > 0) & (low <= turns) & (turns <= high)
+
+
+def _least_width(vertices: np.ndarray) -> float:
+    """The width of a polygon of outermost vertices, which is at most that of them all."""
+    corners = vertices[[(vertices * direction).real.argmax() for direction in _DIRECTIONS]]
+    edges = np.diff(corners, append=corners[0])
+    edges = edges[edges != 0][:, None]
+    return min(np.ptp((corners * edges.conj()).imag / np.abs(edges), axis=1), default=0)
 
 
 def _lines(xs: pa.Array, ys: pa.Array) -> tuple[np.ndarray, np.ndarray]:

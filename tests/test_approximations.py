@@ -1,10 +1,13 @@
 """Approximate and open-ended results, held to their error bounds by brute force."""
 
+from unittest import mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from haulwatch import HexGrid
+from haulwatch.functions import polyline
 from haulwatch.functions.columns import named
 from haulwatch.functions.geo import METRES_PER_DEGREE
 from haulwatch.operators import similarity
@@ -96,11 +99,48 @@ def test_simplified_paths_keep_their_shape_with_few_points(spark, folder):
     assert len(kept) == least
 
 
-def test_long_and_zigzag_paths_keep_only_the_points_that_they_need(spark):
-    def path(name, plane):
-        lats, lons = plane.imag / METRES_PER_DEGREE, plane.real / HexGrid().metres_per_lon_degree
-        return [(name, at("00:00") + seconds(n), *at_n) for n, at_n in enumerate(zip(lats, lons))]
+def path(name, plane):
+    lats, lons = plane.imag / METRES_PER_DEGREE, plane.real / HexGrid().metres_per_lon_degree
+    return [(name, at("00:00") + seconds(n), *at_n) for n, at_n in enumerate(zip(lats, lons))]
+
+
+def kept_numbers(spark, planes, **options):
+    pings = [ping for name, plane in planes.items() for ping in path(name, plane)]
+    kept = simplify_paths(path_points(frame(spark, pings, "gps_pings")), **options)
+    numbers = named(kept="sort_array(collect_list(point_no))")
+    return dict(kept.groupBy("truck_id").agg(*numbers).collect())
+
 
+def test_a_long_noisy_road_needs_only_its_ends(spark):
+    steps, rng = np.arange(20_001), np.random.default_rng(0)
+    noises = {"zigzag": 45 * (-1) ** steps[1:-1], "random": rng.uniform(-45, 45, 19_999)}
+    planes = {name: 10 * steps + 1j * np.pad(noise, 1) for name, noise in noises.items()}
+    assert kept_numbers(spark, planes) == dict.fromkeys(planes, [0, 20_000])
+
+
+def test_paths_cut_into_tiny_segments_keep_at_most_twice_the_fewest(spark):
+    rng, planes = np.random.default_rng(1), {}
+    for number in range(40):
+        n, speed = rng.choice([30, 90, 150]), rng.choice([0, 8, 60])
+        bend, noise = rng.choice([0, 0.1, 1]), rng.choice([5, 30, 48])
+        road = np.cumsum(speed * np.exp(1j * np.cumsum(rng.normal(0, bend, n))))
+        planes[str(number)] = road + noise * (rng.uniform(-1, 1, n) + 1j * rng.uniform(-1, 1, n))
+    fewest = {name: fewest_points(plane) for name, plane in planes.items()}
+    for max_steps in (4, 20):
+        for name, corners in kept_numbers(spark, planes, max_steps=max_steps).items():
+            plane = planes[name]
+            assert (corners[0], corners[-1]) == (0, len(plane) - 1)
+            assert max(chord_error(plane[a : b + 1]) for a, b in zip(corners, corners[1:])) <= 50
+            assert len(set(corners)) == len(corners) <= 2 * fewest[name]
+    with mock.patch.object(polyline, "_VERTICES_AT_ONCE", 1):
+        for name, plane in planes.items():
+            as_a_long_line = polyline.fewest_vertices(plane, np.array([0, len(plane)]), 50)
+            assert as_a_long_line.sum() == fewest[name]
+            parts = [plane[first : first + 21] for first in range(0, len(plane) - 1, 20)]
+            assert sum(polyline.least_needed(part, 50) for part in parts) <= fewest[name]
+
+
+def test_long_and_zigzag_paths_keep_only_the_points_that_they_need(spark):
     steps = np.arange(10_001)
     zigzag = 100 * steps[:204] + 30j * np.array([9, 0, *[1, -1] * 100, 0, 9])
     # The second bend lies on a seam, and the first is too slight to need a point by itself.
