@@ -68,6 +68,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.store_dir = store_dir
+        # What `write_batch` itself has found too late to use.
+        self.late_rows_by_batch: dict[int, int] = {}
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -105,8 +107,8 @@ class StreamJob(ABC):
     ) -> int:
         """:meth:`start` the job and wait for its end. Returns how many rows came too late.
 
-        A job with a watermark can't count a file that turns up after much later ones. Each such
-        loss is logged. The rows are those of its state, each of which stands for one ping or more.
+        A job that settles its results can't count a file that turns up after much later ones. Each
+        such loss is logged. A row may be one of the job's state, and stand for several pings.
         """
         query = self.start(*streams, interval=interval, partitions=partitions)
         dropped, ended = {}, False
@@ -114,6 +116,7 @@ class StreamJob(ABC):
             ended = query.awaitTermination(_REPORT_EVERY_SECONDS)
             for report in query.recentProgress:
                 n_rows = sum(state.numRowsDroppedByWatermark for state in report.stateOperators)
+                n_rows += self.late_rows_by_batch.get(report.batchId, 0)
                 if n_rows and report.batchId not in dropped:
                     dropped[report.batchId] = n_rows
                     log.warning("Batch %d dropped %d late rows", report.batchId, n_rows)

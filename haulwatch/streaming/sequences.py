@@ -36,7 +36,7 @@ class _RevisingJob(StreamJob):
 
     A recent row has ``ts``, the time of its latest ping, and is carried on until time has safely
     passed its ``needed_until``. A result is likewise revised until its ``final_at``. Null means
-    not yet in both.
+    not yet in both. Rows of a file that turns up after their results were settled go to ``late``.
     """
 
     table_name: str
@@ -53,6 +53,7 @@ class _RevisingJob(StreamJob):
         self.recent = BatchLog(
             spark, self.path("recent"), f"{self.recent_schema}, needed_until timestamp_ntz"
         )
+        self.late = BatchLog(spark, self.path("late"), self.recent_schema)
 
     @abstractmethod
     def fold(self, rows: DataFrame) -> DataFrame:
@@ -66,7 +67,12 @@ class _RevisingJob(StreamJob):
         previous = self.recent.read_latest(up_to=number - 1)
         latest_before = _latest_time(previous)
         carried = previous.where(f"NOT {_has_passed('needed_until', latest_before)}")
-        self.recent.write(self.fold(carried.select(*batch.columns).unionByName(batch)), number)
+        is_late = F.expr(_has_passed("ts", latest_before))
+        if n_late := batch.where(is_late).count():
+            self.late.write(batch.where(is_late), number)
+            self.late_rows_by_batch[number] = n_late
+        rows = carried.select(*batch.columns).unionByName(batch.where(~is_late))
+        self.recent.write(self.fold(rows), number)
 
         recent = self.recent.read([number])
         latest = _latest_time(recent)

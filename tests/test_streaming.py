@@ -111,6 +111,19 @@ def test_a_file_that_turns_up_late_is_stored_or_else_reported(spark, fleet, tmp_
     assert dropped == [[False, False], [False, False], [False, True]] and "late" in caplog.text
 
 
+def test_crossings_and_gaps_set_a_late_file_aside_and_count_it(spark, fleet, tmp_path):
+    def check(name):
+        job, inbox = PING_JOBS[name](spark, tmp_path / name, fleet.index), f"{tmp_path / name}-in"
+        overdue, counts = [ping("T", "09:00", SITE), ping("U", "09:05", PARK)], []
+        for file in ([ping("T", "2025-03-20 08:00", YARD)], overdue):
+            frame(spark, file, "gps_pings").write.mode("append").parquet(inbox)
+            counts.append(job.run(read_stream(spark, inbox, schemas.PINGS)))
+        assert counts == [0, 2] and job.result().isEmpty()
+        assert rows(job.late.read().select("truck_id", "ts")) == [row[:2] for row in overdue]
+
+    side_by_side(check, ["stream_zone_crossings", "stream_signal_gaps"])
+
+
 def test_a_running_job_forgets_days_that_can_get_no_more_pings(spark, fleet, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
