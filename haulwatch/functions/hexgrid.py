@@ -4,12 +4,16 @@ import math
 from dataclasses import dataclass
 
 from haulwatch.functions.columns import Sql, double
-from haulwatch.functions.geo import METRES_PER_DEGREE, valid_position
+from haulwatch.functions.geo import METRES_PER_DEGREE, great_circle_km, valid_position
 
 # A cell id packs the axial coordinates (q, r), each shifted to be positive, in 26 bits apiece.
 AXIS_SIZE = 2**26
 AXIS_SHIFT = 2**25
 
+# How far from its origin, and up to what error in the width of its cells, a plane is trusted.
+_REGION_KM = 1000
+_TOLERABLE_STRETCH = 0.1
+
 
 @dataclass(frozen=True)
 class HexGrid:
@@ -45,6 +49,12 @@ class HexGrid:
         """How many times as wide as at the origin the cells are at this latitude."""
         return math.cos(math.radians(lat)) / math.cos(math.radians(self.origin_lat))
 
+    def is_far(self, lat: Sql, lon: Sql) -> Sql:
+        """Whether a position lies outside the region that the plane suits."""
+        km = great_circle_km(lat, lon, double(self.origin_lat), double(self.origin_lon))
+        stretch = f"cos(radians({lat})) * {double(self.stretch_at(0))}"
+        return f"({km} > {_REGION_KM} OR abs({stretch} - 1) > {double(_TOLERABLE_STRETCH)})"
+
     def x(self, lon: Sql) -> Sql:
         """Metres east of the origin."""
         return f"(({lon} - {double(self.origin_lon)}) * {double(self.metres_per_lon_degree)})"
@@ -53,6 +63,14 @@ class HexGrid:
         """Metres north of the origin."""
         return f"(({lat} - {double(self.origin_lat)}) * {double(METRES_PER_DEGREE)})"
 
+    def lon_at(self, x: Sql) -> Sql:
+        """The inverse of :meth:`x`."""
+        return f"({double(self.origin_lon)} + {x} / {double(self.metres_per_lon_degree)})"
+
+    def lat_at(self, y: Sql) -> Sql:
+        """The inverse of :meth:`y`."""
+        return f"({double(self.origin_lat)} + {y} / {double(METRES_PER_DEGREE)})"
+
     def cell(self, lat: Sql = "latitude", lon: Sql = "longitude") -> Sql:
         """Id of the hexagon with the nearest centre; null for an invalid position.
 
@@ -67,17 +85,23 @@ class HexGrid:
         r = f"floor(({falling} - {rising} + 1) / 3)"
         return f"if({valid_position(lat, lon)}, {pack_cell(q, r)}, NULL)"
 
+    def cover(self, lat: Sql, lon: Sql, cell: Sql, steps: Sql | int) -> Sql:
+        """The array of the cells within ``steps`` of a position, whose own is ``cell``."""
+        return disk(cell, steps)
+
+    def cover_size(self, steps: int) -> int:
+        """How many cells :meth:`cover` gives."""
+        return disk_size(steps)
+
     def row_lat(self, r: Sql) -> Sql:
         """Latitude of the centres in row ``r``."""
-        y = f"{double(self.row_m)} * {r}"
-        return f"({double(self.origin_lat)} + {y} / {double(METRES_PER_DEGREE)})"
+        return self.lat_at(f"{double(self.row_m)} * {r}")
 
     def centre_lat(self, cell: Sql) -> Sql:
         return self.row_lat(cell_r(cell))
 
     def centre_lon(self, cell: Sql) -> Sql:
-        x = f"{double(self.column_m)} * ({cell_q(cell)} + {cell_r(cell)} / 2)"
-        return f"({double(self.origin_lon)} + {x} / {double(self.metres_per_lon_degree)})"
+        return self.lon_at(f"{double(self.column_m)} * ({cell_q(cell)} + {cell_r(cell)} / 2)")
 
 
 DEFAULT_GRID = HexGrid()

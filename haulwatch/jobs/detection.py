@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import named
-from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
+from haulwatch.functions.hexgrid import DEFAULT_GRID
+from haulwatch.functions.worldgrid import Grid
 from haulwatch.operators import scoring
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.enrich import coverage_measures, enrich_pings
@@ -40,7 +41,6 @@ FAULT_COUNTS = {
     "n_unreadable_numbers": f"""count_if(
         {UNREADABLE}.latitude OR {UNREADABLE}.longitude OR {UNREADABLE}.speed_kmh)""",
 }
-_TOLERABLE_STRETCH = 0.1
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def run_detection(
     output_dir: str,
     output_format: str = "csv",
     rules: Rules = DEFAULT_RULES,
-    grid: HexGrid = DEFAULT_GRID,
+    grid: Grid = DEFAULT_GRID,
     multiline: bool = False,
 ) -> DetectionRun:
     """Classify the pings, decide every truck-day, and store both in ``output_dir``.
@@ -105,17 +105,20 @@ def _read_pings(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     return pings
 
 
-def _read_zones(spark: SparkSession, path: str, grid: HexGrid) -> ZoneIndex:
+def _read_zones(spark: SparkSession, path: str, grid: Grid) -> ZoneIndex:
     places = catalog_places(read_catalog(spark, path))
-    index, (lat,) = in_parallel(
-        spark, lambda: ZoneIndex.build(places, grid=grid), places.selectExpr("median(lat)").first
+    far = places.where(grid.is_far("lat", "lon"))
+    index, (n_far, *middle) = in_parallel(
+        spark,
+        lambda: ZoneIndex.build(places, grid=grid),
+        far.selectExpr("count(*)", "median(lat)", "median(lon)").first,
     )
-    if lat is not None and abs(grid.stretch_at(lat) - 1) > _TOLERABLE_STRETCH:
+    if n_far:
         log.warning(
-            "The zones lie far from the grid's origin, so cells are %.2f times as wide as meant."
-            " Pass --origin-lat %.1f, or a HexGrid with that origin_lat.",
-            grid.stretch_at(lat),
-            lat,
+            "%d zones lie far from the grid's origin, where its cells lose their size or end at the"
+            " date line. Pass --worldwide, or --origin-lat %.1f --origin-lon %.1f.",
+            n_far,
+            *middle,
         )
     return index
 
@@ -141,7 +144,7 @@ def detect_and_report(
     output_dir: str,
     output_format: str = "csv",
     rules: Rules = DEFAULT_RULES,
-    grid: HexGrid = DEFAULT_GRID,
+    grid: Grid = DEFAULT_GRID,
     names: InputNames = DEFAULT_NAMES,
     multiline: bool = False,
 ) -> DataFrame:

@@ -43,6 +43,12 @@ def enrich_pings(pings: DataFrame, index: ZoneIndex) -> DataFrame:
     )
 
 
+def with_zone_flags(pings: DataFrame, index: ZoneIndex) -> DataFrame:
+    """Add just ``cell``, and whether any ``authorized`` and any ``restricted`` zone holds it."""
+    flags = named(authorized="authorized_id IS NOT NULL", restricted="restricted_id IS NOT NULL")
+    return index.locate(pings).select(*(f"`{name}`" for name in pings.columns), "cell", *flags)
+
+
 def is_off_hours(hour: Sql, rules: Rules = DEFAULT_RULES) -> Sql:
     return f"({hour} < {rules.first_work_hour} OR {hour} > {rules.last_work_hour})"
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import Sql, double, named
 from haulwatch.functions.geo import valid_position
-from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk, disk_size
+from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, disk
+from haulwatch.functions.worldgrid import Grid
 from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.ranking import with_rank
 from haulwatch.operators.sizing import fits_broadcast
@@ -62,19 +63,20 @@ def reach_steps(authorized_steps: int = AUTHORIZED_STEPS) -> Sql:
 
 
 def place_cells(
-    places: DataFrame, authorized_steps: int = AUTHORIZED_STEPS, grid: HexGrid = DEFAULT_GRID
+    places: DataFrame, authorized_steps: int = AUTHORIZED_STEPS, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
     """One row per place and ``cell`` in reach of its ``centre``, overlaps not yet settled."""
     centred = places.select(
         "*", *named(centre=grid.cell("lat", "lon"), steps=reach_steps(authorized_steps))
     )
-    return centred.selectExpr("*", f"explode({disk('centre', 'steps')}) AS cell")
+    cover = grid.cover("lat", "lon", "centre", "steps")
+    return centred.selectExpr("*", f"explode({cover}) AS cell")
 
 
 def cell_owners(
     places: DataFrame,
     authorized_steps: int = AUTHORIZED_STEPS,
-    grid: HexGrid = DEFAULT_GRID,
+    grid: Grid = DEFAULT_GRID,
     per: Sequence[str] = (),
 ) -> DataFrame:
     """One row per covered cell, with its first listed authorized and last listed restricted place.
@@ -105,7 +107,7 @@ def cell_owners(
 
 
 def authorized_cover(
-    places: DataFrame, steps: int = AUTHORIZED_STEPS, grid: HexGrid = DEFAULT_GRID
+    places: DataFrame, steps: int = AUTHORIZED_STEPS, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
     """Each cell within ``steps`` of an authorized place, with the winner's id and label."""
     return cell_owners(places.where("NOT restricted"), steps, grid).selectExpr(
@@ -113,7 +115,7 @@ def authorized_cover(
     )
 
 
-def restricted_cover(places: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def restricted_cover(places: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Each cell in reach of a restricted place, with the winner's id and name."""
     return cell_owners(places.where("restricted"), grid=grid).selectExpr(
         "cell", "restricted_id AS zone_id", "restricted_name AS zone_name"
@@ -126,7 +128,7 @@ class ZoneIndex:
 
     owners: DataFrame
     is_small: bool
-    grid: HexGrid = DEFAULT_GRID
+    grid: Grid = DEFAULT_GRID
     per: Sequence[str] = ()
 
     @classmethod
@@ -134,11 +136,12 @@ class ZoneIndex:
         cls,
         places: DataFrame,
         authorized_steps: int = AUTHORIZED_STEPS,
-        grid: HexGrid = DEFAULT_GRID,
+        grid: Grid = DEFAULT_GRID,
         per: Sequence[str] = (),
     ) -> "ZoneIndex":
         """Index the places, and count them to see whether the index may be broadcast."""
-        is_small = fits_broadcast(places, disk_size(max(authorized_steps, LARGE_RESTRICTED_STEPS)))
+        widest = max(authorized_steps, LARGE_RESTRICTED_STEPS)
+        is_small = fits_broadcast(places, grid.cover_size(widest))
         return cls(cell_owners(places, authorized_steps, grid, per), is_small, grid, per)
 
     def stored(self) -> "ZoneIndex":
