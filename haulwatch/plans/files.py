@@ -1,17 +1,24 @@
 """Data on its way in and out: uploads, exports, and each file format written and read back."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.jobs.dataset import export_dataset, profile_dataset
 from haulwatch.jobs.loading import ingest_upload_lines
+from haulwatch.jobs.retention import apply_retention
 from haulwatch.jobs.uploads import DecisionStore, TrackStore
 from haulwatch.operators.catalogs import nest_catalogs, unnest_catalogs
 from haulwatch.operators.scoring import audit_trail
 from haulwatch.plans.fleet import Fleet
 from haulwatch.sources.catalog_files import read_catalog, write_catalog
 from haulwatch.sources.datasets import DECISIONS, ENRICHED_PINGS, LABELS, PINGS, Dataset
+from haulwatch.sources.ping_store import PingStore
 from haulwatch.sources.schemas import FIX_COLUMNS
 from haulwatch.sources.workspace import scratch_folder
+from haulwatch.streaming.replay import Recording
+
+_STORED_BATCHES = 4
 
 
 def ingest_ping_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,6 +45,16 @@ def rescore_after_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decisions.rescore(tracks)
 
 
+def ping_store_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store all pings as they arrived, expire the old ones but for evidence, and count by date."""
+    fleet, store = Fleet(spark, tables_dir), PingStore(spark, scratch_folder(spark, "store"))
+    _, batch_no = Recording(fleet.pings).deliveries(_STORED_BATCHES)
+    for number in range(_STORED_BATCHES):
+        store.append(fleet.pings.where(batch_no == number))
+    today = fleet.pings.selectExpr("date(max(received_at))").first()[0]
+    return apply_retention(store, fleet.alerts, today or datetime.date.today())
+
+
 def export_fleet_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the files that detection reads, and profile them in one row."""
     fleet, folder = Fleet(spark, tables_dir), scratch_folder(spark, "dataset")

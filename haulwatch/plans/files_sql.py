@@ -1,7 +1,7 @@
 """The results of :mod:`haulwatch.plans.files`, stated in DuckDB SQL."""
 
 from haulwatch.plans.detection_sql import AUDIT_TRAIL, ENRICH_PINGS, P90, enriched, measured, scored
-from haulwatch.plans.evaluation_sql import LABEL_PROFILE
+from haulwatch.plans.evaluation_sql import LABEL_PROFILE, MERGE_ALERT_REVIEWS
 from haulwatch.plans.movement_sql import CLEAN_TRACKS
 from haulwatch.plans.reports_sql import PING_PROFILE
 from haulwatch.plans.zones_sql import WHOLE_CATALOG_ENTRIES
@@ -75,6 +75,16 @@ JOIN ({scored(measured(enriched("FROM merged")), _EARLIER_P90)}) a USING (truck_
 LEFT JOIN ({scored("FROM live_days", _EARLIER_P90)}) b USING (truck_id, date)
 WHERE n_inserted + n_updated > 0"""
 
+PING_STORE_RETENTION = f"""
+SELECT date, count(*) AS n_before, count(*) FILTER (is_old AND NOT is_held) AS n_expired,
+       count(*) FILTER (is_old AND is_held) AS n_held, n_before - n_expired AS n_after
+FROM (
+    SELECT date, max(received_at::DATE) OVER () - date > 14 AS is_old,
+           coalesce(ts IS NOT NULL AND review_status != 'false_positive', false) AS is_held
+    FROM (SELECT *, coalesce(ts, received_at)::DATE AS date FROM gps_pings)
+    LEFT JOIN ({MERGE_ALERT_REVIEWS}) USING (truck_id, date))
+GROUP BY date"""
+
 EXPORT_FLEET_DATASET = f"SELECT * FROM ({PING_PROFILE}), ({LABEL_PROFILE})"
 
 PINGS_THROUGH_CSV = "SELECT truck_id, ts, latitude, longitude, speed_kmh FROM gps_pings"

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import double
@@ -38,15 +38,20 @@ class Recording:
                 move_into(spark, delivery, inbox)
             yield stream
 
-    def _write_deliveries(self, path: str, n_batches: int) -> None:
+    def deliveries(self, n_batches: int) -> tuple[int, Column]:
+        """The number of rows, and in which of so many stretches of arrival, from 0, each lies."""
         fractions = ", ".join(double(i / n_batches) for i in range(n_batches))
         quantiles = f"percentile_approx({self.arrival}, array({fractions}), 100)"
         n_rows, starts = self.rows.selectExpr("count(*)", f"{quantiles}::array<string>").first()
         passed = [f"int({self.arrival} > TIMESTAMP_NTZ '{start}')" for start in starts or []]
+        return n_rows, F.expr(" + ".join(["0", *passed[1:]]))
+
+    def _write_deliveries(self, path: str, n_batches: int) -> None:
+        n_rows, delivery = self.deliveries(n_batches)
         # Enough files in each delivery for every core to read one.
         n_files = n_batches * self.rows.sparkSession.sparkContext.defaultParallelism
         (
-            self.rows.withColumn("delivery", F.expr(" + ".join(["0", *passed[1:]])))
+            self.rows.withColumn("delivery", delivery)
             .write.option("maxRecordsPerFile", max(n_rows // n_files, _MIN_ROWS_PER_FILE))
             .parquet(path, partitionBy="delivery")
         )
