@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.functions.columns import Sql, named
+from haulwatch.functions.columns import Sql, double, named
+from haulwatch.operators.joins import lookup_join
 from haulwatch.sources.workspace import materialize
 
 
@@ -43,6 +44,43 @@ def _sum_before(weight: Sql, partition: Sql, order: Sql) -> Sql:
     return f"sum({weight}) OVER ({window}) - ({weight})"
 
 
+def with_weight_below(
+    rows: DataFrame, group: str, value: str, weight: Sql, bucket_width: float = 1
+) -> DataFrame:
+    """Add ``below``, the weight of the group's rows with a strictly lower value, and ``total``.
+
+    Only distinct values are ordered, in buckets of the given width, so ties cost nothing.
+    """
+    return lookup_join(rows, _ranks(rows, group, value, weight, bucket_width), [group, value])
+
+
+def _ranks(
+    rows: DataFrame, group: str, value: str, weight: Sql, bucket_width: float = 1
+) -> DataFrame:
+    histogram = rows.groupBy(group, value).agg(*named(weight=f"sum({weight})"))
+    bucketed = histogram.select("*", *named(bucket=f"floor({value} / {double(bucket_width)})"))
+    ranked = with_running_total(bucketed, [group], "bucket", [value], "weight")
+    return ranked.selectExpr(group, value, "before AS below", "total")
+
+
+def with_peer_counts(
+    histogram: DataFrame, group: str, member: str, value: str, weight: str
+) -> DataFrame:
+    """Rank each row among those of its group's other members, leaving its own member out.
+
+    ``histogram`` has one row for each group, member and value. This adds the weight of the others'
+    rows as ``n_peers``, and that of those with a strictly lower value as ``n_peers_below``. Each is
+    the group's running total less the member's own, so rows are never paired.
+    """
+    bucketed = histogram.select("*", *named(bucket=f"floor({value})"))
+    own = with_running_total(bucketed, [group, member], "bucket", [value], weight)
+    own = own.selectExpr(*histogram.columns, "before AS own_below", "total AS own_total")
+    ranks = _ranks(histogram, group, value, weight)
+    return lookup_join(own, ranks, [group, value]).selectExpr(
+        *histogram.columns, "total - own_total AS n_peers", "below - own_below AS n_peers_below"
+    )
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, **percents: int
 ) -> DataFrame:

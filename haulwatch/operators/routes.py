@@ -1,5 +1,7 @@
 """Planned routes, and how closely the trucks kept to them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,13 +68,14 @@ def route_legs(current: DataFrame) -> DataFrame:
     return with_leg_estimates(legs)
 
 
-def densify_legs(legs: DataFrame) -> DataFrame:
+def densify_legs(legs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The ``expected_pings`` evenly spaced points of each leg, both ends included."""
     progress = "(point_no / greatest(expected_pings - 1, 1))"
     return (
         legs.where("expected_pings > 0")
         .selectExpr("*", "explode(sequence(0, expected_pings - 1)) AS point_no")
         .selectExpr(
+            *keep,
             "plan_id",
             "leg_no",
             "point_no",

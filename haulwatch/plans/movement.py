@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.jobs.loading import store_tracks
-from haulwatch.operators import cells, routes, tracks
+from haulwatch.operators import alignment, behaviour, cells, routes, tracks
 from haulwatch.plans.fleet import Fleet
 from haulwatch.sources.workspace import scratch_folder
 
@@ -66,3 +66,14 @@ def route_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each truck-day's roads are, compared with where the other trucks go."""
     fleet = Fleet(spark, tables_dir)
     return cells.route_rarity(fleet.tracks, fleet.index)
+
+
+def route_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each day's driving matches its plan in order, forwards and reversed."""
+    fleet = Fleet(spark, tables_dir)
+    return alignment.align_routes(fleet.tracks, fleet.plans)
+
+
+def driving_behavior_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each truck outpaces the others at the same places, and drives off hours."""
+    return behaviour.driving_scores(Fleet(spark, tables_dir).tracks)

@@ -160,3 +160,20 @@ FROM (SELECT *, count(DISTINCT truck_id) OVER (PARTITION BY cell) AS popularity,
              count(DISTINCT truck_id) OVER () AS n_trucks
       FROM visited)
 GROUP BY truck_id, date"""
+
+DRIVING_BEHAVIOR_SCORES = f"""
+WITH moving AS MATERIALIZED (FROM ({with_cells(CLEAN_TRACKS)}) WHERE speed_kmh BETWEEN 5 AND 150),
+compared AS (
+    SELECT a.truck_id, a.ts, count(b.ts) AS peers,
+           count(*) FILTER (b.speed_kmh < a.speed_kmh) AS slower
+    FROM moving a LEFT JOIN moving b ON a.cell = b.cell AND a.truck_id != b.truck_id GROUP BY ALL),
+shares AS (
+    SELECT truck_id, count(*) AS n_moving, count(*) FILTER (peers >= 10) AS n_compared,
+           count(*) FILTER (peers >= 10 AND 10 * slower >= 9 * peers) AS n_fast,
+           count(*) FILTER (hour(ts) NOT BETWEEN 7 AND 18) AS n_off_hours,
+           n_fast / nullif(n_compared, 0) AS fast_share, n_off_hours / n_moving AS off_hours_share
+    FROM compared GROUP BY truck_id)
+SELECT *, CASE WHEN n_compared > 0
+               THEN (rank() OVER (ORDER BY fast_share NULLS LAST) - 1) / count(fast_share) OVER ()
+          END AS speed_score
+FROM shares"""
