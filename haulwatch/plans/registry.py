@@ -18,6 +18,7 @@ _EXACT_TOPICS = (
     "movement",
     "episodes",
     "streams",
+    "user_queries",
 )
 TOPICS = (*_EXACT_TOPICS, "learning")
 
