@@ -4,21 +4,33 @@ Each map is a folder of layers, with a manifest that tells how to open it. A pat
 couple of thousand points is written as consecutive line features, told apart by ``segment_no``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.functions.columns import double, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
-from haulwatch.operators import layers
+from haulwatch.operators import layers, outlines
 from haulwatch.operators.catalogs import catalog_places
+from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.reports import decision_summary
 from haulwatch.parallel import in_parallel
 from haulwatch.sources import geojson
 from haulwatch.sources.catalog_files import read_catalog
 from haulwatch.sources.datasets import DECISIONS, DEFAULT_NAMES, ENRICHED_PINGS, InputNames
-from haulwatch.sources.folders import child
+from haulwatch.sources.folders import child, find
 from haulwatch.sources.tables import replacing_writer
 from haulwatch.sources.workspace import materialize
 
+# The layers of each map, with the shapes that they hold.
+_ZONE_SHAPES = [("zones", "marker"), ("zones", "circle")]
+OVERVIEW_SHAPES = [*_ZONE_SHAPES, ("normal", "path"), ("anomalies", "path"), ("anomalies", "start")]
+DRILLDOWN_SHAPES = [*_ZONE_SHAPES, ("anomalies", "path")]
+
+_MANIFEST = """zoom int, center_lat double, center_lon double,
+    shapes array<struct<layer string, shape string, n_features bigint, visible boolean,
+        fill_opacity double, outline_weight int, radius_px int>>"""
+
 
 def export_overview(
     spark: SparkSession,
@@ -41,19 +53,20 @@ def export_overview(
     observed = layers.with_undecided_days(decisions, enriched)
     days = materialize(layers.overview_days(observed, sample_size, seed), "map-days")
     origin = spark.range(1).select(*named(lat=double(grid.origin_lat), lon=double(grid.origin_lon)))
-    manifest = layers.manifest(origin, layers.OVERVIEW_ZOOM, "zones", "normal", "anomalies")
     totals = decision_summary(decisions).selectExpr(
         "n_decisions AS n_truck_days", "n_flagged", "n_high"
     )
     segments = materialize(layers.styled_paths(enriched, days), "segments")
-    in_parallel(
+    _, *written = in_parallel(
         spark,
+        lambda: replacing_writer(totals).json(child(map_dir, "totals.json")),
+        lambda: geojson.write_points(zones, map_dir, "zones"),
         lambda: geojson.write_lines(segments, map_dir, "paths"),
         lambda: geojson.write_points(layers.start_markers(segments), map_dir, "starts"),
-        lambda: geojson.write_points(zones, map_dir, "zones"),
-        lambda: replacing_writer(totals).json(child(map_dir, "totals.json")),
-        lambda: replacing_writer(manifest).json(child(map_dir, "manifest.json")),
     )
+    features = _written_features(spark, *written)
+    manifest = layers.manifest(origin, layers.OVERVIEW_ZOOM, OVERVIEW_SHAPES, features)
+    replacing_writer(manifest).json(child(map_dir, "manifest.json"))
     return layers.describe_overview(segments)
 
 
@@ -79,17 +92,57 @@ def export_drilldown(
         lambda: materialize(layers.drilldown_centre(enriched, decisions), "centre"),
     )
     if not centre.isEmpty():
-        manifest = layers.manifest(centre, layers.DRILLDOWN_ZOOM, "zones", "anomalies")
-        in_parallel(
+        _, *written = in_parallel(
             spark,
-            lambda: geojson.write_lines(segments, map_dir, "paths"),
-            lambda: geojson.write_points(zones, map_dir, "zones"),
             lambda: geojson.write_points(centre, map_dir, "centre"),
-            lambda: replacing_writer(manifest).json(child(map_dir, "manifest.json")),
+            lambda: geojson.write_points(zones, map_dir, "zones"),
+            lambda: geojson.write_lines(segments, map_dir, "paths"),
         )
+        features = _written_features(spark, *written)
+        manifest = layers.manifest(centre, layers.DRILLDOWN_ZOOM, DRILLDOWN_SHAPES, features)
+        replacing_writer(manifest).json(child(map_dir, "manifest.json"))
     return layers.describe_drilldown(segments, centre)
 
 
+def read_manifests(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row for each exported map, layer and shape, with all that a viewer needs to open it.
+
+    If the overview counts no high day, any drill-down is left over from before, and is not listed.
+    """
+    totals = spark.read.json(child(output_dir, "overview_map", "totals.json"), "n_high bigint")
+    is_current = totals.first().n_high and find(spark, output_dir, "drilldown_map/manifest.json")
+    manifests = (
+        spark.read.json(child(output_dir, f"{name}_map", "manifest.json"), _MANIFEST).selectExpr(
+            f"'{name}' AS map", "inline(shapes)", "zoom", "center_lat", "center_lon"
+        )
+        for name in (["overview", "drilldown"] if is_current else ["overview"])
+    )
+    return reduce(DataFrame.union, manifests)
+
+
+def export_outlines(places: DataFrame, output_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+    """Write the areas that detection really counts as authorized or restricted, as polygons.
+
+    They go to ``output_dir/cover_outlines.geojsonl``, in place of an earlier export, each with its
+    layer and its zones. Returns one row per corner of each ring.
+    """
+    areas, corners = outlines.dissolve(outlines.cover_cells(places, grid), grid)
+    geojson.write_polygons(outlines.polygons(areas, corners), output_dir, "cover_outlines")
+    return lookup_join(corners, areas.drop("zones"), outlines.AREA_KEY)
+
+
+def _written_features(spark: SparkSession, zones: str, paths: str, *starts: str) -> DataFrame:
+    """The ``layer`` and ``shape`` of the features in these files. A path counts once."""
+
+    def read(path: str) -> DataFrame:
+        return geojson.read_properties(spark, path, "layer string, shape string, segment_no bigint")
+
+    lines = read(paths).where("segment_no = 0").selectExpr("nvl(layer, 'anomalies')", "'path'")
+    markers = [read(path).selectExpr("'anomalies'", "'start'") for path in starts]
+    places = read(zones).selectExpr("'zones' AS layer", "shape")
+    return reduce(DataFrame.union, [places, lines, *markers])
+
+
 def _read_inputs(
     spark: SparkSession, zones_path: str, output_dir: str, output_format: str
 ) -> list[DataFrame]:

@@ -75,6 +75,27 @@ def chain_starts(links: DataFrame) -> DataFrame:
             return reached.drop("at_start")
 
 
+def cycle_positions(links: DataFrame) -> DataFrame:
+    """Each ``node``'s ``position`` on its cycle, from 0 at the least node, which is its ``start``.
+
+    Every node has one ``previous`` node, and is that of one. A node knows the least of the stretch
+    behind it, and each pass joins four such stretches. A cycle is done once no join adds anything.
+    """
+    reached = links.selectExpr("node", "previous", "struct(node AS start, 0L AS position) AS least")
+    span = 1
+    while True:
+        behind = reached.selectExpr("node AS previous", "previous AS further", "least AS theirs")
+        joined = reached.selectExpr("node", "previous", "least", "least.start AS known")
+        for jump in (1, 2, 3):
+            theirs = f"struct(theirs.start, theirs.position + {jump * span} AS position)"
+            joined = joined.join(behind, "previous").selectExpr(
+                "node", "further AS previous", f"least(least, {theirs}) AS least", "known"
+            )
+        reached, span = materialize(joined, "cycles", replacing=reached), 4 * span
+        if reached.where("least.start != known").isEmpty():
+            return reached.select("node", "least.*")
+
+
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """The least ``distance`` from each ``origin`` to each reachable ``node``, and the ``previous``.
 

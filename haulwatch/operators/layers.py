@@ -1,6 +1,8 @@
 """Choosing what the maps show, and styling it. The result is tables; any viewer can draw them."""
 
 import datetime
+from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,12 +65,30 @@ def with_circle_style(zones: DataFrame) -> DataFrame:
     return zones.withColumns({name: F.when(is_circle, v) for name, v in CIRCLE_STYLE.items()})
 
 
-def manifest(centre: DataFrame, zoom: int, *layers: str) -> DataFrame:
-    """How a viewer opens a map: its centre, its zoom, and its layers, the normal one hidden."""
+def manifest(
+    centre: DataFrame, zoom: int, shapes: Sequence[tuple[str, str]], features: DataFrame
+) -> DataFrame:
+    """How a viewer opens a map: its centre, its zoom, and its layers, the normal one hidden.
+
+    ``shapes`` are pairs of a layer and a shape. Each is listed with its style, and with its number
+    of ``features``, which are rows with those two columns.
+    """
+
+    def described(layer: str, shape: str) -> Sql:
+        return f"""struct('{layer}' AS layer, '{shape}' AS shape,
+            count_if(layer = '{layer}' AND shape = '{shape}') AS n_features,
+            {layer != "normal"} AS visible,
+            if({shape == "circle"}, {double(CIRCLE_STYLE["fill_opacity"])}, NULL) AS fill_opacity,
+            if({shape == "circle"}, {CIRCLE_STYLE["outline_weight"]}, NULL) AS outline_weight,
+            if({shape == "start"}, {START_RADIUS_PX}, NULL) AS radius_px)"""
+
+    layers = dict.fromkeys(layer for layer, _ in shapes)
     listed = ", ".join(f"struct('{x}' AS layer, {x != 'normal'} AS visible)" for x in layers)
-    return centre.selectExpr(
+    counted = features.selectExpr(f"array({', '.join(starmap(described, shapes))}) AS shapes")
+    opening = centre.selectExpr(
         "lat AS center_lat", "lon AS center_lon", f"{zoom} AS zoom", f"array({listed}) AS layers"
     )
+    return beside(opening, counted)
 
 
 def truck_day_pings(enriched: DataFrame, truck_id: str, date: datetime.date) -> DataFrame:
@@ -119,24 +139,27 @@ def overview_days(decisions: DataFrame, sample_size: int = 8, seed: int = 1) ->
     """The days on the overview map, with their styles: all flagged ones and a few normal ones."""
     verdicts = decisions.select(*DAY_KEY, "is_anomaly", "severity", "final_score", "primary_reason")
     sample = normal_day_sample(verdicts, sample_size, seed).select(*verdicts.columns)
+    finding = f"if(is_anomaly, concat(severity, ' severity, ', {_FINDING}), 'normal')"
+    return with_line_style(verdicts.where("is_anomaly").unionByName(sample)).selectExpr(
+        *DAY_KEY,
+        "layer",
+        "severity",
+        "final_score",
+        "primary_reason",
+        "color",
+        "weight",
+        "opacity",
+        f"concat({_DAY_TITLE}, ': ', {finding}) AS tooltip",
+    )
+
+
+def with_line_style(days: DataFrame) -> DataFrame:
+    """Add the ``layer``, ``color``, ``weight`` and ``opacity`` that a day's decision calls for."""
     style = f"""CASE WHEN NOT is_anomaly THEN {_line_style(NORMAL_LINE)}
         WHEN severity = 'high' THEN {_line_style(HIGH_LINE)}
         ELSE {_line_style(FLAGGED_LINE)} END"""
-    finding = f"if(is_anomaly, concat(severity, ' severity, ', {_FINDING}), 'normal')"
-    return (
-        verdicts.where("is_anomaly")
-        .unionByName(sample)
-        .select("*", *named(style=style))
-        .selectExpr(
-            *DAY_KEY,
-            "if(is_anomaly, 'anomalies', 'normal') AS layer",
-            "severity",
-            "final_score",
-            "primary_reason",
-            "style.*",
-            f"concat({_DAY_TITLE}, ': ', {finding}) AS tooltip",
-        )
-    )
+    styled = days.select("*", *named(layer="if(is_anomaly, 'anomalies', 'normal')", style=style))
+    return styled.selectExpr("* EXCEPT (style)", "style.*")
 
 
 def drilldown_days(decisions: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.jobs import maps
 from haulwatch.jobs.detection import run_detection
+from haulwatch.jobs.tiles import export_tiles
 from haulwatch.operators import layers
 from haulwatch.operators import trajectories as paths
 from haulwatch.operators.catalogs import nest_catalogs
 from haulwatch.operators.enrich import ping_flags
+from haulwatch.operators.tiles import path_lengths
+from haulwatch.parallel import in_parallel
 from haulwatch.plans.fleet import Fleet
 from haulwatch.sources import geojson
 from haulwatch.sources.catalog_files import write_catalog
@@ -91,6 +94,28 @@ def drilldown_map_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maps.export_drilldown(spark, folder, folder, "parquet")
 
 
+def map_layer_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run detection, export both maps, and list their layers as a viewer would find them."""
+    folder = _detect(spark, tables_dir)
+    in_parallel(
+        spark,
+        lambda: maps.export_overview(spark, folder, folder, "parquet"),
+        lambda: maps.export_drilldown(spark, folder, folder, "parquet"),
+    )
+    return maps.read_manifests(spark, folder)
+
+
+def path_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run detection, cut all paths into map tiles, and give each path's length in each tile."""
+    folder = _detect(spark, tables_dir)
+    return path_lengths(export_tiles(spark, folder, scratch_folder(spark, "tiles"), "parquet"))
+
+
+def cover_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the authorized and restricted cells as polygons with holes, and list their corners."""
+    return maps.export_outlines(Fleet(spark, tables_dir).places, scratch_folder(spark, "outlines"))
+
+
 def _detect(spark: SparkSession, tables_dir: str) -> str:
     folder = scratch_folder(spark, "maps")
     zones_path = write_catalog(nest_catalogs(Fleet(spark, tables_dir).places), folder)

@@ -75,3 +75,53 @@ WHERE severity = 'high'"""
 
 OVERVIEW_MAP_EXPORT = OVERVIEW_LAYER
 DRILLDOWN_MAP_EXPORT = DRILLDOWN_LAYER
+
+MAP_LAYER_MANIFEST = f"""
+WITH overview AS MATERIALIZED ({OVERVIEW_LAYER}),
+maps AS (
+    SELECT 'overview' AS map, 10 AS zoom,
+           48.8566::DOUBLE AS center_lat, 2.3522::DOUBLE AS center_lon
+    UNION ALL SELECT 'drilldown', 12, lat, lon FROM ({DRILLDOWN_CENTRE})),
+features AS (
+    SELECT map, 'zones' AS layer, shape FROM maps, ({ZONE_LAYER})
+    UNION ALL SELECT 'overview', layer, 'path' FROM overview
+    UNION ALL SELECT 'overview', layer, 'start' FROM overview WHERE severity = 'high'
+    UNION ALL SELECT 'drilldown', 'anomalies', 'path' FROM overview WHERE severity = 'high')
+SELECT map, layer, shape,
+       (SELECT count(*) FROM features f
+        WHERE f.map = maps.map AND f.layer = listed.layer AND f.shape = listed.shape) AS n_features,
+       layer != 'normal' AS visible, if(shape = 'circle', 0.25, NULL)::DOUBLE AS fill_opacity,
+       if(shape = 'circle', 2, NULL) AS outline_weight, if(shape = 'start', 4, NULL) AS radius_px,
+       zoom, center_lat, center_lon
+FROM maps, (VALUES ('zones', 'marker'), ('zones', 'circle'), ('anomalies', 'path'),
+                   ('anomalies', 'start'), ('normal', 'path')) AS listed(layer, shape)
+WHERE map = 'overview' OR (layer != 'normal' AND shape != 'start')"""
+
+
+def _border_crossings(axis: str) -> str:
+    ends = f"{axis}, {axis} + d{axis}"
+    borders = f"range(floor(least({ends}))::INT + 1, ceil(greatest({ends}))::INT)"
+    return f"[(border - {axis}) / d{axis} FOR border IN {borders}]"
+
+
+# Each step is cut wherever it crosses a border, and each piece goes to the tile of its middle.
+PATH_MAP_TILES = f"""
+WITH projected AS (
+    SELECT *, 2 ** zoom * (longitude + 180) / 360 AS x,
+           radians(least(greatest(latitude, -85.05), 85.05)) AS clamped,
+           2 ** zoom * (1 - asinh(tan(clamped)) / pi()) / 2 AS y
+    FROM ({TRAJECTORIES}), (VALUES (10), (11), (12)) AS zooms(zoom)),
+steps AS (
+    SELECT *, lead(x) OVER w - x AS dx, lead(y) OVER w - y AS dy FROM projected
+    WINDOW w AS (PARTITION BY zoom, truck_id, date ORDER BY point_no) QUALIFY dx IS NOT NULL),
+cuts AS (
+    SELECT *, unnest([0, 1]::DOUBLE[] || {_border_crossings("x")} || {_border_crossings("y")}) AS t
+    FROM steps),
+pieces AS (
+    SELECT *, lead(t) OVER (PARTITION BY zoom, truck_id, date, point_no ORDER BY t) AS u FROM cuts)
+SELECT zoom, least(floor(x + dx * (t + u) / 2), 2 ** zoom - 1)::INT AS tile_x,
+       floor(y + dy * (t + u) / 2)::INT AS tile_y, truck_id, date,
+       if(is_anomaly, 'anomalies', 'normal') AS layer,
+       256 * sum((u - t) * sqrt(dx * dx + dy * dy)) AS length_px
+FROM pieces JOIN ({DECISIONS}) USING (truck_id, date) WHERE u > t
+GROUP BY ALL HAVING length_px > 0.001"""

@@ -19,6 +19,18 @@ def write_lines(rows: DataFrame, folder: str, name: str) -> str:
     return _write_features(rows, "LineString", coordinates, {"points"}, folder, name)
 
 
+def write_polygons(rows: DataFrame, folder: str, name: str) -> str:
+    """Write a Polygon of each row's ``rings``, closing them; other columns become properties."""
+    closed = "transform(array_append(ring, ring[0]), corner -> array(corner.lon, corner.lat))"
+    coordinates = f"transform(rings, ring -> {closed})"
+    return _write_features(rows, "Polygon", coordinates, {"rings"}, folder, name)
+
+
+def read_properties(spark: SparkSession, path: str, properties: str) -> DataFrame:
+    """The declared properties of each feature, without its geometry."""
+    return spark.read.json(path, schema=f"properties struct<{properties}>").select("properties.*")
+
+
 def read_lines(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """The declared properties of each LineString, then its ``points``."""
     points = "transform(geometry.coordinates, c -> struct(c[1] AS latitude, c[0] AS longitude))"
