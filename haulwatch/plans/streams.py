@@ -1,5 +1,7 @@
 """The streaming jobs, run on a replay of the stored tables in order of arrival."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.plans.fleet import Fleet
@@ -9,9 +11,12 @@ from haulwatch.streaming.aggregates import LastPosition, LiveDetection, ZoneTraf
 from haulwatch.streaming.alerts import AlertFollowups, RuleAlerts
 from haulwatch.streaming.base import StreamJob
 from haulwatch.streaming.ingest import FeedIngest, PingEnrichment
+from haulwatch.streaming.reconciliation import FeedReconciliation
 from haulwatch.streaming.replay import Recording, replay
 from haulwatch.streaming.sequences import DwellSessions, SignalGaps, ZoneCrossings
 
+log = logging.getLogger(__name__)
+
 
 def stream_ingest_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message of the JSON feed exactly once, with its status and, if accepted, its ping."""
@@ -68,6 +73,15 @@ def stream_alert_followups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay(job, [Recording(fleet.pings), reviews])
 
 
+def stream_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each timely fix, and whether it came live, by the message feed or by both."""
+    fleet = Fleet(spark, tables_dir)
+    job = FeedReconciliation(spark, scratch_folder(spark, "stream"))
+    fixes = replay(job, [Recording(fleet.pings), Recording(fleet.table("feed_messages"))])
+    log.info("Rows set aside: %s", job.set_aside())
+    return fixes
+
+
 def _replay_pings(job_class: type[StreamJob], spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
     job = job_class(spark, scratch_folder(spark, "stream"), fleet.index.stored())

@@ -1,6 +1,6 @@
 """The final results of :mod:`haulwatch.plans.streams`, stated in DuckDB SQL over whole tables."""
 
-from haulwatch.plans.common_sql import minutes, with_run_numbers
+from haulwatch.plans.common_sql import finite, minutes, seconds, with_run_numbers
 from haulwatch.plans.detection_sql import (
     MEASURES,
     OFF_HOURS,
@@ -94,3 +94,22 @@ LEFT JOIN ({COUNTED_REVIEWS}) r ON a.truck_id = r.truck_id AND a.date = r.date
      AND reviewed_at BETWEEN alerted_at AND alerted_at + INTERVAL 48 HOUR
 QUALIFY row_number() OVER (PARTITION BY a.truck_id, a.date, kind
                            ORDER BY reviewed_at, review_id) = 1"""
+
+STREAM_FEED_RECONCILIATION = f"""
+WITH live AS (
+    SELECT truck_id, ts, {finite("latitude")} AS latitude, {finite("longitude")} AS longitude,
+           min(received_at) AS came
+    FROM ({_TIMELY}) GROUP BY ALL),
+feed AS (
+    SELECT DISTINCT ON (truck_id, ts, latitude, longitude) *, received_at AS came
+    FROM ({_TIMELY.replace("gps_pings", f"({STREAM_INGEST_FEED})")}) ORDER BY came, message_id)
+SELECT coalesce(l.truck_id, f.truck_id) AS truck_id, coalesce(l.ts, f.ts) AS ts,
+       coalesce(l.latitude, f.latitude) AS latitude,
+       coalesce(l.longitude, f.longitude) AS longitude,
+       CASE WHEN f.came IS NULL THEN 'live_only' WHEN l.came IS NULL THEN 'feed_only'
+            ELSE 'both' END AS status,
+       l.came AS live_received_at, f.came AS feed_received_at, message_id,
+       {seconds("l.came", "f.came")} AS lag_seconds
+FROM live l FULL JOIN feed f ON l.truck_id = f.truck_id AND l.ts = f.ts
+    AND l.latitude IS NOT DISTINCT FROM f.latitude AND l.longitude IS NOT DISTINCT FROM f.longitude
+"""
