@@ -93,6 +93,11 @@ def encounter_groups(encounters: DataFrame) -> DataFrame:
 
 def site_clusters(stops: DataFrame, min_stops: int = 2, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Recurring stopping places: connected patches of cells in which trucks stopped."""
+    return summarise_clusters(with_cluster_ids(stops, grid), min_stops)
+
+
+def with_cluster_ids(stops: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+    """Add each stop's ``cell``, and as ``cluster_id`` the least cell of its patch."""
     stops = materialize(stops.select("*", *named(cell=grid.cell("lat", "lon"))), "stops")
     cells = stops.select("cell").distinct()
     adjacent = (
@@ -100,9 +105,15 @@ def site_clusters(stops: DataFrame, min_stops: int = 2, grid: HexGrid = DEFAULT_
         .where("a < b")
         .join(cells.toDF("b"), "b", "left_semi")
     )
+    patches = connected_components(adjacent).toDF("cell", "patch")
+    patched = lookup_join(stops, patches, ["cell"], "left")
+    return patched.selectExpr("* EXCEPT (patch)", "nvl(patch, cell) AS cluster_id")
+
+
+def summarise_clusters(clustered_stops: DataFrame, min_stops: int = 2) -> DataFrame:
+    """The size, use and mean position of each cluster with enough stops."""
     return (
-        lookup_join(stops, connected_components(adjacent).toDF("cell", "patch"), ["cell"], "left")
-        .groupBy(*named(cluster_id="nvl(patch, cell)"))
+        clustered_stops.groupBy("cluster_id")
         .agg(
             *named(
                 n_cells="count(DISTINCT cell)",

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.operators import episodes, stops, visits
+from haulwatch.jobs.proposals import draft_catalog
+from haulwatch.operators import episodes, passages, stops, visits
 from haulwatch.plans.fleet import Fleet
+from haulwatch.sources.workspace import scratch_folder
 
 
 def restricted_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -12,6 +14,12 @@ def restricted_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.restricted_incidents(fleet.tracks, fleet.index, fleet.places)
 
 
+def restricted_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each period inside a restricted zone's radius, even if it fell between two pings."""
+    fleet = Fleet(spark, tables_dir)
+    return passages.restricted_passages(fleet.tracks, fleet.places)
+
+
 def off_hours_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driving outside working hours, as whole trips."""
     fleet = Fleet(spark, tables_dir)
@@ -35,6 +43,12 @@ def unknown_site_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stops.site_clusters(Fleet(spark, tables_dir).stops)
 
 
+def review_zone_proposals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draft zones where operators dismiss alerts, and show what they would do to each decision."""
+    fleet, folder = Fleet(spark, tables_dir), scratch_folder(spark, "proposals")
+    return draft_catalog(fleet.pings, fleet.places, fleet.table("alert_reviews"), folder).changes
+
+
 def truck_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two trucks standing together at an unknown place, as for a transfer of fuel or load."""
     return stops.truck_encounters(Fleet(spark, tables_dir).stops)

@@ -1,6 +1,8 @@
 """The results of :mod:`haulwatch.plans.episodes`, stated in DuckDB SQL."""
 
 from haulwatch.plans.common_sql import km, minutes, steps, with_cells, with_run_numbers
+from haulwatch.plans.detection_sql import DECISIONS, ENRICH_PINGS, P90, UNKNOWN_DWELL, scored
+from haulwatch.plans.evaluation_sql import MERGE_ALERT_REVIEWS
 from haulwatch.plans.movement_sql import CLEAN_TRACKS, located
 from haulwatch.plans.zones_sql import PLACES
 
@@ -38,7 +40,7 @@ SELECT truck_id, started_at, minutes, zone_id, zone_name,
 FROM ({UNKNOWN_STOPS}) s LEFT JOIN (FROM ({PLACES}) WHERE NOT restricted) z ON true
 QUALIFY row_number() OVER (PARTITION BY truck_id, started_at ORDER BY distance_km, zone_id) = 1"""
 
-UNKNOWN_SITE_CLUSTERS = f"""
+_CLUSTERED_STOPS = f"""
 WITH RECURSIVE stops AS MATERIALIZED ({with_cells(UNKNOWN_STOPS, "lat", "lon")}),
 links AS MATERIALIZED (
     SELECT DISTINCT a.cell AS near, b.cell AS far FROM stops a, stops b
@@ -46,11 +48,44 @@ links AS MATERIALIZED (
 reach AS (
     SELECT cell, cell AS other FROM stops
     UNION SELECT cell, far FROM reach JOIN links ON other = near)
+FROM stops JOIN (SELECT cell, min(other) AS cluster_id FROM reach GROUP BY cell) USING (cell)"""
+
+UNKNOWN_SITE_CLUSTERS = f"""
 SELECT cluster_id, count(DISTINCT cell) AS n_cells, count(*) AS n_stops,
        count(DISTINCT truck_id) AS n_trucks, count(DISTINCT started_at::DATE) AS n_dates,
        sum(minutes) AS total_minutes, avg(lat) AS lat, avg(lon) AS lon
-FROM stops JOIN (SELECT cell, min(other) AS cluster_id FROM reach GROUP BY cell) USING (cell)
-GROUP BY cluster_id HAVING count(*) >= 2"""
+FROM ({_CLUSTERED_STOPS}) GROUP BY cluster_id HAVING count(*) >= 2"""
+
+REVIEW_ZONE_PROPOSALS = f"""
+WITH alerts AS MATERIALIZED (SELECT truck_id, date, review_status FROM ({MERGE_ALERT_REVIEWS})),
+cluster_days AS MATERIALIZED (
+    SELECT DISTINCT cluster_id, truck_id, started_at::DATE AS date FROM ({_CLUSTERED_STOPS})),
+proposed AS MATERIALIZED (
+    FROM ({with_cells(UNKNOWN_SITE_CLUSTERS, "lat", "lon")}) WHERE cluster_id IN (
+        SELECT cluster_id FROM cluster_days JOIN alerts USING (truck_id, date) GROUP BY cluster_id
+        HAVING count(*) FILTER (review_status = 'false_positive')
+               > count(*) FILTER (review_status = 'true_positive'))),
+dwell AS (
+    SELECT truck_id, date, latitude, longitude FROM ({ENRICH_PINGS}) WHERE {UNKNOWN_DWELL}),
+excused AS (
+    SELECT truck_id, date, count(*) AS n FROM ({with_cells("FROM dwell")}) d
+    WHERE EXISTS (FROM proposed p WHERE {steps("p.q - d.q", "p.r - d.r")} <= 3) GROUP BY ALL),
+earlier AS MATERIALIZED ({DECISIONS}),
+recounted AS (
+    SELECT truck_id, date, restricted_ping_count, restricted_zone_hit, off_hours_pings,
+           dwell_unknown_pings - coalesce(n, 0) AS dwell_unknown_pings
+    FROM earlier LEFT JOIN excused USING (truck_id, date))
+SELECT truck_id, date, cluster_id, b.dwell_unknown_pings AS dwell_before,
+       a.dwell_unknown_pings AS dwell_after, b.severity AS severity_before,
+       a.severity AS severity_after,
+       CASE WHEN a.is_anomaly = b.is_anomaly THEN 'same' WHEN a.is_anomaly THEN 'raised'
+            ELSE 'cleared' END AS flag_change, review_status
+FROM earlier b
+JOIN ({scored("FROM recounted", f"SELECT {P90} FROM recounted")}) a USING (truck_id, date)
+LEFT JOIN (SELECT truck_id, date, min(cluster_id) AS cluster_id
+           FROM cluster_days SEMI JOIN proposed USING (cluster_id) GROUP BY ALL)
+    USING (truck_id, date)
+LEFT JOIN alerts USING (truck_id, date)"""
 
 TRUCK_ENCOUNTERS = f"""
 WITH stops AS ({UNKNOWN_STOPS})
