@@ -10,10 +10,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.functions.hexgrid import HexGrid
+from haulwatch.functions.worldgrid import Grid, WorldGrid
 from haulwatch.jobs import dataset, detection, maps
+from haulwatch.jobs.imports import import_exports
 from haulwatch.jobs.nightly import NightlyDetection
+from haulwatch.jobs.proposals import draft_catalog
+from haulwatch.jobs.retention import KEEP_DAYS, apply_retention
+from haulwatch.jobs.tiles import export_tiles
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.layers import truck_day_pings
+from haulwatch.operators.tiles import TILE_KEY, ZOOMS
 from haulwatch.operators.zones import ZoneIndex
 from haulwatch.plans.fleet import Fleet
 from haulwatch.plans.registry import TOPICS, plans
@@ -22,11 +28,15 @@ from haulwatch.session import get_session
 from haulwatch.sources import schemas
 from haulwatch.sources.catalog_files import read_catalog
 from haulwatch.sources.datasets import ENRICHED_PINGS, FORMATS, InputNames
-from haulwatch.sources.tables import write_table
+from haulwatch.sources.folders import find
+from haulwatch.sources.ping_store import PingStore
+from haulwatch.sources.tables import read_table, write_table
+from haulwatch.sql import register_functions
 from haulwatch.streaming.aggregates import LastPosition, LiveDetection, ZoneTraffic
 from haulwatch.streaming.alerts import AlertFollowups, RuleAlerts
 from haulwatch.streaming.base import MAX_BATCH_BYTES, read_stream
 from haulwatch.streaming.ingest import FeedIngest, PingEnrichment
+from haulwatch.streaming.reconciliation import FeedReconciliation
 from haulwatch.streaming.sequences import DwellSessions, SignalGaps, ZoneCrossings
 
 PING_STREAMS = {
@@ -50,7 +60,7 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output_dir,
         args.format,
         _options(Rules, args),
-        _options(HexGrid, args),
+        _grid(args),
         _options(InputNames, args),
         args.multiline,
     )
@@ -66,7 +76,7 @@ def detect_command(spark: SparkSession, args: argparse.Namespace) -> None:
         args.output_dir,
         args.format,
         _options(Rules, args),
-        _options(HexGrid, args),
+        _grid(args),
         args.multiline,
     )
     _print_json(asdict(run))
@@ -85,6 +95,21 @@ def maps_command(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_json({"overview_paths": overview.count(), "drilldown_paths": drilldown.count()})
 
 
+def tiles_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Cut all paths in detection's output into map tiles."""
+    tiles = export_tiles(spark, args.output_dir, args.tile_dir, args.format, args.zooms)
+    per_zoom = tiles.select(*TILE_KEY).distinct().groupBy("zoom").count()
+    _print_json({"tiles_by_zoom": dict(sorted(per_zoom.collect()))})
+
+
+def outlines_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the cells of a catalog's zones as GeoJSON polygons."""
+    places = catalog_places(read_catalog(spark, args.catalog_path))
+    corners = maps.export_outlines(places, args.output_dir, _options(HexGrid, args))
+    rings = "count_if(ring_no = 0) AS areas", "count_if(ring_no > 0) AS holes"
+    _print_row(corners.where("vertex_no = 0").selectExpr(*rings))
+
+
 def pings_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the stored pings of one truck on one date."""
     enriched = ENRICHED_PINGS.read(spark, ENRICHED_PINGS.path(args.output_dir, args.format))
@@ -99,11 +124,44 @@ def export_command(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_row(dataset.profile_dataset(spark, args.data_dir))
 
 
+def import_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Import trackers' CSV exports into a table by date, setting aside unreadable times."""
+    imported = import_exports(spark, args.export_dir, args.output_dir, args.table, args.multiline)
+    _print_json(imported.counts)
+
+
+def store_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append Parquet pings to the long-term store."""
+    pings = spark.read.schema(schemas.PINGS).parquet(args.pings_path)
+    PingStore(spark, args.store_dir).append(pings)
+
+
+def retain_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Expire the store's old pings, but for those of undismissed alerts, and compact the rest."""
+    store, alerts = PingStore(spark, args.store_dir), spark.read.parquet(args.alerts_path)
+    report = apply_retention(store, alerts, args.today, args.keep_days)
+    report.orderBy("date").show(args.rows)
+
+
+def propose_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Draft a catalog with the places at which operators keep dismissing alerts."""
+    fleet = Fleet(spark, args.tables_dir)
+    draft = draft_catalog(fleet.pings, fleet.places, fleet.table("alert_reviews"), args.output_dir)
+    _print_json(
+        {
+            "catalog_path": draft.catalog_path,
+            "n_proposals": draft.proposals.count(),
+            "n_dismissed_cleared": draft.n_dismissed_cleared,
+            "n_confirmed_cleared": draft.n_confirmed_cleared,
+        }
+    )
+
+
 def nightly_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the pings that arrived since the last run into the stored decisions."""
     fleet = Fleet(spark, args.tables_dir)
     job = NightlyDetection(spark, args.store_dir, _options(Rules, args))
-    index = ZoneIndex.build(fleet.places, grid=_options(HexGrid, args))
+    index = ZoneIndex.build(fleet.places, grid=_grid(args))
     _print_json({"batches": job.run(fleet.pings, index, args.until)})
 
 
@@ -114,7 +172,7 @@ def stream_command(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.baseline and args.job != "detect":
         raise ValueError("--baseline goes with the job detect")
     places = catalog_places(read_catalog(spark, args.catalog_path))
-    index = ZoneIndex.build(places, grid=_options(HexGrid, args)).stored()
+    index = ZoneIndex.build(places, grid=_grid(args)).stored()
     streams, extras = [read_stream(spark, args.source_dir, schemas.PINGS, args.batch_bytes)], {}
     if args.reviews_dir:
         streams.append(read_stream(spark, args.reviews_dir, schemas.REVIEWS, args.batch_bytes))
@@ -133,6 +191,25 @@ def feed_command(spark: SparkSession, args: argparse.Namespace) -> None:
     job.result().show(args.rows, truncate=False)
 
 
+def reconcile_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Match the live pings and the feed messages that appear in two folders."""
+    job = FeedReconciliation(spark, args.store_dir)
+    pings = read_stream(spark, args.pings_dir, schemas.PINGS, args.batch_bytes)
+    messages = read_stream(spark, args.messages_dir, schemas.FEED_MESSAGES, args.batch_bytes)
+    n_late = job.run(pings, messages, interval=args.interval)
+    fixes = dict(job.result().groupBy("status").count().collect())
+    _print_json({"fixes": fixes, "set_aside": job.set_aside(), "out_of_order": n_late})
+
+
+def sql_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run your own SQL, with the cell and distance functions, on a folder of tables."""
+    register_functions(spark, _options(HexGrid, args))
+    for name in schemas.TABLES:
+        if find(spark, args.tables_dir, f"{name}.parquet"):
+            read_table(spark, args.tables_dir, name).createOrReplaceTempView(name)
+    spark.sql(args.statement).show(args.rows, truncate=False)
+
+
 def query_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
     result = plans()[args.name](spark, args.tables_dir)
@@ -156,6 +233,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help=list_queries.__doc__)
 
     tuning, names = _option_parser(Rules, HexGrid), _option_parser(InputNames)
+    tuning.add_argument("--worldwide", action="store_true", help="use the grid of the whole Earth")
+    plane = _option_parser(HexGrid)
     text, stored, shown, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     text.add_argument("--multiline", action="store_true", help="ping values may hold line breaks")
     stored.add_argument("--format", choices=FORMATS, default="csv", help="of detection's output")
@@ -177,8 +256,18 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(maps_command, "data_dir output_dir", stored, names)
     command.add_argument("--sample-size", type=int, default=8, help="normal days on the overview")
     command.add_argument("--seed", type=int, default=1, help="of that sample")
+    command = add(tiles_command, "output_dir tile_dir", stored)
+    command.add_argument("--zooms", type=int, nargs="+", default=ZOOMS)
+    add(outlines_command, "catalog_path output_dir", plane)
     add(pings_command, "output_dir truck_id date", stored, shown)
     add(export_command, "tables_dir data_dir")
+    command = add(import_command, "export_dir output_dir", text)
+    command.add_argument("--table", default="imported_pings", help="the name of the table")
+    add(store_command, "pings_path store_dir")
+    command = add(retain_command, "store_dir alerts_path", shown)
+    command.add_argument("--today", type=datetime.date.fromisoformat, required=True)
+    command.add_argument("--keep-days", type=int, default=KEEP_DAYS, metavar=str(KEEP_DAYS))
+    add(propose_command, "tables_dir output_dir")
     command = add(nightly_command, "tables_dir store_dir", tuning)
     command.add_argument(
         "--until",
@@ -192,6 +281,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--baseline", help="a stored baseline, in Parquet, for the job detect")
     command.add_argument("--reviews-dir", help="the second source of the job followups")
     add(feed_command, "source_dir store_dir", live, shown)
+    add(reconcile_command, "pings_dir messages_dir store_dir", live)
+    add(sql_command, "statement tables_dir", shown, plane)
     command = add(query_command, "name tables_dir", shown, name=plans())
     command.add_argument("--output-dir", help="where to store the whole result, as NAME.parquet")
     return parser
@@ -226,6 +317,10 @@ def _options(kind: type, args: argparse.Namespace):
     return kind(*(getattr(args, field.name) for field in fields(kind)))
 
 
+def _grid(args: argparse.Namespace) -> Grid:
+    return _options(WorldGrid if args.worldwide else HexGrid, args)
+
+
 def _print_row(result: DataFrame) -> None:
     _print_json(result.first().asDict(recursive=True))
 

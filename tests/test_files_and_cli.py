@@ -8,11 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulwatch.cli import main
+from haulwatch.jobs.maps import read_manifests
+from haulwatch.jobs.tiles import read_tile
 from haulwatch.operators import layers
 from haulwatch.plans.registry import plans
 from haulwatch.sources import schemas
 from haulwatch.sources.datasets import DECISIONS, PINGS
-from tests.support import arrow_table, at, rows
+from tests.support import arrow_table, at, rows, write_tables
+from tests.test_worked_examples import north, ping
 
 CATALOG = {
     "authorized_locations": [{"name": "yard", "lat": 48.8, "lon": 2.3, "type": "depot"}],
@@ -103,6 +106,33 @@ def test_zones_far_from_the_origin_draw_a_warning(cli, data, out, caplog):
     assert "--origin-lat 48." in caplog.text
 
 
+def test_detection_runs_across_the_date_line_on_the_worldwide_grid(cli, data, out, caplog):
+    reef = {"name": "reef", "lat": -17, "lon": 179.999, "radius_km": 1, "type": "park"}
+    (data / "catalog.json").write_text(json.dumps(CATALOG | {"restricted_zones": [reef]}))
+    (data / "pings.csv").write_text(PING_LINES.replace("48.9", "-17.0").replace("2.5", "-179.999"))
+    assert json.loads(cli("run", data, out, "--worldwide"))["n_high"] == 1
+    assert "far from" not in caplog.text
+    assert json.loads(cli("run", data, out))["n_high"] == 0 and "--worldwide" in caplog.text
+
+
+def test_exports_are_imported_by_date_and_the_rest_quarantined(cli, data, out):
+    faulty = "1,no clock, C ,1,2,NaN\n1,,D,1,2,3\n"
+    (data / "pings.csv").write_text(f"{PING_LINES}1,2025/03/30 02:30:00,E,1,2,3\n{faulty}")
+    counts = json.loads(cli("import", data / "pings.csv", out, "--table", "t"))
+    assert counts == {"parsed": 6, "missing": 1, "unreadable": 1}
+    stored = pq.read_table(out / "t.parquet" / "date=2025-03-30", columns=["ts"])
+    assert rows(stored) == [(at("2025-03-30 02:30"),)]
+
+    (data / "pings.csv").write_text(f"{PING_LINES.split()[0]}\n{faulty}")
+    with pytest.raises(SystemExit):
+        cli("import", data / "pings.csv", out, "--table", "t")
+    assert pq.read_table(out / "t.parquet").num_rows == 6
+    assert rows(pq.read_table(out / "t_quarantine.parquet")) == [
+        (" C ", "no clock", "unreadable", None, 1, 2, None),
+        ("D", None, "missing", None, 1, 2, 3),
+    ]
+
+
 def test_detect_then_evaluate_and_look_up_pings(cli, data, out):
     stored = ["--format", "parquet"]
     run = json.loads(cli("detect", data / "pings.csv", data / "catalog.json", out, *stored))
@@ -163,6 +193,67 @@ def test_maps_are_geojson_with_longitude_first(cli, data, out):
     assert [one["layer"] for one in wide["layers"] if not one["visible"]] == ["normal"]
 
 
+def test_manifests_count_the_features_of_current_maps_only(spark, cli, data, out):
+    def listed(*options):
+        cli("run", data, out, *options), cli("maps", data, out)
+        return rows(read_manifests(spark, out).select("map", "layer", "shape", "n_features"))
+
+    assert [row[-1] for row in listed()] == [1] * 8
+    assert listed("--min-restricted-pings", 99) == [
+        ("overview", "anomalies", "path", 0),
+        ("overview", "anomalies", "start", 0),
+        ("overview", "normal", "path", 2),
+        ("overview", "zones", "circle", 1),
+        ("overview", "zones", "marker", 1),
+    ]
+
+
+def test_tiles_replace_earlier_ones_and_are_read_one_by_one(spark, cli, data, out, capsys):
+    cli("run", data, out), cli("tiles", out, out)
+    report = json.loads(cli("tiles", out, out, "--zooms", 1, 14))
+    assert report == {"tiles_by_zoom": {"1": 1, "14": 1}}
+    assert {path.name for path in out.glob("path_tiles.parquet/zoom=*")} == {"zoom=1", "zoom=14"}
+    tile = read_tile(spark, out, 1, 1, 0).select("truck_id", "layer", "color", "weight", "opacity")
+    assert rows(tile) == [("B", "anomalies", "#c62828", 4, 0.85)]
+    tile.explain("formatted")
+    assert "EqualTo(tile_x,1), EqualTo(tile_y,0)" in capsys.readouterr().out
+
+
+def test_a_dismissed_stopping_place_is_drafted_as_a_zone(cli, tmp_path, out):
+    def standing(truck_id, km):
+        return [ping(truck_id, f"08:{minute:02}", km) for minute in range(0, 30, 5)]
+
+    verdicts = {"A": "false_positive", "B": "false_positive", "C": "true_positive"}
+    verdicts |= {"D": "false_positive", "E": "true_positive"}
+    tables = write_tables(
+        tmp_path,
+        zones=[(1, 1, "depot", "home", "depot", *north(0))],
+        gps_pings=[row for name in verdicts for row in standing(name, 20 if name in "DE" else 9)]
+        + [ping(f"idle {i}", "08:00", 0) for i in range(60)],
+        alert_reviews=[
+            (i, name, at("08:00").date(), verdict, "desk", at("18:00"))
+            for i, (name, verdict) in enumerate(verdicts.items())
+        ],
+    )
+    catalog, *counts = json.loads(cli("propose", tables, out)).values()
+    assert counts == [1, 2, 1]
+    cli("detect", tables / "gps_pings.parquet", catalog, out)
+    flagged = [row for row in csv_rows(out / "decisions.csv") if row["is_anomaly"] == "True"]
+    assert [row["truck_id"] for row in flagged] == ["D", "E"]
+
+
+def test_a_store_is_filled_and_kept_and_tables_take_sql(cli, data_dir, out):
+    tables, store = data_dir / "sf0.001", out / "store"
+    cli("store", tables / "gps_pings.parquet", store)
+    cli("query", "merge_alert_reviews", tables, "--output-dir", out)
+    alerts = out / "merge_alert_reviews.parquet"
+    assert "n_held" in cli("retain", store, alerts, "--today", "2026-01-01")
+    n_pings = pq.read_table(tables / "gps_pings.parquet").num_rows
+    assert 0 < pq.read_table(store / "pings").num_rows < n_pings
+    statement = "SELECT count(*), count(cell_of(latitude, longitude)) FROM gps_pings"
+    assert f"|{n_pings} " in cli("sql", statement, tables)
+
+
 def test_days_without_a_decision_can_be_drawn_as_normal(fleet):
     observed = layers.with_undecided_days(fleet.decisions.limit(0), fleet.enriched)
     assert rows(layers.overview_days(observed, 2).select("layer")) == [("normal",)] * 2
