@@ -3,26 +3,31 @@
 A writer is taken to have meant plain words, and then to have swapped letters for look-alikes,
 spaced them out or repeated them. Each character seen therefore has a few readings, which form
 a lattice. Viterbi decoding finds the path that is likeliest under the channel's costs together
-with a character trigram model of the corpus's own words.
+with a character trigram model of the corpus's own words. That model favours short words, so a word
+that can stand as written yields only to one which the corpus uses so much more that it pays for
+the channel.
+
+Every use of every plain word is counted, in tables whose size is fixed beforehand.
 """
 
 import functools
 import math
 import re
+import string
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from haulwatch.llm.ragged import list_array, offsets_of, ranges, runs
+from haulwatch.llm.ragged import list_array, offsets_of, pack, ranges, runs, unpack
 from haulwatch.llm.tasks import Shared, map_texts, text_blocks, whole_text
 from haulwatch.llm.words import Words, split_on_space
-from haulwatch.sources.workspace import materialize
 
 # Digits, symbols and Cyrillic letters, with the Latin letters that they are used for.
 LOOKALIKES = {
@@ -39,45 +44,59 @@ LOOKALIKES = {
 _SWAPPED = 1.0
 _DOUBLED, _STRETCHED = 3.0, 0.2
 _LIKELY_GAP, _UNLIKELY_GAP = 0.1, 2.5
-_SYMBOL_AS_GAP = 6.0
+_SYMBOL_AS_GAP = 12.0
 _DIGIT_AS_ITSELF = math.log(10)
 
 _OPENERS, _CLOSERS = "\"'“‘«¿¡([{<#&%*_-", "\"'”’»)]}>.,;:!?…#&%*_-"
 _MIN_SPACED = 3
 _SPACED_OUT = re.compile(r"(?:.[\W_]){2,}.")
 
+# The symbols of the character model. Each letter beyond a to z shares one of the last 64 with those
+# whose code points differ by a multiple of 64, so the letters of one alphabet stay apart.
+_PLAIN, _N_SHARED = " " + string.ascii_lowercase, 64
+_SYMBOLS = _PLAIN + "".join(chr(0xC0 + number) for number in range(_N_SHARED))
+_CUBE = (len(_SYMBOLS),) * 3
+_N_TRIGRAMS, _WORD_BUCKETS = math.prod(_CUBE), 1 << 21
+_COUNTS_PER_ROW = 1 << 15
+
 Readings = list[tuple[str, float]]
 
 
-def count_trigrams(docs: DataFrame, min_share: float = 1e-6) -> dict[str, int]:
-    """The character trigrams in the plain words of all texts, with a space around each word.
+class Spellings(NamedTuple):
+    """The counts of the ``trigrams`` of symbols, and those of whole ``words`` by their hash."""
+
+    trigrams: dict[str, int]
+    words: np.ndarray | None = None
 
-    Trigrams below ``min_share`` are left to back-off, so there are at most ``1 / min_share``.
-    """
+
+def count_spellings(docs: DataFrame) -> Spellings:
+    """Count the plain words of all texts, and their trigrams with a space around each word."""
 
     def count(batches):
+        counts = np.zeros(_N_TRIGRAMS + _WORD_BUCKETS, np.int64)
         for block in text_blocks(batches):
             words = split_on_space(block["text"])
             cores = _cores(words.vocabulary)
             uses = np.bincount(words.codes, minlength=len(cores)) * _mask(pc.utf8_is_alpha(cores))
             points, word_at = _code_points(cores)
-            weights = np.where(points[1:-1] == ord(" "), 0, uses[word_at[1:-1]])
-            coded = pa.array(_number(points[:-2], points[1:-1], points[2:])).dictionary_encode()
-            counts = np.bincount(coded.indices.to_numpy(), weights).astype(np.int64)
-            yield pa.record_batch({"trigram": coded.dictionary, "n": counts}).filter(counts > 0)
-
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "trigram long, n long")
-    counts = materialize(partial.groupBy("trigram").agg(F.sum("n").alias("n")), "trigrams")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return {
-        "".join(chr(trigram >> shift & 0x1FFFFF) for shift in (42, 21, 0)): n
-        for trigram, n in counts.where(F.col("n") >= total * min_share).collect()
-    }
-
-
-def restore_texts(docs: DataFrame, trigrams: dict[str, int]) -> DataFrame:
+            symbols = _symbol_numbers(points)
+            trigrams = np.ravel_multi_index((symbols[:-2], symbols[1:-1], symbols[2:]), _CUBE)
+            np.add.at(counts, trigrams, uses[word_at[1:-1]] * (points[1:-1] != ord(" ")))
+            buckets = words._replace(vocabulary=cores).hashes() % _WORD_BUCKETS
+            np.add.at(counts, _N_TRIGRAMS + buckets, uses)
+        return _as_rows(counts)
+
+    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "first long, counts binary")
+    totals = partial.repartition("first").mapInArrow(lambda b: _as_rows(_added(b)), partial.schema)
+    cube, words = np.split(_added(totals.toArrow().to_batches()), [_N_TRIGRAMS])
+    seen = np.flatnonzero(cube)
+    spelled = ("".join(_SYMBOLS[i] for i in own) for own in zip(*np.unravel_index(seen, _CUBE)))
+    return Spellings(dict(zip(spelled, cube[seen].tolist())), words.astype(np.float32))
+
+
+def restore_texts(docs: DataFrame, spellings: Spellings) -> DataFrame:
     """Add ``restored``: the words as meant, in lower case and without punctuation."""
-    decoder = Shared(docs.sparkSession, Decoder, trigrams)
+    decoder = Shared(docs.sparkSession, Decoder, *spellings)
     restored = map_texts(lambda texts: decoder.get().restore(texts).joined(), "string")
     return docs.withColumn("restored", restored)
 
@@ -106,8 +125,9 @@ class CharacterModel:
         """The context after a letter, a gap or nothing, and what that costs."""
         if not reading or context == reading == " ":
             return context, 0.0
-        following = " " if reading == " " else context[-1] + reading
-        return following, -math.log(self.chance(context, reading))
+        symbol = _SYMBOLS[_symbol_numbers(ord(reading))]
+        following = " " if symbol == " " else context[-1] + symbol
+        return following, -math.log(self.chance(context, symbol))
 
 
 def lattice(token: str) -> Iterator[Readings]:
@@ -140,22 +160,44 @@ def _cost_as_written(token: str) -> float:
 class Decoder:
     """Restores batches of texts. Each distinct token is decoded once, and plain ones not at all."""
 
-    def __init__(self, trigrams: dict[str, int]):
+    def __init__(self, trigrams: dict[str, int], words: np.ndarray | None = None):
         self._step = functools.lru_cache(1 << 17)(CharacterModel(trigrams).step)
+        self._words = words
 
     def decode(self, token: str) -> str:
-        """The cheapest path through the token's lattice. Paths are chains of (earlier, reading)."""
+        """What the token most likely means, which may be itself or several words."""
+        meant, cost, channel_cost = self.cheapest_path(token)
+        if not any(map(str.isalpha, token)) and _cost_as_written(token) <= cost:
+            return token
+        if self._words is None or meant == token:
+            return meant
+        if token.isalpha():
+            return meant if self._outweighs(meant, token, channel_cost) else token
+        # A word of one letter can't be told from those of a spaced-out word that follows it.
+        if token[1:2] == " " and self._outweighs(meant[1:], meant, _UNLIKELY_GAP):
+            return f"{meant[0]} {meant[1:].lstrip()}"
+        return meant
+
+    def cheapest_path(self, token: str) -> tuple[str, float, float]:
+        """The words on the cheapest path through the lattice, its cost and the channel's share.
+
+        Paths are chains of the path before, a reading and its cost.
+        """
         best = {" ": (0.0, None)}
         for readings in lattice(token):
             best = self._extend(best, readings)
         cost, path = self._extend(best, [(" ", 0.0)])[" "]
-        if not any(map(str.isalpha, token)) and _cost_as_written(token) <= cost:
-            return token
-        read = []
+        read, in_channel = [], 0.0
         while path:
-            path, reading = path
+            path, reading, channel_cost = path
             read.append(reading)
-        return " ".join("".join(reversed(read)).split())
+            in_channel += channel_cost
+        return " ".join("".join(reversed(read)).split()), cost, in_channel
+
+    def _outweighs(self, word: str, other: str, cost: float) -> bool:
+        buckets = [xxhash.xxh3_64_intdigest(one.encode()) % _WORD_BUCKETS for one in (word, other)]
+        uses, other_uses = self._words[buckets]
+        return uses >= max(other_uses, 1) * math.exp(cost)
 
     def _extend(self, best: dict, readings: Readings) -> dict:
         extended = {}
@@ -164,7 +206,7 @@ class Decoder:
                 following, language_cost = self._step(context, reading)
                 cost = so_far + channel_cost + language_cost
                 if following not in extended or cost < extended[following][0]:
-                    extended[following] = cost, (path, reading)
+                    extended[following] = cost, (path, reading, channel_cost)
         return extended
 
     def restore(self, texts: pa.Array) -> Words:
@@ -183,9 +225,26 @@ class Decoder:
         return doubtful
 
 
-def _number(first, second, third):
-    """Three code points, or arrays of them, as one."""
-    return first << 42 | second << 21 | third
+def _symbol_numbers(points: np.ndarray | int) -> np.ndarray:
+    """The place of each code point's symbol."""
+    is_plain = (points >= ord("a")) & (points <= ord("z"))
+    numbers = np.where(is_plain, points - ord("a") + 1, len(_PLAIN) + points % _N_SHARED)
+    return numbers * (points != ord(" "))
+
+
+def _as_rows(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Stretches of the counts, so that many tasks share the work of adding them up."""
+    for first in range(0, len(counts), _COUNTS_PER_ROW):
+        if (some := counts[first : first + _COUNTS_PER_ROW]).any():
+            yield pa.record_batch({"first": [first], "counts": pack(some)})
+
+
+def _added(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    totals = np.zeros(_N_TRIGRAMS + _WORD_BUCKETS, np.int64)
+    for batch in batches:
+        for row, first in enumerate(batch["first"].to_pylist()):
+            totals[first : first + _COUNTS_PER_ROW] += unpack(batch["counts"].slice(row, 1))[0]
+    return totals
 
 
 def _mask(flags: pa.Array) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import spare_name
-from haulwatch.llm.deobfuscation import Decoder, count_trigrams, restore_texts
+from haulwatch.llm.deobfuscation import Decoder, Spellings, count_spellings, restore_texts
 from haulwatch.llm.frames import bounded_sample
 from haulwatch.llm.linear import SparseRows, count_cells, minimize, sigmoid
 from haulwatch.llm.ragged import list_array, offsets_of, owners
@@ -25,7 +25,6 @@ from haulwatch.sources.workspace import materialize
 
 # Stems are so many first characters of a word and the space after it.
 _STEM_LENGTHS = range(3, 9)
-_CANDIDATE_STEMS = 1000
 _USUAL_WORDS = 200
 _STEEPNESS = 9
 _STEM_PENALTY, _INTERCEPT_PENALTY = 0.3, 0.01
@@ -33,9 +32,9 @@ _STEM_PENALTY, _INTERCEPT_PENALTY = 0.3, 0.01
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character trigrams for restoring words, and the regression on their stems."""
+    """The spellings for restoring words, and the regression on their stems."""
 
-    trigrams: dict[str, int]
+    spellings: Spellings
     stem_weights: dict[str, float]
     intercept: float
 
@@ -48,27 +47,29 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
     """Count characters in all of ``docs``, and learn from at most ``max_examples`` labelled rows.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels with a null are ignored, and an id that
-    is labelled both ways counts as toxic. Without any example, every score is 0.5.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels with a null or without a document are
+    ignored, and an id that is labelled both ways counts as toxic. Without any example, every score
+    is 0.5.
     """
-    trigrams = count_trigrams(docs)
+    spellings = count_spellings(docs)
     verdicts = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = F.broadcast(bounded_sample(verdicts, max_examples))
+    verdicts = verdicts.join(docs.select("doc_id").distinct(), "doc_id")
+    chosen = F.broadcast(bounded_sample(materialize(verdicts, "verdicts"), max_examples))
     # Taking one text for each id keeps the sample bounded where ids repeat.
     texts = docs.select("doc_id", "text").join(chosen, "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    restored = restore_texts(texts, trigrams).selectExpr("doc_id", "toxic", "restored AS text")
+    restored = restore_texts(texts, spellings).selectExpr("doc_id", "toxic", "restored AS text")
     examples = materialize(restored, "examples")
     stems = _suspect_stems(examples)
     weights, intercept = _regress(*_collect_evidence(examples, stems))
     kept = {stem: float(w) for stem, w in zip(stems.to_pylist(), weights) if w > 1e-3}
-    return ToxicityModel(trigrams, kept, intercept)
+    return ToxicityModel(spellings, kept, intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
     """Add the chance that the whole text is toxic. Null and empty texts get the lowest score."""
-    shared = Shared(docs.sparkSession, _load, model.trigrams, model.stem_weights, model.intercept)
+    shared = Shared(docs.sparkSession, _load, *model.spellings, model.stem_weights, model.intercept)
 
     def score(texts: pa.Array) -> pa.Array:
         decoder, scorer = shared.get()
@@ -83,8 +84,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score)
 
 
-def _load(trigrams, stem_weights, intercept) -> tuple[Decoder, ToxicityModel]:
-    return Decoder(trigrams), ToxicityModel(trigrams, stem_weights, intercept)
+def _load(trigrams, words, *regression) -> tuple[Decoder, ToxicityModel]:
+    return Decoder(trigrams, words), ToxicityModel(Spellings(trigrams, words), *regression)
 
 
 def _stems(vocabulary: pa.Array) -> pa.Array:
@@ -128,7 +129,7 @@ def _log_odds(matches: np.ndarray, intercept: float) -> np.ndarray:
 
 
 def _suspect_stems(examples: DataFrame) -> pa.Array:
-    """The stems that most set the toxic examples apart from the others."""
+    """All stems that are twice as common in toxic examples. The regression picks among them."""
 
     def count_texts(batches):
         for block in text_blocks(batches):
@@ -146,18 +147,17 @@ def _suspect_stems(examples: DataFrame) -> pa.Array:
 
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     lift = (F.sum("toxic") / max(n_toxic, 1)) / ((F.sum("clean") + 1) / (n_clean + 2))
-    ranked = (
+    suspects = (
         examples.mapInArrow(count_texts, "stem string, toxic long, clean long")
         .groupBy("stem")
-        .agg((F.sum("toxic") * F.log(lift)).alias("merit"), lift.alias("lift"))
+        .agg(lift.alias("lift"))
         .where("lift >= 2")
-        .orderBy(F.desc("merit"), "stem")
     )
-    return pa.array([row.stem for row in ranked.take(_CANDIDATE_STEMS)], pa.string())
+    return suspects.toArrow()["stem"].combine_chunks().sort()
 
 
 def _collect_evidence(examples: DataFrame, stems: pa.Array) -> tuple[SparseRows, np.ndarray]:
-    """The examples' features and labels, which are bounded by examples times stems."""
+    """The examples' features and labels, which the bound on examples bounds too."""
 
     def measure(batches):
         for block in text_blocks(batches):

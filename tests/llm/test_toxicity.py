@@ -1,12 +1,23 @@
 """The insults in these tests, and their disguised spellings, are made up for them."""
 
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from haulwatch.llm import queries
-from haulwatch.llm.deobfuscation import Decoder, count_trigrams, restore_texts
+from haulwatch.llm.deobfuscation import (
+    CharacterModel,
+    Decoder,
+    Spellings,
+    count_spellings,
+    lattice,
+    restore_texts,
+)
 from haulwatch.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from haulwatch.llm.words import split_on_space
 from tests.llm.support import ODD_ROWS, documents, kept_extras, prose
@@ -44,13 +55,61 @@ def model(spark):
 
 def test_trigrams_are_counted_in_plain_words_only(spark):
     docs = documents(spark, [(1, "Abc, abc a 4bc"), (2, None), (3, "(a)")])
-    assert count_trigrams(docs) == {" ab": 2, "abc": 2, "bc ": 2, " a ": 2}
+    assert count_spellings(docs).trigrams == {" ab": 2, "abc": 2, "bc ": 2, " a ": 2}
+
+
+def test_a_trigram_counts_however_rare_it_is(spark):
+    docs = documents(spark, [(1, "aaaaaaaaaa " * 200_000), (2, "é xyz")])
+    assert count_spellings(docs).trigrams.items() >= {" é ": 1, "xyz": 1}.items()
+
+
+@given(st.text("idol10$.* ", min_size=1, max_size=6))
+@settings(deadline=None)
+def test_viterbi_finds_the_cheapest_of_all_paths(token):
+    trigrams = {" id": 9, "idi": 7, "dio": 8, "ol ": 3, " lo": 5, "loo": 1, "ool": 2, " i ": 4}
+    step = CharacterModel(trigrams).step
+
+    def cost(path):
+        context, total = " ", 0.0
+        for reading, channel_cost in (*path, (" ", 0.0)):
+            context, language_cost = step(context, reading)
+            total += channel_cost + language_cost
+        return total
+
+    least = min(map(cost, product(*lattice(token))))
+    assert Decoder(trigrams).cheapest_path(token)[1] == pytest.approx(least)
+
+
+def test_the_sample_corpus_restores_disguises_and_spares_plain_words(spark, data_dir):
+    decoder = Decoder(*count_spellings(queries.read(spark, data_dir / "sf0.1")))
+    restored = decoder.restore(pa.array(["1d10t beer worthless morron, a s t u p i d"])).joined()
+    assert restored.to_pylist() == ["idiot beer worthless moron a stupid"]
+
+
+def test_labels_of_other_documents_change_nothing(spark):
+    docs = documents(spark, [(i, prose(i, 20) + " idiot" * (i % 2)) for i in range(60)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 AS toxic")
+    among_many, alone = (fit_toxicity(docs, own, 80) for own in (labels, labels.limit(60)))
+    assert among_many.stem_weights == alone.stem_weights != {}
+
+
+def test_scores_equal_those_of_plain_counting(model):
+    texts = [f"{prose(i, 30 * i)} {'fool idiots ' * (i % 3)}".split() for i in range(12)]
+
+    def score(words):
+        uses = [word + " " for _, word in set(zip([None, *words], words))]
+        matches = sum(w * u.startswith(s) for s, w in model.stem_weights.items() for u in uses)
+        odds = (1 + matches / (1 + len(words) / 200) ** 0.5) ** 9 * np.exp(model.intercept)
+        return odds / (1 + odds)
+
+    got = model.score(split_on_space(pa.array(map(" ".join, texts))))
+    assert list(got) == pytest.approx(list(map(score, texts)))
 
 
 def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
     texts = {f"anbe {seen} coda": f"anbe {meant} coda" for seen, meant in DISGUISED.items()}
     texts |= {"Anbe, coda-elfi 2025 (gohu).": "anbe coda elfi 2025 gohu", "a b": "a b", "c": "c"}
-    restored = restore_texts(documents(spark, enumerate(texts), 1), model.trigrams)
+    restored = restore_texts(documents(spark, enumerate(texts), 1), model.spellings)
     assert dict(restored.select("text", "restored").collect()) == texts
 
 
@@ -86,7 +145,7 @@ def test_disguised_insults_are_caught_at_the_end_of_a_text(spark, model):
 
 def test_an_echoed_word_counts_once_for_each_word_that_it_follows():
     texts = ["fool fool fool fool", "a fool b fool", "a fool a fool", "a fool a b", "fool a b c"]
-    scores = ToxicityModel({}, {"foo": 1.0}, -5.0).score(split_on_space(pa.array(texts)))
+    scores = ToxicityModel(Spellings({}), {"foo": 1}, -5.0).score(split_on_space(pa.array(texts)))
     assert scores[0] == scores[1] > scores[2] == scores[3] == scores[4]
 
 
