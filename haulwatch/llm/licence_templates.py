@@ -1,16 +1,29 @@
 """How public licences are named and announced, by family."""
 
+# The six Creative Commons licences, by their codes.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # The names and identifiers of each family's licences.
 NAMES = {
     "AGPL": ["GNU Affero General Public License", "AGPL-3.0", "GNU AGPL"],
     "Apache": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache License"],
     "BSD": ["BSD 3-Clause License", "BSD-2-Clause", "BSD License", "BSD-style license"],
-    "CC-BY": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "CC BY-NC 3.0", "Creative Commons Attribution-NonCommercial 4.0"],
-    "CC-BY-NC-ND": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives"],
-    "CC-BY-NC-SA": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike"],
-    "CC-BY-ND": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike License"],
+    **{
+        f"CC-{code}": [
+            f"CC {code} 4.0",
+            f"CC {code} 3.0",
+            f"Creative Commons {terms} License",
+            f"Creative Commons {terms} 4.0 International License",
+        ]
+        for code, terms in _COMMONS_TERMS.items()
+    },
     "CC0": ["CC0 1.0 Universal", "CC0-1.0", "Creative Commons Zero"],
     "EPL": ["Eclipse Public License 2.0", "Eclipse Public License", "EPL-2.0"],
     "GFDL": ["GNU Free Documentation License", "GFDL-1.3"],
@@ -32,11 +45,26 @@ FRAMES = [
     "Text is available under the {}.",
     "Use of this source code is governed by the {}.",
     "SPDX-License-Identifier: {}",
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {} as published by the Free Software Foundation.",
+    "You should have received a copy of the {} along with this program.",
+    "See the {} for more details.",
+]
+
+# Sentences that name a licence only to say that it doesn't apply.
+DENIALS = [
+    f"{subject} {denial} {verb} under {article}{{}}."
+    for subject in ("This work is", "Text is", "")
+    for article in ("", "a ", "the ", "the terms of the ")
+    for denial in ("not", "no longer", "isn't", "never")
+    for verb in ("licensed", "released", "distributed", "available")
 ]
 
 # Sentences from the licences' own texts and standard notices.
 WORDINGS = {
     "Apache": [
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License.",
         "Unless required by applicable law or agreed to in writing, software distributed under "
         'the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY '
         "KIND, either express or implied.",
@@ -45,10 +73,6 @@ WORDINGS = {
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
     ],
-    "GPL": [
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation.",
-    ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted.",
@@ -72,8 +96,26 @@ WORDINGS = {
 }
 
 # What often stands around a notice, whatever its licence.
-OPENINGS = ["Copyright 2020 The Authors.", "This work is", "This project is", "©", "Note:"]
-ENDINGS = ["version 3.", "version 2 or later.", "See the LICENSE file for details.", "v1.1"]
+OPENINGS = [
+    "Copyright 2020 The Authors.",
+    "Copyright (c) 2020. All rights reserved.",
+    "This work is",
+    "This project is",
+    "©",
+    "Note:",
+]
+ENDINGS = [
+    "version 3.",
+    "version 2 or later.",
+    "v1.1",
+    "4.0 International License.",
+    "See the LICENSE file for details.",
+    "either version 3 of the License, or (at your option) any later version.",
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
+    "If not, see the website. To view a copy of this license, visit it.",
+]
 
 # Names of no family above, and talk of licences and rights that grants nothing.
 OTHER_NAMES = ["Community License", "Public License", "Research License, Version 2.0", "same terms"]

@@ -3,10 +3,12 @@
 A logistic regression on the words and word pairs of a paragraph names a licence family, or
 *unknown*. It learns from the templates, altered and set amid the corpus's own prose, and from
 that prose alone. Its temperature and the odds of *unknown* are then calibrated on examples that
-it hasn't seen. A prediction counts only if the paragraph also resembles a template of its family.
+it hasn't seen. A prediction counts only if the paragraph resembles a template of its family, and
+more so than any other family's.
 """
 
 import random
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import compress, pairwise
@@ -28,13 +30,17 @@ from haulwatch.llm.linear import (
     minimize,
 )
 from haulwatch.llm.ragged import list_array, locate, owners
-from haulwatch.llm.tasks import map_texts, whole_text
+from haulwatch.llm.tasks import map_texts
 from haulwatch.llm.words import Words, split_terms
 
 UNKNOWN = "unknown"
 
-_EXAMPLES_PER_FAMILY = 160
-_LONGEST_EXAMPLE = 2000
+_EXAMPLES_PER_FAMILY = 240
+_OPENING_CHARS = 8
+# A longer line was not wrapped, and so its line feed ends a paragraph.
+_WIDEST_WRAP = 200
+# A word of no known phrase, which keeps its neighbours from forming a pair.
+_FILLER = "ø"
 # A paragraph that has only part of a template must still match so many word pairs in proportion.
 _MIN_PAIRS = 8
 _NOTICES = (
@@ -61,6 +67,14 @@ class NgramFeatures:
         )
         return counts._replace(values=np.ones(len(counts.rows)))
 
+    def condensed(self, paragraphs: pa.Array) -> pa.Array:
+        """Texts with the same features, each just once, which are short however long those are."""
+        features, words = self.of(split_terms(paragraphs)), self._vocabulary
+        ends = words.take(self._pairs >> 32), words.take(self._pairs & 0xFFFFFFFF)
+        spelled = pa.concat_arrays([words, pc.binary_join_element_wise(*ends, " ")])
+        offsets = features.rows.searchsorted(np.arange(len(paragraphs) + 1))
+        return pc.binary_join(list_array(spelled.take(features.columns), offsets), f" {_FILLER} ")
+
     def _known(self, words: Words) -> tuple[np.ndarray, ...]:
         """The paragraph and number of each known word, and then those of each pair of them."""
         numbers = pc.index_in(words.vocabulary, self._vocabulary).fill_null(-1).to_numpy()
@@ -82,6 +96,16 @@ class Templates:
         room = max(len(pairs), _MIN_PAIRS)
         return max(len(pairs & own) / min(len(own) or 1, room) for own in self._pairs[family])
 
+    def is_closest(self, pairs: set, family: str) -> bool:
+        """Whether the family's templates explain more of a paragraph than those of any other."""
+        room = max(len(pairs), _MIN_PAIRS)
+        pairs = pairs & self._all_pairs
+        explained = {
+            name: max(len(pairs & one) ** 2 / min(len(one) or 1, room) for one in own)
+            for name, own in self._pairs.items()
+        }
+        return explained.pop(family) > max(explained.values(), default=0)
+
     def resembles_any(self, pairs: set) -> bool:
         return len(pairs & self._all_pairs) > 1 and any(
             self.similarity(pairs, family) > 0.5 for family in self._pairs
@@ -115,15 +139,14 @@ def fit_licence_model(
     """
     notices = notices or known.templates()
     templates, rng = Templates(notices), random.Random(seed)
-    sampled = _sample_paragraphs(docs, max_paragraphs)
+    phrases = [text for texts in notices.values() for text in texts]
+    features = NgramFeatures(phrases + known.NEAR_MISSES + known.DENIALS)
+    sampled = _sample_paragraphs(docs, features, max_paragraphs)
     is_prose = [not templates.resembles_any(pairs) for pairs in _word_pairs(sampled)]
     prose = list(compress(sampled.to_pylist(), is_prose))
     examples = list(_examples(notices, prose + known.NEAR_MISSES, rng))
     rng.shuffle(examples)
 
-    phrases = [text for texts in notices.values() for text in texts]
-    features = NgramFeatures(phrases + known.NEAR_MISSES)
-
     def as_arrays(some: list[tuple[str, int]]) -> tuple[SparseRows, np.ndarray]:
         texts, classes = zip(*some)
         return features.of(split_terms(pa.array(texts))), np.eye(len(notices) + 1)[:, classes]
@@ -137,27 +160,34 @@ def fit_licence_model(
 def scan_licences(docs: DataFrame, model: LicenceModel, min_similarity: float = 0.7) -> DataFrame:
     """Classify every paragraph of every text, and add ``notices`` and ``licence``.
 
-    Paragraphs end at line feeds. ``notices`` has those that are more likely a notice than
-    *unknown*: the ``paragraph`` from 0, the ``family`` and its ``probability``, the ``similarity``
-    to the family's templates, and whether that ``confirmed`` it. ``licence`` is the likeliest
-    confirmed family, the last by name on ties, or else ``unknown``, as for a null or empty text.
+    Wrapped lines are joined into paragraphs. ``notices`` has those that are more likely a notice
+    than *unknown*: the line, from 0, on which the ``paragraph`` starts, its likeliest ``family``
+    with that ``probability``, and its ``similarity`` to the family's templates. It is ``confirmed``
+    if the family is more likely than not, similar enough, and the closest of all.
+
+    ``licence`` is the likeliest confirmed family, the last by name on ties, or else ``unknown``, as
+    for a null or empty text. Repeated rows get the same result, and an empty table gives no rows.
     Nothing is shuffled.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
-        lists = pc.split_pattern(texts, "\n")
-        paragraphs, offsets = lists.flatten(), lists.offsets.to_numpy()
+        paragraphs, offsets, first_lines = _paragraphs(texts)
         chances = model.chances(paragraphs)
         found = np.flatnonzero(chances[0] < 0.5)
         families = [model.families[best] for best in chances[1:, found].argmax(axis=0)]
-        pairs = _word_pairs(paragraphs.take(found))
+        pairs, probabilities = _word_pairs(paragraphs.take(found)), chances[1:, found].max(axis=0)
         similarities = np.fromiter(map(model.templates.similarity, pairs, families), float)
+        # Part of a notice counts if it fills a line, whatever the other lines are.
+        lines = pc.split_pattern(paragraphs.take(found), "\n")
+        for at, own in zip(owners(lines.offsets.to_numpy()), _word_pairs(lines.flatten())):
+            similarities[at] = max(similarities[at], model.templates.similarity(own, families[at]))
+        is_closest = np.fromiter(map(model.templates.is_closest, pairs, families), bool)
         notices = {
-            "paragraph": found - offsets[owners(offsets)[found]],
+            "paragraph": first_lines[found],
             "family": pa.array(families, pa.string()),
-            "probability": chances[1:, found].max(axis=0),
+            "probability": probabilities,
             "similarity": similarities,
-            "confirmed": similarities >= min_similarity,
+            "confirmed": (probabilities > 0.5) & (similarities >= min_similarity) & is_closest,
         }
         return list_array(pa.record_batch(notices).to_struct_array(), found.searchsorted(offsets))
 
@@ -171,12 +201,32 @@ def _word_pairs(texts: pa.Array) -> list[set[tuple[str, str]]]:
     return [set(pairwise(text.split())) for text in split_terms(texts).joined().to_pylist()]
 
 
-def _sample_paragraphs(docs: DataFrame, limit: int) -> pa.Array:
-    """One paragraph each from some of the documents."""
-    paragraphs = F.split(whole_text(), "\n")
-    chosen = paragraphs[F.pmod(F.hash("text"), F.size(paragraphs))].alias("paragraph")
-    examples = docs.select("doc_id", chosen).where(F.length("paragraph") <= _LONGEST_EXAMPLE)
-    sample = bounded_sample(examples, limit, share=F.lit(limit / max(docs.count(), 1)))
+def _paragraphs(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All paragraphs, the offsets of each text's, and the line of its text on which each starts.
+
+    A paragraph ends with a long line, or with one that has no letter or digit.
+    """
+    lists = pc.split_pattern(texts, "\n")
+    lines, offsets = lists.flatten(), lists.offsets.to_numpy()
+    has_words = pc.match_substring_regex(lines, r"[\pL\pN]").to_numpy(zero_copy_only=False)
+    is_wrapped = has_words & (pc.utf8_length(lines).to_numpy() <= _WIDEST_WRAP)
+    bounds = np.union1d(offsets, np.flatnonzero(~is_wrapped) + 1)
+    first_lines = bounds[:-1] - offsets[owners(offsets)[bounds[:-1]]]
+    joined = pc.binary_join(list_array(lines, bounds), "\n")
+    return joined, bounds.searchsorted(offsets), first_lines
+
+
+def _sample_paragraphs(docs: DataFrame, features: NgramFeatures, limit: int) -> pa.Array:
+    """One paragraph each, of any length, from some of the documents, condensed where it is read."""
+
+    def pick(texts: pa.Array) -> pa.Array:
+        paragraphs, offsets, _ = _paragraphs(texts)
+        chosen = offsets[:-1] + pc.binary_length(texts).to_numpy() % np.diff(offsets)
+        return features.condensed(paragraphs.take(chosen))
+
+    is_drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < limit
+    examples = docs.where(is_drawn).select("doc_id", map_texts(pick, "string").alias("paragraph"))
+    sample = bounded_sample(examples, limit, share=F.lit(1.0))
     return pa.array([row.paragraph for row in sample.collect()], pa.string())
 
 
@@ -184,22 +234,31 @@ def _examples(
     notices: Mapping[str, Sequence[str]], prose: list[str], rng: random.Random
 ) -> Iterator[tuple[str, int]]:
     """Paragraphs with their class, which is 0 for *unknown*."""
+    wordings = ["\n".join(texts) for texts in notices.values()]
 
     def varied(notice: str) -> str:
         words = notice.split()
         if len(words) > 15 and rng.random() < 0.5:
             start = rng.randrange(len(words) - 11)
-            words = words[start : start + 12]
+            excerpt = words[start : start + 12]
+            # An excerpt that other families' notices have too is no example of this one.
+            words = excerpt if sum(" ".join(excerpt) in own for own in wordings) <= 1 else words
         before = rng.choice(["", "", rng.choice(known.OPENINGS), rng.choice(prose)])
         after = rng.choice(["", "", rng.choice(known.ENDINGS), rng.choice(prose)])
         return " ".join([before, *words, after])
 
+    # A family's own wordings must not drown among the many notices that only fill in its name.
+    alike = Counter(text[:_OPENING_CHARS] for texts in notices.values() for text in texts)
     for number, texts in enumerate(notices.values(), start=1):
-        for notice in rng.choices(texts, [len(text) for text in texts], k=_EXAMPLES_PER_FAMILY):
+        weights = [alike[text[:_OPENING_CHARS]] ** -0.5 for text in texts]
+        for notice in rng.choices(texts, weights, k=_EXAMPLES_PER_FAMILY):
             yield varied(notice), number
     others = [frame.format(name) for frame in known.FRAMES for name in known.OTHER_NAMES]
     for text in rng.choices(others + known.NEAR_MISSES + [""], k=4 * _EXAMPLES_PER_FAMILY):
         yield varied(text), 0
+    names = [name for own in known.NAMES.values() for name in own]
+    for denial in rng.choices(known.DENIALS, k=4 * _EXAMPLES_PER_FAMILY):
+        yield denial.format(rng.choice(names)), 0
     for text in prose:
         yield text, 0
 

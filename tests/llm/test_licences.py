@@ -1,9 +1,15 @@
+import re
+import textwrap
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from haulwatch.llm import queries
+from haulwatch.llm.licence_templates import templates
 from haulwatch.llm.licences import fit_licence_model, scan_licences
+from haulwatch.llm.words import split_terms
 from tests.llm.support import ODD_ROWS, documents, kept_extras, prose
 from tests.support import records
 
@@ -25,6 +31,49 @@ UNSEEN = {
 }
 
 
+def gnu_notice(kind, work="program"):
+    name = f"GNU {kind}General Public License"
+    return (
+        f"This {work} is free software; you can redistribute it and/or modify it under the terms "
+        f"of the {name} as published by the Free Software Foundation; either version 3 of the "
+        f"License, or (at your option) any later version.\n\nThis {work} is distributed in the "
+        "hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+        f"of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."
+        f"\n\nYou should have received a copy of the {name} along with this {work}. If not, see "
+        "<https://www.gnu.org/licenses/>."
+    )
+
+
+def commons_notice(family):
+    terms = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    name = "-".join(terms[term] for term in family.split("-")[1:])
+    return f"This work is licensed under the Creative Commons {name} 4.0 International License."
+
+
+# The standard notices of public licences, with a made-up holder.
+STANDARD = {
+    "GPL": gnu_notice(""),
+    "LGPL": gnu_notice("Lesser ", "library"),
+    "AGPL": gnu_notice("Affero "),
+    "Apache": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use '
+    "this file except in compliance with the License. You may obtain a copy of the License at\n\n"
+    "Unless required by applicable law or agreed to in writing, software distributed under the "
+    'License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, '
+    "either express or implied. See the License for the specific language governing permissions "
+    "and limitations under the License.",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software without '
+    "restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+    'distribute, sublicense, and/or sell copies of the Software.\n\nTHE SOFTWARE IS PROVIDED "AS '
+    'IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
+    "BSD": "Copyright (c) 2024 Example Ltd. All rights reserved. Redistribution and use in source "
+    "and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met:\n\n1. Redistributions of source code must retain the above copyright "
+    "notice, this list of conditions and the following disclaimer.",
+    **{family: commons_notice(family) for family in templates() if family.startswith("CC-BY")},
+}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_licence_model(documents(spark, [(i, prose(i, 30)) for i in range(200)] + ODD_ROWS))
@@ -37,6 +86,51 @@ def test_unseen_notices_are_found_in_their_paragraphs(spark, model):
     assert {notice.paragraph for row in got for notice in row.notices} == {2}
 
 
+def word_pairs(text):
+    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+
+
+def closest_family(text):
+    def explained(template):
+        return len(word_pairs(text) & word_pairs(template)) ** 2 / len(word_pairs(template))
+
+    return max(templates().items(), key=lambda family: max(map(explained, family[1])))[0]
+
+
+def test_standard_notices_get_their_own_family_however_they_are_wrapped(spark, model):
+    def layouts(notice):
+        yield notice.replace("\n\n", " ")
+        for width in (40, 60, 80, 10_000):
+            lines = (textwrap.wrap(paragraph, width) for paragraph in notice.split("\n\n"))
+            yield "\n#\n".join("\n".join(f"# {line}" for line in own) for own in lines)
+
+    docs = [(0, text, family) for family, notice in STANDARD.items() for text in layouts(notice)]
+    for row in scan_licences(documents(spark, docs), model).collect():
+        assert {notice.family for notice in row.notices if notice.confirmed} == {row.source}
+        assert row.licence == row.source == closest_family(row.text)
+
+
+def test_a_denied_or_ambiguous_licence_is_unknown(spark, model):
+    texts = [
+        "This file is not licensed under the MIT License",
+        "The plugin is no longer released under the GNU General Public License.",
+        "These photos are not available under CC BY 4.0.",
+        "This program is free software: you can redistribute it and/or modify it under the terms",
+    ]
+    got = scan_licences(documents(spark, enumerate(texts)), model).collect()
+    assert [row.licence for row in got] == ["unknown"] * len(texts)
+    broken = documents(spark, [(1, "Creative Commons Attribution\nNonCommercial 4.0")])
+    assert {n.family for n in scan_licences(broken, model).first().notices} <= {"CC-BY-NC"}
+
+
+def test_a_long_paragraph_is_sampled_as_a_short_one_with_its_features(model):
+    paragraphs = pa.array(["", f"{prose(1, 9000)} {STANDARD['GPL'] * 50}", prose(2, 9)])
+    condensed = model.features.condensed(paragraphs)
+    before, after = (model.features.of(split_terms(texts)) for texts in (paragraphs, condensed))
+    assert (list(before.rows), list(before.columns)) == (list(after.rows), list(after.columns))
+    assert len(condensed[1].as_py()) < 2000
+
+
 def test_a_prediction_without_the_wording_is_not_confirmed(spark, model):
     docs = documents(spark, [(1, "Lesser General, GNU Lesser, LGPL")])
     [row] = scan_licences(docs, model).collect()
