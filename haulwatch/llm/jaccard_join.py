@@ -7,13 +7,18 @@ candidates, so that even links right at the threshold reach the recall.
 Pairs never become rows. Texts that share nodes are gathered in *chunks* of bounded size, and each
 two chunks with a node in common form a *tile*, to which only their texts under such nodes are
 sent. A tile returns one row per linked text: a count of its links, and an edge that keeps its
-class connected. So a crowd of near copies is spread over many tasks, and none of it is cut.
+class connected.
+
+A *crowd* of near copies would need a number of tiles that grows as its square. So each of its texts
+is first compared with one pivot. Those near enough are proven to be linked to one another, and form
+a *core* whose links are just counted. Only the others take tiles, and only at the leaves.
 """
 
 import functools
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +27,7 @@ from haulwatch.llm.frames import with_looked_up
 from haulwatch.llm.minhash import DIGIT, MinHashForest, SortedTries, jaccard, least_connected
 from haulwatch.llm.tasks import text_blocks, whole_text
 from haulwatch.operators.graphs import connected_components
-from haulwatch.operators.joins import lookup_join
+from haulwatch.operators.joins import crowd_join, lookup_join
 from haulwatch.operators.sizing import shuffle_partitions
 from haulwatch.sources.workspace import materialize
 
@@ -41,7 +46,8 @@ def jaccard_classes(
     A class holds the rows that are connected by links, and is called after its least ``doc_id``
     (null if it has none). Rows with the same text are always linked, repeated rows included.
     A text with fewer words than a shingle is linked only to those with the same words, so all
-    null, empty and blank texts form one class. ``chunk_size`` only lays the work out.
+    null, empty and blank texts form one class. An empty table gives no rows. ``chunk_size`` only
+    lays the work out.
     """
     return with_looked_up(
         docs,
@@ -124,20 +130,39 @@ def _distinct_texts(docs: DataFrame, forest: MinHashForest) -> DataFrame:
 
 
 def _climb(docs: DataFrame, texts: DataFrame, forest: MinHashForest, chunk_size: int) -> DataFrame:
-    """What all tiles find, from the leaves up to the prefix length that reaches the recall."""
-    # Texts with the same value of ``met`` have been compared with one another.
-    climbers = texts.withColumn("met", F.col("text_no"))
-    findings, prefix, searched = None, forest.depth, forest.depth + 1
-    while prefix < searched:
-        placed = materialize(_place(climbers, forest, prefix), "placed")
-        tiles = _seats(placed, chunk_size).join(_texts_of(placed, docs), "text_no")
-        found = materialize(_verify(tiles, forest, prefix, searched), "findings")
-        findings = found if findings is None else findings.union(found)
-        prefix, searched = forest.prefix_for_recall(), prefix
-        if prefix < searched:
-            marked = lookup_join(texts, placed.select("text_no", "met"), ["text_no"], "left")
-            climbers = marked.withColumn("met", F.coalesce("met", "text_no"))
-    return findings
+    """All that is found from the leaves up to the prefix length that reaches the recall."""
+
+    def search(placed: DataFrame, wordings: DataFrame, prefix: int, searched: int) -> DataFrame:
+        tiles = _seats(placed, chunk_size).join(wordings, "text_no")
+        return materialize(_verify(tiles, forest, prefix, searched), "findings")
+
+    def in_crowds(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, crowds.drop("copies"), ["text_no"], "left")
+        return joined.withColumns({name: F.coalesce(name, "text_no") for name in ("crowd", "core")})
+
+    # Texts with the same value of ``met`` have been compared with one another. Those with the same
+    # value of ``settled`` need no tile.
+    strangers = texts.withColumn("met", F.col("text_no"))
+    leaves = materialize(_place(strangers, forest, forest.depth), "placed")
+    wordings = materialize(_texts_of(leaves, docs), "wordings")
+    crowds = materialize(_crowds(leaves, wordings, forest, chunk_size), "crowds")
+    # A crowd is one more node above its texts, so that all its pairs are dealt with at this level.
+    leaves = in_crowds(leaves).withColumns(
+        {
+            "nodes": F.expr("if(crowd = text_no, nodes, array_append(nodes, crowd))"),
+            "met": F.expr("if(crowd = text_no, met, crowd)"),
+            "settled": F.col("core"),
+        }
+    )
+    found = search(leaves, in_crowds(wordings), forest.depth, forest.depth + 1)
+    findings, prefix = found.union(_core_links(crowds)), forest.prefix_for_recall()
+    if prefix == forest.depth:
+        return findings
+    marked = lookup_join(texts, leaves.select("text_no", "met"), ["text_no"], "left")
+    climbers = marked.withColumn("met", F.coalesce("met", "text_no"))
+    above = materialize(_place(climbers, forest, prefix), "placed")
+    placed = in_crowds(above).withColumn("settled", F.col("crowd"))
+    return findings.union(search(placed, in_crowds(_texts_of(above, docs)), prefix, forest.depth))
 
 
 def _place(texts: DataFrame, forest: MinHashForest, prefix: int) -> DataFrame:
@@ -152,7 +177,7 @@ def _place(texts: DataFrame, forest: MinHashForest, prefix: int) -> DataFrame:
     )
     open_nodes = (
         entries.groupBy("node")
-        .agg(*named(first="min(text_no)", crowd="sum(load)", is_open="min(met) != max(met)"))
+        .agg(*named(first="min(text_no)", fill="sum(load)", is_open="min(met) != max(met)"))
         .where("is_open")
         .drop("is_open")
     )
@@ -161,28 +186,81 @@ def _place(texts: DataFrame, forest: MinHashForest, prefix: int) -> DataFrame:
         .groupBy("text_no", "key", "copies", "load")
         .agg(
             *named(
-                home="min(first)", met="max(struct(crowd, node)).node", nodes="collect_list(node)"
+                home="min(first)", met="max(struct(fill, node)).node", nodes="collect_list(node)"
             )
         )
     )
 
 
+def _with_parts(placed: DataFrame, chunk_size: int) -> DataFrame:
+    """Add ``part``, which deals the texts of a crowded home into chunks, and is null elsewhere."""
+    sizes = placed.groupBy("home").agg(*named(n_parts=f"ceil(sum(load) / {chunk_size})"))
+    crowded = materialize(sizes.where("n_parts > 1"), "crowded")
+    dealt = lookup_join(placed, crowded, ["home"], "left")
+    return dealt.withColumn("part", F.expr("pmod(xxhash64(text_no), n_parts)"))
+
+
+def _crowds(
+    placed: DataFrame, wordings: DataFrame, forest: MinHashForest, chunk_size: int
+) -> DataFrame:
+    """The texts of crowded homes with their ``crowd``, which is also their ``core`` if in one.
+
+    A home's pivot comes from one of its chunks. Any pivot gives the same links; a good one gives a
+    large core. Homes with the same pivot are one crowd.
+    """
+
+    def find_pivot(chunk: pa.Table) -> pa.Table:
+        pivot = forest.pivot(chunk["text"].combine_chunks())
+        return pa.table({"home": chunk["home"][:1], "pivot": [pivot.tobytes()]})
+
+    def judge(batches):
+        for block in text_blocks(batches):
+            shingles, offsets = forest.shingles(block["text"])
+            pivots = (np.frombuffer(pivot, np.uint64) for pivot in block["pivot"].to_pylist())
+            in_core = list(map(forest.is_core, np.split(shingles, offsets[1:-1]), pivots))
+            members = block.select(["text_no", "copies", "crowd"])
+            yield members.append_column("core", pc.if_else(in_core, block["crowd"], None))
+
+    crowded = _with_parts(placed, chunk_size).where("part IS NOT NULL")
+    members = crowded.select("text_no", "home", "part").join(wordings, "text_no")
+    first_chunks = members.where("part = 0").groupBy("home")
+    pivots = first_chunks.applyInArrow(find_pivot, "home long, pivot binary")
+    pivots = materialize(pivots.where("length(pivot) > 0"), "pivots")
+    # A pivot is as long as a text, so it is copied to each chunk and never broadcast.
+    chunks = crowded.select("home", "part").distinct().join(pivots.hint("merge"), "home")
+    return (
+        members.join(chunks.hint("merge"), ["home", "part"])
+        .withColumn("crowd", F.xxhash64("pivot"))
+        .mapInArrow(judge, "text_no long, copies long, crowd long, core long")
+    )
+
+
+def _core_links(crowds: DataFrame) -> DataFrame:
+    """The findings within the cores, where everything is linked to everything else."""
+    members = crowds.where("core IS NOT NULL")
+    cores = members.groupBy("core").agg(*named(root="min(text_no)", n_rows="sum(copies)"))
+    return lookup_join(members, cores, ["core"]).selectExpr("text_no", "root", "n_rows - copies")
+
+
 def _seats(placed: DataFrame, chunk_size: int) -> DataFrame:
     """Each text once for each tile (``low``, ``high``) in which it has candidates.
 
-    The texts with one home form a chunk, or several if they are too many.
+    The texts with one home form a chunk, or several if they are too many. Those that are settled
+    together are a *camp*, whose chunks are its own and form no tile with one another.
     """
-    crowded = placed.groupBy("home").agg(*named(n_parts=f"ceil(sum(load) / {chunk_size})"))
-    chunk = "xxhash64(home, pmod(xxhash64(text_no), nvl(n_parts, 1)))"
+    camped = placed.selectExpr("*", "nullif(settled, text_no) AS camp")
     cells = materialize(
-        placed.join(materialize(crowded.where("n_parts > 1"), "crowded"), "home", "left")
-        .selectExpr("text_no", f"{chunk} AS chunk", "explode(nodes) AS node")
-        .groupBy("node", "chunk")
+        _with_parts(camped.withColumn("home", F.coalesce("camp", "home")), chunk_size)
+        .selectExpr("text_no", "camp", "xxhash64(home, part) AS chunk", "explode(nodes) AS node")
+        .groupBy("node", "camp", "chunk")
         .agg(*named(members="collect_list(text_no)")),
         "cells",
     )
+    others = cells.selectExpr("node", "struct(camp) AS other_camp", "chunk AS other")
+    camps = others.select("node", "other_camp").distinct()
+    seeking = cells.join(camps, "node").where("(camp = other_camp.camp) IS NOT TRUE")
     return (
-        cells.join(cells.selectExpr("node", "chunk AS other"), "node")
+        crowd_join(seeking, others, ["node", "other_camp"], "chunk")
         .groupBy("chunk", "other")
         .agg(*named(members="array_distinct(flatten(collect_list(members)))"))
         .selectExpr(
@@ -209,13 +287,21 @@ def _verify(tiles: DataFrame, forest: MinHashForest, prefix: int, searched: int)
 
 
 def _compare_tile(tile: pa.Table, forest: MinHashForest, prefix: int, searched: int) -> pa.Table:
-    """Verify the pairs whose longest common prefix is from ``prefix`` up to ``searched`` - 1."""
+    """Verify the pairs whose longest common prefix is from ``prefix`` up to ``searched`` - 1.
+
+    The pairs of a crowd count as sharing a leaf, and those of a core are left out.
+    """
     numbers, copies, is_left = (tile[name].to_numpy() for name in ("text_no", "copies", "is_left"))
     left = np.flatnonzero(is_left)
     right = left if is_left.all() else np.flatnonzero(~is_left)
+    same_crowd, same_core = (
+        np.equal.outer(*(tile[name].to_numpy()[side] for side in (left, right)))
+        for name in ("crowd", "core")
+    )
     shingles = forest.shingles(tile["text"].combine_chunks())
     tries = SortedTries(forest.signatures(*shingles))
-    candidates = tries.matching(prefix, left, right) & ~tries.matching(searched, left, right)
+    matched = tries.matching(prefix, left, right) & ~tries.matching(searched, left, right)
+    candidates = np.where(same_crowd, ~same_core & (prefix == forest.depth), matched)
     if right is left:
         candidates &= left[:, None] < right
     similarities = jaccard(*shingles, left, right)

@@ -16,6 +16,7 @@ DIGIT = np.dtype("<u2")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _HASHES_AT_ONCE = 1 << 17
 _SHINGLES_PER_PRODUCT = 1024
+_ROUNDING_MARGIN = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,24 @@ class MinHashForest:
         ]
         return np.vstack(minima).T.astype(DIGIT, order="C").reshape(-1, self.n_trees, self.depth)
 
+    def pivot(self, texts: pa.Array) -> np.ndarray:
+        """The shingles that most of the texts have, in ascending order."""
+        shingles, offsets = self.shingles(texts)
+        sets = [np.unique(own) for own in np.split(shingles, offsets[1:-1])]
+        distinct, holders = np.unique(np.concatenate(sets), return_counts=True)
+        return distinct[2 * holders > len(texts)]
+
+    def is_core(self, shingles: np.ndarray, pivot: np.ndarray) -> bool:
+        """Whether a text is so near the pivot that it is surely linked to all others that are.
+
+        Two texts that lack m and m' of a pivot's p shingles, and have e and e' others, have a
+        similarity of at least (p - m - m') / (p + e + e').
+        """
+        own = np.unique(shingles)
+        n_shared = len(np.intersect1d(own, pivot, assume_unique=True))
+        slack = len(pivot) - n_shared + self.threshold * (len(own) - n_shared)
+        return 2 * slack < (1 - self.threshold) * len(pivot) * _ROUNDING_MARGIN
+
     @cached_property
     def _multipliers(self) -> np.ndarray:
         shape = (self.n_trees * self.depth, 1)

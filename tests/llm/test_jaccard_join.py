@@ -1,8 +1,10 @@
 import random
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 
+from haulwatch.llm import jaccard_join
 from haulwatch.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from haulwatch.llm.minhash import MinHashForest
 from tests.llm.support import ODD_ROWS, documents, kept_extras, prose
@@ -80,6 +82,16 @@ def test_a_crowd_of_strong_links_does_not_hide_a_weak_link(spark):
     assert_exact(spark, list(enumerate(pair + crowd)), forest, chunk_size=256)
 
 
+@pytest.mark.parametrize("n_close", [2000, 8000])
+def test_the_texts_sent_to_tiles_grow_only_in_proportion_to_a_crowd(spark, n_close):
+    base = prose(7, 200)
+    texts = [edited(base, i, 1 if i < n_close else 4) for i in range(n_close + 9)]
+    with mock.patch.object(jaccard_join, "_verify", wraps=jaccard_join._verify) as verify:
+        linked = jaccard_classes(documents(spark, enumerate(texts)))
+    assert linked.where(f"doc_id < {n_close} AND n_links < {n_close - 1}").isEmpty()
+    assert sum(call.args[0].count() for call in verify.call_args_list) < 1.1 * n_close
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     docs = [(i, edited(prose(i % 3, 200), i, 1)) for i in range(9)] + ODD_ROWS
     kept = records(drop_near_duplicates(documents(spark, docs)))
