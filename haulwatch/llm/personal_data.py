@@ -2,8 +2,9 @@
 
 Labelers vote on every candidate span in the corpus. From how often they agree,
 expectation-maximisation estimates how reliable each one is (Dawid and Skene, 1979; Ratner et al.,
-2016). Their weighted votes then label the training set of a span classifier, which also sees a
-span's form and neighbours. What it finds is added to the plain identifiers, which always stay.
+2016). Their weighted votes then label the training set of a span classifier, which sees their
+log-odds as well as a span's form and neighbours. So it also follows votes of a kind that is rare in
+the corpus. What it finds is added to the plain identifiers, which always stay.
 """
 
 import zlib
@@ -48,7 +49,9 @@ class SpanModel:
     weights: np.ndarray
 
     def scores(self, found: Sequence[Candidate]) -> np.ndarray:
-        features = _matrix([_hashed(candidate.features) for candidate in found])
+        accuracies = {kind: np.array([*own.values()]) for kind, own in self.reliabilities.items()}
+        odds = [log_odds(np.array(votes), accuracies[span.kind]) for span, votes, _ in found]
+        features = _matrix([_hashed(candidate.features) for candidate in found], odds)
         return sigmoid(features.times(self.weights) + self.weights[-1])
 
 
@@ -70,8 +73,8 @@ def fit_span_model(docs: DataFrame, max_examples: int = 20_000) -> SpanModel:
         share = F.when(F.col("kind") == kind.name, quota).otherwise(share)
 
     examples = bounded_sample(voted, max_examples, share).collect()
-    labels = np.array([belief(np.array(row.votes), accuracies[row.kind]) for row in examples])
-    features = _matrix([row.features for row in examples])
+    odds = [log_odds(np.array(row.votes), accuracies[row.kind]) for row in examples]
+    features, labels = _matrix([row.features for row in examples], odds), sigmoid(np.array(odds))
     no, yes = fit_classes(features, np.stack([1 - labels, labels]), penalty=0.1)
     reliabilities = {kind: dict(zip(LABELERS, a.tolist())) for kind, a in accuracies.items()}
     return SpanModel(reliabilities, yes - no)
@@ -82,7 +85,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.7
 
     They are ordered by kind and start; positions are code points, and the end is exclusive. Base
     spans score 1. The model's spans are added from ``threshold`` on, unless they overlap a base
-    span or a better one. Null and empty texts have no spans. Nothing is shuffled.
+    span or a better one; of equal scores, the greater kind and then the later start is better. Null
+    and empty texts have no spans. Nothing is shuffled.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -94,9 +98,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel, threshold: float = 0.7
     return docs.withColumn("spans", map_texts(find, _SPANS))
 
 
-def belief(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    """The chance that a span is personal data, if labelers err independently from even odds."""
-    return sigmoid(votes @ np.log(accuracies / (1 - accuracies)))
+def log_odds(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
+    """Those of a span being personal data, if labelers err independently from even odds."""
+    return votes @ np.log(accuracies / (1 - accuracies))
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -106,7 +110,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """
     accuracies = np.full(votes.shape[1], _PRIOR_ACCURACY)
     for _ in range(500):
-        chance = belief(votes, accuracies)[:, None]
+        chance = sigmoid(log_odds(votes, accuracies))[:, None]
         right = counts @ ((votes > 0) * chance + (votes < 0) * (1 - chance))
         cast = counts @ (votes != 0)
         updated = np.maximum((right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES), 0.5)
@@ -120,10 +124,13 @@ def _hashed(features: list[str]) -> list[int]:
     return [zlib.crc32(feature.encode()) % _N_FEATURES for feature in features]
 
 
-def _matrix(rows: list[list[int]]) -> SparseRows:
+def _matrix(rows: list[list[int]], odds: list[float]) -> SparseRows:
+    """The counts of the hashed features, and then one column for the votes' log-odds."""
     columns = np.array([column for row in rows for column in row], np.int64)
     lengths = np.array([len(row) for row in rows], np.int64)
-    return count_cells(owners(offsets_of(lengths)), columns, (len(rows), _N_FEATURES))
+    counts = count_cells(owners(offsets_of(lengths)), columns, (len(rows), _N_FEATURES + 1))
+    last_column = np.arange(len(rows)), np.full(len(rows), _N_FEATURES), odds
+    return SparseRows(*map(np.append, counts[:3], last_column), counts.shape)
 
 
 def _hinted(texts: pa.Array) -> Iterator[tuple[int, str, list[Kind]]]:

@@ -69,8 +69,9 @@ def _is_iban(span: str) -> int:
 
 
 def _is_known_name(span: str) -> int:
+    """No list has all names, so one that isn't listed gets no vote."""
     first, last = span.lower().split()
-    return _either((first in GIVEN_NAMES or last in SURNAMES) and not {first, last} & NOT_PEOPLE)
+    return -1 if {first, last} & NOT_PEOPLE else int(first in GIVEN_NAMES or last in SURNAMES)
 
 
 def _is_street(span: str) -> int:

@@ -99,6 +99,15 @@ def test_disguised_and_further_kinds_are_added_and_lookalikes_are_not(spark):
     assert found == {(i, kind, span, False) for i, (kind, _, span) in enumerate(PLANTED)}
 
 
+def test_a_model_of_the_sample_corpus_finds_cued_names_that_no_list_has(spark, data_dir):
+    model = fit_span_model(queries.read(spark, data_dir / "sf0.1"))
+    names = {"Dear ": "Sophie Dubois", "patient name: ": "Kevin Nguyen", "signed, ": "Oyelar Quist"}
+    texts = [cue + name for cue, name in names.items()] + ["Blue Lagoon", "near the Grand Hotel"]
+    got = find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    found = {(span.kind, row.text[span.start : span.end]) for row in got for span in row.spans}
+    assert found == {("name", name) for name in names.values()}
+
+
 def test_a_model_of_no_documents_keeps_the_base_spans(spark):
     model = fit_span_model(documents(spark, []))
     assert find_personal_data(documents(spark, []), model).count() == 0
