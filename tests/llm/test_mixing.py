@@ -67,3 +67,15 @@ def test_no_documents_and_bad_weights(spark):
     assert emit_copies(plan_mix(documents(spark, []), [1])).count() == 0
     with pytest.raises(ValueError):
         plan_mix(documents(spark, []), [1, -1])
+
+
+def test_copies_are_those_of_one_sequential_prefix_sum(spark):
+    docs = [(i, "w " * (i * i % 17 + 1), "aabc"[i % 4]) for i in range(300)]
+    planned = plan_mix(documents(spark, docs, 3), (5, 2, 1), volume=1.5, seed=3).selectExpr(
+        "*", "xxhash64(3, doc_id) AS draw", "pmod(xxhash64(3, source), 1000000000) AS shift"
+    )
+    for group in by_source(planned).values():
+        reached, expected = group[0]["shift"] / 10**9, group[0]["target"] / group[0]["source_size"]
+        for row in sorted(group, key=lambda row: (row["size"], row["draw"])):
+            assert row["copies"] == math.floor(reached + expected) - math.floor(reached)
+            reached += expected

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from haulwatch.llm import bpe, queries
-from tests.llm.support import ODD_ROWS, prose
+from haulwatch.sources.workspace import materialize
+from tests.llm.support import ODD_ROWS, documents, kept_extras, prose
 from tests.support import arrow_table, frame, records
 
 DOCUMENTS = "doc_id long, text string, source string, size string, n_lines string, n_chars long"
@@ -56,5 +57,15 @@ def test_a_text_copied_to_many_sites_keeps_its_original(spark):
     assert sorted(map(tuple, got)) == [*pages.items(), (200, article), (300, line), (500, None)]
 
 
+def test_every_stage_takes_odd_rows_and_clashing_names(spark, tmp_path):
+    pq.write_table(arrow_table([], "doc_id long, toxic int"), tmp_path / "labels.parquet")
+    docs = documents(spark, ODD_ROWS).selectExpr("*", "'mine' token_ids", "map(1, 2) AS n_tokens")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, str(tmp_path)), name)
+    got = records(docs)
+    assert kept_extras(got) and all(row["n_tokens"] == len(row["token_ids"]) for row in got)
+    assert {9004, 9007, 9008} <= {row["doc_id"] for row in got if row["n_tokens"]}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == []
