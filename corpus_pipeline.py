@@ -1,7 +1,8 @@
 """From raw documents to a cleaned, deduplicated, mixed and tokenized training corpus.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
-Null texts count as empty, and further columns pass through; see :mod:`haulwatch.llm`.
+In every stage, null texts count as empty, texts may be of any length, further columns pass through,
+and an empty table gives no rows; see :mod:`haulwatch.llm`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from haulwatch.sources.workspace import materialize
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic once their words are restored."""
+    """Drop the documents that score as toxic once their words are restored.
+
+    Repeated rows score alike, and so all stay or all go. A score right at the threshold goes.
+    """
     bound_batches(spark)
     model = fit_toxicity(docs, queries.training_labels(spark, sf_dir))
     return drop_toxic(docs, model, queries.TOXIC_FROM)
@@ -39,12 +43,18 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source meets its target."""
+    """Leave out or repeat documents so that each source meets its target.
+
+    Repeated rows are drawn one by one, and documents of equal size in the order of a hash.
+    """
     return _unpacked(emit_copies(plan_mix(_packed(docs), **queries.MIX)), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids`` and ``n_tokens`` in the place of the text."""
+    """Put ``token_ids`` and ``n_tokens`` in the place of the text, and of columns so named.
+
+    Repeated rows are each encoded, and a null or empty text has no tokens.
+    """
     bound_batches(spark)
     # The joins before this stage have filled the executors' heaps, which leaves Python less room.
     encoded = bpe.encode(docs, queries.vocabulary(), memo_bytes=64 << 20).drop("text")
@@ -64,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages, storing each one's result for the next."""
     docs = queries.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name, replacing=docs)
     return docs
 
 
