@@ -3,12 +3,13 @@
 Two n-gram models of the same order, smoothing and vocabulary are counted, one on target texts
 and one on the whole corpus. A document is the more like the target, the lower its loss under
 the first is against its loss under the second. To keep the two matched, a larger corpus's counts
-are scaled down to the target's size, and each document's own counts are left out of them.
+are scaled down to the target's size, and a document's own counts are left out of each model that
+has them.
 
 The vocabulary and the n-gram tables grow with the input, so they exist only as shards. Each block
 of documents sends its words to the shards that own them, and gets their tokens back. It then does
 the same with its n-grams and their counts, and gets the totals. A word or n-gram is sent once per
-block, however often it occurs.
+block, however often it occurs. Whole texts travel as n-grams too, which tells those in the target.
 """
 
 import functools
@@ -283,6 +284,18 @@ def _ngrams(tokens: np.ndarray, order: int, radix: int) -> np.ndarray:
     return np.stack(ngrams)
 
 
+def _keys(tokens: np.ndarray, order: int, radix: int) -> np.ndarray:
+    """All rows of :func:`_ngrams`, and then a hash of each document's tokens."""
+    offsets = _text_offsets(tokens)
+    places = np.arange(len(tokens)) - offsets[owners(offsets)]
+    texts = np.add.reduceat(_scrambled(places * radix + tokens), offsets[:-1])
+    return np.append(_ngrams(tokens, order, radix), texts & (2**63 - 1))
+
+
+def _text_offsets(tokens: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(tokens == _BOUNDARY) + 1)
+
+
 def _scrambled(numbers: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each number, by SplitMix64."""
     mixed = numbers.view(np.uint64) * _ODD
@@ -315,7 +328,7 @@ def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
 def _requests(order: int, radix: int, n_shards: int, batches) -> Iterator[pa.RecordBatch]:
     """Per block and shard, the distinct n-grams as ascending gaps, and their counts."""
     for block, is_target, tokens in _each_block(batches):
-        ngrams, repeats = runs(np.sort(_ngrams(tokens, order, radix), axis=None))
+        ngrams, repeats = runs(np.sort(_keys(tokens, order, radix)))
         arrangement, shard_of = _by_shard(ngrams, n_shards)
         shards, offsets = runs(shard_of)
         yield pa.record_batch(
@@ -353,29 +366,29 @@ def _score_block(
     n_shards: int,
 ) -> pa.Table:
     tokens, _ = unpack(block["tokens"])
-    ngrams = _ngrams(tokens, settings.order, sizes.radix)
-    distinct, occurrences = np.unique(ngrams.ravel(), return_inverse=True)
+    keys = _keys(tokens, settings.order, sizes.radix)
+    distinct, occurrences = np.unique(keys, return_inverse=True)
     place_in_reply = np.empty(len(distinct), np.int64)
     place_in_reply[_by_shard(distinct, n_shards)[0]] = np.arange(len(distinct))
-    places = place_in_reply[occurrences].reshape(ngrams.shape)
-    offsets = np.append(0, np.flatnonzero(tokens == _BOUNDARY) + 1)
+    places, text_places = np.split(place_in_reply[occurrences], [settings.order * len(tokens)])
+    places, offsets = places.reshape(settings.order, -1), _text_offsets(tokens)
     docs, lengths, replies = owners(offsets), np.diff(offsets), replies.sort_by("shard")
+    in_target, in_corpus = (unpack(replies[name])[0] for name in ("in_target", "in_corpus"))
+    own = np.stack([_own_uses(row, docs) for row in places])
 
-    def counts(reply: str) -> np.ndarray:
-        return unpack(replies[reply])[0][places]
-
-    def mean_loss(counts: np.ndarray, total) -> np.ndarray:
-        losses = _losses(tokens, counts, total + sizes.vocabulary, settings)
-        return np.bincount(docs, losses) / lengths
+    def mean_loss(counts: np.ndarray, size: int, scale: float) -> np.ndarray:
+        is_member = (counts[text_places] > 0)[docs]
+        others = scale * (counts[places] - own * is_member)
+        total = scale * (size - lengths[docs] * is_member) + sizes.vocabulary
+        return np.bincount(docs, _losses(tokens, others, total, settings)) / lengths
 
     scale = min(sizes.target / sizes.corpus, 1)
-    elsewhere = counts("in_corpus") - [_own_uses(row, docs) for row in places]
     return pa.table(
         {
             "doc_id": block["doc_ids"][0].values,
             "n_tokens": lengths,
-            "target_loss": mean_loss(counts("in_target"), sizes.target),
-            "background_loss": mean_loss(scale * elsewhere, scale * (sizes.corpus - lengths[docs])),
+            "target_loss": mean_loss(in_target, sizes.target, 1),
+            "background_loss": mean_loss(in_corpus, sizes.corpus, scale),
         }
     )
 
@@ -393,6 +406,9 @@ def _own_uses(numbers: np.ndarray, docs: np.ndarray) -> np.ndarray:
 def _losses(tokens: np.ndarray, counts: np.ndarray, total, settings: NgramSettings) -> np.ndarray:
     """Each token's loss in bits. Row ``n - 1`` counts the n-gram that ends at each token."""
     strength, contexts = settings.prior_strength, np.roll(counts[:-1], 1, axis=1)
+    # Counts differ from document to document, so each takes its opening boundary from its own end.
+    offsets = _text_offsets(tokens)
+    contexts[:, offsets[:-1]] = counts[:-1, offsets[1:] - 1]
     chance = (counts[1] + strength * (counts[0] + 1) / total) / (contexts[0] + strength)
     if settings.order == 3:
         longer = (counts[2] + strength * chance) / (contexts[1] + strength)

@@ -44,10 +44,12 @@ def by_brute_force(docs, target, settings):
         return -sum(math.log2(chance(history)) for history in own) / len(own)
 
     in_target, in_corpus = (tally(row[1] for row in corpus) for corpus in (target, docs))
+    members = [histories(row[1]) for row in target]
     for doc_id, text, *_ in docs:
         scale = min(in_target[None,] / in_corpus[None,], 1)
         own = histories(text)
-        losses = loss(own, in_target, Counter()), loss(own, in_corpus, tally([text]), scale)
+        as_member = tally([text] if own in members else [])
+        losses = loss(own, in_target, as_member), loss(own, in_corpus, tally([text]), scale)
         yield doc_id, len(own), *losses, losses[0] - losses[1]
 
 
@@ -83,11 +85,12 @@ def test_every_word_seen_twice_is_known_among_millions(spark, order):
     def smoothed(seen, context, lower):
         return (seen + settings.prior_strength * lower) / (context + settings.prior_strength)
 
-    total = 2 * n_texts * (n_words + 1) + n_texts * n_words + N_SHAPES + 1
-    first = smoothed(2, 2 * n_texts, 3 / total)
-    middle, end = 3 / total, (2 * n_texts + 1) / total
+    n_others = 2 * n_texts - 1
+    total = n_others * (n_words + 1) + n_texts * n_words + N_SHAPES + 1
+    first = smoothed(1, n_others, 2 / total)
+    middle, end = 2 / total, (n_others + 1) / total
     for _ in range(order - 1):
-        middle, end = smoothed(2, 2, middle), smoothed(2, 2, end)
+        middle, end = smoothed(1, 1, middle), smoothed(1, 1, end)
     loss = -(math.log2(first * end) + (n_words - 1) * math.log2(middle)) / (n_words + 1)
     assert [row.target_loss for row in got] == pytest.approx([loss] * 3, rel=1e-9)
 
@@ -105,3 +108,10 @@ def test_held_out_junk_scores_worse_than_good_text(spark, data_dir, sample):
     scored = queries.quality_likeness(spark, data_dir / sample).join(labels, "doc_id").collect()
     good, junk = ([row.score for row in scored if row.quality == q] for q in (1, 0))
     assert sum(a < b for a in good for b in junk) / len(good) / len(junk) > 0.8
+
+
+def test_good_documents_score_alike_inside_and_outside_the_target(spark, data_dir):
+    good = queries.read(spark, data_dir / "sf0.01", "labels").where("quality = 1")
+    scored = queries.quality_likeness(spark, data_dir / "sf0.01").join(good, "doc_id")
+    medians = dict(scored.groupBy(queries.is_held_out()).agg({"score": "median"}).collect())
+    assert medians[False] == pytest.approx(medians[True], abs=0.1)
