@@ -1,55 +1,39 @@
 """Cutting paths into the square tiles of a Web Mercator map, at several zooms.
 
-A step visits only the tiles that it crosses: first the columns that it spans, and then the rows
-that it spans in each. The work is done segment by segment of each path, so no task ever holds all
-that a crowded tile shows.
+Each segment of a path is clipped where it lies, so no task ever holds all that a crowded tile
+shows, and nothing is shuffled.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from haulwatch.functions.columns import Sql, double, named
+from haulwatch.functions import clipping
+from haulwatch.functions.columns import double, named
 from haulwatch.sources.schemas import DAY_KEY
 
 ZOOMS = (10, 11, 12)
-TILE_PX = 256
 TILE_KEY = ["zoom", "tile_x", "tile_y"]
 
-# The map is square, and so ends short of the poles.
-_MAX_LATITUDE = 85.05
-_MAX_ZOOM = 30
+_MAX_ZOOM = 20
 _SLIVER_PX = 0.001
 
 
 def clip_to_tiles(segments: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
-    """One row per tile and path segment that runs through it, even without a point there.
+    """A row, or seldom a few, per tile and path segment that runs through it, even between points.
 
     ``lines`` has a line for each time that it does so, as ``x`` and ``y`` in pixels from the tile's
     top left corner. ``length_px`` is their length. Nothing is thinned or wrapped.
     """
     if not zooms or not all(0 <= zoom <= _MAX_ZOOM for zoom in zooms):
         raise ValueError(f"Give at least one zoom, and only such from 0 to {_MAX_ZOOM}")
-    steps = _steps(segments, sorted(set(zooms))).select("*", *named(enters="0D", leaves="1D"))
-
-    def point(at: Sql) -> Sql:
-        x, y = (f"({axis} + d{axis} * {at} - tile_{axis}) * {TILE_PX} AS {axis}" for axis in "xy")
-        return f"struct({x}, {y})"
-
-    piece = f"""struct(step_no + enters AS since, step_no + leaves AS until,
-        {point("enters")} AS head, {point("leaves")} AS tail)"""
-    breaks = """filter(sequence(0, size(pieces)), i ->
-        get(pieces, i - 1).until IS DISTINCT FROM get(pieces, i).since)"""
-    lines = """transform(slice(breaks, 2, size(breaks)), (stop, i) -> array_prepend(
-        slice(pieces, breaks[i] + 1, stop - breaks[i]).tail, pieces[breaks[i]].head))"""
-    length = f"sum((leaves - enters) * sqrt(dx * dx + dy * dy)) * {TILE_PX}"
+    key = [*DAY_KEY, "segment_no"]
+    schema = f"{segments.select(*key).schema.toNullable().toDDL()}, {clipping.CLIPPED}"
     return (
-        _cut_along(_cut_along(steps, "x"), "y")
-        .groupBy(*DAY_KEY, "n_points", "segment_no", *TILE_KEY)
-        .agg(*named(length_px=length, pieces=f"sort_array(collect_list({piece}))"))
+        segments.select(*key, *named(lats="points.latitude", lons="points.longitude"))
+        .mapInArrow(partial(clipping.clip, sorted(set(zooms))), schema)
         .where("length_px > 0")
-        .selectExpr("*", f"{breaks} AS breaks")
-        .selectExpr(*TILE_KEY, *DAY_KEY, "segment_no", "length_px", f"{lines} AS lines")
     )
 
 
@@ -60,43 +44,3 @@ def path_lengths(tiles: DataFrame) -> DataFrame:
         .agg(*named(length_px="sum(length_px)"))
         .where(f"length_px > {double(_SLIVER_PX)}")
     )
-
-
-def _steps(segments: DataFrame, zooms: Sequence[int]) -> DataFrame:
-    """Each step at each zoom, from (``x``, ``y``) by (``dx``, ``dy``), in units of tiles."""
-    lat = f"greatest(least(p.latitude, {double(_MAX_LATITUDE)}), {double(-_MAX_LATITUDE)})"
-    on_map = f"""transform(points, p -> struct(
-        (p.longitude + 180) / 360 AS x, (1 - asinh(tan(radians({lat}))) / pi()) / 2 AS y))"""
-    pairs = "transform(slice(at, 2, size(at)), (tail, i) -> struct(i, at[i], tail))"
-    kept = [*DAY_KEY, "n_points", "segment_no"]
-    scale = "shiftleft(1L, zoom)"
-    return (
-        segments.select(*kept, *named(at=on_map))
-        .selectExpr(*kept, f"inline({pairs}) AS (step_no, head, tail)")
-        .selectExpr("*", f"explode(array({', '.join(map(str, zooms))})) AS zoom")
-        .selectExpr(
-            "* EXCEPT (head, tail)",
-            *(f"head.{axis} * {scale} AS {axis}" for axis in "xy"),
-            *(f"(tail.{axis} - head.{axis}) * {scale} AS d{axis}" for axis in "xy"),
-        )
-    )
-
-
-def _cut_along(steps: DataFrame, axis: str) -> DataFrame:
-    """Cut the share of each step from ``enters`` to ``leaves`` at the tile borders of one axis."""
-    tile, slope = f"tile_{axis}", f"d{axis}"
-    first, last = (
-        f"int(least(greatest(floor({axis} + {slope} * {at}), 0), shiftleft(1, zoom) - 1))"
-        for at in ("enters", "leaves")
-    )
-    # These are null, and so are passed over, for a step that runs along the borders.
-    borders = f"try_divide({tile} - {axis}, {slope}), try_divide({tile} + 1 - {axis}, {slope})"
-    return (
-        steps.selectExpr("*", f"explode(sequence({first}, {last})) AS {tile}")
-        .selectExpr(
-            "* EXCEPT (enters, leaves)",
-            f"greatest(enters, least({borders})) AS enters",
-            f"least(leaves, greatest({borders})) AS leaves",
-        )
-        .where("leaves > enters")
-    )
