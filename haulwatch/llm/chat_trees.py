@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from haulwatch.functions.columns import named
 from haulwatch.llm.bpe import Codec
 from haulwatch.llm.chat_template import ChatTemplate
-from haulwatch.llm.conversations import PART_SIZE, divide, records, with_load_before
+from haulwatch.llm.conversations import divide, records, with_load_before
 from haulwatch.llm.ragged import list_array, offsets_of
 from haulwatch.llm.tasks import Shared
 from haulwatch.operators.joins import lookup_join
@@ -43,8 +43,12 @@ PACKS = f"""pack_id long, part_no long, n_parts long,
 UNPACKED = """conv_id long, part_no long, n_parts long, formatted string,
     turns array<struct<role: string, text: string>>, loss_text string"""
 
-_MEMO_BYTES = 64 << 20
-_ROWS_AT_ONCE = 64
+# Enough turns to fill several packs, so that few are left part empty.
+BUNDLE_SIZE = 256
+
+_MEMO_BYTES = 128 << 20
+_ROWS_AT_ONCE, _TURNS_AT_ONCE = 64, 256
+_ROLE_AND_TEXT = itemgetter("role", "text")
 
 
 def pack_conversations(
@@ -52,7 +56,7 @@ def pack_conversations(
     ranks: dict[bytes, int],
     template: ChatTemplate = ChatTemplate(),
     max_tokens: int = 8192,
-    part_size: int = PART_SIZE,
+    part_size: int = BUNDLE_SIZE,
 ) -> DataFrame:
     """Format, tokenize and merge all conversations. Each is in exactly one pack, and whole.
 
@@ -77,8 +81,7 @@ def pack_conversations(
     schema = to_arrow_schema(StructType.fromDDL(PACKS))
 
     def pack(batches):
-        packs = (row for bundle in records(batches) for row in packer.get().pack(**bundle))
-        return _batches(packs, schema)
+        return _batches(packer.get().pack(records(batches)), schema)
 
     short, long = divide(turns, part_size)
     packs = _bundles(short, part_size).mapInArrow(pack, PACKS)
@@ -187,16 +190,28 @@ class Packer:
         self._max_tokens = max_tokens
         self._marks = {m: np.array([i], np.int32) for m, i in control_ids(ranks, template).items()}
 
-    def pack(self, turns: list[dict], part_no: int, n_parts: int) -> Iterator[dict]:
+    def pack(self, bundles: Iterable[dict]) -> Iterator[dict]:
+        """The packs of all the bundles. Small ones are encoded together, which is much quicker."""
+        waiting, turns = [], {None}
+        for bundle in chain(bundles, [None]):
+            if bundle:
+                waiting.append(bundle)
+                turns.update(map(_ROLE_AND_TEXT, bundle["turns"]))
+            if len(turns) + len(waiting) > _TURNS_AT_ONCE or not bundle:
+                nodes = {node.turn: node for node in self._encoded(list(turns))}
+                yield from (row for one in waiting for row in self._trees(nodes, **one))
+                waiting, turns = [], {None}
+
+    def _trees(self, nodes: dict, turns: list[dict], part_no: int, n_parts: int) -> Iterator[dict]:
         conversations = [
-            ([(turn["role"], turn["text"]) for turn in own], conv_id)
+            (list(map(_ROLE_AND_TEXT, own)), conv_id)
             for conv_id, own in groupby(turns, itemgetter("conv_id"))
         ]
         tree, numbers = _Tree(), {"part_no": part_no, "n_parts": n_parts}
         for own, conv_id in sorted(conversations, key=itemgetter(0)):
             path = own if part_no else [None, *own]
             shared = tree.shared(path)
-            fresh = self._encoded(path[len(shared) :])
+            fresh = [nodes[turn] for turn in path[len(shared) :]]
             n_fresh = sum(len(node.tokens) for node in fresh)
             if tree.nodes and n_fresh and tree.n_tokens + n_fresh > self._max_tokens:
                 yield tree.as_row() | numbers

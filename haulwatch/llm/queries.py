@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from haulwatch.llm import bpe
 from haulwatch.llm.bm25 import Bm25Index
 from haulwatch.llm.boilerplate import remove_boilerplate
-from haulwatch.llm.chat_trees import pack_conversations, unpack_conversations
+from haulwatch.llm.chat_trees import BUNDLE_SIZE, pack_conversations, unpack_conversations
 from haulwatch.llm.conversations import PART_SIZE, whole_conversations
 from haulwatch.llm.cross_entropy import cross_entropy_difference
 from haulwatch.llm.importance import HashedNgrams, draw, fit_importance, weigh
@@ -170,7 +170,7 @@ def repair_report(turns: DataFrame, expected: DataFrame, part_size: int = PART_S
     )
 
 
-def chat_round_trip(turns: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
+def chat_round_trip(turns: DataFrame, part_size: int = BUNDLE_SIZE) -> DataFrame:
     """Pack all conversations, and digest each one's turns and learned text as they read back."""
     ranks = vocabulary()
     lines = r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"
