@@ -3,7 +3,7 @@
 Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise, a null
 text counts as an empty one, ids may be null or repeated, and every row gets its own result.
 Further columns pass through untouched, but for those that share a name with an output column,
-which are replaced.
+which are replaced. An empty table gives no rows.
 """
 
 import sys
