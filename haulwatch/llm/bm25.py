@@ -2,14 +2,17 @@
 
 Each shard indexes some whole documents and is searched on its own, by block-max WAND. All shards
 score with the whole corpus's document frequencies and mean length, so merging their best hits
-gives just what a single index would.
+gives just what a single index would. An eighth of the shards go first, and their merged hits give
+all the others a high threshold to start from.
 """
 
+import functools
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm.linear import count_cells
@@ -20,6 +23,8 @@ from haulwatch.llm.wand import SHARD, BestHits, Queries, Shard, index_shard
 from haulwatch.llm.words import split_terms
 from haulwatch.sources.workspace import materialize
 
+_SHARDS_PER_SCOUT = 8
+
 
 @dataclass(frozen=True)
 class Bm25Index:
@@ -58,6 +63,7 @@ class Bm25Index:
         k1: float = 1.2,
         b: float = 0.75,
         terms_per_block: int = 1_000_000,
+        scored: Accumulator | None = None,
     ) -> DataFrame:
         """For each ``query_id`` and ``text``, the best ``k``: ``rank``, ``doc_id`` and ``score``.
 
@@ -65,23 +71,30 @@ class Bm25Index:
         ``ln(1 + (N - df + 0.5) / (df + 0.5))``. Scores have six decimals, and ties go to the
         smaller id. Only documents that share a term with the query are hits, so a null or empty
         query has none. Every query row is answered by itself, even if its id is null or repeated.
+        An empty index or table of queries gives no rows. The pairs of a query and a document
+        that had to be scored in full are counted in ``scored``.
         """
         mean_length = max(self.n_words, 1) / max(self.n_docs, 1)
 
-        def search_shards(block: Shared) -> DataFrame:
+        def search_shards(chosen: Column, block: Shared, bars: Shared) -> DataFrame:
             def search_partition(batches):
-                best = BestHits(block.get(), k)
+                best = BestHits(block.get(), k, bars.get())
                 for batch in batches:
                     for i in range(batch.num_rows):
-                        Shard(batch.slice(i, 1), mean_length, k1, b).search(block.get(), best)
+                        shard = Shard(batch.slice(i, 1), mean_length, k1, b)
+                        skipped = shard.search(block.get(), best)
+                        if scored is not None:
+                            scored.add(round((1 - skipped) * len(shard) * len(block.get())))
                 yield best.as_batch()
 
             hit = "query_no long, query_id long, doc_id long, score double"
-            return self.shards.mapInArrow(search_partition, hit)
+            return self.shards.where(chosen).mapInArrow(search_partition, hit)
 
+        goes_first = F.pmod(F.xxhash64("doc_ids"), F.lit(_SHARDS_PER_SCOUT)) == 0
+        passes = [functools.partial(search_shards, chosen) for chosen in (goes_first, ~goes_first)]
         order = [F.desc("score"), F.asc("doc_id")]
         terms = self._weighted_terms(queries)
-        hits = search_in_blocks(terms, F.lit(1), terms_per_block, Queries, search_shards, order, k)
+        hits = search_in_blocks(terms, F.lit(1), terms_per_block, Queries, passes, order, k)
         return hits.select("query_id", "rank", "doc_id", "score")
 
     def _weighted_terms(self, queries: DataFrame) -> DataFrame:

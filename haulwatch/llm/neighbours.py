@@ -1,31 +1,90 @@
 """Approximate nearest neighbours by a hash-prefix forest (Bawa, Condie and Ganesan, 2005).
 
-Every vector is indexed, in shards of bounded size. A tree is a sorted array of hash strings, whose
-bits tell on which side of random planes a vector lies. A query descends to its longest matching
-prefix, and then ascends in all trees together, measuring the true distance to each vector that
-it meets. It stops once a vector nearer than its k-th best would have been met with the chance
-asked for, so easy queries stop early and there is no limit on the candidates of hard ones.
+Every vector is indexed once, in stored shards of bounded size. A query first scouts its longest
+prefix matches in all shards, and the k-th nearest of them gives it a radius. It then ascends until
+a vector within that radius would have been met with the chance asked for. The radius shrinks as
+the table grows, and the share of vectors measured with it. No limit is set on the candidates.
 """
 
+import functools
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.ragged import ranges
+from haulwatch.llm.prefix_forest import FOREST, MAX_ROWS, MAX_TREES, Forest, plant
 from haulwatch.llm.tasks import Shared
-from haulwatch.llm.top_k import search_in_blocks
+from haulwatch.llm.top_k import Leaders, search_in_blocks
 from haulwatch.sources.workspace import materialize
 
-# A label is a long: the number of its tree in the first byte, and then the hash string.
-_BITS = 56
-_MAX_TREES = 126
-_SHARD_VALUES = 4_000_000
-_ROWS_PER_PROJECTION = 512
+_SHARD_VALUES = 2_000_000
+
+
+@dataclass(frozen=True)
+class ForestIndex:
+    """The stored shards, and what their planes were drawn from."""
+
+    shards: DataFrame
+    n_trees: int
+    seed: int
+
+    @classmethod
+    def build(cls, vectors: DataFrame, n_trees: int = 64, seed: int = 0) -> "ForestIndex":
+        """Index every usable ``embedding`` under its ``vec_id``, without a shuffle."""
+        if not 0 < n_trees <= MAX_TREES:
+            raise ValueError(f"n_trees must be from 1 to {MAX_TREES}")
+
+        def index(batches):
+            return (plant(ids, matrix, n_trees, seed) for ids, matrix in _shards(batches, n_trees))
+
+        return cls(materialize(_usable(vectors).mapInArrow(index, FOREST), "forest"), n_trees, seed)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        recall: float = 0.95,
+        values_per_block: int = 4_000_000,
+        measured: Accumulator | None = None,
+    ) -> DataFrame:
+        """See :func:`nearest_neighbours`. The distances computed are counted in ``measured``."""
+        if not 0 < recall <= 1:
+            raise ValueError("recall must be in (0, 1]")
+        seed = self.seed
+
+        def search_shards(aim: float | None, block: Shared, bars: Shared) -> DataFrame:
+            def search_partition(batches):
+                names, by_width = block.get()
+                best = Leaders(names, k, bars.get())
+                for batch in batches:
+                    for i in range(batch.num_rows):
+                        forest = Forest(batch.slice(i, 1), seed)
+                        if forest.width in by_width:
+                            n_measured = forest.search(*by_width[forest.width], best, aim)
+                            if measured is not None:
+                                measured.add(n_measured)
+                yield best.hits("vec_id")
+
+            hit = "query_no long, query_id long, vec_id long, score double"
+            return self.shards.mapInArrow(search_partition, hit)
+
+        numbered = _usable(queries).withColumn("query_no", F.monotonically_increasing_id())
+        hits = search_in_blocks(
+            materialize(numbered.withColumnRenamed("vec_id", "query_id"), "queries"),
+            F.size("embedding") + self.n_trees + k,
+            values_per_block,
+            _read_queries,
+            [functools.partial(search_shards, aim) for aim in (None, recall)],
+            [F.asc("score"), F.asc("vec_id")],
+            k,
+        )
+        return hits.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours(
@@ -45,35 +104,9 @@ def nearest_neighbours(
 
     A query never finds its own id, nor vectors of another length. Rows take no part if the id is
     null, or the vector is null or zero or has a null or non-finite component. Repeated rows are
-    found, or answered, once each.
+    found, or answered, once each. If either table is empty, so is the result.
     """
-    if not (0 < recall <= 1 and 0 < n_trees <= _MAX_TREES):
-        raise ValueError(f"recall must be in (0, 1] and n_trees from 1 to {_MAX_TREES}")
-
-    def search_shards(block: Shared) -> DataFrame:
-        def search_partition(batches):
-            searches = [_Search(*query, k) for query in block.get()]
-            for ids, shard in _shards(batches, n_trees):
-                comparable = [one for one in searches if len(one.vector) == shard.shape[1]]
-                if comparable:
-                    Forest(ids, shard, n_trees, seed).search(comparable, recall)
-            if searches:
-                yield _hits(searches)
-
-        hit = "query_no long, query_id long, vec_id long, score double"
-        return _usable(vectors).mapInArrow(search_partition, hit)
-
-    numbered = _usable(queries).withColumn("query_no", F.monotonically_increasing_id())
-    hits = search_in_blocks(
-        materialize(numbered, "queries"),
-        F.size("embedding") + n_trees + k,
-        values_per_block,
-        _read_queries,
-        search_shards,
-        [F.asc("score"), F.asc("vec_id")],
-        k,
-    )
-    return hits.select("query_id", "rank", "vec_id", "score")
+    return ForestIndex.build(vectors, n_trees, seed).search(queries, k, recall, values_per_block)
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -88,8 +121,19 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.dropna().where(finite & F.exists("embedding", lambda x: x != 0))
 
 
-def _read_queries(rows: pa.Table) -> list[tuple[int, int, np.ndarray]]:
-    return list(zip(*(rows[name].to_numpy() for name in ("query_no", "vec_id", "embedding"))))
+def _by_width(embeddings: pa.ListArray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, the positions of those that have it, and their matrix."""
+    widths = embeddings.value_lengths().to_numpy()
+    positions = {int(width): np.flatnonzero(widths == width) for width in np.unique(widths)}
+    return {
+        width: (at, embeddings.take(at).flatten().to_numpy().reshape(-1, width))
+        for width, at in positions.items()
+    }
+
+
+def _read_queries(rows: pa.Table) -> tuple[pa.Table, dict]:
+    rows = rows.sort_by("query_no")
+    return rows.select(["query_no", "query_id"]), _by_width(rows["embedding"].combine_chunks())
 
 
 def _shards(batches: Iterable[pa.RecordBatch], n_trees: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -98,112 +142,15 @@ def _shards(batches: Iterable[pa.RecordBatch], n_trees: int) -> Iterator[tuple[n
 
     def drain():
         while parts:
-            yield tuple(map(np.concatenate, zip(*parts.popitem()[1])))
+            ids, matrix = map(np.concatenate, zip(*parts.popitem()[1]))
+            n_shards = math.ceil(len(ids) / MAX_ROWS)
+            yield from zip(np.array_split(ids, n_shards), np.array_split(matrix, n_shards))
 
     for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            rows = batch.filter(lengths == length)
-            matrix = rows["embedding"].flatten().to_numpy().reshape(-1, length)
-            parts[length].append((rows["vec_id"].to_numpy(), matrix))
-        held += lengths.sum() + n_trees * len(lengths)
+        for width, (at, matrix) in _by_width(batch["embedding"]).items():
+            parts[width].append((batch["vec_id"].to_numpy()[at], matrix))
+            held += (width + n_trees) * len(at)
         if held >= _SHARD_VALUES:
             yield from drain()
             held = 0
     yield from drain()
-
-
-class _Search:
-    """One query, and the nearest vectors that it has met."""
-
-    def __init__(self, number: int, vec_id: int, vector: np.ndarray, k: int):
-        self.number, self.vec_id, self.vector, self._k = number, vec_id, vector, k
-        self.ids, self.distances = np.empty(0, np.int64), np.empty(0)
-
-    @property
-    def radius(self) -> float:
-        return float(self.distances[-1]) if len(self.ids) == self._k else math.inf
-
-    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        gaps = vectors - self.vector
-        distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-        near = (distances <= self.radius) & (ids != self.vec_id)
-        ids, distances = np.append(self.ids, ids[near]), np.append(self.distances, distances[near])
-        best = np.lexsort((ids, distances))[: self._k]
-        self.ids, self.distances = ids[best], distances[best]
-
-
-def _hits(searches: list[_Search]) -> pa.RecordBatch:
-    counts = [len(one.ids) for one in searches]
-    return pa.record_batch(
-        {
-            "query_no": np.repeat([one.number for one in searches], counts),
-            "query_id": np.repeat([one.vec_id for one in searches], counts),
-            "vec_id": np.concatenate([one.ids for one in searches]),
-            "score": np.concatenate([one.distances for one in searches]),
-        }
-    )
-
-
-class Forest:
-    """The trees of one shard, end to end in one sorted array. The planes pass through its mean."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_trees: int, seed: int):
-        self._ids, self._vectors, self._n_trees = ids, vectors, n_trees
-        self._centre = vectors.mean(axis=0)
-        reaches = np.linalg.norm(vectors - self._centre, axis=1)
-        self._least_reach, self._most_reach = float(reaches.min()), float(reaches.max())
-        shape = (vectors.shape[1], n_trees * _BITS)
-        self._planes = np.random.default_rng(seed).standard_normal(shape)
-        labels = self._label(vectors).ravel()
-        order = np.argsort(labels)
-        # Labels of no tree stand at both ends, so that every range has two neighbours.
-        self._labels = np.concatenate([[0], labels[order], [(n_trees + 1) << _BITS]])
-        self._rows = np.pad(order // n_trees, 1)
-
-    def search(self, searches: list[_Search], recall: float) -> None:
-        for one, labels in zip(searches, self._label(np.stack([s.vector for s in searches]))):
-            self._ascend(one, labels, recall)
-
-    def _label(self, vectors: np.ndarray) -> np.ndarray:
-        labels = np.empty((len(vectors), self._n_trees, 8), np.uint8)
-        labels[:, :, 0] = np.arange(1, self._n_trees + 1)
-        for start in range(0, len(vectors), _ROWS_PER_PROJECTION):
-            rows = slice(start, start + _ROWS_PER_PROJECTION)
-            sides = (vectors[rows] - self._centre) @ self._planes > 0
-            labels[rows, :, 1:] = np.packbits(sides).reshape(len(sides), self._n_trees, -1)
-        return labels.view(">i8")[:, :, 0].astype(np.int64)
-
-    def _ascend(self, search: _Search, labels: np.ndarray, recall: float) -> None:
-        reach = float(np.linalg.norm(search.vector - self._centre))
-        low = high = np.searchsorted(self._labels, labels)
-        met = np.zeros(len(self._ids), bool)
-        while True:
-            # All labels that match on more than this many bits lie inside the ranges.
-            closest = np.minimum(self._labels[low - 1] ^ labels, self._labels[high] ^ labels).min()
-            depth = _BITS - int(closest).bit_length()
-            if depth < 0 or self._miss_chance(depth + 1, reach, search.radius) < 1 - recall:
-                return
-            width = 1 << (_BITS - depth)
-            wider_low = np.searchsorted(self._labels, labels & -width)
-            wider_high = np.searchsorted(self._labels, (labels & -width) + width)
-            gained = np.append(low - wider_low, wider_high - high)
-            before = met.copy()
-            met[self._rows[ranges(np.append(wider_low, high), gained)]] = True
-            new = np.flatnonzero(met ^ before)
-            search.meet(self._ids[new], self._vectors[new])
-            low, high = wider_low, wider_high
-
-    def _miss_chance(self, depth: int, reach: float, radius: float) -> float:
-        """A bound on the chance that a vector within ``radius`` matches ``depth`` bits in no tree.
-
-        ``reach`` is the query's distance from the centre. The bound takes the widest angle at the
-        centre that any of the shard's vectors could then make with the query.
-        """
-        tangent = math.sqrt(max(reach * reach - radius * radius, 0))
-        other = min(max(tangent, self._least_reach), self._most_reach)
-        if depth > _BITS or not reach * other > 0:
-            return 1.0
-        cosine = (reach * reach + other * other - radius * radius) / (2 * reach * other)
-        same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return (1 - same_side**depth) ** self._n_trees

@@ -32,6 +32,12 @@ def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[starts], np.append(starts, len(ordered))
 
 
+def bounded_runs(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Runs of neighbours whose sizes exceed ``limit`` by less than that of their last one."""
+    _, bounds = runs(offsets_of(sizes)[:-1] // limit)
+    return list(map(slice, bounds[:-1], bounds[1:]))
+
+
 def locate(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The index of each wanted value in an ascending array, or -1."""
     if not len(ordered):

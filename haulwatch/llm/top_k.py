@@ -1,14 +1,23 @@
-"""Putting any number of queries to all shards of a table, and merging the shards' best hits."""
+"""Putting any number of queries to all shards of an index, and merging the shards' best hits.
+
+A search is made in passes that find different hits. After each pass, every query's k-th best score
+in all shards becomes its *bar*, so that the next pass prunes as a single index would.
+"""
 
 import math
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwatch.llm.ragged import locate, runs
 from haulwatch.llm.tasks import Shared
-from haulwatch.sources.workspace import scratch_folder
+from haulwatch.sources.workspace import materialize, scratch_folder, scratch_scope
+
+# From a block of queries and their bars, which are None at first, to hits.
+Pass = Callable[[Shared, Shared], DataFrame]
 
 
 def search_in_blocks(
@@ -16,7 +25,7 @@ def search_in_blocks(
     load: Column,
     block_load: int,
     prepare: Callable[[pa.Table], object],
-    search: Callable[[Shared], DataFrame],
+    passes: Sequence[Pass],
     order: Sequence[Column],
     k: int,
 ) -> DataFrame:
@@ -24,7 +33,7 @@ def search_in_blocks(
 
     ``queries`` is a stored table with a ``query_no``. Its total ``load`` is measured, and it is
     dealt into blocks of about ``block_load``. One block at a time is broadcast and searched, so
-    the searched table is never shuffled or copied. ``search`` gives hits with that ``query_no``.
+    the index is never shuffled or copied. Hits have that ``query_no`` and a ``score``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -32,10 +41,65 @@ def search_in_blocks(
     n_blocks = math.ceil((queries.agg(F.sum(load)).first()[0] or 1) / block_load)
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(*order))
     folder = scratch_folder(spark, "hits")
+
+    def merged(hits: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        hits = hits if earlier is None else hits.unionByName(earlier.drop("rank"))
+        return hits.withColumn("rank", rank).where(F.col("rank") <= k)
+
     for number in range(n_blocks):
         rows = queries.where(F.pmod(F.xxhash64("query_no"), F.lit(n_blocks)) == number)
-        block = Shared(spark, prepare, rows.toArrow())
-        best = search(block).withColumn("rank", rank).where(F.col("rank") <= k).drop("query_no")
-        best.write.mode("append").parquet(folder)
+        block, bars, best = Shared(spark, prepare, rows.toArrow()), Shared(spark, _same, None), None
+        with scratch_scope(spark):
+            for search in passes[:-1]:
+                best = materialize(merged(search(block, bars), best), "best-so-far")
+                bars.release()
+                last = best.where(F.col("rank") == k).select("query_no", "score")
+                bars = Shared(spark, _same, last.toArrow())
+            best = merged(passes[-1](block, bars), best).drop("query_no")
+            best.write.mode("append").parquet(folder)
         block.release()
+        bars.release()
     return spark.read.schema(best.schema).parquet(folder)
+
+
+def _same(value):
+    return value
+
+
+class Leaders:
+    """Each query's ``k`` hits of least cost among those offered. Ties go to the smaller id.
+
+    ``names`` has the queries' ascending ``query_no``. A cost is a score times ``sign``, and
+    ``limits`` are the highest costs that can still enter the merged result.
+    """
+
+    def __init__(self, names: pa.Table, k: int, bars: pa.Table | None = None, sign: int = 1):
+        self.names, self._k, self._sign = names, k, sign
+        self._costs = np.full((names.num_rows, k), np.nan)
+        self._ids = np.zeros((names.num_rows, k), np.int64)
+        self.limits = np.full(names.num_rows, np.inf)
+        if bars is not None:
+            known = locate(names["query_no"].to_numpy(), bars["query_no"].to_numpy())
+            self.limits[known] = sign * bars["score"].to_numpy()
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in any number of hits, each with the position of its query."""
+        costs = self._sign * scores
+        good = np.flatnonzero(costs <= self.limits[queries])
+        if not len(good):
+            return
+        touched = np.unique(queries[good])
+        queries = np.append(np.repeat(touched, self._k), queries[good])
+        ids = np.append(self._ids[touched], ids[good])
+        costs = np.append(self._costs[touched], costs[good])
+        order = np.lexsort((ids, costs, queries))
+        best = order[runs(queries[order])[1][:-1, None] + np.arange(self._k)]
+        self._ids[touched], self._costs[touched] = ids[best], costs[best]
+        self.limits[touched] = np.fmin(self.limits[touched], self._costs[touched, -1])
+
+    def hits(self, id_name: str) -> pa.RecordBatch:
+        filled = np.nonzero(~np.isnan(self._costs))
+        names = self.names.take(filled[0])
+        columns = {name: names[name].combine_chunks() for name in names.column_names}
+        found = {id_name: self._ids[filled], "score": self._sign * self._costs[filled]}
+        return pa.record_batch(columns | found)

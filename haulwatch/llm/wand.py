@@ -7,14 +7,26 @@ ones, which seldom have two postings in a block, the postings themselves. The lo
 nearly all the work is, are opened only in blocks that hold a pivot; each hit raises the threshold.
 
 Blocks cover the same documents in all lists, so many queries can advance together, a block at a
-time, in place of moving cursors one posting at a time.
+time, in place of moving cursors one posting at a time. A query whose lists' maxima together miss
+its threshold skips the shard. The others keep sums only for blocks that could hold a pivot.
 """
 
 import numpy as np
 import pyarrow as pa
 
 from haulwatch.llm.linear import count_cells
-from haulwatch.llm.ragged import list_array, locate, offsets_of, pack, ranges, runs, unpack
+from haulwatch.llm.ragged import (
+    bounded_runs,
+    list_array,
+    locate,
+    offsets_of,
+    owners,
+    pack,
+    ranges,
+    runs,
+    unpack,
+)
+from haulwatch.llm.top_k import Leaders
 from haulwatch.llm.words import split_terms
 
 SHARD = (
@@ -24,8 +36,9 @@ SHARD = (
 
 _BLOCK_DOCS = 16
 _LONG_LISTS = 384
-# Queries that advance together have about this many bounds between them.
-_BOUNDS_AT_ONCE = 4_000_000
+# Queries that advance together have about this many bounds and weights between them.
+_BOUNDS_AT_ONCE = 500_000
+_POSTINGS_AT_ONCE = 60_000
 # Scores are rounded, so that the order of a sum can't break a tie between shards.
 _DECIMALS = 6
 
@@ -60,8 +73,9 @@ class Queries:
 
     def __init__(self, rows: pa.Table):
         rows = rows.sort_by("query_no")
-        _, self.offsets = runs(rows["query_no"].to_numpy())
-        self.names = rows.select(["query_no", "query_id"]).take(self.offsets[:-1])
+        _, offsets = runs(rows["query_no"].to_numpy())
+        self.owners = owners(offsets)
+        self.names = rows.select(["query_no", "query_id"]).take(offsets[:-1])
         self.vocabulary, self.terms = np.unique(rows["term"].to_numpy(), return_inverse=True)
         self.weights = rows["weight"].to_numpy()
 
@@ -70,33 +84,22 @@ class Queries:
 
 
 class BestHits:
-    """Each query's best hits in the shards searched so far."""
+    """Each query's best hits in the shards searched so far, of those that reach its bar."""
+
+    def __init__(self, queries: Queries, k: int, bars: pa.Table | None = None):
+        self._leaders = Leaders(queries.names, k, bars, sign=-1)
 
-    def __init__(self, queries: Queries, k: int):
-        self._queries, self._k = queries, k
-        self._scores = np.full((len(queries), k), -1.0)
-        self._ids = np.zeros((len(queries), k), np.int64)
-        # What an unrounded score must exceed to have a chance.
-        self.thresholds = np.zeros(len(queries))
+    def thresholds(self, queries: np.ndarray | slice) -> np.ndarray:
+        """What an unrounded score must exceed to have a chance."""
+        return np.maximum(-self._leaders.limits[queries] - 10.0**-_DECIMALS, 0)
 
     def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in one row of scores for each of the given queries."""
-        better = np.flatnonzero(scores.max(axis=1) > self.thresholds[queries])
-        if not len(better):
-            return
-        queries, scores = queries[better], scores[better]
-        ids = np.hstack([self._ids[queries], np.broadcast_to(doc_ids, scores.shape)])
-        rounded = np.where(scores > 0, scores.round(_DECIMALS), -1)
-        scores = np.hstack([self._scores[queries], rounded])
-        best = np.arange(len(queries))[:, None], np.lexsort((ids, -scores))[:, : self._k]
-        self._scores[queries], self._ids[queries] = scores[best], ids[best]
-        self.thresholds[queries] = np.maximum(self._scores[queries, -1] - 10.0**-_DECIMALS, 0)
+        rows, docs = np.nonzero(scores > self.thresholds(queries)[:, None])
+        self._leaders.offer(queries[rows], doc_ids[docs], scores[rows, docs].round(_DECIMALS))
 
     def as_batch(self) -> pa.RecordBatch:
-        hits = np.nonzero(self._scores >= 0)
-        names = self._queries.names.take(hits[0])
-        columns = {name: names[name].combine_chunks() for name in names.column_names}
-        return pa.record_batch(columns | {"doc_id": self._ids[hits], "score": self._scores[hits]})
+        return self._leaders.hits("doc_id")
 
 
 class Shard:
@@ -111,6 +114,7 @@ class Shard:
         self._postings, repeats = unpack(row["postings"])[0], unpack(row["repeats"])[0]
         damping = k1 * (1 - b + b * unpack(row["doc_lengths"])[0] / mean_length)
         self._impacts = repeats * (k1 + 1) / (repeats + damping[self._postings])
+        self._maxima = np.maximum.reduceat(np.append(self._impacts, 0), self._starts)
 
         long = np.argsort(self._lengths)[-_LONG_LISTS:]
         self._long_numbers = np.full(len(self._lengths), -1)
@@ -122,44 +126,96 @@ class Shard:
         impacts[self._postings[at], lists] = self._impacts[at]
         self._blocks = impacts.reshape(n_blocks, _BLOCK_DOCS, len(long))
         self._block_maxima = self._blocks.max(axis=1)
+        # Each posting's cell in a table that has a column for each block.
+        self._slots = self._postings % _BLOCK_DOCS * n_blocks + self._postings // _BLOCK_DOCS
+
+    def __len__(self) -> int:
+        return len(self._doc_ids)
 
     def search(self, queries: Queries, best: BestHits) -> float:
         """Offer ``best`` every hit that could enter it. Returns the share of blocks skipped."""
         lists = locate(self._terms, queries.vocabulary)[queries.terms]
-        step, opened = max(_BOUNDS_AT_ONCE // (len(self._doc_ids) + _LONG_LISTS), 1), 0
-        for first in range(0, len(queries), step):
-            group = np.arange(first, min(first + step, len(queries)))
-            opened += self._advance(group, *self._split_lists(queries, group, lists), best)
+        ceilings = np.bincount(queries.owners, queries.weights * self._maxima[lists], len(queries))
+        has_chance = ceilings > best.thresholds(slice(None))
+        used = np.flatnonzero(has_chance[queries.owners] & (lists >= 0))
+        hopeful, offsets = runs(queries.owners[used])
+        step, opened = max(_BOUNDS_AT_ONCE // (len(self._blocks) + _LONG_LISTS), 1), 0
+        for first in range(0, len(hopeful), step):
+            group, bounds = hopeful[first : first + step], offsets[first : first + step + 1]
+            own = used[bounds[0] : bounds[-1]]
+            opened += self._advance(group, owners(bounds), lists[own], queries.weights[own], best)
         return 1 - opened / max(len(queries) * len(self._blocks), 1)
 
-    def _split_lists(
-        self, queries: Queries, group: np.ndarray, lists: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Per query: each document's score from the short lists, and each long list's weight."""
-        n_blocks, _, n_long = self._blocks.shape
-        from_short = np.empty((len(group), n_blocks * _BLOCK_DOCS))
-        long_weights = np.zeros((len(group), n_long))
-        for row, query in enumerate(group):
-            own = slice(*queries.offsets[query : query + 2])
-            weights, long = queries.weights[own], self._long_numbers[lists[own]]
-            long_weights[row, long[long >= 0]] = weights[long >= 0]
-            lengths = self._lengths[lists[own]] * (long < 0)
-            at = ranges(self._starts[lists[own]], lengths)
-            scores = self._impacts[at] * np.repeat(weights, lengths)
-            from_short[row] = np.bincount(self._postings[at], scores, from_short.shape[1])
-        return from_short.reshape(len(group), n_blocks, _BLOCK_DOCS), long_weights
-
     def _advance(
-        self, group: np.ndarray, from_short: np.ndarray, long_weights: np.ndarray, best: BestHits
+        self,
+        group: np.ndarray,
+        askers: np.ndarray,
+        lists: np.ndarray,
+        weights: np.ndarray,
+        best: BestHits,
     ) -> int:
-        """Take the queries through all blocks, and count those that they had to open."""
-        bounds = self._block_maxima @ long_weights.T + from_short.max(axis=2).T
-        opened = 0
-        for number, block in enumerate(self._blocks):
-            has_pivot = np.flatnonzero(bounds[number] > best.thresholds[group])
-            if len(has_pivot):
-                doc_ids = self._doc_ids[number * _BLOCK_DOCS : (number + 1) * _BLOCK_DOCS]
-                scores = from_short[has_pivot, number] + long_weights[has_pivot] @ block.T
-                best.offer(group[has_pivot], doc_ids, scores[:, : len(doc_ids)])
-                opened += len(has_pivot)
+        """Take the queries from pivot to pivot, and count the blocks that they had to open.
+
+        ``askers`` has, for each of the lists, the place of its query in ``group``.
+        """
+        long = self._long_numbers[lists]
+        long_weights = np.zeros((len(group), self._blocks.shape[2]))
+        long_weights[askers[long >= 0], long[long >= 0]] = weights[long >= 0]
+        long_bounds = long_weights @ self._block_maxima.T
+        short = (column[long < 0] for column in (askers, lists, weights))
+        cells, bounds, from_short = self._pivot_blocks(*short, long_bounds, best.thresholds(group))
+        askers, blocks = np.divmod(cells, len(self._blocks))
+        by_block, opened = np.argsort(blocks, kind="stable"), 0
+        numbers, offsets = runs(blocks[by_block])
+        for number, at in zip(numbers, np.split(by_block, offsets[1:-1])):
+            at = at[bounds[at] > best.thresholds(group[askers[at]])]
+            doc_ids = self._doc_ids[number * _BLOCK_DOCS : (number + 1) * _BLOCK_DOCS]
+            scores = from_short[at] + long_weights[askers[at]] @ self._blocks[number].T
+            best.offer(group[askers[at]], doc_ids, scores[:, : len(doc_ids)])
+            opened += len(at)
         return opened
+
+    def _pivot_blocks(
+        self,
+        askers: np.ndarray,
+        lists: np.ndarray,
+        weights: np.ndarray,
+        long_bounds: np.ndarray,
+        thresholds: np.ndarray,
+    ) -> tuple[np.ndarray, ...]:
+        """The cells of ``long_bounds`` with a pivot, their bounds, and the short lists' scores."""
+        n_queries, n_blocks = long_bounds.shape
+        lengths, found = self._lengths[lists], []
+        loads = np.bincount(askers, lengths, n_queries).astype(np.int64) + n_blocks
+        for part in bounded_runs(loads, _POSTINGS_AT_ONCE):
+            own = slice(*np.searchsorted(askers, [part.start, part.stop]))
+            is_open = long_bounds[part] > thresholds[part, None]
+            terms = askers[own] - part.start, lists[own], weights[own]
+            cells, sums = self._short_sums(*terms, is_open)
+            cells += part.start * n_blocks
+            bounds = long_bounds.ravel()[cells] + sums.max(axis=1)
+            pivots = np.nonzero(bounds > thresholds[cells // n_blocks])
+            found.append((cells[pivots], bounds[pivots], sums[pivots[0], :, pivots[1]]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _short_sums(
+        self, askers: np.ndarray, lists: np.ndarray, weights: np.ndarray, is_open: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A table of cells of ``is_open``, and with a middle axis, their documents' scores.
+
+        It has at least the cells that are open or have a posting. It has all only if there are as
+        many postings, so the work never exceeds a fixed multiple of what the queries match.
+        """
+        lengths, n_blocks = self._lengths[lists], is_open.shape[1]
+        at = ranges(self._starts[lists], lengths)
+        scores, slots = self._impacts.take(at), self._slots.take(at)
+        scores *= np.repeat(weights, lengths)
+        if len(at) >= is_open.size:
+            cells = np.arange(is_open.size).reshape(is_open.shape)
+            slots += np.repeat(askers * n_blocks * _BLOCK_DOCS, lengths)
+        else:
+            touched = np.repeat(askers * n_blocks, lengths) + slots % n_blocks
+            cells = np.union1d(touched, np.flatnonzero(is_open))[None]
+            slots = slots // n_blocks * cells.size + np.searchsorted(cells[0], touched)
+        sums = np.bincount(slots, scores, _BLOCK_DOCS * cells.size)
+        return cells, sums.reshape(len(cells), _BLOCK_DOCS, cells.shape[1])

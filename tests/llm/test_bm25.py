@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from haulwatch.llm.bm25 import Bm25Index
+from haulwatch.llm.queries import bm25_search, read
 from haulwatch.llm.wand import BestHits, Queries, Shard, index_shard
 from haulwatch.llm.words import split_terms
 from tests.llm.support import ODD_ROWS, documents, prose
@@ -45,6 +46,15 @@ def test_hits_equal_those_of_scoring_every_document(spark, shard_bytes, terms_pe
     assert_same(got, frame(spark, by_brute_force(docs, queries, 7), HITS))
 
 
+def test_queries_of_a_few_rare_words_are_exact_too(spark):
+    docs = [(i, f"{prose(i, 10)} a{i % 450} b{i % 701} c{i}") for i in range(2000)]
+    queries = [(i, f"b{i} c{3 * i} c{5 * i}" + f" a{i}" * (i % 2)) for i in range(20)]
+    index, scored = Bm25Index.build(documents(spark, docs)), spark.sparkContext.accumulator(0)
+    got = index.search(frame(spark, queries, QUERIES), k=3, scored=scored)
+    assert_same(got, frame(spark, by_brute_force(docs, queries, 3), HITS))
+    assert 0 < scored.value < 0.1 * len(queries) * len(docs)
+
+
 def test_blocks_without_a_pivot_are_skipped():
     texts = ["rare common " * 20] * 3 + [f"common {prose(i, 20)}" for i in range(800)]
     row = index_shard(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
@@ -57,6 +67,22 @@ def test_blocks_without_a_pivot_are_skipped():
     assert best.as_batch()["doc_id"].to_pylist() == [0, 1, 2]
 
 
+def test_a_bar_from_other_shards_skips_a_shard_but_lets_a_tie_through():
+    row = index_shard(pa.record_batch({"doc_id": range(40), "text": ["word"] * 40}))
+    term = split_terms(pa.array(["word"])).hashes()
+    queries = Queries(pa.table({"query_no": [5], "query_id": [0], "term": term, "weight": [2.0]}))
+    for bar, skipped, doc_ids in [(2.0, 0, [0, 1]), (2.001, 1, [])]:
+        best = BestHits(queries, 2, pa.table({"query_no": [5], "score": [bar]}))
+        assert Shard(row, mean_length=1, k1=1.2, b=0.75).search(queries, best) == skipped
+        assert best.as_batch()["doc_id"].to_pylist() == doc_ids
+
+
+def test_the_search_of_the_sample_documents_is_exact(spark, data_dir):
+    docs = read(spark, data_dir / "sf0.01").select("doc_id", "text").collect()
+    expected = by_brute_force(docs, [doc for doc in docs if doc.doc_id % 100 == 0], 10)
+    assert_same(bm25_search(spark, data_dir / "sf0.01"), frame(spark, expected, HITS))
+
+
 @pytest.mark.parametrize("docs, queries", [([], [(1, "a")]), ([(1, None)], []), ([(1, "a")], [])])
 def test_nothing_to_search_or_to_ask(spark, docs, queries):
     assert Bm25Index.build(documents(spark, docs)).search(frame(spark, queries, QUERIES)).isEmpty()

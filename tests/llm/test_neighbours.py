@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulwatch.llm import queries
-from haulwatch.llm.neighbours import measure_recall, nearest_neighbours
+from haulwatch.llm.neighbours import ForestIndex, measure_recall, nearest_neighbours
 from tests.support import assert_same, frame, rows
 
 VECTORS = "vec_id long, embedding array<double>, score string"
@@ -44,6 +44,19 @@ def test_a_crowd_of_copies_and_lengths_that_differ_widely(spark):
     assert measure_recall(nearest_neighbours(table, asking), exact) >= 0.9
 
 
+def test_one_index_serves_many_searches_and_far_shards_are_barely_entered(spark):
+    rng = np.random.default_rng(1)
+    matrix = rng.standard_normal((400, 16)).repeat(20, axis=0) + rng.normal(0, 0.05, (8000, 16))
+    table = frame(spark, enumerate(matrix.tolist()), VECTORS).repartitionByRange(4, "vec_id")
+    index = ForestIndex.build(table)
+    for remainder in (0, 7):
+        measured, asking = spark.sparkContext.accumulator(0), range(remainder, 8000, 400)
+        found = index.search(table.where(f"vec_id % 400 = {remainder}"), measured=measured)
+        exact = frame(spark, by_brute_force(np.arange(8000), matrix, asking), HITS)
+        assert found.count() == 200 and measure_recall(found, exact) >= 0.95
+        assert measured.value < 0.1 * len(asking) * len(matrix)
+
+
 def test_recall_and_exact_distances_on_the_sample_embeddings(spark, data_dir):
     table = pq.read_table(data_dir / "sf0.1" / "embeddings.parquet")
     ids, matrix = table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())
