@@ -10,6 +10,7 @@ The vocabulary and the n-gram tables grow with the input, so they exist only as
 of documents sends its words to the shards that own them, and gets their tokens back. It then does
 the same with its n-grams and their counts, and gets the totals. A word or n-gram is sent once per
 block, however often it occurs. Whole texts travel as n-grams too, which tells those in the target.
+In a large corpus, relays add the blocks' counts up on the way; see :mod:`.key_routing`.
 """
 
 import functools
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.llm.key_routing import FAN_OUT, REQUEST, Routes, read_keys, reply_to
 from haulwatch.llm.ragged import list_array, offsets_of, owners, pack, runs, unpack
 from haulwatch.llm.tasks import BLOCK_BYTES, text_blocks, whole_text
 from haulwatch.llm.words import split_on_space
@@ -39,16 +41,12 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _WORD_BLOCK = (
     "is_target boolean, doc_ids array<long>, n_words long, words binary, shapes binary,"
-    " codes binary, lengths binary"
+    " places binary, codes binary, lengths binary"
 )
-_WORD_REQUEST = "shard int, block long, codes binary, words binary, in_target binary"
-_WORD_REPLY = "block long, codes binary, tokens binary, n_known long"
 _TOKEN_BLOCK = (
     "block long, is_target boolean, doc_ids array<long>, tokens binary, n_tokens long,"
     " top_token long, n_known long"
 )
-_REQUEST = "shard int, block long, is_target boolean, gaps binary, counts binary"
-_REPLY = "shard int, block long, in_target binary, in_corpus binary"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
@@ -79,6 +77,7 @@ class _Sizes:
     corpus: int
     vocabulary: int
     radix: int
+    n_blocks: int
 
 
 def cross_entropy_difference(
@@ -86,15 +85,15 @@ def cross_entropy_difference(
     target: DataFrame,
     settings: NgramSettings = NgramSettings(),
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score``.
 
     Losses are in bits per token, and ``score`` is the first minus the second. Tokens are the
     words between white space, as written, and an end mark; a null or empty text has only that.
     Repeated rows are counted and scored again. ``target`` needs only a ``text``. If it is empty,
-    every word counts as its shape.
+    every word counts as its shape. ``block_bytes`` and ``fan_out`` only lay the work out.
     """
-    partitions = shuffle_partitions(docs)
     word_blocks = materialize(
         _word_blocks(docs, False, block_bytes)
         .union(_word_blocks(target.withColumn("doc_id", F.lit(0)), True, block_bytes))
@@ -102,21 +101,18 @@ def cross_entropy_difference(
         "word-blocks",
     )
     blocks = materialize(
-        _tokenized(word_blocks, settings.min_count, partitions), "token-blocks", word_blocks
+        _tokenized(word_blocks, settings.min_count, fan_out), "token-blocks", word_blocks
     )
     sizes = _sizes(blocks)
-    n_shards = _n_shards((sizes.target + sizes.corpus) * settings.order, partitions)
-    requests = functools.partial(_requests, settings.order, sizes.radix, n_shards)
+    n_shards = _n_shards((sizes.target + sizes.corpus) * settings.order, shuffle_partitions(docs))
+    routes = Routes(sizes.n_blocks, n_shards, _spread_ngrams, fan_out)
+    requests = functools.partial(_requests, settings.order, sizes.radix, routes)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _score_block(block, replies, sizes, settings, n_shards)
+        return _score_block(block, replies, sizes, settings, routes)
 
-    totals = (
-        blocks.mapInArrow(requests, _REQUEST)
-        .repartitionById(partitions, "shard")
-        .groupBy("shard")
-        .applyInArrow(_add_up_shard, _REPLY)
-    )
+    asking = blocks.mapInArrow(requests, REQUEST)
+    totals = routes.ask(asking, _add_up_shard, ["in_target", "in_corpus"]).drop("tally")
     return (
         blocks.where("NOT is_target")
         .select(F.col("block").alias("number"), "doc_ids", "tokens")
@@ -132,18 +128,20 @@ def _n_shards(n_keys: int, partitions: int) -> int:
 
 
 def _word_blocks(docs: DataFrame, is_target: bool, block_bytes: int) -> DataFrame:
-    """One row per block: its distinct words' hashes and shapes, and its texts as their codes."""
+    """Per block: its words' sorted hashes, each code's shape and place in those, and the texts."""
 
     def split(batches):
         for block in text_blocks(batches, block_bytes):
             words = split_on_space(block["text"])
+            hashes, places = np.unique(words.hashes() & (2**63 - 1), return_inverse=True)
             yield pa.record_batch(
                 {
                     "is_target": [is_target],
                     "doc_ids": list_array(block["doc_id"]),
                     "n_words": [len(words.vocabulary)],
-                    "words": [words.hashes().tobytes()],
+                    "words": [hashes.tobytes()],
                     "shapes": pack(_shapes(words.vocabulary)),
+                    "places": pack(places),
                     "codes": pack(words.codes),
                     "lengths": pack(words.lengths),
                 }
@@ -161,20 +159,18 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return tokens
 
 
-def _tokenized(word_blocks: DataFrame, min_count: int, partitions: int) -> DataFrame:
+def _tokenized(word_blocks: DataFrame, min_count: int, fan_out: int) -> DataFrame:
     """One row per block of documents, with their tokens in a row and a boundary after each."""
-    n_shards = _n_shards(word_blocks.agg(F.sum("n_words")).first()[0] or 0, partitions)
+    n_blocks, n_words = word_blocks.agg(F.count("*"), F.sum("n_words")).first()
+    n_shards = _n_shards(n_words or 0, shuffle_partitions(word_blocks))
+    routes = Routes(n_blocks, n_shards, _spread_words, fan_out)
 
     def number(requests: pa.Table) -> pa.Table:
-        return _number_words(requests, min_count, n_shards)
-
-    replies = (
-        word_blocks.select("block", "is_target", "words", "codes")
-        .mapInArrow(functools.partial(_word_requests, n_shards), _WORD_REQUEST)
-        .repartitionById(partitions, "shard")
-        .groupBy("shard")
-        .applyInArrow(number, _WORD_REPLY)
-    )
+        return _number_words(requests, min_count, routes.n_owners)
+
+    words = word_blocks.select("block", "is_target", "words", "places", "codes")
+    requests = words.mapInArrow(functools.partial(_word_requests, routes), REQUEST)
+    replies = routes.ask(requests, number, ["tokens"])
     return (
         word_blocks.drop("words")
         .withColumnRenamed("block", "number")
@@ -184,58 +180,42 @@ def _tokenized(word_blocks: DataFrame, min_count: int, partitions: int) -> DataF
     )
 
 
-def _word_requests(n_shards: int, batches) -> Iterator[pa.RecordBatch]:
-    """Per block and shard, the distinct words' codes, hashes and uses in the target."""
+def _spread_words(hashes: np.ndarray) -> np.ndarray:
+    """The leading bits, so that the shards' replies come back in the order of the hashes."""
+    return hashes.view(np.uint64) >> np.uint64(31)
+
+
+def _word_requests(routes: Routes, batches) -> Iterator[pa.RecordBatch]:
+    """Per block, the distinct words' hashes and their uses in the target."""
     for batch in batches:
         for i in range(batch.num_rows):
             words = np.frombuffer(batch["words"][i].as_py(), np.int64)
-            uses = np.zeros(len(words), np.int64)
-            if batch["is_target"][i].as_py():
-                uses = np.bincount(unpack(batch["codes"].slice(i, 1))[0], minlength=len(words))
-            codes, shard_of = _by_shard(words, n_shards)
-            shards, offsets = runs(shard_of)
-            parts = [words[codes[start:end]].tobytes() for start, end in zip(offsets, offsets[1:])]
-            yield pa.record_batch(
-                {
-                    "shard": shards.astype(np.int32),
-                    "block": np.full(len(shards), batch["block"][i].as_py()),
-                    "codes": _pack_gaps(codes, offsets),
-                    "words": pa.array(parts, pa.binary()),
-                    "in_target": pack(uses[codes], offsets),
-                }
-            )
+            uses, is_target = np.zeros(len(words), np.int64), batch["is_target"][i].as_py()
+            if is_target:
+                places, codes = (unpack(batch[name].slice(i, 1))[0] for name in ("places", "codes"))
+                uses = np.bincount(places[codes], minlength=len(words))
+            yield routes.request(batch["block"][i].as_py(), is_target, words, uses)
 
 
 def _number_words(requests: pa.Table, min_count: int, n_shards: int) -> pa.Table:
-    """Answer each block with its words' tokens, or 0 if unknown. Common words get small tokens.
+    """Answer each block with its words' tokens, or 0 if unknown, and tally the known words.
 
-    Only the first block is told ``n_known``, so that its sum counts each known word once.
+    Common words get small tokens.
     """
-    hashes = np.frombuffer(b"".join(requests["words"].to_pylist()), np.int64)
-    _, words = np.unique(hashes, return_inverse=True)
-    counts, offsets = unpack(requests["in_target"])
-    uses = np.bincount(words, counts)
+    _, words, offsets = read_keys(requests)
+    uses = np.bincount(words, unpack(requests["counts"])[0])
     known = np.flatnonzero(uses >= max(min_count, 1))
     ranked = known[np.argsort(-uses[known], kind="stable")]
     tokens = np.zeros(len(uses), np.int64)
     tokens[ranked] = _FIRST_WORD + requests["shard"][0].as_py() + n_shards * np.arange(len(known))
-    blocks = requests["block"].to_numpy()
-    return pa.table(
-        {
-            "block": blocks,
-            "codes": requests["codes"],
-            "tokens": pack(tokens[words], offsets),
-            "n_known": np.where(blocks == blocks.min(), len(known), 0),
-        }
-    )
+    return reply_to(requests, len(known), tokens=pack(tokens[words], offsets))
 
 
 def _tokenize_block(block: pa.Table, replies: pa.Table) -> pa.Table:
     """Give each word its own token or, if it has none, that of its shape."""
     by_code, codes, lengths = (unpack(block[name])[0] for name in ("shapes", "codes", "lengths"))
-    answered, _ = _unpack_gaps(replies["codes"])
-    own, _ = unpack(replies["tokens"])
-    by_code[answered[own > 0]] = own[own > 0]
+    own = unpack(replies.sort_by("shard")["tokens"])[0][unpack(block["places"])[0]]
+    by_code[own > 0] = own[own > 0]
     tokens = np.insert(by_code[codes], np.cumsum(lengths), _BOUNDARY)
     return pa.table(
         {
@@ -245,7 +225,7 @@ def _tokenize_block(block: pa.Table, replies: pa.Table) -> pa.Table:
             "tokens": pack(tokens),
             "n_tokens": [len(tokens)],
             "top_token": [tokens.max()],
-            "n_known": [sum(replies["n_known"].to_pylist())],
+            "n_known": [sum(replies["tally"].to_pylist())],
         }
     )
 
@@ -256,9 +236,10 @@ def _sizes(blocks: DataFrame) -> _Sizes:
         "sum(n_tokens) FILTER (WHERE NOT is_target)",
         "sum(n_known)",
         "max(top_token)",
+        "count(*)",
     )
-    target, corpus, n_known, top_token = (n or 0 for n in totals.first())
-    return _Sizes(target, corpus, n_known + _FIRST_WORD - 1, top_token + 1)
+    target, corpus, n_known, top_token, n_blocks = (n or 0 for n in totals.first())
+    return _Sizes(target, corpus, n_known + _FIRST_WORD - 1, top_token + 1, n_blocks)
 
 
 def _each_block(batches) -> Iterator[tuple[int, bool, np.ndarray]]:
@@ -304,58 +285,29 @@ def _scrambled(numbers: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _pack_gaps(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """Ascending lists, none of them empty, as the gaps between their values."""
-    gaps = np.diff(values, prepend=0)
-    gaps[offsets[:-1]] = values[offsets[:-1]]
-    return pack(gaps, offsets)
-
-
-def _unpack_gaps(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    gaps, offsets = unpack(cells)
-    gaps[offsets[1:-1]] -= np.add.reduceat(gaps, offsets[:-1])[:-1]
-    return np.cumsum(gaps), offsets
-
-
-def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order that groups words or n-grams by shard, and their shards in that order."""
-    mixed = keys.view(np.uint64) * _ODD >> np.uint64(32)
-    shards = (mixed * np.uint64(n_shards) >> np.uint64(32)).astype(np.min_scalar_type(n_shards))
-    order = np.argsort(shards, kind="stable")
-    return order, shards[order]
+def _spread_ngrams(keys: np.ndarray) -> np.ndarray:
+    return keys.view(np.uint64) * _ODD >> np.uint64(32)
 
 
-def _requests(order: int, radix: int, n_shards: int, batches) -> Iterator[pa.RecordBatch]:
-    """Per block and shard, the distinct n-grams as ascending gaps, and their counts."""
+def _requests(order: int, radix: int, routes: Routes, batches) -> Iterator[pa.RecordBatch]:
+    """Per block, the distinct n-grams and their counts."""
     for block, is_target, tokens in _each_block(batches):
         ngrams, repeats = runs(np.sort(_keys(tokens, order, radix)))
-        arrangement, shard_of = _by_shard(ngrams, n_shards)
-        shards, offsets = runs(shard_of)
-        yield pa.record_batch(
-            {
-                "shard": shards.astype(np.int32),
-                "block": np.full(len(shards), block),
-                "is_target": np.full(len(shards), is_target),
-                "gaps": _pack_gaps(ngrams[arrangement], offsets),
-                "counts": pack(np.diff(repeats)[arrangement], offsets),
-            }
-        )
+        yield routes.request(block, is_target, ngrams, np.diff(repeats))
 
 
 def _add_up_shard(requests: pa.Table) -> pa.Table:
     """Answer each corpus block with both models' counts of its n-grams, in the order asked."""
-    numbers, offsets = _unpack_gaps(requests["gaps"])
-    lengths = np.diff(offsets)
-    _, ngrams = np.unique(numbers, return_inverse=True)
-    counts, _ = unpack(requests["counts"])
+    _, ngrams, offsets = read_keys(requests)
+    lengths, counts = np.diff(offsets), unpack(requests["counts"])[0]
     asks = ~requests["is_target"].to_numpy()
     from_corpus = np.repeat(asks, lengths)
     asked, offsets = ngrams[from_corpus], offsets_of(lengths[asks])
-    replies = requests.select(["shard", "block"]).filter(asks)
-    for name, counted in (("in_target", ~from_corpus), ("in_corpus", from_corpus)):
-        totals = np.bincount(ngrams, counts * counted).astype(np.int64)
-        replies = replies.append_column(name, pack(totals[asked], offsets))
-    return replies
+    lists = {
+        name: pack(np.bincount(ngrams, counts * counted).astype(np.int64)[asked], offsets)
+        for name, counted in (("in_target", ~from_corpus), ("in_corpus", from_corpus))
+    }
+    return reply_to(requests.select(["shard", "block"]).filter(asks), **lists)
 
 
 def _score_block(
@@ -363,13 +315,12 @@ def _score_block(
     replies: pa.Table,
     sizes: _Sizes,
     settings: NgramSettings,
-    n_shards: int,
+    routes: Routes,
 ) -> pa.Table:
     tokens, _ = unpack(block["tokens"])
     keys = _keys(tokens, settings.order, sizes.radix)
     distinct, occurrences = np.unique(keys, return_inverse=True)
-    place_in_reply = np.empty(len(distinct), np.int64)
-    place_in_reply[_by_shard(distinct, n_shards)[0]] = np.arange(len(distinct))
+    place_in_reply = routes.places(distinct)
     places, text_places = np.split(place_in_reply[occurrences], [settings.order * len(tokens)])
     places, offsets = places.reshape(settings.order, -1), _text_offsets(tokens)
     docs, lengths, replies = owners(offsets), np.diff(offsets), replies.sort_by("shard")

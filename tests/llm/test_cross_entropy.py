@@ -63,6 +63,16 @@ def test_losses_equal_those_of_plain_counting(spark, settings):
     assert_same(got, frame(spark, by_brute_force(docs, target, settings), SCORES))
 
 
+@pytest.mark.parametrize("fan_out", [2, 5])
+def test_relays_change_no_loss(spark, fan_out):
+    docs = [(i, prose(i, 5 * i)) for i in range(40)] + ODD_ROWS
+    target = docs[10:25] + ODD_ROWS[:8]
+    got = cross_entropy_difference(
+        documents(spark, docs), documents(spark, target), block_bytes=2000, fan_out=fan_out
+    )
+    assert_same(got, frame(spark, by_brute_force(docs, target, NgramSettings()), SCORES))
+
+
 @pytest.mark.parametrize("docs, target", [([], [(1, "a a")]), ([(1, "a b"), (2, None)], [])])
 def test_an_empty_corpus_or_target(spark, docs, target):
     got = cross_entropy_difference(documents(spark, docs), documents(spark, target))
