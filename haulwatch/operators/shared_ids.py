@@ -4,9 +4,14 @@ Each fix has two loose ends: a *tail*, which looks for the vehicle's next fix, a
 looks for the one before. A tail and a head are linked if each explains the other better than any
 alternative does. Near and sure links are made first, and only the ends that are left over look
 further. Candidates meet by tile and period, with overlap, so no result depends on a row count.
+
+Trackers keep a beat, so the next fix is first sought only in the few seconds in which it is due,
+and only as far off as the vehicle could have got by then. That spares it most of the crowd.
 """
 
 import functools
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +37,37 @@ _MAX_PACE, _STANDING_PACE = 25, 1.4
 _POSITION_NOISE, _CLOCK_JITTER = 60, 3
 # Trackers keep a steady beat: one to three minutes when driving, and five when standing.
 _SHORTEST_BEAT, _LONGEST_DRIVING_BEAT, _STANDING_BEAT = 60, 180, 300
-# Each pass's longest step, longest wait and highest cost.
-_PASSES = [(200, 330, 4), (4600, 330, 10), (25_000, 1000, 15)]
+_LONGEST_STEP = 4600
+_WINDOW = "struct<earliest: int, latest: int, reach: int, stands: boolean>"
+
+
+class _Window(NamedTuple):
+    """Where a tail looks: after more than ``earliest`` seconds, up to ``latest``, within ``reach``.
+
+    With ``stands``, it is only for tails that stand, or that drive, and for those without a speed.
+    """
+
+    earliest: int
+    latest: int
+    reach: int
+    stands: bool | None = None
+
+
+def _on_beat(beat: int, stands: bool) -> _Window:
+    reach = min(_POSITION_NOISE + _MAX_PACE * (beat + _CLOCK_JITTER), _LONGEST_STEP)
+    return _Window(beat - _CLOCK_JITTER - 1, beat + _CLOCK_JITTER, reach, stands)
+
+
+_DRIVING_BEATS = range(_SHORTEST_BEAT, _LONGEST_DRIVING_BEAT + 1, _SHORTEST_BEAT)
+_ON_BEAT = [*(_on_beat(beat, False) for beat in _DRIVING_BEATS), _on_beat(_STANDING_BEAT, True)]
+# Each pass's windows and highest cost. Ends that lost their first choice try the beat again.
+_PASSES = [
+    ([_ON_BEAT[-1]._replace(reach=200)], 4),
+    (_ON_BEAT, 10),
+    (_ON_BEAT, 10),
+    ([_Window(0, 330, _LONGEST_STEP)], 10),
+    ([_Window(0, 1000, 25_000)], 15),
+]
 
 
 def shared_days(legs: DataFrame, min_jumps: int = 6, min_share: float = 0.15) -> DataFrame:
@@ -89,31 +123,45 @@ def _links(fixes: DataFrame, grid: HexGrid) -> DataFrame:
     return functools.reduce(DataFrame.union, passes)
 
 
-def _candidates(ends: DataFrame, max_step: int, max_wait: int, max_cost: float) -> DataFrame:
-    """Each ``link`` within the limits. A tail asks the eight cells of space and time in reach."""
-    x, y, period = f"fix.x / {2 * max_step}", f"fix.y / {2 * max_step}", f"fix.second / {max_wait}"
-    heads = ends.where("NOT is_tail").select(
-        *DAY_KEY, *named(head="fix", x=f"floor({x})", y=f"floor({y})", period=f"floor({period})")
+def _meetings(ends: DataFrame, windows: Sequence[_Window]) -> DataFrame:
+    """The tails and heads that share a cell of a window, in four tiles and two periods."""
+    listed = F.array(*(F.struct(*map(F.lit, window)).cast(_WINDOW) for window in windows))
+    spread = ends.select("*", F.posexplode(listed).alias("window_no", "window"))
+    x, y = (f"fix.{axis} / (2 * window.reach)" for axis in "xy")
+    span = "(window.latest - window.earliest)"
+    due = spread.where("NOT is_tail").selectExpr("*", "explode(array(0, 1)) AS back")
+    heads = due.select(
+        *DAY_KEY,
+        "window_no",
+        *named(head="fix", x=f"floor({x})", y=f"floor({y})"),
+        *named(period=f"floor((fix.second - window.earliest) / {span}) - back"),
     )
-    corners = ends.where("is_tail").selectExpr("*", "explode(sequence(0, 7)) AS corner")
-    tails = corners.select(
+    looking = spread.where(f"is_tail AND nvl(window.stands = ({_stands('fix')}), true)")
+    tails = looking.selectExpr("*", "explode(sequence(0, 3)) AS corner").select(
         *DAY_KEY,
+        "window_no",
+        "window",
         *named(
             tail="fix",
             x=f"floor({x} - 0.5D) + bit_get(corner, 0)",
             y=f"floor({y} - 0.5D) + bit_get(corner, 1)",
-            period=f"floor({period}) + bit_get(corner, 2)",
+            period=f"floor(fix.second / {span})",
         ),
     )
+    return crowd_join(heads, tails, [*DAY_KEY, "window_no", "x", "y", "period"], "head.node")
+
+
+def _candidates(ends: DataFrame, windows: Sequence[_Window], max_cost: float) -> DataFrame:
+    """Each ``link`` that lies in one of the windows and costs less than ``max_cost``."""
     step = "hypot(head.x - tail.x, head.y - tail.y)"
     # A vehicle that drove from one stand to another would have reported on the way.
     reach = f"""if({_stands("tail")} AND {_stands("head")},
         {5 * _POSITION_NOISE}, {_POSITION_NOISE} + {_MAX_PACE} * wait)"""
     return (
-        crowd_join(heads, tails, [*DAY_KEY, "x", "y", "period"], "head.node")
-        .select("tail", "head", *named(wait="head.second - tail.second", step=step))
-        .where(f"wait > 0 AND wait <= {max_wait}")
-        .where(f"step <= least({max_step}, {reach})")
+        _meetings(ends, windows)
+        .select("tail", "head", "window", *named(wait="head.second - tail.second", step=step))
+        .where("wait > window.earliest AND wait <= window.latest")
+        .where(f"step <= least(window.reach, {reach})")
         .select(*named(link=f"struct({_cost()} AS cost, tail.node AS previous, head.node AS node)"))
         .where(f"link.cost < {max_cost}")
     )
@@ -128,8 +176,8 @@ def _cost() -> Sql:
     beat = f"if({_stands('tail')}, {_STANDING_BEAT}, {_SHORTEST_BEAT})"
     off_beat = f"log1p(abs(wait - {beat} * greatest(rint(wait / {beat}), 1)) / {_CLOCK_JITTER})"
     lateness = f"(wait / if({_stands('tail')}, {_STANDING_BEAT}, {_LONGEST_DRIVING_BEAT}) - 1)"
-    # A tracker that is still waiting for its next beat is not given away lightly.
-    timing = f"if({lateness} > 0, {off_beat} + 2 * {lateness}, 3 * {off_beat})"
+    # Being off the beat costs much, but less than leaping over a fix to get back on it.
+    timing = f"if({lateness} > 0, {off_beat} + 2 * {lateness}, 3 * least({off_beat}, 1))"
     # Without this, a link might as well leap over one of the vehicle's own fixes.
     length = f"3 * ln(greatest(wait / {beat}, 1)) + log1p(step / 1000)"
     off_pace = (

@@ -259,6 +259,24 @@ def test_sixty_thousand_staggered_vehicles_get_one_id_each(spark):
     assert rows(shapes.groupBy("n_fixes", "width").count()) == [(4, 0.0, 60_000)]
 
 
+def test_vehicles_are_followed_at_the_edges_of_a_beat_and_off_it(spark):
+    waits = [57, 63, 116, 123, 150, 177, 183, 184]
+    sender, beat = "int(id div 15)", "(id % 15)"
+    elapsed = f"({beat} * array({', '.join(map(str, waits))})[{sender}])"
+    pings = spark.range(len(waits) * 15).select(
+        *named(
+            truck_id="'shared'",
+            ts=f"TIMESTAMP_NTZ '2025-03-17 08:00' + ({sender} + {elapsed}) * INTERVAL 1 SECOND",
+            latitude=f"48 + {elapsed} * 10 / {METRES_PER_DEGREE}D",
+            longitude=f"double({sender})",
+            speed_kmh="36D",
+            received_at="ts",
+        )
+    )
+    vehicles = split_shared_tracks(pings).groupBy("vehicle_id", "longitude").count()
+    assert rows(vehicles.drop("vehicle_id")) == [(float(n), 15) for n in range(len(waits))]
+
+
 def test_ordinary_trucks_are_not_split(spark, data_dir):
     split = learning.shared_id_track_split(spark, data_dir / "sf0.01").toPandas()
     assert set(split.truck_id[split.shared]) == {"TRK-UNSET"}
