@@ -41,7 +41,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _WORD_BLOCK = (
     "is_target boolean, doc_ids array<long>, n_words long, words binary, shapes binary,"
-    " places binary, codes binary, lengths binary"
+    " codes binary, lengths binary"
 )
 _TOKEN_BLOCK = (
     "block long, is_target boolean, doc_ids array<long>, tokens binary, n_tokens long,"
@@ -128,20 +128,18 @@ def _n_shards(n_keys: int, partitions: int) -> int:
 
 
 def _word_blocks(docs: DataFrame, is_target: bool, block_bytes: int) -> DataFrame:
-    """Per block: its words' sorted hashes, each code's shape and place in those, and the texts."""
+    """One row per block: its distinct words' hashes and shapes, and its texts as their codes."""
 
     def split(batches):
         for block in text_blocks(batches, block_bytes):
             words = split_on_space(block["text"])
-            hashes, places = np.unique(words.hashes() & (2**63 - 1), return_inverse=True)
             yield pa.record_batch(
                 {
                     "is_target": [is_target],
                     "doc_ids": list_array(block["doc_id"]),
                     "n_words": [len(words.vocabulary)],
-                    "words": [hashes.tobytes()],
+                    "words": [words.hashes().tobytes()],
                     "shapes": pack(_shapes(words.vocabulary)),
-                    "places": pack(places),
                     "codes": pack(words.codes),
                     "lengths": pack(words.lengths),
                 }
@@ -168,12 +166,12 @@ def _tokenized(word_blocks: DataFrame, min_count: int, fan_out: int) -> DataFram
     def number(requests: pa.Table) -> pa.Table:
         return _number_words(requests, min_count, routes.n_owners)
 
-    words = word_blocks.select("block", "is_target", "words", "places", "codes")
+    words = word_blocks.select("block", "is_target", "words", "codes")
     requests = words.mapInArrow(functools.partial(_word_requests, routes), REQUEST)
     replies = routes.ask(requests, number, ["tokens"])
     return (
-        word_blocks.drop("words")
-        .withColumnRenamed("block", "number")
+        word_blocks.mapInArrow(_placed_words, word_blocks.schema)
+        .withColumnsRenamed({"block": "number", "words": "places"})
         .groupBy("number")
         .cogroup(replies.groupBy("block"))
         .applyInArrow(_tokenize_block, _TOKEN_BLOCK)
@@ -185,14 +183,26 @@ def _spread_words(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.uint64) >> np.uint64(31)
 
 
+def _sorted_words(hashes: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
+    """A block's words as ascending keys, and the place among them of each code."""
+    return np.unique(np.frombuffer(hashes.as_py(), np.int64) & (2**63 - 1), return_inverse=True)
+
+
+def _placed_words(batches) -> Iterator[pa.RecordBatch]:
+    """The blocks with their words' places for ``words``, which are all that the replies need."""
+    for batch in batches:
+        places = pa.concat_arrays([pack(_sorted_words(hashes)[1]) for hashes in batch["words"]])
+        yield batch.set_column(batch.schema.get_field_index("words"), "words", places)
+
+
 def _word_requests(routes: Routes, batches) -> Iterator[pa.RecordBatch]:
     """Per block, the distinct words' hashes and their uses in the target."""
     for batch in batches:
         for i in range(batch.num_rows):
-            words = np.frombuffer(batch["words"][i].as_py(), np.int64)
+            words, places = _sorted_words(batch["words"][i])
             uses, is_target = np.zeros(len(words), np.int64), batch["is_target"][i].as_py()
             if is_target:
-                places, codes = (unpack(batch[name].slice(i, 1))[0] for name in ("places", "codes"))
+                codes, _ = unpack(batch["codes"].slice(i, 1))
                 uses = np.bincount(places[codes], minlength=len(words))
             yield routes.request(batch["block"][i].as_py(), is_target, words, uses)
 
