@@ -4,6 +4,7 @@ All that the pings so far mean for the rest is their *frontier*: for each point,
 an alignment that ends there. Points and pings are complex numbers.
 """
 
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -16,6 +17,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COSTS = "plan_id bigint, n_pings bigint, forward_cost_m double, reverse_cost_m double"
+TABLES = "plan_id bigint, slice_no bigint, n_pings bigint, table array<double>"
 
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -44,13 +46,29 @@ def advance(frontiers: np.ndarray, pings: np.ndarray, points: np.ndarray) -> np.
     return frontiers
 
 
-def crossing_tables(pings: pa.Array, points: pa.Array) -> pa.Array:
-    """For each stretch of pings, the least cost across it from every place to every other."""
-    tables = (
-        advance(starts(len(plan), len(plan) + 1), _complex(own), _complex(plan)).ravel()
-        for own, plan in zip(pings, points)
-    )
-    return pa.array(tables, pa.list_(pa.float64()))
+def crossing_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each stretch of ``pings``, the least cost across it from every place to every other."""
+    for stretch in _rows(batches):
+        points = _complex(stretch["points"])
+        table = advance(starts(len(points), len(points) + 1), _complex(stretch["pings"]), points)
+        yield _table_row(*_place(stretch), stretch["n_pings"].as_py(), table)
+
+
+def join_tables(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One table for each run of consecutive :data:`TABLES` with the same ``slice_no``.
+
+    The way across two stretches goes by the best place between them, and never back.
+    """
+    for place, own in groupby(_rows(batches), _place):
+        first = next(own)
+        table, n_pings = _table(first), first["n_pings"].as_py()
+        for stretch in own:
+            earlier, later, table = table, _table(stretch), np.full(table.shape, np.inf)
+            for via in range(table.shape[-1]):
+                best = table[:, : via + 1, via:]
+                np.minimum(best, earlier[:, : via + 1, via, None] + later[:, None, via, via:], best)
+            n_pings += stretch["n_pings"].as_py()
+        yield _table_row(*place, n_pings, table)
 
 
 def fold_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +76,8 @@ def fold_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     A stretch has either its ``pings`` or its crossing ``table``. Only the frontier is kept.
     """
-    rows = (row for batch in batches for row in batch.to_struct_array())
     results = []
-    for plan_id, own in groupby(rows, lambda row: row["plan_id"].as_py()):
+    for plan_id, own in groupby(_rows(batches), lambda row: row["plan_id"].as_py()):
         points, n_pings = _complex(next(own)["points"]), 0
         frontiers = starts(len(points))
         for stretch in own:
@@ -68,14 +85,31 @@ def fold_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if stretch["pings"].is_valid:
                 frontiers = advance(frontiers, _complex(stretch["pings"]), points)
             else:
-                table = stretch["table"].values.to_numpy().reshape(2, len(points) + 1, -1)
-                frontiers = (frontiers.swapaxes(1, 2) + table).min(axis=1, keepdims=True)
+                frontiers = (frontiers.swapaxes(1, 2) + _table(stretch)).min(axis=1, keepdims=True)
         results.append((plan_id, n_pings, *frontiers[:, 0, -1]))
     if results:
         names = [column.split()[0] for column in COSTS.split(",")]
         yield pa.record_batch(dict(zip(names, zip(*results))))
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (row for batch in batches for row in batch.to_struct_array())
+
+
+def _place(stretch: pa.StructScalar) -> tuple[int, int]:
+    return stretch["plan_id"].as_py(), stretch["slice_no"].as_py()
+
+
+def _table(stretch: pa.StructScalar) -> np.ndarray:
+    costs = stretch["table"].values.to_numpy()
+    return costs.reshape(2, math.isqrt(len(costs) // 2), -1)
+
+
+def _table_row(plan_id: int, slice_no: int, n_pings: int, table: np.ndarray) -> pa.RecordBatch:
+    row = {"plan_id": plan_id, "slice_no": slice_no, "n_pings": n_pings, "table": table.ravel()}
+    return pa.RecordBatch.from_pylist([row])
+
+
 def _complex(positions: pa.ListScalar) -> np.ndarray:
     xs, ys = (column.to_numpy() for column in positions.values.flatten())
     return xs + 1j * ys

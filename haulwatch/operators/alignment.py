@@ -1,5 +1,7 @@
 """Comparing a day's driving with its plan in order, which the distance to the route cannot."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,12 @@ _ALIGNING_COST = 10
 _POINTS_PER_PASS = 8
 _MAX_TABLE_POINTS = 500
 
+_STRETCH = ["plan_id", "slice_no"]
+
 
-def align_routes(tracks: DataFrame, current: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def align_routes(
+    tracks: DataFrame, current: DataFrame, grid: HexGrid = DEFAULT_GRID, fan_in: int = 32
+) -> DataFrame:
     """Per planned truck-day with pings: the least cost of warping them onto the planned points.
 
     The cost is the sum of the distances of all aligned pairs, with the plan as it is and reversed.
@@ -29,8 +35,11 @@ def align_routes(tracks: DataFrame, current: DataFrame, grid: HexGrid = DEFAULT_
     raise both. ``deviation_m`` is the forward cost per ping and point. No band limits the warping.
 
     A busy day is cut into stretches. Where that is quicker, they are boiled down side by side to
-    tables of the cost across them. A task then needs only one stretch or table at a time.
+    tables of the cost across them, which are joined in a tree, ``fan_in`` at a time. No task then
+    sees more of a day than that, however many pings it has.
     """
+    if fan_in < 2:
+        raise ValueError("fan_in must be at least 2")
     plans = materialize(_planned_points(current, grid), "planned-points")
     sliced = with_time_slices(tracks, period_minutes=24 * 60, row_cost=_ALIGNING_COST)
     pings = _in_order("ts", grid.x("longitude"), grid.y("latitude"))
@@ -41,7 +50,7 @@ def align_routes(tracks: DataFrame, current: DataFrame, grid: HexGrid = DEFAULT_
     stretches = materialize(driven.join(days, DAY_KEY).drop(*DAY_KEY), "stretches")
     heads = plans.select("plan_id", "points").join(stretches, "plan_id", "left_semi")
     costs = (
-        heads.unionByName(_with_tables(stretches, plans), allowMissingColumns=True)
+        heads.unionByName(_with_tables(stretches, plans, fan_in), allowMissingColumns=True)
         .repartition(shuffle_partitions(tracks), "plan_id")
         .sortWithinPartitions("plan_id", F.asc_nulls_first("slice_no"))
         .mapInArrow(warping.fold_stretches, warping.COSTS)
@@ -71,23 +80,38 @@ def _in_order(order: Sql, x: Sql, y: Sql) -> Sql:
     return f"sort_array(collect_list(struct({order}, struct({x} AS x, {y} AS y) AS at))).at"
 
 
-def _with_tables(stretches: DataFrame, plans: DataFrame) -> DataFrame:
-    """Put a crossing ``table`` in the place of the ``pings`` on the days that gain by it."""
-    gains = f"count(*) > greatest(n_plan_points / {_POINTS_PER_PASS}, 1)"
+def _with_tables(stretches: DataFrame, plans: DataFrame, fan_in: int) -> DataFrame:
+    """Put at most ``fan_in`` crossing tables in the place of each day that gains by it."""
     busy = (
         stretches.where(f"n_plan_points <= {_MAX_TABLE_POINTS}")
         .groupBy("plan_id", "n_plan_points")
-        .agg(*named(gains=gains))
-        .where("gains")
+        .agg(*named(n_stretches="count(*)"))
+        .where(f"n_stretches > greatest(n_plan_points / {_POINTS_PER_PASS}, 1)")
     )
-    if busy.isEmpty():
+    n_tables = busy.agg(F.max("n_stretches")).first()[0]
+    if not n_tables:
         return stretches
     points = materialize(plans.select("plan_id", "points").join(busy, "plan_id", "semi"), "busy")
-    table = F.arrow_udf(warping.crossing_tables, "array<double>")("pings", "points")
+    cut, others = (
+        lookup_join(stretches, points.select("plan_id"), ["plan_id"], how)
+        for how in ("left_semi", "left_anti")
+    )
+    number = "row_number() OVER (PARTITION BY plan_id ORDER BY slice_no) - 1L"
+    numbered = cut.join(cut.select(*_STRETCH, *named(number=number)), _STRETCH)
+    n_tasks = shuffle_partitions(stretches)
     tables = (
-        lookup_join(stretches, points, ["plan_id"])
-        .repartition(shuffle_partitions(stretches), "plan_id", "slice_no")
-        .select("plan_id", "slice_no", "n_pings", table.alias("table"))
+        lookup_join(numbered, points, ["plan_id"])
+        .selectExpr("plan_id", "number AS slice_no", "n_pings", "pings", "points")
+        .repartition(n_tasks, *_STRETCH)
+        .mapInArrow(warping.crossing_tables, warping.TABLES)
     )
-    others = lookup_join(stretches, points.select("plan_id"), ["plan_id"], "left_anti")
+    while n_tables > fan_in:
+        runs = {"order": F.col("slice_no"), "slice_no": F.expr(f"slice_no div {fan_in}")}
+        tables = (
+            tables.withColumns(runs)
+            .repartition(n_tasks, *_STRETCH)
+            .sortWithinPartitions(*_STRETCH, "order")
+            .mapInArrow(warping.join_tables, warping.TABLES)
+        )
+        n_tables = math.ceil(n_tables / fan_in)
     return others.unionByName(tables, allowMissingColumns=True)

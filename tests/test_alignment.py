@@ -12,6 +12,7 @@ from haulwatch.operators.sizing import SLICE_ROWS
 from haulwatch.operators.tracks import clean_tracks
 from haulwatch.plans import movement, movement_sql
 from haulwatch.plans.common_sql import plane_x, plane_y
+from haulwatch.plans.fleet import Fleet
 from tests.support import at, frame, records, run_sql, seconds, settings, write_tables
 from tests.test_worked_examples import north
 
@@ -35,8 +36,8 @@ def least_cost(pings, points):
     return above[-1]
 
 
-def assert_exact(spark, folder):
-    result = movement.route_alignment(spark, folder)
+def assert_exact(spark, folder, align=movement.route_alignment):
+    result = align(spark, folder)
     got = {row["plan_id"]: list(row.values())[3:] for row in records(result)}
     days = records(run_sql(folder, SEQUENCES))
     assert len(got) == len(days) > 0
@@ -86,3 +87,20 @@ def test_a_busy_day_is_solved_in_stretches_side_by_side(spark, tmp_path, capsys)
     with settings(spark, {SLICE_ROWS: 200}):
         assert_exact(spark, write_tables(tmp_path, gps_pings=pings, route_plans=plans)).explain()
     assert "crossing_tables" in capsys.readouterr().out
+
+
+def test_the_tables_of_busy_days_are_joined_in_a_tree(spark, tmp_path, capsys):
+    def align(spark, folder):
+        fleet = Fleet(spark, folder)
+        return align_routes(fleet.tracks, fleet.plans, fan_in=3)
+
+    rng = random.Random(1)
+    days = {"busy": 600, "less busy": 130, "quiet": 2}
+    roads = {name: [8 * i / n + rng.uniform(-2, 2) for i in range(n)] for name, n in days.items()}
+    pings = [ping for name, kms in roads.items() for ping in drive(name, kms)]
+    plans = [plan(1, "busy", [0, 8, 2, 8]), plan(2, "less busy", [8, 0]), plan(3, "quiet", [0, 3])]
+    folder = write_tables(tmp_path, gps_pings=pings, route_plans=plans)
+    with settings(spark, {SLICE_ROWS: 200}):
+        assert_exact(spark, folder, align)
+        align(spark, folder).explain()
+    assert capsys.readouterr().out.count("join_tables") >= 3
