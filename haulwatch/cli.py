@@ -97,7 +97,7 @@ def maps_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def tiles_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut all paths in detection's output into map tiles."""
-    tiles = export_tiles(spark, args.output_dir, args.tile_dir, args.format, args.zooms)
+    tiles = export_tiles(spark, args.output_dir, args.tile_dir, args.format, args.zooms, args.wrap)
     per_zoom = tiles.select(*TILE_KEY).distinct().groupBy("zoom").count()
     _print_json({"tiles_by_zoom": dict(sorted(per_zoom.collect()))})
 
@@ -105,7 +105,7 @@ def tiles_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def outlines_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the cells of a catalog's zones as GeoJSON polygons."""
     places = catalog_places(read_catalog(spark, args.catalog_path))
-    corners = maps.export_outlines(places, args.output_dir, _options(HexGrid, args))
+    corners = maps.export_outlines(places, args.output_dir, _grid(args))
     rings = "count_if(ring_no = 0) AS areas", "count_if(ring_no > 0) AS holes"
     _print_row(corners.where("vertex_no = 0").selectExpr(*rings))
 
@@ -203,7 +203,7 @@ def reconcile_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def sql_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run your own SQL, with the cell and distance functions, on a folder of tables."""
-    register_functions(spark, _options(HexGrid, args))
+    register_functions(spark, _grid(args))
     for name in schemas.TABLES:
         if find(spark, args.tables_dir, f"{name}.parquet"):
             read_table(spark, args.tables_dir, name).createOrReplaceTempView(name)
@@ -233,8 +233,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help=list_queries.__doc__)
 
     tuning, names = _option_parser(Rules, HexGrid), _option_parser(InputNames)
-    tuning.add_argument("--worldwide", action="store_true", help="use the grid of the whole Earth")
-    plane = _option_parser(HexGrid)
+    gridded = _option_parser(HexGrid)
+    for options in (tuning, gridded):
+        options.add_argument("--worldwide", action="store_true", help="use the whole Earth's grid")
     text, stored, shown, live = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     text.add_argument("--multiline", action="store_true", help="ping values may hold line breaks")
     stored.add_argument("--format", choices=FORMATS, default="csv", help="of detection's output")
@@ -258,7 +259,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--seed", type=int, default=1, help="of that sample")
     command = add(tiles_command, "output_dir tile_dir", stored)
     command.add_argument("--zooms", type=int, nargs="+", default=ZOOMS)
-    add(outlines_command, "catalog_path output_dir", plane)
+    command.add_argument("--wrap", action="store_true", help="let paths cross the date line")
+    add(outlines_command, "catalog_path output_dir", gridded)
     add(pings_command, "output_dir truck_id date", stored, shown)
     add(export_command, "tables_dir data_dir")
     command = add(import_command, "export_dir output_dir", text)
@@ -282,7 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--reviews-dir", help="the second source of the job followups")
     add(feed_command, "source_dir store_dir", live, shown)
     add(reconcile_command, "pings_dir messages_dir store_dir", live)
-    add(sql_command, "statement tables_dir", shown, plane)
+    add(sql_command, "statement tables_dir", shown, gridded)
     command = add(query_command, "name tables_dir", shown, name=plans())
     command.add_argument("--output-dir", help="where to store the whole result, as NAME.parquet")
     return parser

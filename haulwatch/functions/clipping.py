@@ -23,18 +23,22 @@ _MAX_LATITUDE = 85.05
 _PIECES_AT_ONCE = 1 << 18
 
 
-def clip(zooms: Sequence[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def clip(
+    zooms: Sequence[int], wrap: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Each row once per :data:`CLIPPED` tile of the line through its ``lats`` and ``lons``."""
     for batch, zoom in ((batch, zoom) for batch in batches for zoom in zooms):
         rows = np.repeat(np.arange(len(batch)), batch["lats"].value_lengths())
         points = web_mercator(*(batch[name].flatten().to_numpy() for name in ("lats", "lons")))
         points *= 2**zoom
         steps, moves = np.flatnonzero(np.diff(rows) == 0), np.diff(points)
+        if wrap:
+            moves[0] -= np.round(moves[0] / 2**zoom) * 2**zoom
         # Wild fixes cross thousands of tiles, so the work is cut by pieces and not by steps.
         shares = np.cumsum(np.abs(moves[:, steps]).sum(axis=0) + 1) // _PIECES_AT_ONCE
         for some in np.split(steps, np.flatnonzero(np.diff(shares)) + 1):
             if len(some):
-                owners, tiles = _tiles(points, moves, rows, some, zoom)
+                owners, tiles = _tiles(points, moves, rows, some, zoom, wrap)
                 others = batch.drop_columns(["lats", "lons"]).take(owners)
                 yield pa.record_batch(dict(zip(others.column_names, others.columns)) | tiles)
 
@@ -45,12 +49,18 @@ def web_mercator(lats: np.ndarray, lons: np.ndarray) -> np.ndarray:
     return np.stack([(lons + 180) / 360, (1 - northings / np.pi) / 2])
 
 
-def _pieces(points: np.ndarray, moves: np.ndarray, steps: np.ndarray, n_tiles: int) -> tuple:
-    """For each piece: its step, the shares of that at which it enters and leaves, and its tile."""
+def _pieces(
+    points: np.ndarray, moves: np.ndarray, steps: np.ndarray, n_tiles: int, wrap: bool
+) -> tuple:
+    """For each piece: its step, the shares of that at which it enters and leaves, and its tile.
+
+    On a map that wraps, columns are counted on beyond its left and right borders.
+    """
     enters, leaves, tiles = np.zeros(len(steps)), np.ones(len(steps)), []
-    for starts, slopes in zip(points, moves):
+    for starts, slopes, beyond in zip(points, moves, (n_tiles if wrap else 0, 0)):
         ends = starts[steps] + slopes[steps] * np.stack([enters, leaves])
-        first, last = np.sort(ends, axis=0).astype(np.int32).clip(0, n_tiles - 1)
+        spanned = np.floor(np.sort(ends, axis=0)).astype(np.int32)
+        first, last = spanned.clip(-beyond, n_tiles - 1 + beyond)
         counts = last - first + 1
         of = np.repeat(np.arange(len(steps)), counts)
         tile = last[of] + np.arange(1, len(of) + 1) - np.cumsum(counts)[of]
@@ -65,19 +75,27 @@ def _pieces(points: np.ndarray, moves: np.ndarray, steps: np.ndarray, n_tiles: i
 
 
 def _tiles(
-    points: np.ndarray, moves: np.ndarray, rows: np.ndarray, steps: np.ndarray, zoom: int
+    points: np.ndarray,
+    moves: np.ndarray,
+    rows: np.ndarray,
+    steps: np.ndarray,
+    zoom: int,
+    wrap: bool,
 ) -> tuple[np.ndarray, dict]:
     """Gather the steps' pieces by row and tile, joining those that follow on into lines."""
-    pieces = _pieces(points, moves, steps, 2**zoom)
-    by_tile = np.lexsort(pieces[-1])
+    pieces = _pieces(points, moves, steps, 2**zoom, wrap)
+    by_tile = np.lexsort(pieces[-1] % 2**zoom)
     steps, enters, leaves, tiles = (column[..., by_tile] for column in pieces)
+    starts, moves = (points[:, steps] - tiles) * TILE_PX, moves[:, steps] * TILE_PX
+    heads, tails, tiles = starts + moves * enters, starts + moves * leaves, tiles % 2**zoom
+
     opens_tile = np.diff(np.vstack([rows[steps], tiles]), prepend=-1).any(axis=0)
-    opens_line = opens_tile | (steps + enters != np.roll(steps + leaves, 1))
+    # The one tile of zoom 0 can be left on one side and entered on the other.
+    comes_round = np.abs(heads[0] - np.roll(tails[0], 1)) > TILE_PX / 2
+    opens_line = opens_tile | comes_round | (steps + enters != np.roll(steps + leaves, 1))
     firsts, line_firsts = np.flatnonzero(opens_tile), np.flatnonzero(opens_line)
 
-    starts, moves = (points[:, steps] - tiles) * TILE_PX, moves[:, steps] * TILE_PX
-    heads = (starts + moves * enters)[:, opens_line]
-    vertices = np.insert(starts + moves * leaves, line_firsts, heads, axis=1)
+    vertices = np.insert(tails, line_firsts, heads[:, opens_line], axis=1)
     lines = _lists(
         pa.StructArray.from_arrays(vertices, ["x", "y"]), line_firsts + np.arange(len(line_firsts))
     )

@@ -36,6 +36,12 @@ class WorldGrid:
         """The greatest width of a cell."""
         return math.sqrt(3) * self.edge_m
 
+    def n_columns(self, row: Sql) -> Sql:
+        """How many cells a row has. They count eastwards from the date line."""
+        widest_at = f"greatest(abs({self._row_lat(row)}) - {double(self.row_degrees / 2)}, 0)"
+        at_equator = double(360 * METRES_PER_DEGREE / self.column_m)
+        return f"ceil({at_equator} * cos(radians({widest_at})))"
+
     def cell(self, lat: Sql = "latitude", lon: Sql = "longitude") -> Sql:
         """Id of the cell that holds the position; null if that is invalid."""
         row = self._row(lat)
@@ -45,7 +51,7 @@ class WorldGrid:
         return self._row_lat(cell_r(cell))
 
     def centre_lon(self, cell: Sql) -> Sql:
-        return f"(({cell_q(cell)} + 0.5D) * 360 / {self._n_columns(cell_r(cell))} - 180)"
+        return f"(({cell_q(cell)} + 0.5D) * 360 / {self.n_columns(cell_r(cell))} - 180)"
 
     def reach_km(self, steps: Sql | int) -> Sql:
         """The radius of the circle that is as large as the hexagons within so many steps."""
@@ -81,13 +87,8 @@ class WorldGrid:
     def _row_lat(self, row: Sql) -> Sql:
         return f"(({row} + 0.5D) * {double(self.row_degrees)} - 90)"
 
-    def _n_columns(self, row: Sql) -> Sql:
-        widest_at = f"greatest(abs({self._row_lat(row)}) - {double(self.row_degrees / 2)}, 0)"
-        at_equator = double(360 * METRES_PER_DEGREE / self.column_m)
-        return f"ceil({at_equator} * cos(radians({widest_at})))"
-
     def _cell_in_row(self, row: Sql, lon: Sql, shift: Sql = "0") -> Sql:
-        n_columns = self._n_columns(row)
+        n_columns = self.n_columns(row)
         column = f"pmod(floor(({lon} + 180) / 360 * {n_columns}) + {shift}, {n_columns})"
         return pack_cell(column, row)
 

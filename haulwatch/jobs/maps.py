@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.functions.columns import double, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
+from haulwatch.functions.worldgrid import Grid
 from haulwatch.operators import layers, outlines
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.joins import lookup_join
@@ -120,7 +121,7 @@ def read_manifests(spark: SparkSession, output_dir: str) -> DataFrame:
     return reduce(DataFrame.union, manifests)
 
 
-def export_outlines(places: DataFrame, output_dir: str, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def export_outlines(places: DataFrame, output_dir: str, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Write the areas that detection really counts as authorized or restricted, as polygons.
 
     They go to ``output_dir/cover_outlines.geojsonl``, in place of an earlier export, each with its

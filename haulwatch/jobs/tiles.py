@@ -28,19 +28,22 @@ def export_tiles(
     tile_dir: str,
     output_format: str = "csv",
     zooms: Sequence[int] = ZOOMS,
+    wrap: bool = False,
 ) -> DataFrame:
     """Cut the path of every truck-day in detection's output into styled tiles, and return those.
 
     They replace an earlier export in ``tile_dir``. Each zoom has a folder, whose files hold ranges
     of tiles. So one tile is found by the files' statistics, and a crowded one spans several files.
+    Set ``wrap`` for a fleet that works across the date line.
     """
     pings = ENRICHED_PINGS.read(spark, ENRICHED_PINGS.path(output_dir, output_format))
     decisions = DECISIONS.read(spark, DECISIONS.path(output_dir, output_format))
     flagged = decisions.where("is_anomaly").select(*DAY_KEY, "is_anomaly", "severity")
     order = [*TILE_KEY, *DAY_KEY, "segment_no"]
     with scratch_scope(spark):
+        segments = path_segments(path_points(pings))
         # Finding the ranges would otherwise clip every path a second time.
-        clipped = materialize(clip_to_tiles(path_segments(path_points(pings)), zooms), "clipped")
+        clipped = materialize(clip_to_tiles(segments, zooms, wrap), "clipped")
         judged = lookup_join(clipped, flagged, DAY_KEY, "left").fillna({"is_anomaly": False})
         styled = with_line_style(judged).drop("is_anomaly", "severity")
         ranged = styled.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -1,14 +1,14 @@
-"""Dissolving sets of hexagons into polygons with holes.
+"""Dissolving sets of grid cells into polygons with holes.
 
-Corners are held as whole numbers, in half columns east and half edges north, so that neighbours
-share them exactly. An edge between two cells of a layer occurs once in each direction, and cancels.
-Three edges meet at a corner, so those that are left form rings that never touch or branch.
+An edge between two cells of a layer occurs once in each direction, and cancels. The edges that are
+left form rings, whose corners are numbered by pointer jumping, so no task walks along a ring.
 """
 
 from pyspark.sql import DataFrame
 
 from haulwatch.functions.columns import Sql, named
-from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, cell_q, cell_r
+from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid, cell_q, cell_r, pack_cell
+from haulwatch.functions.worldgrid import Grid, WorldGrid
 from haulwatch.operators.graphs import connected_components, cycle_positions
 from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.zones import cell_owners
@@ -21,39 +21,29 @@ AREA_KEY = ["layer", "area_id"]
 _CORNERS = [(0, -2), (1, -1), (1, 1), (0, 2), (-1, 1), (-1, -1)]
 
 
-def cover_cells(places: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def cover_cells(places: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """Each ``cell`` of the ``layer`` authorized or restricted, with the zone that wins it."""
     both = """stack(2, 'authorized', authorized_id, authorized_label,
         'restricted', restricted_id, restricted_name) AS (layer, zone_id, zone)"""
     return cell_owners(places, grid=grid).selectExpr("cell", both).where("zone_id IS NOT NULL")
 
 
-def dissolve(cells: DataFrame, grid: HexGrid = DEFAULT_GRID) -> tuple[DataFrame, DataFrame]:
+def dissolve(cells: DataFrame, grid: Grid = DEFAULT_GRID) -> tuple[DataFrame, DataFrame]:
     """The areas that the rows of :func:`cover_cells` form, and the corners of their rings.
 
     An area is a connected set of one layer's cells, and its ``area_id`` is the least of them. It
-    has ``n_cells``, ``n_zones`` and the ``zones``' names.
+    has ``n_cells``, ``n_zones`` and the ``zones``' names. Cells are connected by edges, not by
+    corners, and never across the date line, where GeoJSON wants its polygons cut.
 
     Corners count from south to north, and then from west to east. A ring's ``vertex_no`` starts at
     its first corner and keeps the area on the left, and ``ring_no`` follows those starts. So ring
     0 is the outer one and runs counter-clockwise, and holes run clockwise.
     """
     cells = materialize(cells, "cells")
-    edges = materialize(_edges(cells), "edges")
-    border = edges.where("size(sides) = 1").selectExpr("inline(sides)")
-    shared = edges.where("size(sides) = 2").selectExpr("sides[0].owner AS a", "sides[1].owner AS b")
-    patches, rings = in_parallel(
-        cells.sparkSession,
-        lambda: connected_components(shared).toDF("owner", "patch"),
-        lambda: cycle_positions(border.select("node", "previous")),
-    )
-
-    def in_areas(rows: DataFrame) -> DataFrame:
-        key = named(layer="owner.layer", area_id="nvl(patch, owner).cell")
-        return rows.join(patches, "owner", "left").drop("layer").select("*", *key)
-
+    trace = _trace_rectangles if isinstance(grid, WorldGrid) else _trace_hexagons
+    patches, traced = trace(cells, grid)
     areas = (
-        in_areas(cells.selectExpr("*", "struct(layer, cell) AS owner"))
+        _in_areas(cells.selectExpr("*", "struct(layer, cell) AS owner"), patches)
         .groupBy(*AREA_KEY, "zone_id", "zone")
         .agg(*named(n_cells="count(*)"))
         .groupBy(*AREA_KEY)
@@ -63,17 +53,11 @@ def dissolve(cells: DataFrame, grid: HexGrid = DEFAULT_GRID) -> tuple[DataFrame,
             )
         )
     )
-    corners = materialize(in_areas(border.join(rings, "node")), "corners")
+    corners = materialize(_in_areas(traced, patches), "corners")
     ring_no = f"row_number() OVER (PARTITION BY {', '.join(AREA_KEY)} ORDER BY start) - 1"
     numbers = corners.where("position = 0").select("start", *named(ring_no=ring_no))
-    return areas, lookup_join(corners, numbers, ["start"]).select(
-        *AREA_KEY,
-        "ring_no",
-        *named(
-            vertex_no="int(position)",
-            lat=grid.lat_at(f"node.north * {grid.edge_m / 2!r}D"),
-            lon=grid.lon_at(f"node.east * {grid.column_m / 2!r}D"),
-        ),
+    return areas, lookup_join(corners, numbers, ["start"]).selectExpr(
+        *AREA_KEY, "ring_no", "int(position) AS vertex_no", "lat", "lon"
     )
 
 
@@ -89,6 +73,39 @@ def polygons(areas: DataFrame, corners: DataFrame) -> DataFrame:
     )
 
 
+def _in_areas(rows: DataFrame, patches: DataFrame) -> DataFrame:
+    key = named(layer="owner.layer", area_id="nvl(patch, owner).cell")
+    joined = rows.join(patches.toDF("owner", "patch"), "owner", "left")
+    return joined.drop("layer").select("*", *key)
+
+
+def _border(edges: DataFrame) -> DataFrame:
+    return edges.where("size(sides) = 1").selectExpr("inline(sides)")
+
+
+def _joined(edges: DataFrame) -> DataFrame:
+    return edges.where("size(sides) = 2").selectExpr("sides[0].owner AS a", "sides[1].owner AS b")
+
+
+def _trace_hexagons(cells: DataFrame, grid: HexGrid) -> tuple[DataFrame, DataFrame]:
+    """The cells' components, and each corner of a border with its ``owner`` and place on its ring.
+
+    Corners are held as whole numbers, in half columns east and half edges north, so that neighbours
+    share them exactly. Three edges meet at a corner, so rings never touch or branch.
+    """
+    edges = materialize(_edges(cells), "edges")
+    patches, rings = in_parallel(
+        cells.sparkSession,
+        lambda: connected_components(_joined(edges)),
+        lambda: cycle_positions(_border(edges).select("node", "previous")),
+    )
+    position = named(
+        lat=grid.lat_at(f"node.north * {grid.edge_m / 2!r}D"),
+        lon=grid.lon_at(f"node.east * {grid.column_m / 2!r}D"),
+    )
+    return patches, _border(edges).join(rings, "node").select("*", *position)
+
+
 def _edges(cells: DataFrame) -> DataFrame:
     """Each edge's one or two ``sides``: the cell on its left, from ``previous`` to ``node``."""
 
@@ -105,3 +122,62 @@ def _edges(cells: DataFrame) -> DataFrame:
         .agg(*named(sides="collect_list(struct(owner, previous, node))"))
         .select("sides")
     )
+
+
+def _trace_rectangles(cells: DataFrame, grid: WorldGrid) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`_trace_hexagons`, for rows whose cells don't line up with those of the next.
+
+    Only west and east sides can cancel. Along a parallel, the ends of those that are left pair up
+    in order, which gives the level edges. Where an area touches itself at a corner, the west side
+    is paired first, so that two rings meet there and neither passes the corner twice.
+    """
+    placed = cells.select(
+        *named(owner="struct(layer, cell)", row_no=cell_r("cell"), column_no=cell_q("cell"))
+    ).select("*", *named(n_here=grid.n_columns("row_no"), n_above=grid.n_columns("row_no + 1")))
+    uprights = materialize(_uprights(placed), "edges")
+    patches = connected_components(_joined(uprights).union(_stacked(placed)))
+    sides = materialize(_in_areas(_border(uprights), patches), "sides")
+
+    along = f"OVER (PARTITION BY {', '.join(AREA_KEY)}, at.north ORDER BY at)"
+    partner = f"if(row_number() {along} % 2 = 1, lead(at) {along}, lag(at) {along})"
+    levels = (
+        sides.selectExpr(*AREA_KEY, "owner", "stack(2, previous, true, node, false) AS (at, opens)")
+        .selectExpr("owner", f"{partner} AS previous", "at AS node", "opens")
+        .where("opens AND previous != node")
+        .drop("opens")
+    )
+    border = materialize(levels.unionByName(sides.select(*levels.columns)), "border")
+    position = named(lat=f"node.north * 180D / {grid.n_rows} - 90", lon="node.east * 360 - 180")
+    rings = cycle_positions(border.select("node", "previous"))
+    return patches, border.join(rings, "node").select("*", *position)
+
+
+def _uprights(placed: DataFrame) -> DataFrame:
+    """The ``sides`` of each edge along a meridian, which is a share of the way round the Earth.
+
+    Equal fractions give equal doubles, so corners of different rows match exactly.
+    """
+
+    def corner(east: int, north: int) -> Sql:
+        return f"""struct(owner.layer AS layer, row_no + {north} AS north,
+            (column_no + {east}) / n_here AS east, {east} AS side)"""
+
+    west, east = f"{corner(0, 1)}, {corner(0, 0)}", f"{corner(1, 0)}, {corner(1, 1)}"
+    return (
+        placed.selectExpr("owner", "row_no", f"stack(2, {west}, {east}) AS (previous, node)")
+        .groupBy("node.layer", "row_no", "node.east")
+        .agg(*named(sides="collect_list(struct(owner, previous, node))"))
+        .select("sides")
+    )
+
+
+def _stacked(placed: DataFrame) -> DataFrame:
+    """Each cell ``a`` with the cells ``b`` of the row above that share more than a corner."""
+    first, last = "column_no * n_above div n_here", "((column_no + 1) * n_above - 1) div n_here"
+    above = f"struct(owner.layer AS layer, {pack_cell('above', 'row_no + 1')} AS cell)"
+    return (
+        placed.selectExpr("*", f"explode(sequence({first}, {last})) AS above")
+        .select(*named(a="owner", b=above))
+        .join(placed.selectExpr("owner AS b"), "b", "left_semi")
+        .select("a", "b")
+    )

@@ -20,11 +20,14 @@ _MAX_ZOOM = 20
 _SLIVER_PX = 0.001
 
 
-def clip_to_tiles(segments: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFrame:
+def clip_to_tiles(
+    segments: DataFrame, zooms: Sequence[int] = ZOOMS, wrap: bool = False
+) -> DataFrame:
     """A row, or seldom a few, per tile and path segment that runs through it, even between points.
 
     ``lines`` has a line for each time that it does so, as ``x`` and ``y`` in pixels from the tile's
-    top left corner. ``length_px`` is their length. Nothing is thinned or wrapped.
+    top left corner. ``length_px`` is their length. Nothing is thinned. With ``wrap``, a step takes
+    the shorter way round the Earth, across the date line if need be; without, it stays on the map.
     """
     if not zooms or not all(0 <= zoom <= _MAX_ZOOM for zoom in zooms):
         raise ValueError(f"Give at least one zoom, and only such from 0 to {_MAX_ZOOM}")
@@ -32,7 +35,7 @@ def clip_to_tiles(segments: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFram
     schema = f"{segments.select(*key).schema.toNullable().toDDL()}, {clipping.CLIPPED}"
     return (
         segments.select(*key, *named(lats="points.latitude", lons="points.longitude"))
-        .mapInArrow(partial(clipping.clip, sorted(set(zooms))), schema)
+        .mapInArrow(partial(clipping.clip, sorted(set(zooms)), wrap), schema)
         .where("length_px > 0")
     )
 
