@@ -46,6 +46,23 @@ def with_cells(rows: str, lat: str = "latitude", lon: str = "longitude") -> str:
         FROM ({rows}))"""
 
 
+def with_world_cells(rows: str, lat: str = "latitude", lon: str = "longitude") -> str:
+    """The rows of a statement with ``q``, ``r``, ``cell`` and its centre on the worldwide grid."""
+    return f"""
+    SELECT * EXCLUDE (n_rows, height, n_columns), {cell_id()} AS cell,
+           (q + 0.5) * 360 / n_columns - 180 AS centre_lon
+    FROM (
+        SELECT *, ceil(180 * {METRES_PER_DEGREE} / 300) AS n_rows, 180 / n_rows AS height,
+               CASE WHEN {valid(lat, lon)}
+                    THEN least(floor(({lat} + 90) / height), n_rows - 1)::BIGINT END AS r,
+               (r + 0.5) * height - 90 AS centre_lat,
+               ceil(360 * {METRES_PER_DEGREE} / (200 * sqrt(3))
+                    * cos(radians(greatest(abs(centre_lat) - height / 2, 0))))::BIGINT AS n_columns,
+               CASE WHEN r IS NOT NULL
+                    THEN floor(({lon} + 180) / 360 * n_columns)::BIGINT % n_columns END AS q
+        FROM ({rows}))"""
+
+
 def steps(dq: str, dr: str) -> str:
     return f"greatest(abs({dq}), abs({dr}), abs(({dq}) + ({dr})))"
 

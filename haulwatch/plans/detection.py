@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.functions.columns import round_mean
+from haulwatch.functions.worldgrid import WorldGrid
 from haulwatch.jobs.detection import run_detection
 from haulwatch.jobs.loading import store_enriched_pings
 from haulwatch.jobs.nightly import NightlyDetection
@@ -160,3 +161,18 @@ def trailing_baseline_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purged_fleet_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dwell baseline after each pass of removing flagged days, until none is left."""
     return baselines.purge_baseline(Fleet(spark, tables_dir).counts)
+
+
+def worldwide_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each truck-day's explained decision, on the grid whose cells keep their size anywhere."""
+    return scoring.audit_trail(Fleet(spark, tables_dir, WorldGrid()).audited_decisions)
+
+
+def grid_sensitive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days whose severity hangs on cell borders: it differs on the worldwide grid."""
+    compared = ["severity", "restricted_ping_count", "dwell_unknown_pings"]
+    regional = Fleet(spark, tables_dir).decisions.select(*DAY_KEY, *compared)
+    worldwide = Fleet(spark, tables_dir, WorldGrid()).decisions.selectExpr(
+        *DAY_KEY, *(f"{name} AS worldwide_{name}" for name in compared)
+    )
+    return regional.join(worldwide, DAY_KEY).where("severity != worldwide_severity")

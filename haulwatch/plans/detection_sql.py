@@ -1,9 +1,10 @@
 """The results of :mod:`haulwatch.plans.detection`, stated in DuckDB SQL."""
 
-from haulwatch.plans.common_sql import finite, rounded, with_cells
+from haulwatch.plans.common_sql import finite, km, rounded, with_cells, with_world_cells
 from haulwatch.plans.zones_sql import (
     AUTHORIZED_COVER,
     LOAD_ZONE_CATALOGS,
+    PLACES,
     RESTRICTED_COVER,
     SNAPSHOTS,
     covered_cells,
@@ -22,6 +23,10 @@ MEASURES = """n_pings, restricted_zone_hit, restricted_ping_count, off_hours_pin
 
 def enriched(pings: str) -> str:
     """The pings of a statement with their cell, zones, hour and date."""
+    return _with_zones(with_cells(pings), AUTHORIZED_COVER, RESTRICTED_COVER)
+
+
+def _with_zones(indexed: str, authorized_cover: str, restricted_cover: str) -> str:
     return f"""
     SELECT p.* EXCLUDE (q, r) REPLACE ({finite("latitude")} AS latitude,
                {finite("longitude")} AS longitude, {finite("speed_kmh")} AS speed_kmh),
@@ -29,9 +34,9 @@ def enriched(pings: str) -> str:
            split_part(coalesce(a.zone, 'unknown'), ':', 1) AS zone_type,
            coalesce(b.zone_name, '') AS restricted_violation,
            hour(ts)::INT AS hour, ts::DATE AS date
-    FROM ({with_cells(pings)}) p
-    LEFT JOIN ({AUTHORIZED_COVER}) a ON p.cell = a.cell
-    LEFT JOIN ({RESTRICTED_COVER}) b ON p.cell = b.cell"""
+    FROM ({indexed}) p
+    LEFT JOIN ({authorized_cover}) a ON p.cell = a.cell
+    LEFT JOIN ({restricted_cover}) b ON p.cell = b.cell"""
 
 
 def measured(enriched_pings: str) -> str:
@@ -126,7 +131,7 @@ FROM (SELECT truck_id, date, 1 AS priority, 'restricted_violation' AS kind,
       FROM decisions)
 WHERE reason IS NOT NULL"""
 
-AUDIT_TRAIL = f"""
+_SELECT_AUDIT = f"""
 SELECT truck_id, date, is_anomaly, severity, primary_reason, rule_score, statistical_score,
        final_score,
        struct_pack(
@@ -135,8 +140,9 @@ SELECT truck_id, date, is_anomaly, severity, primary_reason, rule_score, statist
            off_hours := if(worked_late, struct_pack(pings := off_hours_pings), NULL),
            dwell_outlier := if(dwell_reason IS NOT NULL,
                struct_pack(pings := dwell_unknown_pings, fleet_p90 := p90), NULL)) AS evidence,
-       {MEASURES}
-FROM ({DECISIONS})"""
+       {MEASURES}"""
+
+AUDIT_TRAIL = f"{_SELECT_AUDIT} FROM ({DECISIONS})"
 DETECT_ANOMALIES = AUDIT_TRAIL
 
 NIGHTLY_DETECTION = f"""
@@ -193,3 +199,34 @@ WITH RECURSIVE passes AS (
 SELECT round_no, count(*) AS n_truck_days, max(p90) AS dwell_unknown_p90,
        count(*) FILTER (is_anomaly) AS n_removed, round_no = max(round_no) OVER () AS is_final
 FROM ({_SCORED_PASS}) GROUP BY round_no"""
+
+_WORLDWIDE_PINGS = _with_zones(
+    "FROM indexed",
+    """SELECT DISTINCT ON (cell) cell, zone_type || ':' || zone_name AS zone
+       FROM reached WHERE NOT restricted ORDER BY cell, list_rank, zone_id""",
+    """SELECT DISTINCT ON (cell) cell, zone_name
+       FROM reached WHERE restricted ORDER BY cell, zone_id DESC""",
+)
+
+# No covers are laid out here: each visited cell is measured against the zones at its latitude.
+_WORLDWIDE_DECISIONS = f"""
+WITH indexed AS ({with_world_cells("FROM gps_pings")}),
+reached AS (
+    SELECT v.cell, zone_id, zone_name, zone_type, restricted, list_rank
+    FROM (SELECT DISTINCT cell, centre_lat, centre_lon FROM indexed) v
+    JOIN ({with_world_cells(PLACES, "lat", "lon")}) z
+        ON v.centre_lat BETWEEN lat - 0.02 AND lat + 0.02
+    WHERE v.cell = z.cell
+       OR pi() * {km("lat", "lon", "v.centre_lat", "v.centre_lon")} ** 2 / (0.3 * 0.2 * sqrt(3))
+          <= CASE WHEN NOT restricted THEN 37 WHEN radius_km < 1 THEN 7 ELSE 19 END),
+days AS ({measured(_WORLDWIDE_PINGS)})
+{scored("FROM days", f"SELECT {P90} FROM days")}"""
+
+WORLDWIDE_AUDIT_TRAIL = f"{_SELECT_AUDIT} FROM ({_WORLDWIDE_DECISIONS})"
+
+GRID_SENSITIVE_DAYS = f"""
+SELECT truck_id, date, h.severity, h.restricted_ping_count, h.dwell_unknown_pings,
+       w.severity AS worldwide_severity, w.restricted_ping_count AS worldwide_restricted_ping_count,
+       w.dwell_unknown_pings AS worldwide_dwell_unknown_pings
+FROM ({DECISIONS}) h JOIN ({_WORLDWIDE_DECISIONS}) w USING (truck_id, date)
+WHERE h.severity != w.severity"""

@@ -4,6 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.functions.hexgrid import DEFAULT_GRID
+from haulwatch.functions.worldgrid import Grid
 from haulwatch.operators import episodes
 from haulwatch.operators.enrich import enrich_pings
 from haulwatch.operators.features import truck_day_counts, truck_day_features
@@ -17,11 +19,12 @@ from haulwatch.sources.tables import read_table
 
 
 class Fleet:
-    """The tables in ``tables_dir``, each at ``NAME.parquet``, under the default rules and grid."""
+    """The tables in ``tables_dir``, each at ``NAME.parquet``, under the default rules."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, grid: Grid = DEFAULT_GRID):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.grid = grid
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -44,7 +47,7 @@ class Fleet:
 
     @cached_property
     def index(self) -> ZoneIndex:
-        return ZoneIndex.build(self.places)
+        return ZoneIndex.build(self.places, grid=self.grid)
 
     @cached_property
     def enriched(self) -> DataFrame:

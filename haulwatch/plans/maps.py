@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.functions.worldgrid import WorldGrid
 from haulwatch.jobs import maps
 from haulwatch.jobs.detection import run_detection
 from haulwatch.jobs.tiles import export_tiles
@@ -116,6 +117,12 @@ def cover_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maps.export_outlines(Fleet(spark, tables_dir).places, scratch_folder(spark, "outlines"))
 
 
+def worldwide_cover_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the polygons that detection uses on the worldwide grid, and list their corners."""
+    places, folder = Fleet(spark, tables_dir).places, scratch_folder(spark, "outlines")
+    return maps.export_outlines(places, folder, WorldGrid())
+
+
 def _detect(spark: SparkSession, tables_dir: str) -> str:
     folder = scratch_folder(spark, "maps")
     zones_path = write_catalog(nest_catalogs(Fleet(spark, tables_dir).places), folder)
