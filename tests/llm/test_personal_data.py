@@ -1,16 +1,22 @@
 """Every name, number, address and key in these tests is made up."""
 
 import hashlib
+import math
+import random
 import re
+import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from haulwatch.llm import queries
 from haulwatch.llm.identifiers import base_spans
 from haulwatch.llm.personal_data import estimate_accuracies, find_personal_data, fit_span_model
+from haulwatch.llm.span_labelers import KINDS, candidates
 from tests.llm.support import ODD_ROWS, documents, kept_extras, prose
 from tests.support import records
 
@@ -99,6 +105,44 @@ def test_disguised_and_further_kinds_are_added_and_lookalikes_are_not(spark):
     assert found == {(i, kind, span, False) for i, (kind, _, span) in enumerate(PLANTED)}
 
 
+def added_by_brute_force(text, model, threshold=0.7):
+    """Score every candidate of every kind by itself, and take the best one left, over and over."""
+
+    def score(span, votes, features):
+        accuracies = model.reliabilities[span.kind].values()
+        odds = sum(vote * math.log(a / (1 - a)) for vote, a in zip(votes, accuracies))
+        weights, (of_odds, intercept) = model.weights[:-2], model.weights[-2:]
+        logit = sum(weights[zlib.crc32(feature.encode()) % len(weights)] for feature in features)
+        return 1 / (1 + math.exp(-logit - of_odds * odds - intercept))
+
+    def is_free(span):
+        return all(span.end <= start or end <= span.start for _, start, end in [*base, *added])
+
+    scores = {found.span: score(*found) for kind in KINDS for found in candidates(text, kind)}
+    base, added = by_plain_rules(text), {}
+    while left := [(s, span) for span, s in scores.items() if s >= threshold and is_free(span)]:
+        best, span = max(left)
+        added[tuple(span)] = best
+    return added
+
+
+def test_added_spans_are_those_of_scoring_every_candidate_even_when_all_tie(spark):
+    rng = random.Random(0)
+    phrases = [part for _, cue, span in PLANTED for part in (cue, span, cue + span)] + HARMLESS
+    phrases += ["Anna Maria Smith Jones", "mail a@b.org", "+33 1 23 45 67 89", "😀", "\n"]
+    texts = [" ".join(rng.choices(phrases, k=rng.randint(1, 6))) for _ in range(400)]
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
+    fitted = fit_span_model(docs)
+    indifferent = replace(fitted, weights=np.append(np.zeros(len(fitted.weights) - 1), 2.0))
+    for model in (fitted, indifferent):
+        kinds = set()
+        for row in find_personal_data(docs, model).select("text", "spans").collect():
+            added = {span[:3]: span.score for span in row.spans if not span.is_base}
+            assert added == pytest.approx(added_by_brute_force(row.text or "", model))
+            kinds |= {kind for kind, *_ in added}
+        assert kinds == {kind.name for kind in KINDS}
+
+
 def test_a_model_of_the_sample_corpus_finds_cued_names_that_no_list_has(spark, data_dir):
     model = fit_span_model(queries.read(spark, data_dir / "sf0.1"))
     names = {"Dear ": "Sophie Dubois", "patient name: ": "Kevin Nguyen", "signed, ": "Oyelar Quist"}
