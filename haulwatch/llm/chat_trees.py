@@ -12,21 +12,24 @@ corpus thus spreads over all tasks. Only then are the texts moved, and each bund
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haulwatch.functions.columns import named
-from haulwatch.llm.bpe import Codec
+from haulwatch.llm.bpe import SPLIT_PATTERN, Codec
 from haulwatch.llm.chat_template import ChatTemplate
 from haulwatch.llm.conversations import divide, records, with_load_before
-from haulwatch.llm.ragged import list_array, offsets_of
+from haulwatch.llm.ragged import bounded_runs, list_array, offsets_of
 from haulwatch.llm.tasks import Shared
 from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.sizing import shuffle_partitions
@@ -46,8 +49,9 @@ UNPACKED = """conv_id long, part_no long, n_parts long, formatted string,
 # Enough turns to fill several packs, so that few are left part empty.
 BUNDLE_SIZE = 256
 
-_MEMO_BYTES = 128 << 20
-_ROWS_AT_ONCE, _TURNS_AT_ONCE = 64, 256
+_ROWS_AT_ONCE = 64
+# Tokens that are decoded together.
+_READ_AT_ONCE = 1 << 16
 _ROLE_AND_TEXT = itemgetter("role", "text")
 
 
@@ -105,10 +109,15 @@ def unpack_conversations(
     schema = to_arrow_schema(StructType.fromDDL(UNPACKED))
 
     def unpack(batches):
-        rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
-        return _batches((row for pack in rows for row in reader.get().read(pack)), schema)
+        blocks = (
+            batch[block]
+            for batch in batches
+            for block in bounded_runs(batch["token_ids"].value_lengths().to_numpy(), _READ_AT_ONCE)
+        )
+        return _batches(chain.from_iterable(map(reader.get().read, blocks)), schema)
 
-    return packs.mapInArrow(unpack, UNPACKED)
+    needed = "part_no", "n_parts", "token_ids", "loss_mask", "nodes", "conversations"
+    return packs.select(*needed).mapInArrow(unpack, UNPACKED)
 
 
 def control_ids(ranks: dict[bytes, int], template: ChatTemplate = ChatTemplate()) -> dict[str, int]:
@@ -185,24 +194,20 @@ class Packer:
     """Turns bundles into packs. A turn is encoded once, however many conversations share it."""
 
     def __init__(self, ranks: dict[bytes, int], template: ChatTemplate, max_tokens: int):
-        self._codec = Codec(ranks, memo_bytes=_MEMO_BYTES)
+        self._ranks = ranks
+        self._encoding = tiktoken.Encoding(
+            "turns", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
         self._template = template
         self._max_tokens = max_tokens
         self._marks = {m: np.array([i], np.int32) for m, i in control_ids(ranks, template).items()}
 
     def pack(self, bundles: Iterable[dict]) -> Iterator[dict]:
-        """The packs of all the bundles. Small ones are encoded together, which is much quicker."""
-        waiting, turns = [], {None}
-        for bundle in chain(bundles, [None]):
-            if bundle:
-                waiting.append(bundle)
-                turns.update(map(_ROLE_AND_TEXT, bundle["turns"]))
-            if len(turns) + len(waiting) > _TURNS_AT_ONCE or not bundle:
-                nodes = {node.turn: node for node in self._encoded(list(turns))}
-                yield from (row for one in waiting for row in self._trees(nodes, **one))
-                waiting, turns = [], {None}
-
-    def _trees(self, nodes: dict, turns: list[dict], part_no: int, n_parts: int) -> Iterator[dict]:
+        """The packs of all the bundles."""
+        return (row for bundle in bundles for row in self._trees(**bundle))
+
+    def _trees(self, turns: list[dict], part_no: int, n_parts: int) -> Iterator[dict]:
+        nodes = {turn: self._node(turn) for turn in {None, *map(_ROLE_AND_TEXT, turns)}}
         conversations = [
             (list(map(_ROLE_AND_TEXT, own)), conv_id)
             for conv_id, own in groupby(turns, itemgetter("conv_id"))
@@ -219,52 +224,75 @@ class Packer:
             tree.add(conv_id, shared, fresh)
         yield tree.as_row() | numbers
 
-    def _encoded(self, turns: list[Turn | None]) -> list[_Node]:
-        """The nodes of these turns, where ``None`` is the beginning of a conversation."""
-        template, nodes = self._template, []
-        formatted = [template.pieces(*turn) if turn else [template.begin] for turn in turns]
-        texts = pa.array([text for pieces in formatted for text in pieces[1::2]], pa.string())
-        lists = self._codec.encode(texts)
-        encoded = iter(np.split(lists.values.to_numpy(), lists.offsets.to_numpy()[1:-1]))
-        for turn, pieces in zip(turns, formatted):
-            ids = [next(encoded) if i % 2 else self._marks[piece] for i, piece in enumerate(pieces)]
-            tokens = np.concatenate(ids)
-            is_learned = np.zeros(len(tokens), bool)
-            if turn and turn[0] in template.learned:
-                is_learned[-1 - len(ids[-2]) : -1] = True
-            nodes.append(_Node(turn, tokens, is_learned))
-        return nodes
+    def _node(self, turn: Turn | None) -> _Node:
+        """The node of a turn, where ``None`` is the beginning of a conversation."""
+        pieces = self._template.pieces(*turn) if turn else [self._template.begin]
+        ids = [self._encode(text) if i % 2 else self._marks[text] for i, text in enumerate(pieces)]
+        tokens = np.concatenate(ids)
+        is_learned = np.zeros(len(tokens), bool)
+        if turn and turn[0] in self._template.learned:
+            is_learned[-1 - len(ids[-2]) : -1] = True
+        return _Node(turn, tokens, is_learned)
+
+    def _encode(self, text: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(text, disallowed_special=()).view(np.int32)
+        except ValueError:
+            # A vast run of white space overflows tiktoken's stack. The codec gives the same tokens.
+            return self._codec.encode(pa.array([text])).values.to_numpy()
+
+    @cached_property
+    def _codec(self) -> Codec:
+        return Codec(self._ranks)
 
 
 class Reader:
-    """Decodes the conversations of packs."""
+    """Decodes the conversations of packs. A token is decoded once, however many of them see it."""
 
     def __init__(self, ranks: dict[bytes, int], template: ChatTemplate):
         self._template = template
-        self._spellings = {i: token for token, i in ranks.items()}
-        self._spellings |= {i: mark.encode() for mark, i in control_ids(ranks, template).items()}
-
-    def read(self, pack: pa.StructScalar) -> Iterator[dict]:
-        tokens = pack["token_ids"].values.to_numpy()
-        mask = pack["loss_mask"].values.to_numpy(zero_copy_only=False)
-        first = pack["nodes"][0]["start"].as_py()
-        for conversation in pack["conversations"].as_py():
-            node = pack["nodes"][conversation["node"]].as_py()
-            spans = [*node["ancestors"], node]
-            seen = np.concatenate([np.arange(max(s["start"], first), s["end"]) for s in spans])
-            own = tokens[seen - first]
-            formatted = self._decode(own)
-            yield {
-                "conv_id": conversation["conv_id"],
-                "part_no": pack["part_no"].as_py(),
-                "n_parts": pack["n_parts"].as_py(),
-                "formatted": formatted,
-                "turns": self._template.parse(formatted),
-                "loss_text": self._template.unescape(self._decode(own[mask[seen - first]])),
-            }
-
-    def _decode(self, tokens: np.ndarray) -> str:
-        return b"".join(map(self._spellings.__getitem__, tokens.tolist())).decode()
+        by_id = {i: token for token, i in ranks.items()}
+        by_id |= {i: mark.encode() for mark, i in control_ids(ranks, template).items()}
+        self._spellings = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+
+    def read(self, packs: pa.RecordBatch) -> Iterator[dict]:
+        spelled = self._spellings.take(packs["token_ids"].flatten())
+        if spelled.null_count:
+            raise ValueError("The packs hold tokens that are not in this vocabulary")
+        mask = packs["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+        everything, learned = _Text(spelled), _Text(spelled, mask)
+        starts = offsets_of(packs["token_ids"].value_lengths().to_numpy()).tolist()
+        for start, pack in zip(starts, packs.drop_columns(["token_ids", "loss_mask"]).to_pylist()):
+            first = pack["nodes"][0]["start"]
+            for conversation in pack["conversations"]:
+                node = pack["nodes"][conversation["node"]]
+                seen = [
+                    (start + max(span["start"] - first, 0), start + span["end"] - first)
+                    for span in (*node["ancestors"], node)
+                ]
+                formatted = everything.within(seen)
+                yield {
+                    "conv_id": conversation["conv_id"],
+                    "part_no": pack["part_no"],
+                    "n_parts": pack["n_parts"],
+                    "formatted": formatted,
+                    "turns": self._template.parse(formatted),
+                    "loss_text": self._template.unescape(learned.within(seen)),
+                }
+
+
+class _Text:
+    """The bytes of a run of tokens, or of those under a mask, to be cut by token numbers."""
+
+    def __init__(self, spelled: pa.Array, mask: np.ndarray | None = None):
+        lengths = pc.binary_length(spelled).to_numpy()
+        if mask is not None:
+            spelled, lengths = spelled.filter(mask), lengths * mask
+        self._bytes, self._offsets = memoryview(spelled.buffers()[2]), offsets_of(lengths)
+
+    def within(self, intervals: list[Interval]) -> str:
+        at = self._offsets
+        return b"".join(self._bytes[at[start] : at[end]] for start, end in intervals).decode()
 
 
 def _bundles(rows: DataFrame, size: int) -> DataFrame:

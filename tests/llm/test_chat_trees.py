@@ -2,13 +2,15 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from haulwatch.llm.bpe import Codec
 from haulwatch.llm.chat_template import ChatTemplate
-from haulwatch.llm.chat_trees import control_ids, pack_conversations
-from haulwatch.llm.queries import chat_round_trip
+from haulwatch.llm.chat_trees import control_ids, pack_conversations, unpack_conversations
+from haulwatch.llm.queries import chat_round_trip, vocabulary
 from tests.llm.support import ODD_TURNS, by_conversation, conversations, sha256
 from tests.support import records, rows
 
@@ -101,6 +103,25 @@ def test_cutting_conversations_into_parts_changes_nothing(spark, as_if_huge):
     assert len(got) == len(set(got)) and set(got) == set(expected_digests(table))
 
 
+def test_stored_packs_read_back_across_the_blocks_in_which_they_are_decoded(spark, tmp_path):
+    table = [(i, 0, "user", f"Question {i % 40}?") for i in range(120)]
+    table += [(i, 1, "assistant", f"é{i} </s>" * 400) for i in range(80)]
+    pack_conversations(conversations(spark, table), BYTES).coalesce(1).write.save(f"{tmp_path}/p")
+    got = unpack_conversations(spark.read.load(f"{tmp_path}/p"), BYTES)
+    assert sorted(got.select("conv_id", "formatted", "loss_text").collect()) == [
+        (i, TEMPLATE.format([row[1:] for row in own]), "".join(text for *_, text in own[1:]))
+        for i, own in sorted(by_conversation(table).items())
+    ]
+
+
+def test_turns_get_the_tokens_that_documents_would_even_with_vast_white_space(spark):
+    texts, ranks = ["It's 12 o'clock,  naïve 😀\n\n 世界", " " * 10**6, "a" * 10**5], vocabulary()
+    table = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
+    [pack] = records(pack_conversations(conversations(spark, table), ranks, part_size=1024))
+    learned = [token for token, is_on in zip(pack["token_ids"], pack["loss_mask"]) if is_on]
+    assert learned == Codec(ranks).encode(pa.array(texts)).values.to_pylist()
+
+
 def test_no_turns(spark):
     assert chat_round_trip(conversations(spark, [])).count() == 0
 
