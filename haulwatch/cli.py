@@ -90,14 +90,15 @@ def evaluate_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def maps_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the overview and drill-down maps as GeoJSON layers."""
     where, names = (spark, args.data_dir, args.output_dir, args.format), _options(InputNames, args)
-    overview = maps.export_overview(*where, args.sample_size, args.seed, names)
-    drilldown = maps.export_drilldown(*where, names)
+    overview = maps.export_overview(*where, args.sample_size, args.seed, names, _grid(args))
+    drilldown = maps.export_drilldown(*where, names, _grid(args))
     _print_json({"overview_paths": overview.count(), "drilldown_paths": drilldown.count()})
 
 
 def tiles_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cut all paths in detection's output into map tiles."""
-    tiles = export_tiles(spark, args.output_dir, args.tile_dir, args.format, args.zooms, args.wrap)
+    where = spark, args.output_dir, args.tile_dir, args.format
+    tiles = export_tiles(*where, args.zooms, wrap=args.worldwide)
     per_zoom = tiles.select(*TILE_KEY).distinct().groupBy("zoom").count()
     _print_json({"tiles_by_zoom": dict(sorted(per_zoom.collect()))})
 
@@ -254,12 +255,12 @@ def build_parser() -> argparse.ArgumentParser:
     add(run_command, "data_dir output_dir", text, stored, names, tuning)
     add(detect_command, "pings_path catalog_path output_dir", text, stored, tuning)
     add(evaluate_command, "decisions_path labels_path")
-    command = add(maps_command, "data_dir output_dir", stored, names)
+    command = add(maps_command, "data_dir output_dir", stored, names, gridded)
     command.add_argument("--sample-size", type=int, default=8, help="normal days on the overview")
     command.add_argument("--seed", type=int, default=1, help="of that sample")
     command = add(tiles_command, "output_dir tile_dir", stored)
     command.add_argument("--zooms", type=int, nargs="+", default=ZOOMS)
-    command.add_argument("--wrap", action="store_true", help="let paths cross the date line")
+    command.add_argument("--worldwide", action="store_true", help="let paths cross the date line")
     add(outlines_command, "catalog_path output_dir", gridded)
     add(pings_command, "output_dir truck_id date", stored, shown)
     add(export_command, "tables_dir data_dir")

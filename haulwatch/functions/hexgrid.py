@@ -55,6 +55,13 @@ class HexGrid:
         stretch = f"cos(radians({lat})) * {double(self.stretch_at(0))}"
         return f"({km} > {_REGION_KM} OR abs({stretch} - 1) > {double(_TOLERABLE_STRETCH)})"
 
+    def mean_position(self, lat: Sql, lon: Sql) -> dict[str, Sql]:
+        """Aggregates for the mean ``lat`` and ``lon``, which are the origin's without any row."""
+        return {
+            "lat": f"nvl(avg({lat}), {double(self.origin_lat)})",
+            "lon": f"nvl(avg({lon}), {double(self.origin_lon)})",
+        }
+
     def x(self, lon: Sql) -> Sql:
         """Metres east of the origin."""
         return f"(({lon} - {double(self.origin_lon)}) * {double(self.metres_per_lon_degree)})"

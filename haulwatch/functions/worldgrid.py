@@ -81,6 +81,14 @@ class WorldGrid:
         """Whether a position lies outside the region that the grid suits, which none does."""
         return "false"
 
+    def mean_position(self, lat: Sql, lon: Sql) -> dict[str, Sql]:
+        """Aggregates for the mean ``lat`` and ``lon``, which are 0 without any row.
+
+        Longitudes are averaged as directions, so that 179 and -179 give 180 and not 0.
+        """
+        direction = f"degrees(atan2(avg(sin(radians({lon}))), avg(cos(radians({lon})))))"
+        return {"lat": f"nvl(avg({lat}), 0)", "lon": f"nvl({direction}, 0)"}
+
     def _row(self, lat: Sql) -> Sql:
         return f"least(floor(({lat} + 90) / {double(self.row_degrees)}), {self.n_rows - 1})"
 

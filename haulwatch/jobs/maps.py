@@ -2,6 +2,7 @@
 
 Each map is a folder of layers, with a manifest that tells how to open it. A path of more than a
 couple of thousand points is written as consecutive line features, told apart by ``segment_no``.
+On the worldwide grid, paths are cut at the date line, and the overview opens amid the zones.
 """
 
 from functools import reduce
@@ -9,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.functions.columns import double, named
-from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
-from haulwatch.functions.worldgrid import Grid
+from haulwatch.functions.hexgrid import DEFAULT_GRID
+from haulwatch.functions.worldgrid import Grid, WorldGrid
 from haulwatch.operators import layers, outlines
 from haulwatch.operators.catalogs import catalog_places
 from haulwatch.operators.joins import lookup_join
@@ -41,7 +42,7 @@ def export_overview(
     sample_size: int = 8,
     seed: int = 1,
     names: InputNames = DEFAULT_NAMES,
-    grid: HexGrid = DEFAULT_GRID,
+    grid: Grid = DEFAULT_GRID,
 ) -> DataFrame:
     """Write all flagged paths, a sample of normal ones, start markers, zones and totals.
 
@@ -53,7 +54,7 @@ def export_overview(
     map_dir = child(output_dir, "overview_map")
     observed = layers.with_undecided_days(decisions, enriched)
     days = materialize(layers.overview_days(observed, sample_size, seed), "map-days")
-    origin = spark.range(1).select(*named(lat=double(grid.origin_lat), lon=double(grid.origin_lon)))
+    centre = _overview_centre(zones, grid)
     totals = decision_summary(decisions).selectExpr(
         "n_decisions AS n_truck_days", "n_flagged", "n_high"
     )
@@ -62,11 +63,11 @@ def export_overview(
         spark,
         lambda: replacing_writer(totals).json(child(map_dir, "totals.json")),
         lambda: geojson.write_points(zones, map_dir, "zones"),
-        lambda: geojson.write_lines(segments, map_dir, "paths"),
+        lambda: geojson.write_lines(segments, map_dir, "paths", isinstance(grid, WorldGrid)),
         lambda: geojson.write_points(layers.start_markers(segments), map_dir, "starts"),
     )
     features = _written_features(spark, *written)
-    manifest = layers.manifest(origin, layers.OVERVIEW_ZOOM, OVERVIEW_SHAPES, features)
+    manifest = layers.manifest(centre, layers.OVERVIEW_ZOOM, OVERVIEW_SHAPES, features)
     replacing_writer(manifest).json(child(map_dir, "manifest.json"))
     return layers.describe_overview(segments)
 
@@ -77,6 +78,7 @@ def export_drilldown(
     output_dir: str,
     output_format: str = "csv",
     names: InputNames = DEFAULT_NAMES,
+    grid: Grid = DEFAULT_GRID,
 ) -> DataFrame:
     """Write all high-severity paths, the zones and the map's centre.
 
@@ -90,14 +92,14 @@ def export_drilldown(
     segments, centre = in_parallel(
         spark,
         lambda: materialize(layers.styled_paths(enriched, days), "segments"),
-        lambda: materialize(layers.drilldown_centre(enriched, decisions), "centre"),
+        lambda: materialize(layers.drilldown_centre(enriched, decisions, grid), "centre"),
     )
     if not centre.isEmpty():
         _, *written = in_parallel(
             spark,
             lambda: geojson.write_points(centre, map_dir, "centre"),
             lambda: geojson.write_points(zones, map_dir, "zones"),
-            lambda: geojson.write_lines(segments, map_dir, "paths"),
+            lambda: geojson.write_lines(segments, map_dir, "paths", isinstance(grid, WorldGrid)),
         )
         features = _written_features(spark, *written)
         manifest = layers.manifest(centre, layers.DRILLDOWN_ZOOM, DRILLDOWN_SHAPES, features)
@@ -132,6 +134,13 @@ def export_outlines(places: DataFrame, output_dir: str, grid: Grid = DEFAULT_GRI
     return lookup_join(corners, areas.drop("zones"), outlines.AREA_KEY)
 
 
+def _overview_centre(zones: DataFrame, grid: Grid) -> DataFrame:
+    if isinstance(grid, WorldGrid):
+        return zones.agg(*named(**grid.mean_position("lat", "lon")))
+    origin = named(lat=double(grid.origin_lat), lon=double(grid.origin_lon))
+    return zones.sparkSession.range(1).select(*origin)
+
+
 def _written_features(spark: SparkSession, zones: str, paths: str, *starts: str) -> DataFrame:
     """The ``layer`` and ``shape`` of the features in these files. A path counts once."""
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions.columns import Sql, double, finite, named
 from haulwatch.functions.geo import valid_position
-from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
+from haulwatch.functions.hexgrid import DEFAULT_GRID
+from haulwatch.functions.worldgrid import Grid
 from haulwatch.operators.enrich import with_ping_flags
 from haulwatch.operators.joins import lookup_join
 from haulwatch.operators.reports import beside, first_high_days
@@ -230,7 +231,7 @@ def describe_drilldown(segments: DataFrame, centre: DataFrame) -> DataFrame:
 
 
 def drilldown_centre(
-    enriched: DataFrame, decisions: DataFrame, grid: HexGrid = DEFAULT_GRID
+    enriched: DataFrame, decisions: DataFrame, grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
     """The first high-severity day and its mean position, or the grid's origin if it has none.
 
@@ -240,11 +241,6 @@ def drilldown_centre(
     mean = (
         enriched.where(valid_position())
         .join(F.broadcast(first), DAY_KEY, "left_semi")
-        .agg(
-            *named(
-                lat=f"nvl(avg(latitude), {double(grid.origin_lat)})",
-                lon=f"nvl(avg(longitude), {double(grid.origin_lon)})",
-            )
-        )
+        .agg(*named(**grid.mean_position("latitude", "longitude")))
     )
     return beside(first, mean)

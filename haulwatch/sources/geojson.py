@@ -13,10 +13,15 @@ def write_points(rows: DataFrame, folder: str, name: str) -> str:
     return _write_features(rows, "Point", "array(lon, lat)", {"lat", "lon"}, folder, name)
 
 
-def write_lines(rows: DataFrame, folder: str, name: str) -> str:
-    """Write a LineString through each row's ``points``; other columns become properties."""
-    coordinates = "transform(points, point -> array(point.longitude, point.latitude))"
-    return _write_features(rows, "LineString", coordinates, {"points"}, folder, name)
+def write_lines(rows: DataFrame, folder: str, name: str, wrap: bool = False) -> str:
+    """Write a LineString through each row's ``points``; other columns become properties.
+
+    With ``wrap``, steps take the shorter way round the Earth, and each row is a MultiLineString
+    that is cut wherever it crosses the date line.
+    """
+    if wrap:
+        return _write_features(rows, "MultiLineString", _cut_lines(), {"points"}, folder, name)
+    return _write_features(rows, "LineString", _line("points"), {"points"}, folder, name)
 
 
 def write_polygons(rows: DataFrame, folder: str, name: str) -> str:
@@ -38,6 +43,29 @@ def read_lines(spark: SparkSession, path: str, properties: str) -> DataFrame:
     return spark.read.json(path, schema=schema).select("properties.*", *named(points=points))
 
 
+def _line(points: Sql) -> Sql:
+    return f"transform({points}, point -> array(point.longitude, point.latitude))"
+
+
+def _cut_lines() -> Sql:
+    """The stretches of ``points`` between crossings, each drawn on as far as the date line."""
+
+    def crossing(own: Sql, other: Sql) -> Sql:
+        near, far = (f"(180 - abs(points[{i}].longitude))" for i in (own, other))
+        rise = f"(points[{other}].latitude - points[{own}].latitude)"
+        lat = f"points[{own}].latitude + {rise} * nvl(try_divide({near}, {near} + {far}), 0.5D)"
+        return f"array(array(180 * signum(points[{own}].longitude), {lat}))"
+
+    cuts = """filter(sequence(0, size(points)), i -> if(i IN (0, size(points)), true,
+        abs(points[i].longitude - points[i - 1].longitude) > 180))"""
+    stretch = f"""concat(
+        if(head > 0, {crossing("head", "head - 1")}, array()),
+        {_line("slice(points, head + 1, stop - head)")},
+        if(stop < size(points), {crossing("stop - 1", "stop")}, array()))"""
+    pairs = "slice(cuts, 1, size(cuts) - 1), slice(cuts, 2, size(cuts) - 1)"
+    return f"transform(array({cuts}), cuts -> zip_with({pairs}, (head, stop) -> {stretch}))[0]"
+
+
 def _write_features(
     rows: DataFrame, kind: str, coordinates: Sql, geometry_columns: set[str], folder: str, name: str
 ) -> str:

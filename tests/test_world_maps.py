@@ -1,4 +1,4 @@
-"""Outlines and tiles at the equator, at the poles and across the date line."""
+"""Outlines, paths and tiles at the equator, at the poles and across the date line."""
 
 import json
 import math
@@ -11,9 +11,11 @@ import pytest
 
 from haulwatch import WorldGrid
 from haulwatch.cli import main
+from haulwatch.jobs.maps import read_manifests
 from haulwatch.operators import outlines
 from haulwatch.operators.tiles import clip_to_tiles
 from haulwatch.operators.trajectories import path_points, path_segments
+from haulwatch.sources.geojson import write_lines
 from tests.support import at, frame, records, rows, seconds
 from tests.test_map_geometry import CELLS, winding_numbers
 from tests.test_worked_examples import cell
@@ -87,15 +89,18 @@ def test_each_polygon_holds_just_the_centres_of_its_cells(spark):
         assert got[key]["n_cells"] == len(patch)
 
 
+def coordinates(folder):
+    lines = (line for path in folder.glob("*.json") for line in path.read_text().splitlines())
+    return [json.loads(line)["geometry"]["coordinates"] for line in lines]
+
+
 def test_a_zone_on_the_date_line_is_exported_as_two_halves(spark, tmp_path, capsys):
     depot = {"name": "quay", "lat": -17, "lon": 180, "type": "depot"}
     catalog = tmp_path / "catalog.json"
     catalog.write_text(json.dumps({"authorized_locations": [depot], "restricted_zones": []}))
     main(["outlines", str(catalog), str(tmp_path), "--worldwide"])
     assert json.loads(capsys.readouterr().out) == {"areas": 2, "holes": 0}
-    files = (tmp_path / "cover_outlines.geojsonl").glob("*.json")
-    features = [json.loads(line) for path in files for line in path.read_text().splitlines()]
-    lons = (np.array(feature["geometry"]["coordinates"])[0, :, 0] for feature in features)
+    lons = (np.array(ring)[:, 0] for [ring] in coordinates(tmp_path / "cover_outlines.geojsonl"))
     (west, west_end), (east_end, east) = sorted((own.min(), own.max()) for own in lons)
     assert (west, east) == (-180, 180)
     assert (west_end, east_end) == pytest.approx((-179.99, 179.99), abs=0.003)
@@ -132,3 +137,35 @@ def test_tiles_at_the_date_line_are_those_at_the_prime_meridian_half_a_turn_on(s
 
     turned = [(lat, lon - math.copysign(180, lon)) for lat, lon in road]
     assert drawn(turned, wrap=True) == pytest.approx(drawn(road, wrap=False))
+
+
+def test_lines_are_cut_where_they_cross_the_date_line(spark, tmp_path):
+    paths = [[(0, 179), (4, -177), (6, -179), (8, 179)], [(1, 2), (3, 4)], [(5, 180), (7, -180)]]
+    schema = "path_no int, points array<struct<latitude: double, longitude: double>>"
+    write_lines(frame(spark, enumerate(paths), schema), tmp_path, "paths", wrap=True)
+    assert sorted(coordinates(tmp_path / "paths.geojsonl")) == [
+        [[[2, 1], [4, 3]]],
+        [[[179, 0], [180, 1]], [[-180, 1], [-177, 4], [-179, 6], [-180, 7]], [[180, 7], [179, 8]]],
+        [[[180, 5], [180, 6]], [[-180, 6], [-180, 7]]],
+    ]
+
+
+def test_a_fleet_on_the_date_line_is_detected_mapped_and_tiled(spark, tmp_path, capsys):
+    def cli(*words):
+        main([*map(str, words), "--worldwide"])
+        return json.loads(capsys.readouterr().out)
+
+    park = {"name": "reef", "lat": -17, "lon": 180, "type": "park", "radius_km": 1}
+    catalog, pings, out = (tmp_path / name for name in ("catalog.json", "pings.csv", "out"))
+    catalog.write_text(json.dumps({"authorized_locations": [], "restricted_zones": [park]}))
+    lons = [179.998, 179.999, -179.999, -179.998]
+    lines = [f"T,2025-03-17 08:0{i}:00,-17,{lon},20" for i, lon in enumerate(lons)]
+    pings.write_text("\n".join(["truck_id,timestamp,latitude,longitude,speed_kmh", *lines]))
+
+    cli("detect", pings, catalog, out)
+    assert cli("maps", tmp_path, out) == {"overview_paths": 1, "drilldown_paths": 1}
+    centres = read_manifests(spark, out).selectExpr("map", "center_lat", "abs(round(center_lon))")
+    assert rows(centres.distinct()) == [("drilldown", -17, 180), ("overview", -17, 180)]
+    [path] = coordinates(out / "drilldown_map" / "paths.geojsonl")
+    assert [[lon for lon, _ in line] for line in path] == [[*lons[:2], 180], [-180, *lons[2:]]]
+    assert cli("tiles", out, out, "--zooms", 10) == {"tiles_by_zoom": {"10": 2}}
