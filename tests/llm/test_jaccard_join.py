@@ -2,9 +2,10 @@ import random
 from unittest import mock
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from haulwatch.llm import jaccard_join
+from haulwatch.llm import jaccard_join, queries
 from haulwatch.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from haulwatch.llm.minhash import MinHashForest
 from tests.llm.support import ODD_ROWS, documents, kept_extras, prose
@@ -100,6 +101,14 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert kept_extras(kept)
 
 
+def test_classes_and_links_of_the_sample_corpus(spark, data_dir):
+    docs = rows(pq.read_table(data_dir / "sf0.01/documents.parquet", columns=["doc_id", "text"]))
+    got = queries.near_duplicate_classes(spark, data_dir / "sf0.01")
+    wanted = list(by_brute_force(docs))
+    assert rows(got.select("doc_id", "class_id", "n_links")) == wanted
+    assert any(dict(docs)[doc_id] != dict(docs)[class_id] for doc_id, class_id, _ in wanted)
+
+
 def test_no_documents(spark):
     assert jaccard_classes(documents(spark, [])).count() == 0
 

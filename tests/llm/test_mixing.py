@@ -1,10 +1,13 @@
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from haulwatch.llm.mixing import emit_copies, plan_mix, word_count
+from haulwatch.llm.queries import source_mix
 from tests.llm.support import ODD_ROWS, documents, kept_extras
 from tests.support import frame, records, rows
 
@@ -79,3 +82,25 @@ def test_copies_are_those_of_one_sequential_prefix_sum(spark):
         for row in sorted(group, key=lambda row: (row["size"], row["draw"])):
             assert row["copies"] == math.floor(reached + expected) - math.floor(reached)
             reached += expected
+
+
+def test_sizes_targets_and_words_taken_of_the_sample_corpus(spark, data_dir):
+    docs, totals = records(pq.read_table(data_dir / "sf0.01/documents.parquet")), Counter()
+    for doc in docs:
+        doc["size"] = len((doc["text"] or "").encode().split())
+        totals[doc["source"]] += doc["size"]
+    weights = dict(zip(sorted(totals, key=lambda name: (name is None, name)), cycle([5, 2, 1])))
+    low, high = 0, 2 * totals.total()
+    for _ in range(80):
+        level = (low + high) / 2
+        targets = {name: min(level * weights[name], 2 * totals[name]) for name in totals}
+        low, high = (level, high) if sum(targets.values()) < 1.5 * totals.total() else (low, level)
+
+    got = {row.doc_id: row for row in source_mix(spark, data_dir / "sf0.01").collect()}
+    assert len(got) == len(docs)
+    for name, target in targets.items():
+        own = [(got[doc["doc_id"]], doc["size"]) for doc in docs if doc["source"] == name]
+        for row, size in own:
+            assert row[1:4] == (size, totals[name], pytest.approx(target))
+            assert row.taken in (0, size, 2 * size)
+        assert abs(sum(row.taken for row, _ in own) - target) <= max(size for _, size in own)
