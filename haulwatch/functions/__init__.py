@@ -4,5 +4,6 @@ Each helper takes column names or SQL expressions and returns a SQL expression,
 ``selectExpr``, ``where``, ``F.expr`` or :func:`haulwatch.functions.columns.named`. As text, a
 formula serves DataFrame code and ``spark.sql`` alike, and reaches the JVM in a single call.
 
-The exceptions are ``polyline``, ``warping`` and ``clipping``, which work on whole lines in numpy.
+The exceptions are ``polyline``, ``warping`` and ``clipping``, which work on whole lines in numpy,
+and ``linking``, which does so on blocks of fixes.
 """

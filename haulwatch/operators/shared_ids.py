@@ -3,79 +3,77 @@
 Each fix has two loose ends: a *tail*, which looks for the vehicle's next fix, and a *head*, which
 looks for the one before. A tail and a head are linked if each explains the other better than any
 alternative does. Near and sure links are made first, and only the ends that are left over look
-further. Candidates meet by tile and period, with overlap, so no result depends on a row count.
+further. Fixes meet in blocks of space and time, with overlap, so no result depends on a row count.
+Candidate links are weighed inside the blocks, and are never shuffled or stored.
 
 Trackers keep a beat, so the next fix is first sought only in the few seconds in which it is due,
 and only as far off as the vehicle could have got by then. That spares it most of the crowd.
 """
 
-import functools
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from haulwatch.functions import linking
 from haulwatch.functions.clock import EPOCH, seconds_between
 from haulwatch.functions.columns import Sql, double, finite, named
 from haulwatch.functions.hexgrid import DEFAULT_GRID, HexGrid
-from haulwatch.operators.graphs import chain_starts
-from haulwatch.operators.joins import crowd_join, lookup_join
-from haulwatch.operators.tracks import (
-    MAX_PLAUSIBLE_KMH,
-    POSITION,
-    TRACKABLE,
-    clean_tracks,
-    ping_legs,
+from haulwatch.functions.linking import (
+    BLOCK,
+    CLOCK_JITTER,
+    LONGEST_DRIVING_BEAT,
+    MAX_PACE,
+    POSITION_NOISE,
+    SHORTEST_BEAT,
+    STANDING_BEAT,
+    Window,
 )
+from haulwatch.operators.graphs import chain_starts
+from haulwatch.operators.joins import lookup_join
+from haulwatch.operators.sizing import task_count
+from haulwatch.operators.slices import with_time_slices
+from haulwatch.operators.tracks import MAX_PLAUSIBLE_KMH, POSITION, TRACKABLE, step_km
 from haulwatch.sources.schemas import DAY_KEY
 from haulwatch.sources.workspace import materialize
 
 _FIX = ["truck_id", "ts", *POSITION]
+_KEPT = [*_FIX, "speed_kmh", "date"]
+_POINT = ["ts", *POSITION]
+_NODE = f"substr(unhex(md5(concat_ws('/', {', '.join(_FIX)}))), 1, 12)"
 
-_MAX_PACE, _STANDING_PACE = 25, 1.4
-_POSITION_NOISE, _CLOCK_JITTER = 60, 3
-# Trackers keep a steady beat: one to three minutes when driving, and five when standing.
-_SHORTEST_BEAT, _LONGEST_DRIVING_BEAT, _STANDING_BEAT = 60, 180, 300
 _LONGEST_STEP = 4600
-_WINDOW = "struct<earliest: int, latest: int, reach: int, stands: boolean>"
-
-
-class _Window(NamedTuple):
-    """Where a tail looks: after more than ``earliest`` seconds, up to ``latest``, within ``reach``.
-
-    With ``stands``, it is only for tails that stand, or that drive, and for those without a speed.
-    """
+_BLOCK_SIZES = {"second": 3600, "x": 100_000, "y": 100_000}
 
-    earliest: int
-    latest: int
-    reach: int
-    stands: bool | None = None
 
+def _on_beat(beat: int, stands: bool) -> Window:
+    reach = min(POSITION_NOISE + MAX_PACE * (beat + CLOCK_JITTER), _LONGEST_STEP)
+    return Window(beat - CLOCK_JITTER - 1, beat + CLOCK_JITTER, reach, stands)
 
-def _on_beat(beat: int, stands: bool) -> _Window:
-    reach = min(_POSITION_NOISE + _MAX_PACE * (beat + _CLOCK_JITTER), _LONGEST_STEP)
-    return _Window(beat - _CLOCK_JITTER - 1, beat + _CLOCK_JITTER, reach, stands)
 
-
-_DRIVING_BEATS = range(_SHORTEST_BEAT, _LONGEST_DRIVING_BEAT + 1, _SHORTEST_BEAT)
-_ON_BEAT = [*(_on_beat(beat, False) for beat in _DRIVING_BEATS), _on_beat(_STANDING_BEAT, True)]
+_DRIVING_BEATS = range(SHORTEST_BEAT, LONGEST_DRIVING_BEAT + 1, SHORTEST_BEAT)
+_ON_BEAT = [*(_on_beat(beat, False) for beat in _DRIVING_BEATS), _on_beat(STANDING_BEAT, True)]
 # Each pass's windows and highest cost. Ends that lost their first choice try the beat again.
 _PASSES = [
     ([_ON_BEAT[-1]._replace(reach=200)], 4),
     (_ON_BEAT, 10),
     (_ON_BEAT, 10),
-    ([_Window(0, 330, _LONGEST_STEP)], 10),
-    ([_Window(0, 1000, 25_000)], 15),
+    ([Window(0, 330, _LONGEST_STEP)], 10),
+    ([Window(0, 1000, 25_000)], 15),
 ]
 
 
 def shared_days(legs: DataFrame, min_jumps: int = 6, min_share: float = 0.15) -> DataFrame:
-    """The truck-days with more impossible jumps than a few wild fixes could explain."""
-    jumps = f"count_if(implied_kmh > {double(MAX_PLAUSIBLE_KMH)})"
+    """The truck-days with more impossible jumps than a few wild fixes could explain.
+
+    A row is one leg with its ``implied_kmh``, or a tally of ``n_legs`` with their ``n_jumps``.
+    """
+    if "n_legs" not in legs.columns:
+        jumps = f"int(implied_kmh > {double(MAX_PLAUSIBLE_KMH)} IS TRUE)"
+        legs = legs.select(*DAY_KEY, *named(n_jumps=jumps, n_legs="1"))
     return (
         legs.groupBy(*DAY_KEY)
-        .agg(*named(n_jumps=jumps, n_legs="count(*)"))
+        .agg(*named(n_jumps="sum(n_jumps)", n_legs="sum(n_legs)"))
         .where(f"n_jumps >= {min_jumps} AND n_jumps >= {double(min_share)} * n_legs")
         .select(*DAY_KEY)
     )
@@ -87,113 +85,124 @@ def split_shared_tracks(pings: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataF
     On ordinary days the vehicle is the truck. On shared days it is a chain of linked fixes. Such a
     vehicle's id holds for that day only, and a long outage gives it a new one.
     """
-    shared = materialize(shared_days(ping_legs(clean_tracks(pings))), "shared-days")
-    dated = pings.where(TRACKABLE).withColumn("date", F.to_date("ts"))
-
-    def distinct_fixes(join_type: str) -> DataFrame:
-        selected = lookup_join(dated, shared, DAY_KEY, join_type)
-        return selected.groupBy(*_FIX, "date").agg(*named(speed_kmh=f"min({finite('speed_kmh')})"))
-
-    fix_id = f"substr(unhex(md5(concat_ws('/', {', '.join(_FIX)}))), 1, 12)"
-    tangled = materialize(distinct_fixes("left_semi").select("*", *named(node=fix_id)), "tangled")
-    starts = chain_starts(_links(tangled, grid))
-    vehicle_id = "concat_ws('/', truck_id, string(date), lower(hex(nvl(start, node))))"
-    fix = ["ts", *POSITION, "speed_kmh"]
-    split = tangled.join(starts, "node", "left").select(
-        "truck_id", *named(vehicle_id=vehicle_id, shared="true"), *fix
+    fixes = materialize(_distinct_fixes(pings), "fixes")
+    shared = materialize(shared_days(_leg_tallies(fixes)), "shared-days")
+    tangled = lookup_join(fixes.select(*_KEPT), shared, DAY_KEY, "left_semi")
+    vehicle_id = "concat_ws('/', truck_id, string(date), lower(hex(start)))"
+    split = _with_starts(_linked(tangled, grid), grid).select(
+        "truck_id", *named(vehicle_id=vehicle_id, shared="true"), *_POINT, "speed_kmh"
     )
-    plain = distinct_fixes("left_anti").select(
-        "truck_id", *named(vehicle_id="truck_id", shared="false"), *fix
+    plain = lookup_join(fixes.select(*_KEPT), shared, DAY_KEY, "left_anti").select(
+        "truck_id", *named(vehicle_id="truck_id", shared="false"), *_POINT, "speed_kmh"
     )
     return plain.unionByName(split)
 
 
-def _links(fixes: DataFrame, grid: HexGrid) -> DataFrame:
-    """The ``previous`` fix of each ``node`` that has one."""
-    pace = f"if(speed_kmh BETWEEN 0 AND {double(MAX_PLAUSIBLE_KMH)}, speed_kmh / 3.6D, NULL)"
-    motion = f"""struct(node, {seconds_between(EPOCH, "ts")} AS second,
-        {grid.x("longitude")} AS x, {grid.y("latitude")} AS y, {pace} AS pace) AS fix"""
-    ends = fixes.selectExpr(*DAY_KEY, "node", motion, "explode(array(true, false)) AS is_tail")
-    passes = []
-    for limits in _PASSES:
-        if passes:
-            tied = passes[-1].selectExpr("stack(2, previous, true, node, false) AS (node, is_tail)")
-            ends = materialize(ends.join(tied, ["node", "is_tail"], "left_anti"), "ends", ends)
-        passes.append(materialize(_mutually_best(_candidates(ends, *limits)), "links"))
-    return functools.reduce(DataFrame.union, passes)
-
-
-def _meetings(ends: DataFrame, windows: Sequence[_Window]) -> DataFrame:
-    """The tails and heads that share a cell of a window, in four tiles and two periods."""
-    listed = F.array(*(F.struct(*map(F.lit, window)).cast(_WINDOW) for window in windows))
-    spread = ends.select("*", F.posexplode(listed).alias("window_no", "window"))
-    x, y = (f"fix.{axis} / (2 * window.reach)" for axis in "xy")
-    span = "(window.latest - window.earliest)"
-    due = spread.where("NOT is_tail").selectExpr("*", "explode(array(0, 1)) AS back")
-    heads = due.select(
-        *DAY_KEY,
-        "window_no",
-        *named(head="fix", x=f"floor({x})", y=f"floor({y})"),
-        *named(period=f"floor((fix.second - window.earliest) / {span}) - back"),
-    )
-    looking = spread.where(f"is_tail AND nvl(window.stands = ({_stands('fix')}), true)")
-    tails = looking.selectExpr("*", "explode(sequence(0, 3)) AS corner").select(
-        *DAY_KEY,
-        "window_no",
-        "window",
-        *named(
-            tail="fix",
-            x=f"floor({x} - 0.5D) + bit_get(corner, 0)",
-            y=f"floor({y} - 0.5D) + bit_get(corner, 1)",
-            period=f"floor(fix.second / {span})",
-        ),
+def _distinct_fixes(pings: DataFrame) -> DataFrame:
+    """Each fix once, from one shuffle by truck and time slice.
+
+    Of an instant's fixes, the one that ``clean_tracks`` keeps is ``on_track``. It ``jumps`` if the
+    leg from the one before it in its slice is impossible.
+    """
+    sliced = with_time_slices(pings.where(TRACKABLE).select(*_FIX, "speed_kmh", "received_at"))
+    order = f"PARTITION BY slice_no, truck_id ORDER BY ts, delay, {', '.join(POSITION)}"
+    before = f"""last(if(on_track, struct({", ".join(_POINT)}), NULL), true)
+        OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    return (
+        # Delays sort as the times of arrival do, and compress better.
+        sliced.selectExpr("* EXCEPT (received_at)", "received_at - ts AS delay")
+        .repartition(task_count(pings), "slice_no", "truck_id")
+        .groupBy("slice_no", *_FIX)
+        .agg(
+            *named(
+                speed_kmh=f"min({finite('speed_kmh')})",
+                delay="if(any(delay IS NULL), NULL, min(delay))",
+            )
+        )
+        .select("*", *named(date="date(ts)", on_track=f"NOT ts <=> lag(ts) OVER ({order})"))
+        .select("*", *named(prev=before))
+        .select(*_KEPT, "slice_no", "on_track", *named(jumps=_jumps("prev.", "", "on_track")))
     )
-    return crowd_join(heads, tails, [*DAY_KEY, "window_no", "x", "y", "period"], "head.node")
 
 
-def _candidates(ends: DataFrame, windows: Sequence[_Window], max_cost: float) -> DataFrame:
-    """Each ``link`` that lies in one of the windows and costs less than ``max_cost``."""
-    step = "hypot(head.x - tail.x, head.y - tail.y)"
-    # A vehicle that drove from one stand to another would have reported on the way.
-    reach = f"""if({_stands("tail")} AND {_stands("head")},
-        {5 * _POSITION_NOISE}, {_POSITION_NOISE} + {_MAX_PACE} * wait)"""
+def _jumps(start: str, end: str, is_leg: Sql = "true") -> Sql:
+    kmh = f"{step_km(start, end)} / {seconds_between(f'{start}ts', f'{end}ts')} * 3600"
+    return f"if({is_leg} AND {start}ts IS NOT NULL, {kmh} > {double(MAX_PLAUSIBLE_KMH)}, false)"
+
+
+def _leg_tallies(fixes: DataFrame) -> DataFrame:
+    """The legs that end in each slice, and the jumps among them. No slice spans midnight."""
+
+    def end(pick: str) -> Sql:
+        return f"struct({', '.join(f'{pick}({name}, ts) AS {name}' for name in _POINT)})"
+
+    across = f"OVER (PARTITION BY {', '.join(DAY_KEY)} ORDER BY slice_no)"
     return (
-        _meetings(ends, windows)
-        .select("tail", "head", "window", *named(wait="head.second - tail.second", step=step))
-        .where("wait > window.earliest AND wait <= window.latest")
-        .where(f"step <= least(window.reach, {reach})")
-        .select(*named(link=f"struct({_cost()} AS cost, tail.node AS previous, head.node AS node)"))
-        .where(f"link.cost < {max_cost}")
+        fixes.where("on_track")
+        .groupBy(*DAY_KEY, "slice_no")
+        .agg(
+            *named(n_fixes="count(*)", n_jumps="count_if(jumps)"),
+            *named(earliest=end("min_by"), latest=end("max_by")),
+        )
+        .select("*", *named(prev=f"lag(latest) {across}"))
+        .select(
+            *DAY_KEY,
+            *named(
+                n_legs="n_fixes - int(prev IS NULL)",
+                n_jumps=f"n_jumps + int({_jumps('prev.', 'earliest.')})",
+            ),
+        )
     )
 
 
-def _stands(end: str) -> Sql:
-    return f"{end}.pace < {double(_STANDING_PACE)}"
+def _linked(fixes: DataFrame, grid: HexGrid) -> DataFrame:
+    """Each fix with the ``previous`` one of its vehicle, if any, and whether it ``has_next``."""
+    loose = fixes.select(*_KEPT, *named(previous="binary(NULL)", has_next="false"))
+    schema, is_tied, tied = loose.schema.toNullable(), "previous IS NOT NULL AND has_next", []
+    for windows, max_cost in _PASSES:
+        # A block must see the partners of its own fixes, and their rivals for those partners.
+        reach = 2 * max(window.reach for window in windows) + 1
+        wait = max(window.latest for window in windows) + 1
+        blocks = _in_blocks(loose, grid, {"second": wait, "x": reach, "y": reach})
+        linked = materialize(
+            blocks.mapInArrow(partial(linking.link, windows, max_cost, _KEPT), schema), "linked"
+        )
+        tied.append(linked.where(is_tied))
+        loose = linked.where(f"NOT ({is_tied})")
+    return reduce(DataFrame.union, tied, loose)
+
+
+def _with_starts(linked: DataFrame, grid: HexGrid) -> DataFrame:
+    """Each fix with the ``start`` of its chain. Only links between blocks are followed by joins."""
+    schema = f"{linked.select(*_KEPT).schema.toDDL()}, origin binary, leaves boolean"
+    blocks = _in_blocks(linked, grid, dict.fromkeys(_BLOCK_SIZES, 0))
+    traced = materialize(blocks.mapInArrow(partial(linking.trace, _KEPT), schema), "traced")
+    exits = traced.where("leaves").select(*named(node=_NODE, previous="origin"))
+    starts = chain_starts(materialize(exits.where("node != previous"), "exits"))
+    return traced.join(starts.withColumnRenamed("node", "origin"), "origin", "left").select(
+        *_KEPT, *named(start="nvl(start, origin)")
+    )
 
 
-def _cost() -> Sql:
-    """How surprising a link is, as a heavy-tailed negative log-likelihood."""
-    beat = f"if({_stands('tail')}, {_STANDING_BEAT}, {_SHORTEST_BEAT})"
-    off_beat = f"log1p(abs(wait - {beat} * greatest(rint(wait / {beat}), 1)) / {_CLOCK_JITTER})"
-    lateness = f"(wait / if({_stands('tail')}, {_STANDING_BEAT}, {_LONGEST_DRIVING_BEAT}) - 1)"
-    # Being off the beat costs much, but less than leaping over a fix to get back on it.
-    timing = f"if({lateness} > 0, {off_beat} + 2 * {lateness}, 3 * least({off_beat}, 1))"
-    # Without this, a link might as well leap over one of the vehicle's own fixes.
-    length = f"3 * ln(greatest(wait / {beat}, 1)) + log1p(step / 1000)"
-    off_pace = (
-        f"least(nvl(log1p(abs(step - {end}.pace * wait) / ({_POSITION_NOISE} + step / 10)), 1), 2)"
-        for end in ("tail", "head")
-    )
-    return f"({timing} + {length} + ({' + '.join(off_pace)}) / 2)"
+def _in_blocks(fixes: DataFrame, grid: HexGrid, margins: Mapping[str, int]) -> DataFrame:
+    """Each fix in the block where it ``is_own``, and in all others within the margins."""
+    places = {
+        "second": seconds_between(EPOCH, "ts"),
+        "x": grid.x("longitude"),
+        "y": grid.y("latitude"),
+    }
 
+    def block(axis: str, side: int = 0) -> Sql:
+        return f"floor(({places[axis]} + {side * margins[axis]}) / {_BLOCK_SIZES[axis]})"
 
-def _mutually_best(candidates: DataFrame) -> DataFrame:
+    copies = fixes
+    for axis in places:
+        near = f"explode(sequence({block(axis, -1)}, {block(axis, 1)})) AS block_{axis}"
+        copies = copies.selectExpr("*", near)
+    is_own = " AND ".join(f"block_{axis} = {block(axis)}" for axis in places)
+    pace = f"if(speed_kmh BETWEEN 0 AND {double(MAX_PLAUSIBLE_KMH)}, speed_kmh / 3.6D, NULL)"
     return (
-        candidates.selectExpr("link", "posexplode(array(link.previous, link.node)) AS (side, end)")
-        .groupBy("side", "end")
-        .agg(*named(link="min(link)"))
-        .groupBy("link.previous", "link.node")
-        .count()
-        .where("count = 2")
-        .drop("count")
+        copies.repartition(task_count(fixes), *BLOCK)
+        .select("*", *named(node=_NODE, is_own=is_own, pace=pace, **places))
+        .sortWithinPartitions(*BLOCK, "node")
     )

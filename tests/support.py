@@ -2,6 +2,8 @@
 
 import datetime
 import math
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,6 +43,26 @@ def settings(spark: SparkSession, values: dict):
             spark.conf.unset(name)
 
 
+@contextmanager
+def traffic(spark: SparkSession):
+    """What the jobs of a block shuffle and write. The counts are filled in at its end."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # Stages that were skipped are the first to be forgotten.
+        if context.statusTracker().getStageInfo(stage_id):
+            stage = core.statusStore().lastStageAttempt(stage_id)
+            moved["rows_shuffled"] += stage.shuffleWriteRecords()
+            moved["bytes"] += stage.shuffleWriteBytes() + stage.outputBytes()
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 
