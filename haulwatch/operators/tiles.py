@@ -1,7 +1,7 @@
 """Cutting paths into the square tiles of a Web Mercator map, at several zooms.
 
-Each segment of a path is clipped where it lies, so no task ever holds all that a crowded tile
-shows, and nothing is shuffled.
+The segments of the paths are dealt out evenly and then clipped, so no task ever holds all that a
+crowded tile shows. The clipped lines are several times as large, and are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from haulwatch.functions import clipping
 from haulwatch.functions.columns import double, named
+from haulwatch.operators.sizing import task_count
 from haulwatch.sources.schemas import DAY_KEY
 
 ZOOMS = (10, 11, 12)
@@ -21,21 +22,23 @@ _SLIVER_PX = 0.001
 
 
 def clip_to_tiles(
-    segments: DataFrame, zooms: Sequence[int] = ZOOMS, wrap: bool = False
+    segments: DataFrame, zooms: Sequence[int] = ZOOMS, wrap: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
     """A row, or seldom a few, per tile and path segment that runs through it, even between points.
 
     ``lines`` has a line for each time that it does so, as ``x`` and ``y`` in pixels from the tile's
     top left corner. ``length_px`` is their length. Nothing is thinned. With ``wrap``, a step takes
     the shorter way round the Earth, across the date line if need be; without, it stays on the map.
+    The segments' columns named in ``keep`` are passed on.
     """
     if not zooms or not all(0 <= zoom <= _MAX_ZOOM for zoom in zooms):
         raise ValueError(f"Give at least one zoom, and only such from 0 to {_MAX_ZOOM}")
-    key = [*DAY_KEY, "segment_no"]
-    schema = f"{segments.select(*key).schema.toNullable().toDDL()}, {clipping.CLIPPED}"
+    key, zooms = [*DAY_KEY, "segment_no"], sorted(set(zooms))
+    schema = f"{segments.select(*key, *keep).schema.toNullable().toDDL()}, {clipping.CLIPPED}"
     return (
-        segments.select(*key, *named(lats="points.latitude", lons="points.longitude"))
-        .mapInArrow(partial(clipping.clip, sorted(set(zooms)), wrap), schema)
+        segments.select(*key, *keep, *named(lats="points.latitude", lons="points.longitude"))
+        .repartition(task_count(segments, row_cost=len(zooms)), *key)
+        .mapInArrow(partial(clipping.clip, zooms, wrap), schema)
         .where("length_px > 0")
     )
 
